@@ -1,0 +1,38 @@
+"""Session defaults, the library's one tuning setting, and running Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SPLIT_ROWS = "spark.tillbook.splitRows"
+
+
+def build_session(name: str = "tillbook") -> SparkSession:
+    """A session for the command line. Sizing, the master and the checkpoint folder come from the cluster."""
+    return SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", False).getOrCreate()
+
+
+def split_rows(spark: SparkSession) -> int:
+    """How many rows a group may hold before it is worth spreading over several tasks."""
+    return int(spark.conf.get(SPLIT_ROWS, "20000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
+
+    Returns their results in order. If some fail, the first error is raised after all have ended.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,81 @@
+"""Small file operations on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import re
+from urllib.parse import unquote, urlsplit
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed the way Spark addresses it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = str(path).rstrip("/")
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self._text}/{name}")
+
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, comparable with results of `plain_path`."""
+        system, path = self._resolve()
+        return plain_path(system.makeQualified(path).toUri().toString())
+
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file in one step, so that nobody reads it half written. It must not exist yet."""
+        draft = Location(self._spark, f"{self._text}.{uuid4().hex}.draft")
+        system, path = draft._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        system, path = self._resolve()
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not system.rename(path, target._resolve()[1]):
+            raise FileExistsError(str(target)) if target.exists() else OSError(f"cannot move {self} to {target}")
+
+    def remove_tree(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
+    def _resolve(self):
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+def plain_path(uri: str) -> str:
+    """One unescaped spelling for the file URIs that Spark reports in several spellings."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def literal_pattern(path: str) -> str:
+    """Escape a path so that Spark's readers don't take any of it for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,0 +1,77 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+A written table survives the loss of any executor, cuts the lineage of iterative jobs, lets later
+steps read single columns, and has a known size, which decides whether it may be broadcast.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.sources.files import Location
+from tillbook.sources.tables import read_parquet
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{_scope.get() or shared_folder(spark)}/tillbook-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Collect the block's intermediate results in a folder of their own and remove it afterwards."""
+    own_folder = Location(spark, scratch_path(spark))
+    token = _scope.set(str(own_folder))
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        own_folder.remove_tree()
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return the stored copy, opened in `reader` or else in their own session."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return read_parquet(spark, rows.schema, path)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Store a result whose inputs are costly to read again or too large to bound its size."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that `rows` reads, added up, is within the session's broadcast threshold.
+
+    This bounds the result of filters, aggregates and lookups. Materialize results that can outgrow
+    their inputs before asking. An input of unknown size counts as large.
+    """
+    budget = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for index in range(inputs.size()):
+        budget -= int(inputs.apply(index).stats().sizeInBytes())
+        if budget < 0:
+            return False
+    return True
