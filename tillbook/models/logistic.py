@@ -1,0 +1,29 @@
+"""Logistic regression whose fitted model is a plain column expression."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.sources.scratch import materialize
+
+
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """Learn the probability of the boolean `label` from `features`, SQL expressions that are never null.
+
+    Equal examples are merged into weighted ones first, so coarse features make the iterations cheap
+    however many examples there are. Without examples of both kinds the result is their smoothed share.
+    """
+    point = F.expr(f"cast(array({', '.join(features)}) as array<double>) as point")
+    weighted = materialize(examples.groupBy(point, F.expr(f"double({label}) as label")).count())
+    seen, positive = weighted.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
+    if positive in (0, seen):
+        return F.lit((positive + 1) / (seen + 2))
+    learner = LogisticRegression(weightCol="count", regParam=1 / seen, maxIter=50, tol=1e-4)
+    model = learner.fit(weighted.withColumn("features", array_to_vector("point")))
+    terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients.toArray(), features)]
+    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)} + {model.intercept!r}D)))")

@@ -9,9 +9,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tillbook.queries import changes, estimates, loading, quality, reports, storage, streams
+from tillbook.queries import changes, estimates, learning, loading, quality, reports, storage, streams
 
-AREAS = (loading, quality, changes, storage, reports, streams, estimates)
+AREAS = (loading, quality, changes, storage, reports, streams, estimates, learning)
 _SQL = files("tillbook.queries") / "sql"
 
 
