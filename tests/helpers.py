@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.runtime.files import Location, read_parquet
+from tillbook.runtime.scratch import scratch_path
+from tillbook.runtime.session import SPLIT_ROWS
 from tillbook.schema import STAR_TABLES, Star, Table
-from tillbook.session import SPLIT_ROWS
-from tillbook.sources.files import Location
-from tillbook.sources.scratch import scratch_path
-from tillbook.sources.tables import read_parquet, read_star, table_path
+from tillbook.sources.tables import open_tables, read_star, table_path
 from tillbook.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
@@ -132,7 +132,7 @@ def shop(spark: SparkSession, lines: list[dict] = (), **tables: list[dict]) -> S
 
 
 def stocked(warehouse: Warehouse, lines: list[dict] = (), **tables: list[dict]) -> Warehouse:
-    return warehouse.adopt(shop_folder(warehouse.spark, sales_orders=lines, **tables))
+    return warehouse.adopt(open_tables(warehouse.spark, shop_folder(warehouse.spark, sales_orders=lines, **tables)))
 
 
 def in_order(rows: DataFrame, *columns: str) -> list:

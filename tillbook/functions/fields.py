@@ -17,31 +17,48 @@ _DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _FORMS = {"int": _INTEGER, "bigint": _INTEGER, "decimal": _DECIMAL, "date": _DATE}
 
 
-def missing(field: Field) -> str:
-    return f"({field.name} is null or trim({field.name}) = '')"
-
-
 def typed_value(field: Field) -> str:
     """The field in its declared type; null if it is missing, unreadable or too large."""
     if field.type == "string":
-        return f"if({missing(field)}, null, {field.name})"
+        return f"if({_present(field)}, {field.name}, null)"
     return f"if({_well_formed(field)}, {_cast(field)}, null)"
 
 
-def type_fault(field: Field) -> str:
-    """'too_long', 'unreadable' or 'overflow' if the field doesn't fit its column, else null."""
-    return f"if({missing(field)}, null, {first_fault(_type_faults(field))})"
+def missing(field: Field) -> str:
+    return f"({_present(field)}) is not true"
 
 
 def outside_domain(field: Field) -> str:
-    return f"not {missing(field)} and {not_allowed(field)}"
+    return f"{not_allowed(field)} and {_present(field)}"
+
+
+def type_fault(field: Field) -> str:
+    """'too_long', 'unreadable' or 'overflow' if the field doesn't fit its column, else null."""
+    return f"if({_present(field)}, {first_fault(_type_faults(field))}, null)"
 
 
 def fault(field: Field) -> str:
     """Why the field makes its record invalid: 'missing', a type fault or 'not_allowed'. Else null."""
     domain = [(not_allowed(field), "not_allowed")] if field.allowed else []
     if_missing = "'missing'" if field.required else "null"
-    return f"if({missing(field)}, {if_missing}, {first_fault(_type_faults(field) + domain)})"
+    return f"if({_present(field)}, {first_fault(_type_faults(field) + domain)}, {if_missing})"
+
+
+def is_faulty(field: Field) -> str:
+    """True where `fault` names a fault, else false or null.
+
+    This runs on every record, so it is kept short: the JVM doesn't compile a generated method of more
+    than 8,000 bytes, and the full `fault` of twenty fields exceeds that.
+    """
+    if field.type != "string":
+        unusable = f"{typed_value(field)} is null"
+        return unusable if field.required else f"{_present(field)} and {unusable}"
+    wrong = outside_domain(field) if field.allowed else too_long(field)
+    return f"{missing(field)} or {wrong}" if field.required else wrong
+
+
+def _present(field: Field) -> str:
+    return f"trim({field.name}) != ''"
 
 
 def _type_faults(field: Field) -> list[tuple[str, str]]:
@@ -57,7 +74,8 @@ def _well_formed(field: Field) -> str:
 
 
 def _cast(field: Field) -> str:
-    text = f"trim({field.name})"
+    text = field.name
     if field.type == "date":
-        text = f"concat(right({text}, 4), '-', replace(substring_index({text}, '/', 2), '/', '-'))"
+        month_and_day = f"replace(substring_index(ltrim({text}), '/', 2), '/', '-')"
+        text = f"concat(substr(rtrim({text}), -4), '-', {month_and_day})"
     return f"try_cast({text} as {field.type})"

@@ -10,6 +10,9 @@ PROFIT_BOUNDS = (500, 100)
 RECENCY_BOUNDS = (30, 90, 180)
 VALUE_BOUNDS = (5000, 1000)
 
+# The recency bands, most recent first.
+RECENCY_BANDS = ("Active", "Warm", "Cooling", "Inactive")
+
 
 def profit_category(profit: Column, bounds: tuple[int, int] = PROFIT_BOUNDS) -> Column:
     """The band of a line's profit. An unknown profit counts as a loss."""
@@ -25,10 +28,8 @@ def profit_category(profit: Column, bounds: tuple[int, int] = PROFIT_BOUNDS) ->
 
 def recency_segment(days: Column, bounds: tuple[int, int, int] = RECENCY_BOUNDS) -> Column:
     """The band of the days since a customer's last order. Each bound belongs to the more recent band."""
-    active, warm, cooling = bounds
-    return (
-        F.when(days <= active, "Active").when(days <= warm, "Warm").when(days <= cooling, "Cooling").otherwise("Inactive")
-    )
+    within = [F.when(days <= bound, band) for bound, band in zip(bounds, RECENCY_BANDS)]
+    return F.coalesce(*within, F.lit(RECENCY_BANDS[-1]))
 
 
 def value_segment(spend: Column, bounds: tuple[int, int] = VALUE_BOUNDS) -> Column:

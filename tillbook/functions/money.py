@@ -39,14 +39,9 @@ def mean_discount(discount: Column | str = "discount") -> Column:
     return exact_mean(discount).cast("decimal(6,3)")
 
 
-def margin_pct() -> Column:
-    """A line's profit as a percentage of its sales, null if it sold for nothing."""
-    return F.expr("try_divide(100 * profit, sales)")
-
-
 def mean_margin_pct() -> Column:
-    """The unweighted mean of the margins of a group's lines."""
-    return cents(exact_mean(margin_pct()))
+    """The unweighted mean of profit as a percentage of sales, over a group's lines that sold for something."""
+    return cents(exact_mean(F.expr("try_divide(100 * profit, sales)")))
 
 
 def growth_pct(current: Column, base: Column) -> Column:

@@ -10,8 +10,8 @@ from tillbook.operators.keys import absent
 from tillbook.operators.ordered import assign_serial
 from tillbook.plans import audit, changes
 from tillbook.plans.normalize import apply_defaults
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import AUDIT_LOG, SALES_ORDERS
-from tillbook.sources.scratch import materialize, materialize_if_large
 from tillbook.sources.warehouse import Transaction, Warehouse
 
 
@@ -44,7 +44,7 @@ def log_changes(
 def audit_order_updates(tx: Transaction, requests: DataFrame) -> None:
     """Log what the update requests do to the sales of stored lines, without changing the lines."""
     updates = changes.distinct_requests(requests, ["update"])
-    judged = changes.judge_requests(tx.star(), SALES_ORDERS, updates, ["update"], like=requests)
+    judged = changes.judge_requests(tx.star(), SALES_ORDERS, updates, ["update"], keys_from=requests)
     log_requests(tx, materialize(audit.sales_changes(judged).select(*AUDIT_LOG.columns[1:], "change_id", "outcome")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.jobs import load, maintain, names, publish, setup
 from tillbook.plans import reports
 from tillbook.plans.discounts import Campaign
-from tillbook.session import concurrently
+from tillbook.runtime.session import concurrently
 from tillbook.sources.warehouse import Transaction, Warehouse
 
 

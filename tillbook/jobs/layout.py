@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import lookup
-from tillbook.operators.ordered import with_range_number
+from tillbook.operators.ranges import Ranges
+from tillbook.runtime.files import Location, read_parquet
+from tillbook.runtime.scratch import materialize_if_large
+from tillbook.runtime.session import concurrently
 from tillbook.schema import CUSTOMERS, REGIONS, SALES_ORDERS, Star, Table
-from tillbook.session import concurrently
-from tillbook.sources.files import Location
-from tillbook.sources.scratch import materialize_if_large
-from tillbook.sources.tables import read_parquet
 from tillbook.sources.warehouse import Transaction
 
 _CURVE_BITS = 10
@@ -62,8 +61,10 @@ class ClusteredTables:
         return found.select(*SALES_ORDERS.columns)
 
     def _write_lines(self, lines: DataFrame) -> None:
-        placed = with_range_number(lines, "_customer", "customer_id", _CURVE_BITS)
-        placed = with_range_number(placed, "_product", "product_id", _CURVE_BITS)
+        placed, steps = lines, 1 << _CURVE_BITS
+        for axis, column in {"_customer": "customer_id", "_product": "product_id"}.items():
+            ranges = Ranges.of(lines, [F.col(column)], most=steps)
+            placed = ranges.number(placed, axis).withColumn(axis, F.col(axis) * (steps // len(ranges)))
         curve = " | ".join(
             f"shiftleft(_customer & {1 << bit}, {bit + 1}) | shiftleft(_product & {1 << bit}, {bit})"
             for bit in range(_CURVE_BITS)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs import names
 from tillbook.operators.keys import absent, first_rows, matching, union_all
-from tillbook.operators.lookup import flag_members, lookup
+from tillbook.operators.lookup import lookup
 from tillbook.plans import normalize
+from tillbook.plans.records import invalid_records, typed_records, valid_records
+from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.runtime.session import concurrently
 from tillbook.schema import CUSTOMERS, PRODUCTS, REGIONS, SALES_ORDERS, Table
-from tillbook.session import concurrently
-from tillbook.sources.csv_files import read_csv_extract
-from tillbook.sources.scratch import materialize, materialize_if_large
+from tillbook.sources.csv_files import read_records, split_records
 from tillbook.sources.warehouse import Transaction, Warehouse
 
 FILES_PER_COMMIT = 10_000
@@ -38,17 +39,24 @@ def load_csv_folder(spark: SparkSession, folder: str, location: str) -> Warehous
     """Load a folder of Latin-1 CSV files into the warehouse at `location`, each file all or nothing."""
     warehouse = Warehouse(spark, location)
     with warehouse.transaction() as tx:
-        load_files(tx, read_csv_extract(spark, folder))
+        load_csv_records(tx, read_records(spark, folder))
     return warehouse
 
 
+def load_csv_records(tx: Transaction, raw_records: DataFrame) -> None:
+    """Like `load_files`, for CSV records that aren't split into fields yet. They are split only once."""
+    load_files(tx, materialize(split_records(raw_records)))
+
+
 def load_files(tx: Transaction, extract: DataFrame) -> None:
-    """Load the files of an extract that hold no invalid record. The table `refused_files` lists the others."""
-    records = materialize(normalize.checked_records(extract))
-    invalid_rows = records.where("not is_valid").groupBy("file_name").agg(F.count("*").alias("invalid_rows"))
-    refused = tx.replace(names.REFUSED_FILES, invalid_rows)
-    accepted = lookup(records, refused, "file_name", "left_anti")
-    concurrently(tx.spark, lambda: _add_absent_rows(tx, accepted), lambda: _quarantine(tx, records))
+    """Load the files of an extract that hold no invalid record. The table `refused_files` lists the others.
+
+    One scan validates all fields. After it, each table reads just its own columns of the extract.
+    """
+    invalid = materialize(invalid_records(extract))
+    refused = tx.replace(names.REFUSED_FILES, invalid.groupBy("file_name").agg(F.count("*").alias("invalid_rows")))
+    accepted = typed_records(lookup(extract, refused, "file_name", "left_anti"))
+    concurrently(tx.spark, lambda: _add_absent_rows(tx, accepted), lambda: _append_new(tx, names.QUARANTINE, invalid))
 
 
 def load_valid_rows(tx: Transaction, extract: DataFrame, account: bool = True) -> None:
@@ -57,11 +65,13 @@ def load_valid_rows(tx: Transaction, extract: DataFrame, account: bool = True) -
     With `account`, the table `load_outcomes` tells for each record what became of it when it was
     first delivered: 'quarantined', 'already_stored', 'repeated' or 'loaded'.
     """
-    records = materialize(normalize.checked_records(extract))
     lines_before = tx.rows(SALES_ORDERS)
-    steps = [lambda: _add_absent_rows(tx, records.where("is_valid")), lambda: _quarantine(tx, records)]
+    valid, invalid = concurrently(
+        tx.spark, lambda: materialize(valid_records(extract)), lambda: materialize(invalid_records(extract))
+    )
+    steps = [lambda: _add_absent_rows(tx, valid), lambda: _append_new(tx, names.QUARANTINE, invalid)]
     if account:
-        steps.append(lambda: _append_new_records(tx, names.LOAD_OUTCOMES, _outcomes(records, lines_before), records))
+        steps.append(lambda: _append_new(tx, names.LOAD_OUTCOMES, _outcomes(valid, invalid, lines_before), extract))
     concurrently(tx.spark, *steps)
 
 
@@ -75,7 +85,9 @@ def load_backlog(
     """
     files = materialize(
         extract.groupBy("file_name").agg(
-            F.min("record_no").alias("first_record_no"), F.max("record_no").alias("last_record_no")
+            F.min("record_no").alias("first_record_no"),
+            F.max("record_no").alias("last_record_no"),
+            F.count("*").alias("rows_read"),
         )
     )
     for _ in count() if max_commits is None else range(max_commits):
@@ -97,7 +109,8 @@ def insert_if_absent(
     """Add the first of `rows` for each key that `table` lacks. Nothing is checked, and a repeat is no error."""
     lineage = [name for name in rows.columns if name == "file_name"]
     firsts = first_rows(rows.select(*dict.fromkeys([*table.columns, *lineage, *order_by])), table.key, order_by)
-    tx.append(table.name, absent(firsts, tx.rows(table), [table.key], like=rows).select(*table.columns, *lineage))
+    new = absent(firsts, tx.rows(table), [table.key], keys_from=rows)
+    tx.append(table.name, new.select(*table.columns, *lineage))
 
 
 def _add_absent_rows(
@@ -124,22 +137,18 @@ def _add_absent_rows(
 
 def _load_group(tx: Transaction, extract: DataFrame, group: DataFrame) -> None:
     """Load the files of `group` as if one after the other, and add their rows to the manifest."""
-    records = materialize(normalize.checked_records(lookup(extract, group, "file_name", "left_semi")))
-    verdicts = materialize(
-        records.groupBy("file_name")
-        .agg(F.count("*").alias("rows_read"), F.expr("count_if(not is_valid) as invalid_rows"))
-        .join(group, "file_name")
-    )
-    accepted = lookup(records, verdicts.where("invalid_rows = 0"), "file_name")
+    invalid = materialize(lookup(invalid_records(extract), group, "file_name", "left_semi"))
+    sound_files = materialize(group.join(invalid.select("file_name").distinct(), "file_name", "left_anti"))
+    accepted = typed_records(lookup(extract, sound_files, "file_name"))
     added, _ = concurrently(
         tx.spark,
         lambda: _add_absent_rows(tx, accepted, order_by=["first_record_no", "record_no"]),
-        lambda: _quarantine(tx, records),
+        lambda: _append_new(tx, names.QUARANTINE, invalid),
     )
-    tallies = [added[table].selectExpr("file_name", f"1 as {name}") for table, name in _ADDED_COUNTS.items()]
-    counts = ["rows_read", "invalid_rows", *_ADDED_COUNTS.values()]
+    tallied = {"invalid_rows": invalid} | {name: added[table] for table, name in _ADDED_COUNTS.items()}
+    counts = ["rows_read", *tallied]
     manifest = (
-        union_all([verdicts, *tallies])
+        union_all([group, *(rows.selectExpr("file_name", f"1 as {name}") for name, rows in tallied.items())])
         .groupBy("file_name")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in counts))
         .selectExpr("file_name", "if(invalid_rows = 0, 'loaded', 'refused') as status", *counts)
@@ -147,26 +156,25 @@ def _load_group(tx: Transaction, extract: DataFrame, group: DataFrame) -> None:
     tx.append(names.LOAD_MANIFEST, manifest)
 
 
-def _outcomes(records: DataFrame, stored_lines: DataFrame) -> DataFrame:
-    valid = records.where("is_valid").select("record_no", "file_name", "row_id")
-    firsts = valid.groupBy("row_id").agg(F.min("record_no").alias("first_record_no"))
-    known = matching(stored_lines.select("row_id"), valid, ["row_id"])
-    firsts = flag_members(firsts, materialize_if_large(known), "row_id", "was_stored", like=valid)
-    judged = lookup(valid, firsts, "row_id").withColumn(
-        "outcome", F.expr("if(was_stored, 'already_stored', if(record_no > first_record_no, 'repeated', 'loaded'))")
+def _outcomes(valid: DataFrame, invalid: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """What becomes of each record. A row id's winning record is its first, or none if the id is stored."""
+    valid = valid.select("record_no", "file_name", "row_id")
+    claims = union_all([valid, matching(stored_lines.select("row_id"), valid, ["row_id"])])
+    contested = (
+        claims.groupBy("row_id")
+        .agg(F.count("*").alias("claims"), F.expr("if(any(record_no is null), null, min(record_no)) as winner"))
+        .where("claims > 1")
     )
-    quarantined = records.where("not is_valid").selectExpr(
+    outcome = "if(claims is null or record_no = winner, 'loaded', if(winner is null, 'already_stored', 'repeated'))"
+    judged = lookup(valid, materialize_if_large(contested), "row_id", "left").withColumn("outcome", F.expr(outcome))
+    quarantined = invalid.selectExpr(
         "record_no", "file_name", "'quarantined' as outcome", "array_join(faults.column_name, ',') as bad_columns"
     )
     return union_all([judged, quarantined]).select("record_no", "file_name", "outcome", "row_id", "bad_columns")
 
 
-def _quarantine(tx: Transaction, records: DataFrame) -> None:
-    invalid = records.where("not is_valid").select("record_no", "file_name", "received.*", "faults")
-    _append_new_records(tx, names.QUARANTINE, invalid, records)
-
-
-def _append_new_records(tx: Transaction, name: str, rows: DataFrame, records: DataFrame) -> None:
+def _append_new(tx: Transaction, name: str, rows: DataFrame, keys_from: DataFrame | None = None) -> None:
+    """Add rows about records to a table, except about records that an earlier delivery brought."""
     if name in tx.tables:
-        rows = absent(rows, tx.read(name), ["record_no", "file_name"], like=records)
+        rows = absent(rows, tx.read(name), ["record_no", "file_name"], keys_from)
     tx.append(name, rows)

@@ -18,9 +18,9 @@ from tillbook.jobs import audit, names
 from tillbook.operators.keys import absent
 from tillbook.plans import changes, discounts
 from tillbook.plans.discounts import Campaign
+from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.runtime.session import concurrently
 from tillbook.schema import CUSTOMERS, PRODUCTS, SALES_ORDERS, Star, Table
-from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize, materialize_if_large
 from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -75,7 +75,11 @@ def upsert_snapshot(
     accepted = differences.where("action != 'refused'").select(*SALES_ORDERS.columns)
     refused = differences.where("action = 'refused'").select(*SALES_ORDERS.columns, "reason")
     amounts = differences.where("action = 'updated'").selectExpr(
-        "row_id", "before.sales as old_sales", "sales as new_sales", "before.profit as old_profit", "profit as new_profit"
+        "row_id",
+        "before.sales as old_sales",
+        "sales as new_sales",
+        "before.profit as old_profit",
+        "profit as new_profit",
     )
     concurrently(
         tx.spark,
@@ -137,7 +141,7 @@ def _maintain_lines(tx: Transaction, requests: DataFrame, campaign: Campaign | N
             every_discount = stored.select("discount").union(judged.select("discount"))
             is_safe = discounts.at_risk(every_discount, campaign).isEmpty()
             if is_safe or not _is_refused(star.replace(sales_orders=after(["insert", "update"])), campaign):
-                lines = discounts.discounted_lines(star, campaign, lines, like=stored)
+                lines = discounts.discounted_lines(star, campaign, lines)
         tx.replace(SALES_ORDERS.name, lines)
 
     concurrently(tx.spark, change_table, lambda: _record(tx, SALES_ORDERS, judged))
@@ -156,8 +160,8 @@ def _judge(
     pending = changes.distinct_requests(requests, ops)
     if names.REQUEST_LOG in tx.base.tables:
         done = tx.base.read(names.REQUEST_LOG).where(f"table_name = '{table.name}'")
-        pending = absent(pending, done, ["change_id"], like=requests)
-    return materialize(changes.judge_requests(star, table, materialize_if_large(pending), ops, by_op, like=requests))
+        pending = absent(pending, done, ["change_id"], keys_from=requests)
+    return materialize(changes.judge_requests(star, table, materialize_if_large(pending), ops, by_op, requests))
 
 
 def _record(tx: Transaction, table: Table, judged: DataFrame) -> None:

@@ -14,7 +14,7 @@ LAST_UPSERT = "last_upsert"
 REFUSED_LINES = "refused_lines"
 
 MONTHLY_SALES = "monthly_sales"
-CUSTOMER_PROFILES = "customer_profiles"
+CUSTOMER_ACTIVITY = "customer_activity"
 CHANGE_ACTIVITY = "change_activity"
 CHANGE_JOURNAL = "order_change_journal"
 CHANGE_BASELINE = "order_change_baseline"
@@ -32,7 +32,7 @@ DERIVED = (
     LAST_UPSERT,
     REFUSED_LINES,
     MONTHLY_SALES,
-    CUSTOMER_PROFILES,
+    CUSTOMER_ACTIVITY,
     CHANGE_ACTIVITY,
     CHANGE_JOURNAL,
     CHANGE_BASELINE,

@@ -14,9 +14,9 @@ from tillbook.functions.calendar import ordered_in
 from tillbook.jobs import names
 from tillbook.jobs.maintain import upsert_snapshot
 from tillbook.plans import customers, reports, sketches, trends
+from tillbook.runtime.scratch import materialize, temporary_scratch
+from tillbook.runtime.session import concurrently
 from tillbook.schema import Star
-from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize, temporary_scratch
 from tillbook.sources.warehouse import Transaction, Warehouse
 
 _EDITION = "report_edition"
@@ -49,14 +49,15 @@ def refresh_dashboard(tx: Transaction, years: Collection[int] | None = None) ->
         tx.replace(names.DASHBOARD, reports.kpi_figures(star))
     elif years:
         kept = tx.read(names.DASHBOARD).where(~F.col("year").isin(*years))
-        tx.replace(names.DASHBOARD, kept.unionByName(reports.kpi_figures(star, star.sales_orders.where(ordered_in(years)))))
+        redone = reports.kpi_figures(star, star.sales_orders.where(ordered_in(years)))
+        tx.replace(names.DASHBOARD, kept.unionByName(redone))
 
 
 def upsert_and_refresh(tx: Transaction, snapshot: DataFrame) -> list[int]:
     """Upsert a later export and redo the dashboard years that changed lines leave or enter. Returns those."""
     changed = upsert_snapshot(tx, snapshot).where("action != 'refused'")
-    touched = changed.selectExpr("explode(array(year(order_date), year(before.order_date))) as year").dropna().distinct()
-    years = sorted(row.year for row in touched.collect())
+    touched = changed.selectExpr("explode(array(year(order_date), year(before.order_date))) as year")
+    years = sorted(row.year for row in touched.dropna().distinct().collect())
     refresh_dashboard(tx, years)
     return years
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from tillbook.jobs import names
 from tillbook.operators.keys import union_all
-from tillbook.plans.quality import broken_rows
+from tillbook.plans.constraints import check_star
+from tillbook.runtime.files import plain_path
+from tillbook.runtime.scratch import materialize
+from tillbook.runtime.session import concurrently
 from tillbook.schema import STAR_TABLES, Star
-from tillbook.session import concurrently
-from tillbook.sources.files import plain_path
-from tillbook.sources.scratch import materialize
-from tillbook.sources.warehouse import Transaction, Warehouse
+from tillbook.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _EXAMPLES = 5
 
@@ -37,11 +37,6 @@ def enforce(violations: DataFrame) -> None:
         raise ConstraintError(examples)
 
 
-def check_star(star: Star) -> DataFrame:
-    """Every row of the five tables that breaks a rule, with its violations."""
-    return union_all(broken_rows(star, table) for table in STAR_TABLES)
-
-
 def create_tables(tx: Transaction) -> None:
     """Replace the five tables by empty ones, and drop the dashboard and all else that came from them."""
     for name in names.DERIVED:
@@ -75,7 +70,7 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         rows = snapshot.read(name)
-        columns = ", ".join(f"'{column}', {position}, '{kind}'" for position, (column, kind) in enumerate(rows.dtypes, 1))
+        columns = ", ".join(f"'{column}', {place}, '{kind}'" for place, (column, kind) in enumerate(rows.dtypes, 1))
         return rows.selectExpr("count(*) as row_count").selectExpr(
             f"'{name}' as table_name",
             f"stack({len(rows.columns)}, {columns}) as (column_name, position, data_type)",

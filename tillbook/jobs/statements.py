@@ -21,10 +21,10 @@ from tillbook.jobs.setup import enforce
 from tillbook.operators.keys import matching, union_all
 from tillbook.operators.ordered import assign_serial
 from tillbook.plans.audit import AUDITED
+from tillbook.plans.constraints import broken_rows
 from tillbook.plans.normalize import apply_defaults
-from tillbook.plans.quality import broken_rows
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import REGIONS, SALES_ORDERS, Table, children_of
-from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Transaction
 
 
@@ -50,13 +50,14 @@ def update_rows(
 ) -> None:
     """Set columns of the matching rows to values, or to Columns computed from the row as it was.
 
-    Keys cannot be assigned. Each order line whose sales change gets an audit entry.
+    Keys cannot be assigned, and only the assigned columns are checked. Each order line whose sales
+    change gets an audit entry.
     """
     refused = set(assignments) - set(table.columns[1:])
     if refused:
         raise ValueError(f"cannot assign {sorted(refused)} in {table.name}")
     stored, hit = tx.read(table.name), _holds(where)
-    audited = AUDITED if table == SALES_ORDERS else ()
+    audited = AUDITED if table == SALES_ORDERS and "sales" in assignments else ()
     old_amounts = {f"old_{name}": F.col(name) for name in audited}
     assigned = stored.where(where).withColumns(old_amounts | {name: F.lit(new) for name, new in assignments.items()})
     changed = materialize(_in_declared_types(assigned, table))
@@ -94,10 +95,10 @@ def _in_declared_types(rows: DataFrame, table: Table) -> DataFrame:
 def _enforce_rules(
     tx: Transaction, table: Table, rows: DataFrame, others: DataFrame, columns: list[str] | None = None
 ) -> None:
-    """Check new or changed `rows` among themselves, and their unique `columns` against the `others` stored."""
+    """Check the given `columns` of new or changed `rows`, the unique ones also against the `others` stored."""
     unique = [name for name in columns or table.columns if table[name].unique]
     clashes = (_as_violations(matching(others, rows, [name]), table, name, "duplicate_key") for name in unique)
-    enforce(union_all([broken_rows(tx.star(), table, rows), *clashes]))
+    enforce(union_all([broken_rows(tx.star(), table, rows, columns), *clashes]))
 
 
 def _as_violations(rows: DataFrame, table: Table, column: str, rule: str) -> DataFrame:

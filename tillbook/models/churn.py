@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.logistic import fit_probability
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize
 
 _LOOKBACK_DAYS = (90, 180, 365)
 
@@ -42,8 +42,9 @@ def predict_customer_churn(star: Star, cutoff: date, horizon_days: int = 180) ->
         .where("visits > 0")
         .join(star.customers, "customer_id", "left_semi")
     )
-    # The last measure is the silence so far, in units of the customer's usual gap between orders.
-    measures = ["recency", "tenure", "visits", *(f"visits_{days}" for days in _LOOKBACK_DAYS), "recency * visits / tenure"]
+    usual_gaps_missed = "recency * visits / tenure"
+    measures = ["recency", "tenure", "visits", *(f"visits_{days}" for days in _LOOKBACK_DAYS), usual_gaps_missed]
     features = [*(f"log1p({measure})" for measure in measures), f"int(as_of in (date'{same_season}', date'{cutoff}'))"]
     probability = fit_probability(views.where(F.col("as_of") < cutoff), features, "churned")
-    return views.where(F.col("as_of") == cutoff).select("customer_id", "churned", probability.alias("churn_probability"))
+    current = views.where(F.col("as_of") == cutoff)
+    return current.select("customer_id", "churned", probability.alias("churn_probability"))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.customers import rfm_measures
+from tillbook.runtime.scratch import materialize
+from tillbook.runtime.session import concurrently
 from tillbook.schema import Star
-from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -39,7 +39,8 @@ def customer_clusters(star: Star, as_of: date, clusters: int = 5, starts: int =
     best = min(concurrently(measures.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
 
     distances = [
-        " + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(axes, centre)) for centre in best.clusterCenters()
+        " + ".join(f"pow({axis} - ({float(at)!r}D), 2)" for axis, at in zip(axes, centre))
+        for centre in best.clusterCenters()
     ]
     return measures.selectExpr("*", f"array({', '.join(distances)}) as distances").selectExpr(
         *measures.columns, "int(array_position(distances, array_min(distances)) - 1) as cluster_id"

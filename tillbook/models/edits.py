@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.keys import matching
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import with_rank
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize, materialize_if_large
 
 # The traits of an edit, each with a few dozen values at most. Sizes and ages go by powers of two or three.
 _TRAITS = {

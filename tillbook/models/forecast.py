@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import EXACT_TOTAL
 from tillbook.plans.joins import reported_lines
 from tillbook.plans.trends import SERIES, monthly_sums
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize
 
 _SHARE_HALF_LIFE_MONTHS = 24
 # A trend is not extended faster than a doubling or halving per year.
@@ -28,17 +28,17 @@ def forecast_monthly_sales(star: Star, start: date) -> DataFrame:
     ordered before the first month shape the forecast.
     """
     first_month = F.lit(start.replace(day=1))
-    months = materialize(
-        monthly_sums(reported_lines(star), SERIES).withColumn("step", F.months_between("month", first_month).cast("int"))
-    )
+    step = F.months_between("month", first_month).cast("int")
+    months = materialize(monthly_sums(reported_lines(star), SERIES).withColumn("step", step))
     history = months.where("step < 0")
     weighted = f"sum(sales * pow(2, step / {_SHARE_HALF_LIFE_MONTHS})) filter (where step < 0)"
+    two_years = "collect_list(struct(step, sales)) filter (where step between -12 and 11)"
     series = (
         months.groupBy(*SERIES)
         .agg(
             F.min("step").alias("first_step"),
             F.expr(f"{weighted} as weight"),
-            F.expr("map_from_entries(collect_list(struct(step, sales)) filter (where step between -12 and 11)) as sold"),
+            F.expr(f"map_from_entries({two_years}) as sold"),
         )
         .where("first_step < 0")
         .withColumn("share", F.coalesce(F.try_divide("weight", months.selectExpr(weighted).scalar()), F.lit(0.0)))

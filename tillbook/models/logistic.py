@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
+from tillbook.runtime.scratch import materialize
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from tillbook.models.logistic import fit_probability
 from tillbook.operators.lookup import lookup
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize, materialize_if_large
 
 # A line's cost as a share of its list price. Shares outside 0 to 2 are taken for entry errors.
 _RAW_SHARE = "(1 - try_divide(double(profit), double(sales))) * double(1 - discount)"
 _COST_SHARE = f"if(discount < 1 and {_RAW_SHARE} between 0 and 2, {_RAW_SHARE}, null)"
 _PRIOR_LINES = 2
+_FEATURES = (
+    "direction * headroom",
+    "direction * tanh(10 * headroom)",
+    "direction",
+    "abs(direction)",
+    "int(discount is null)",
+)
 
 
 def predict_loss_lines(star: Star, cutoff: date) -> DataFrame:
@@ -38,14 +45,14 @@ def predict_loss_lines(star: Star, cutoff: date) -> DataFrame:
         headroom = f"1 - coalesce(discount, {usual_discount}D) - coalesce({share}, {usual_share}D)"
         return lookup(lines, costs, "product_id", "left").selectExpr(
             "*",
-            f"round(greatest(-1, least(1, {headroom})), 2) as headroom",
+            f"rint(100 * greatest(-1, least(1, {headroom}))) / 100 as headroom",
             "coalesce(sign(sales), sign(quantity), 1) as direction",
         )
 
-    features = ["direction * headroom", "direction * tanh(10 * headroom)", "direction", "abs(direction)", "int(discount is null)"]
-    probability = fit_probability(with_headroom(history), features, "profit < 0")
-    upcoming = star.sales_orders.where(F.col("order_date") >= cutoff).withColumn("own_share", F.lit(None).cast("double"))
-    return with_headroom(upcoming).select("row_id", F.expr("profit < 0 as is_loss"), probability.alias("loss_probability"))
+    probability = fit_probability(with_headroom(history), _FEATURES, "profit < 0")
+    upcoming = star.sales_orders.where(F.col("order_date") >= cutoff)
+    scored = with_headroom(upcoming.withColumn("own_share", F.lit(None).cast("double")))
+    return scored.select("row_id", F.expr("profit < 0 as is_loss"), probability.alias("loss_probability"))
 
 
 def _product_costs(history: DataFrame, products: DataFrame, usual_share: float) -> DataFrame:
@@ -53,7 +60,10 @@ def _product_costs(history: DataFrame, products: DataFrame, usual_share: float)
     sold = history.groupBy("product_id").agg(F.sum("own_share").alias("shares"), F.count("own_share").alias("weight"))
     known = materialize_if_large(
         sold.join(products, "product_id", "full").selectExpr(
-            "product_id", "struct(category, sub_category) as kind", "coalesce(shares, 0) as shares", "coalesce(weight, 0) as weight"
+            "product_id",
+            "struct(category, sub_category) as kind",
+            "coalesce(shares, 0) as shares",
+            "coalesce(weight, 0) as weight",
         )
     )
     kinds = known.groupBy("kind").agg(F.expr(f"(sum(shares) + {usual_share}D) / (sum(weight) + 1) as typical"))

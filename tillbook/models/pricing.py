@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import with_attributes
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize
 
 _SEGMENT = ("region_name", "sub_category")
 # How much evidence, as a sum of squared discount deviations, the all-segment response counts for:
@@ -46,7 +46,8 @@ def recommend_discounts(star: Star, min_lines: int = 5) -> DataFrame:
     `demand_response` is the relative gain in units for one whole unit of discount. The profits are
     the model's, at today's mix of discounts and at the recommended one.
     """
-    usable = star.sales_orders.where("sales > 0 and quantity > 0 and profit is not null and discount >= 0 and discount < 1")
+    sold = star.sales_orders.where("sales > 0 and quantity > 0 and profit is not null")
+    usable = sold.where("discount >= 0 and discount < 1")
     levels = (
         with_attributes(star, _SEGMENT, lines=usable)
         .groupBy(*_SEGMENT, "discount")
@@ -78,7 +79,8 @@ def recommend_discounts(star: Star, min_lines: int = 5) -> DataFrame:
     modelled = (
         centred.withColumns({"effect": segment_sum(effect), "evidence": segment_sum(evidence)})
         .withColumn("response", (F.col("effect") + pooled * _PRIOR_EVIDENCE) / (F.col("evidence") + _PRIOR_EVIDENCE))
-        .selectExpr("*", "usual_units * greatest(1 + response * offset, 0) * (unit_price * (1 - discount) - unit_cost) as profit")
+        .withColumn("expected_units", F.expr("usual_units * greatest(1 + response * offset, 0)"))
+        .withColumn("profit", F.expr("expected_units * (unit_price * (1 - discount) - unit_cost)"))
     )
     return (
         modelled.groupBy(*_SEGMENT)

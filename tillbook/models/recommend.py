@@ -1,4 +1,4 @@
-"""Product recommendations from what customers buy around the same time."""
+"""Product recommendations from association rules on what customers buy around the same time."""
 
 from __future__ import annotations
 
@@ -10,40 +10,43 @@ from pyspark.sql import functions as F
 from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import assign_serial
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize, materialize_if_large
 
-_CONTEXT = 6
+# "Around the same time" means within this many purchases of each other.
+_NEARBY = 6
+# Added to a product's buyers, so that rules about a rarely sold product aren't trusted too much.
+_PRIOR_BUYERS = 5
 _LANE_LENGTH = 1000
 
 
-def recommend_products(star: Star, cutoff: date, n: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend_products(
+    star: Star, cutoff: date, n: int = 5, min_customers: int = 2, min_confidence: float = 0.1
+) -> DataFrame:
     """For each customer with lines before `cutoff`, the `n` best products that they hadn't bought by then.
 
-    The model is a top-k list per product: the `neighbours` that are most often first bought shortly
-    before or after it. Every product of a customer votes for its neighbours, and popularity breaks
-    ties and fills up. So a customer gets fewer than `n` only if no other product was ever sold.
-    All steps are linear in the number of purchases.
+    A rule says that buyers of one product first bought another around the same time. It holds if
+    `min_customers` did, and they make up `min_confidence` of the first product's buyers. Every product
+    of a customer votes through all of its rules, and popularity breaks ties and fills up. So a
+    customer gets fewer than `n` only if no other product was ever sold. All steps are linear in the
+    number of purchases.
     """
     purchases, catalog = _purchases(star, cutoff)
-    related = materialize(_related_items(purchases, neighbours))
-    votes = lookup(purchases, related, "item").selectExpr("customer_id", "other as item", "affinity as score")
-
-    # The n most popular items that a customer lacks each lie at most n places after the top, or after one they own.
-    popular = purchases.selectExpr(
-        "customer_id",
-        f"""explode(concat(
-            if(item = top_item, sequence(1L, {n}), array()),
-            if(item < owned + {n}, sequence(item + 1, item + {n}), array())
-        )) as item""",
-        "0D as score",
-    ).where(F.col("item") <= catalog.agg(F.count("*")).scalar())
+    rules = _rules(purchases).where((F.col("customers") >= min_customers) & (F.col("confidence") >= min_confidence))
+    votes = lookup(purchases, materialize(rules), "item")
     candidates = (
-        union_all([votes, popular, purchases.selectExpr("customer_id", "item", "true as is_owned")])
+        union_all(
+            [
+                votes.selectExpr("customer_id", "other as item", "confidence as score"),
+                _popular_items(purchases, catalog, n).withColumn("score", F.lit(0.0)),
+                purchases.selectExpr("customer_id", "item", "true as is_owned"),
+            ]
+        )
         .groupBy("customer_id", "item")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.max("is_owned").alias("is_owned"))
+        .agg(F.rint(F.sum("score") * 1e9).alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned is null")
     )
+    # Spark applies the limit in every task before the shuffle, so no task gets all of a customer's candidates.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
     best = candidates.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
     return lookup(materialize_if_large(best), catalog, "item").select("customer_id", "position", "product_id")
@@ -55,31 +58,47 @@ def _purchases(star: Star, cutoff: date) -> tuple[DataFrame, DataFrame]:
     bought = lines.groupBy("customer_id", "product_id").agg(
         F.min("order_date").alias("first_date"), F.min("row_id").alias("first_row")
     )
-    bought = lookup(bought, star.products, "product_id", "left_semi", like=lines)
-    bought = materialize(lookup(bought, star.customers, "customer_id", "left_semi", like=lines))
-    buyers = materialize_if_large(bought.groupBy("product_id").agg((-F.count("*")).alias("obscurity")))
-    catalog = materialize(assign_serial(buyers, "item", ["obscurity", "product_id"]).drop("obscurity"))
+    bought = lookup(bought, star.products.select("product_id"), "product_id", "left_semi", keys_from=lines)
+    bought = lookup(bought, star.customers.select("customer_id"), "customer_id", "left_semi", keys_from=lines)
+    bought = materialize(bought)
+
+    sold = materialize_if_large(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    ranked = assign_serial(sold.withColumn("obscurity", -F.col("buyers")), "item", ["obscurity", "product_id"])
+    catalog = materialize(ranked.drop("obscurity"))
+
     numbered = materialize_if_large(lookup(bought, catalog, "product_id").drop("product_id"))
     owners = numbered.groupBy("customer_id").agg(F.count("*").alias("owned"), F.min("item").alias("top_item"))
-    return materialize(lookup(numbered, owners, "customer_id")), catalog
+    return materialize(lookup(numbered.select("item", *numbered.drop("item").columns), owners, "customer_id")), catalog
 
 
-def _related_items(purchases: DataFrame, neighbours: int) -> DataFrame:
-    """For each `item` its closest `other` items, with the share of its company that each makes up."""
+def _rules(purchases: DataFrame) -> DataFrame:
+    """For each `item` and `other` item: how many `customers` bought them close together, and the `confidence`."""
     # A very long history is dealt into interleaved lanes, so that no window holds all of it.
     lane = F.expr(f"pmod(xxhash64(item), ceil(owned / {_LANE_LENGTH}))")
     in_time = Window.partitionBy("customer_id", lane).orderBy("first_date", "first_row")
-    earlier = F.array(*(F.lag("item", distance).over(in_time) for distance in range(1, _CONTEXT + 1)))
-    together = (
-        purchases.select("item", earlier.alias("earlier"))
-        .selectExpr("item", "explode(earlier) as other")
-        .where("other is not null")
-        .selectExpr("stack(2, item, other, other, item) as (item, other)")
-        .groupBy("item", "other")
-        .count()
+    this = F.struct("item", "buyers")
+    earlier = F.array(*(F.lag(this, distance).over(in_time) for distance in range(1, _NEARBY + 1)))
+    pairs = (
+        purchases.select(this.alias("this"), earlier.alias("earlier"))
+        .selectExpr("this", "explode(earlier) as that")
+        .where("that is not null")
+        .groupBy(F.least("this", "that").alias("low"), F.greatest("this", "that").alias("high"))
+        .agg(F.count("*").alias("customers"))
     )
-    by_item = Window.partitionBy("item")
-    closest = together.withColumn("place", F.row_number().over(by_item.orderBy(F.desc("count"), "other")))
-    return closest.where(F.col("place") <= neighbours).select(
-        "item", "other", (F.col("count") / F.sum("count").over(by_item)).alias("affinity")
+    return pairs.selectExpr("customers", "stack(2, low, high, high, low) as (premise, conclusion)").selectExpr(
+        "premise.item",
+        "conclusion.item as other",
+        "customers",
+        f"customers / (premise.buyers + {_PRIOR_BUYERS}) as confidence",
     )
+
+
+def _popular_items(purchases: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
+    """Candidates that include the `n` most popular items that each customer lacks, however many they own.
+
+    Each of those lies at most `n` places after the top of the catalog or after an item that they own.
+    """
+    after_top = f"if(item = top_item, sequence(1L, {n}), array())"
+    after_owned = f"if(item < owned + {n}, sequence(item + 1, least(item, owned) + {n}), array())"
+    candidates = purchases.selectExpr("customer_id", f"explode(concat({after_top}, {after_owned})) as item")
+    return candidates.where(F.col("item") <= catalog.agg(F.count("*")).scalar())

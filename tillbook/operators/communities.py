@@ -1,4 +1,4 @@
-"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), with all moves of a pass at once."""
+"""Communities of a weighted graph by the Louvain method (Blondel et al., 2008), making a pass's moves at once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.components import relabel
 from tillbook.operators.lookup import lookup
-from tillbook.sources.scratch import materialize, materialize_if_large
+from tillbook.runtime.scratch import materialize, materialize_if_large
 
 # If all vertices moved in the same pass, neighbours would swap communities for ever.
 _MOVING_PERCENT = 70
@@ -47,7 +47,7 @@ def _move(arcs: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFram
     )
     options = materialize_if_large(options)
     volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
-    described = lookup(lookup(options, volumes, "option"), labels, "vertex", like=options)
+    described = lookup(lookup(options, volumes, "option"), labels, "vertex", keys_from=options)
     gain = f"weight - strength / {total} * (volume - if(option = label, strength, 0))"
     return (
         described.where(f"option = label or pmod(xxhash64(vertex, {seed}), 100) < {_MOVING_PERCENT}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace each vertex in `columns` by its `label` in `labels`. Vertices without one stay."""
     result = rows
     for column in columns:
-        found = lookup(result, labels.selectExpr(f"vertex as {column}", "label as _label"), column, "left", like=rows)
-        result = found.selectExpr(*(f"coalesce(_label, {name}) as {name}" if name == column else name for name in rows.columns))
+        found = lookup(result, labels.selectExpr(f"vertex as {column}", "label as _label"), column, "left", rows)
+        result = found.withColumn(column, F.coalesce("_label", column)).drop("_label")
     return result
 
 

@@ -12,30 +12,34 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup
-from tillbook.session import shuffle_partitions
-from tillbook.sources.scratch import is_small, materialize, materialize_if_large
+from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.runtime.session import shuffle_partitions
 
 SMALL_BASKET = 128
 _PLACE = ["prefix", "basket"]
 
 
-def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+def frequent_itemsets(
+    contents: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET
+) -> DataFrame:
     """Each set of 2 to `max_size` items that `min_baskets` or more baskets hold: sorted `items`, and `baskets`.
 
     `contents` has one row per `basket` and `item`, and is read several times. `small_basket` only
     chooses between two exact ways of counting a basket; see `_pairs_with_large_baskets`.
     """
     common = materialize_if_large(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-    found = lookup(contents, common, "item", "left_semi").selectExpr("slice(array(item), 1, 0) as prefix", "basket", "item")
-    large = materialize_if_large(contents.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {small_basket}"))
+    found = lookup(contents.select("item", "basket"), common, "item", "left_semi")
+    found = found.withColumn("prefix", F.expr("slice(array(item), 1, 0)"))
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialize_if_large(sizes.where(F.col("size") > small_basket))
     has_large = not large.isEmpty()
 
     levels = []
     for size in range(2, max_size + 1):
         pairs = _pairs_with_large_baskets(found, large, min_baskets, small_basket) if has_large else _small_pairs(found)
-        grown = pairs.selectExpr("array_append(prefix, low) as prefix", "basket", "high as item")
-        if size < max_size and not is_small(grown):
-            grown = materialize(grown)
+        grown = pairs.selectExpr("high as item", "basket", "array_append(prefix, low) as prefix")
+        if size < max_size:
+            grown = materialize_if_large(grown)
         frequent = materialize(grown.groupBy("prefix", "item").count().where(F.col("count") >= min_baskets))
         levels.append(frequent.selectExpr("array_append(prefix, item) as items", "count as baskets"))
         if size < max_size:
@@ -63,9 +67,11 @@ def _pairs_with_large_baskets(found: DataFrame, large: DataFrame, min_baskets: i
     """
     in_large = materialize(lookup(found, large, "basket"))
     largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), "basket")
-    sitting_out = materialize(in_large.withColumn("turn", F.row_number().over(largest_first)).where(f"turn < {min_baskets}"))
+    turns = in_large.withColumn("turn", F.row_number().over(largest_first))
+    sitting_out = materialize(turns.where(F.col("turn") < min_baskets))
     pairing = materialize(in_large.join(sitting_out, [*_PLACE, "item"], "left_anti"))
-    formed = materialize(_small_pairs(lookup(found, large, "basket", "left_anti")).unionByName(_tiled_pairs(pairing, tile)))
+    in_small = lookup(found, large, "basket", "left_anti")
+    formed = materialize(_small_pairs(in_small).unionByName(_tiled_pairs(pairing, tile)))
     candidates = materialize(formed.select("prefix", "low", "high").distinct())
 
     def looked_up(absentee: str, partner: str, partner_places: DataFrame) -> DataFrame:

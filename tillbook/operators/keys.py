@@ -1,14 +1,15 @@
-"""Picking one row per key, and comparing the keys of a delivery with those of a stored table."""
+"""Stacking tables, picking one row per key, and comparing the keys of a delivery with those of a stored table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import is_small
+from tillbook.runtime.sizes import is_small
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_labelled(column: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
+    """All rows of all frames, each led by its frame's label in `column`."""
+    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+
+
 def first_rows(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The whole first row of each non-null key. Each task reduces its own rows before the shuffle."""
     others = ", ".join(name for name in rows.columns if name != key)
@@ -23,25 +29,26 @@ def first_rows(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(first).where(f"{key} is not null").select(key, "_first.*")
 
 
-def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
     """The stored rows whose keys occur in `rows`.
 
     A large table is read only where its files overlap the range of the first key, and it is not
-    shuffled if the keys are few. `like` is a cheaper table that holds at least the keys of `rows`.
-    Use `lookup` instead where one stored key can have very many rows.
+    shuffled if the keys are few. `keys_from` is a cheaper table that holds at least the keys of
+    `rows`. Use `lookup` instead where one stored key can have very many rows.
     """
     wanted = rows.select(*keys)
-    candidates = within_range(stored, rows if like is None else like, keys[0])
+    candidates = within_range(stored, rows if keys_from is None else keys_from, keys[0])
     return candidates.join(F.broadcast(wanted) if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
 
 
-def absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """The rows whose keys are not stored. Each side holds a key at most once. See `matching` for `like`."""
+def absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
+    """The rows whose keys are not stored. Each side holds a key at most once. See `matching` for `keys_from`."""
     taken = stored.select(*keys)
     if not is_small(taken):
-        taken = within_range(taken, rows if like is None else like, keys[0])
-        if is_small(rows):
-            taken = taken.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        taken = within_range(taken, rows if keys_from is None else keys_from, keys[0])
+        offered = rows.select(*keys)
+        if is_small(offered):
+            taken = taken.join(F.broadcast(offered), list(keys), "left_semi")
     return rows.join(taken, list(keys), "left_anti").selectExpr(*rows.columns)
 
 

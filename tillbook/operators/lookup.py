@@ -7,11 +7,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import shuffle_partitions, split_rows
-from tillbook.sources.scratch import is_small
+from tillbook.runtime.session import salt_count, split_rows
+from tillbook.runtime.sizes import is_small, is_small_per_partition, reads_little
 
+# A key that just counts as hot shows up about this often in the sample.
 _SIGHTINGS = 20
-_SALTED_KEYS = 1000
+_MOST_SALTED_KEYS = 1000
 
 
 def lookup(
@@ -19,39 +20,36 @@ def lookup(
     members: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(members, on, how)` for inner, left, semi and anti joins to a table with few rows per key.
 
-    `members` is broadcast if its stored size allows. Otherwise the rows of hot and null keys get a
-    salt and only those keys' members are replicated. Salting is explicit because adaptive execution
-    doesn't split a join next to an aggregate, and loses sight of skew beyond 2,000 partitions.
+    `members` is broadcast if its size allows. Otherwise the rows of hot and null keys get a salt, and
+    only those keys' members are replicated. Salting is explicit because adaptive execution doesn't
+    split a join next to an aggregate, and loses sight of skew beyond 2,000 partitions.
 
-    Hot keys are looked for in `like`, a cheaper table with the same keys, or else in `rows`. Which
-    keys are found affects only the balance of the join, never its result.
+    The salt is a hash of the first column of `rows` that isn't a key, so a retried task sends each
+    row to the same place. Put a column there that tells a key's rows apart, as every table's own id
+    does; the result keeps the order of the columns.
+
+    Hot keys are looked for in `keys_from`, a cheaper table with the same keys, or else in `rows`.
+    Which keys are found affects only the balance of the join, never its result.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(members):
-        return rows.join(F.broadcast(members), keys, how)
-    like = rows if like is None else like
-    if is_small(like):
-        return rows.join(members, keys, how)
-
-    is_hot = hash_in(keys, _hot_hashes(like, keys))
-    is_null = F.expr(" or ".join(f"{key} is null" for key in keys))
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    # A retried task has the same partition id, so its rows go to the same place; random salts would not.
-    salt = F.when(is_hot | is_null, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(members.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+        joined = rows.join(F.broadcast(members), keys, how)
+    elif not rows.isStreaming and reads_little(rows):
+        joined = rows.join(members, keys, how)
+    else:
+        joined = _salted_join(rows, members, keys, how, _hot_hashes(rows if keys_from is None else keys_from, keys))
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def flag_members(
-    rows: DataFrame, members: DataFrame, on: str, flag: str, like: DataFrame | None = None
+    rows: DataFrame, members: DataFrame, on: str, flag: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the boolean column `flag`: whether a row's key is among the distinct keys of `members`."""
-    found = lookup(rows, members.selectExpr(on, f"true as {flag}"), on, "left", like)
+    found = lookup(rows, members.selectExpr(on, f"true as {flag}"), on, "left", keys_from)
     return found.withColumn(flag, F.expr(f"{flag} is not null"))
 
 
@@ -61,10 +59,23 @@ def hash_in(columns: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(columns)}) in ({listed})" if listed else "false")
 
 
+def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
+    salts = salt_count(rows.sparkSession)
+    spread_by = next((name for name in rows.columns if name not in keys), keys[0])
+    is_hot = hash_in(keys, hot_hashes)
+    is_null = F.expr(" or ".join(f"{key} is null" for key in keys))
+    salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.pmod(F.hash(spread_by), salts)).otherwise(0))
+    replicated = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    if is_small_per_partition(members):
+        # A hash join spares `rows` the sort of a merge join, but it cannot spill.
+        replicated = replicated.hint("shuffle_hash")
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The most frequent keys that are worth splitting. No other key holds over a thousandth of the rows."""
     threshold = split_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)
     seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    hot = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
     return [row.hash for row in hot.collect()]

@@ -1,8 +1,9 @@
 """Running totals, previous values, serial numbers and ranks over groups of any size.
 
 A plain window sorts each group in one task, and a window without groups sorts the whole table
-there. Here the order is cut into blocks of similar size. Windows run inside the blocks, and a group
-that crosses a cut hands one summary row per block on to its later blocks.
+there. Here the order is cut into ranges of similar size. Windows run inside the ranges, and a group
+that crosses a cut hands one summary row per range on to its later ranges. Those summaries are
+broadcast: there are at most a few per range, and at most `MAX_RANGES` ranges.
 """
 
 from __future__ import annotations
@@ -10,16 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillbook.operators.lookup import hash_in, lookup
-from tillbook.session import shuffle_partitions, split_rows
-from tillbook.sources.scratch import materialize
-
-MAX_BLOCKS = 1 << 16
-_PROBES_PER_BLOCK = 16
+from tillbook.operators.ranges import Ranges
+from tillbook.runtime.session import salt_count
 
 
 @dataclass(frozen=True)
@@ -29,7 +25,7 @@ class OrderedRows:
     _rows: DataFrame
     _within: Sequence[str]
     _order_by: Sequence[Column]
-    _cut_groups: frozenset[int]
+    _ranges: Ranges
 
     @classmethod
     def of(
@@ -37,19 +33,16 @@ class OrderedRows:
         rows: DataFrame,
         order_by: Sequence[str | Column],
         within: Sequence[str] = (),
-        like: DataFrame | None = None,
+        cuts_from: DataFrame | None = None,
     ) -> OrderedRows:
-        """Order `rows` by `order_by`, which must not tie within a group.
+        """Order `rows` by `order_by`, which must not tie within a group. `rows` is read more than once.
 
-        The cuts are chosen from `like`, a cheaper table with about the same groups and order values,
-        or else from `rows`. They affect only the balance of the work, never its result.
+        The cuts are chosen from `cuts_from`, a cheaper table with about the same groups and order
+        values, or else from `rows`.
         """
         order = [F.col(value) if isinstance(value, str) else value for value in order_by]
-        group = F.xxhash64(*within) if within else F.lit(0)
-        position = F.struct(group.alias("group"), *(value.alias(f"by{index}") for index, value in enumerate(order)))
-        cuts = _choose_cuts((rows if like is None else like).select(position.alias("_position")))
-        blocked = _assign_blocks(rows.withColumn("_position", position), cuts).drop("_position")
-        return cls(blocked, tuple(within), order, frozenset(cut.group for cut in cuts))
+        ranges = Ranges.of(rows if cuts_from is None else cuts_from, order, within)
+        return cls(ranges.number(rows, "_range"), tuple(within), order, ranges)
 
     def with_preceding(
         self, totals: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None
@@ -60,44 +53,43 @@ class OrderedRows:
         non-null value; wrap a value in a struct to carry its nulls forward too.
         """
         totals, latest = totals or {}, latest or {}
-        in_block = _rows_before(["_block", *self._within], self._order_by)
-        sums = {name: F.coalesce(F.sum(value).over(in_block), F.lit(0)) for name, value in totals.items()}
-        lasts = {name: F.last(value, ignorenulls=True).over(in_block) for name, value in latest.items()}
-        if not self._cut_groups:
-            return replace(self, _rows=self._rows.withColumns(sums | lasts))
-
-        rows = self._rows.withColumn("_group", F.struct(F.lit(0), *self._within))
-        # Only the groups at the cuts are carried, so there are fewer than 2 * MAX_BLOCKS of these rows.
-        carried = F.broadcast(self._carried(rows, totals, latest))
-        scanned = rows.withColumns(sums | lasts).join(carried, ["_block", "_group"], "left")
-        completed = scanned.withColumns(
+        in_range = _rows_before(["_range", *self._within], self._order_by)
+        sums = {name: F.coalesce(F.sum(value).over(in_range), F.lit(0)) for name, value in totals.items()}
+        lasts = {name: F.last(value, ignorenulls=True).over(in_range) for name, value in latest.items()}
+        scanned = self._rows.withColumns(sums | lasts)
+        if len(self._ranges) == 1:
+            return replace(self, _rows=scanned)
+
+        completed = _with_carried(scanned, self._carried(totals, latest), self._within).withColumns(
             {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in totals}
             | {name: F.expr(f"coalesce({name}, _carried.{name})") for name in latest}
         )
-        return replace(self, _rows=completed.drop("_group", "_carried"))
+        return replace(self, _rows=completed.drop("_carried"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
         """Filter rows or add columns between two scans."""
         return replace(self, _rows=step(self._rows))
 
     def to_df(self) -> DataFrame:
-        return self._rows.drop("_block")
+        return self._rows.drop("_range")
 
-    def _carried(self, rows: DataFrame, totals: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
-        """What each block of a cut group inherits from that group's earlier blocks."""
-        if self._within:
-            rows = rows.where(hash_in(self._within, self._cut_groups))
+    def _carried(self, totals: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
+        """What each range of a cut group inherits from that group's earlier ranges."""
         order = F.struct(*self._order_by)
-        blocks = rows.groupBy("_block", "_group").agg(
-            *(F.sum(value).alias(name) for name, value in totals.items()),
-            *(F.max_by(value, F.when(value.isNotNull(), order)).alias(name) for name, value in latest.items()),
+        summaries = (
+            self._ranges.cut_groups(self._rows)
+            .groupBy("_range", _group(self._within))
+            .agg(
+                *(F.sum(value).alias(name) for name, value in totals.items()),
+                *(F.max_by(value, F.when(value.isNotNull(), order)).alias(name) for name, value in latest.items()),
+            )
         )
-        earlier = _rows_before(["_group"], ["_block"])
+        earlier = _rows_before(["_group"], ["_range"])
         inherited = F.struct(
             *(F.sum(name).over(earlier).alias(name) for name in totals),
             *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
         )
-        return blocks.select("_block", "_group", inherited.alias("_carried"))
+        return summaries.select("_range", "_group", inherited.alias("_carried"))
 
 
 def assign_serial(rows: DataFrame, name: str, order_by: Sequence[str], after: DataFrame | None = None) -> DataFrame:
@@ -107,61 +99,50 @@ def assign_serial(rows: DataFrame, name: str, order_by: Sequence[str], after: Da
     return counted.withColumn(name, F.col(name) + start + 1)
 
 
-def with_rank(rows: DataFrame, name: str, by: str, within: Sequence[str] = (), dense: bool = False) -> DataFrame:
-    """Rank by the number `by`, largest first, with nulls ahead of all. `rows` is read more than once.
+def with_rank(
+    rows: DataFrame,
+    name: str,
+    by: str,
+    within: Sequence[str] = (),
+    dense: bool = False,
+    values_from: DataFrame | None = None,
+) -> DataFrame:
+    """Rank by the number `by`, largest first, with nulls ahead of all.
 
-    Only the distinct values are ordered, so a tie of any size costs a single row.
+    The values are counted in `values_from`, a cheaper table with exactly the same groups and values,
+    or else in `rows`. Rows that tie with a cut form a range of their own. They all share one rank, so
+    that range is salted, and a tie of any size is spread over many tasks.
     """
-    if _block_count(rows, rows.count()) == 1:
-        window = Window.partitionBy(*within).orderBy(F.desc_nulls_first(by))
-        return rows.withColumn(name, (F.dense_rank() if dense else F.rank()).over(window).cast("bigint"))
+    values = rows if values_from is None else values_from
+    ranges = Ranges.of(values, [-F.col(by)], within)
+    rank, largest_first = F.dense_rank() if dense else F.rank(), F.desc_nulls_first(by)
+    if len(ranges) == 1:
+        return rows.withColumn(name, rank.over(Window.partitionBy(*within).orderBy(largest_first)).cast("bigint"))
 
-    ties = materialize(rows.groupBy(*within, by).agg(F.count("*").alias("_tied")))
-    ahead = OrderedRows.of(ties, [-F.col(by)], within).with_preceding({name: F.lit(1) if dense else F.col("_tied")})
-    tie = F.struct(*within, by)
-    ranks = ahead.to_df().select(tie.alias("_tie"), (F.col(name) + 1).alias(name))
-    return lookup(rows.withColumn("_tie", tie), ranks, "_tie").drop("_tie")
+    def placed(frame: DataFrame) -> DataFrame:
+        is_past_cut = (~ranges.is_on_cut("_range")).cast("int")
+        return ranges.number(frame, "_range").withColumn("_range", F.col("_range") * 2 + is_past_cut)
 
+    ranks_taken = F.count_distinct(F.struct(by)) if dense else F.count("*")
+    sizes = placed(ranges.cut_groups(values)).groupBy("_range", _group(within)).agg(ranks_taken.alias("_taken"))
+    ahead = F.sum("_taken").over(_rows_before(["_group"], ["_range"]))
+    carried = sizes.select("_range", "_group", ahead.alias("_carried"))
 
-def with_range_number(rows: DataFrame, name: str, column: str, bits: int) -> DataFrame:
-    """Add a number below 2**bits that never falls as `column` rises and spreads the rows about evenly."""
-    positioned = rows.withColumn("_position", F.struct(F.lit(0).alias("group"), column))
-    cuts = _choose_cuts(positioned.select("_position"), 1 << bits)
-    numbered = _assign_blocks(positioned, cuts).withColumn(name, F.col("_block") * ((1 << bits) // (len(cuts) + 1)))
-    return numbered.drop("_position", "_block")
+    salt = F.when(F.col("_range") % 2 == 0, F.pmod(F.hash(*rows.columns), salt_count(rows.sparkSession)))
+    in_range = Window.partitionBy("_range", salt, *within).orderBy(largest_first)
+    ranked = _with_carried(placed(rows).withColumn(name, rank.over(in_range)), carried, within)
+    return ranked.selectExpr(*rows.columns, f"{name} + coalesce(_carried, 0) as {name}")
 
 
-def _rows_before(partition_by: Sequence[str], order_by: Sequence[str | Column]):
-    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+def _group(within: Sequence[str]) -> Column:
+    """A row's group as one value. Unlike bare columns, structs join even where their fields are null."""
+    return F.struct(F.lit(0), *within).alias("_group")
+
 
+def _with_carried(rows: DataFrame, carried: DataFrame, within: Sequence[str]) -> DataFrame:
+    joined = rows.select("*", _group(within)).join(F.broadcast(carried), ["_range", "_group"], "left")
+    return joined.selectExpr(*rows.columns, "_carried")
 
-def _block_count(rows: DataFrame, row_count: int) -> int:
-    """A power of two: enough blocks to fill the shuffle partitions evenly, but none needlessly small."""
-    spark = rows.sparkSession
-    wanted = min(row_count // split_rows(spark), 8 * shuffle_partitions(spark), MAX_BLOCKS)
-    return 1 << max(wanted.bit_length() - 1, 0)
-
-
-def _choose_cuts(positions: DataFrame, most_blocks: int = MAX_BLOCKS) -> list[Row]:
-    """Evenly spaced positions, as JSON, the way a range partitioner picks its bounds."""
-    row_count = positions.count()
-    blocks = min(_block_count(positions, row_count), most_blocks)
-    if blocks == 1:
-        return []
-    wanted = blocks * _PROBES_PER_BLOCK
-    drawn = positions.sample(min(1.0, wanted / row_count), seed=0).orderBy("_position").limit(2 * wanted)
-    probes = drawn.selectExpr("_position.group", "to_json(_position) as json").collect()
-    return [probes[len(probes) * index // blocks] for index in range(1, blocks)] if probes else []
-
-
-def _assign_blocks(rows: DataFrame, cuts: list[Row]) -> DataFrame:
-    """Find each row's block by binary search: every comparison yields one more bit of its number."""
-    bounds_type = ArrayType(rows.schema["_position"].dataType)
-    rows = rows.withColumn("_block", F.lit(0))
-    step = (len(cuts) + 1) // 2
-    while step:
-        bounds = F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts[step - 1 :: 2 * step])}]"), bounds_type)
-        is_beyond = F.col("_position") >= F.get(bounds, "_block")
-        rows = rows.withColumn("_block", F.col("_block") * 2 + is_beyond.cast("int"))
-        step //= 2
-    return rows
+
+def _rows_before(partition_by: Sequence[str], order_by: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from tillbook.operators.communities import find_communities
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.lookup import lookup
-from tillbook.sources.scratch import materialize, materialize_if_large
+from tillbook.runtime.scratch import materialize, materialize_if_large
 
 
 def frequent_product_bundles(lines: DataFrame, min_orders: int = 5, max_products: int = 4) -> DataFrame:
@@ -48,7 +48,8 @@ def product_communities(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     found = find_communities(pairs.selectExpr("items[0] as source", "items[1] as target", "baskets as weight"))
     found = materialize_if_large(found)
     names = found.groupBy("community").agg(F.min("vertex").alias("community_id"))
-    return lookup(found, names, "community").selectExpr("vertex as product_id", "strength as link_weight", "community_id")
+    named = lookup(found, names, "community")
+    return named.selectExpr("vertex as product_id", "strength as link_weight", "community_id")
 
 
 def customer_identity_groups(records: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ def customer_identity_groups(records: DataFrame) -> DataFrame:
     # Linking each account to the lowest one with the same clue connects them as well as all pairs would.
     complete = clues.dropna()
     hubs = complete.groupBy("name", "postal_code").agg(F.min("customer_id").alias("target"))
-    components = connected_components(lookup(complete, hubs, ["name", "postal_code"]).withColumnRenamed("customer_id", "source"))
-    linked = materialize(components.withColumnRenamed("vertex", "customer_id"))
+    edges = lookup(complete, hubs, ["name", "postal_code"]).withColumnRenamed("customer_id", "source")
+    linked = materialize(connected_components(edges).withColumnRenamed("vertex", "customer_id"))
     groups = linked.groupBy("component").agg(F.min("customer_id").alias("lowest"), F.count("*").alias("accounts"))
     return (
         clues.select("customer_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from tillbook.functions.calendar import order_month, wall_clock
 from tillbook.functions.money import exact_total
 from tillbook.operators.keys import matching, union_all
 from tillbook.operators.ordered import OrderedRows
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize_if_large
 
 AUDITED = ("sales", "profit")
 AMOUNTS = ("old_sales", "new_sales", "old_profit", "new_profit")
@@ -40,7 +40,7 @@ def audit_trail_breaks(star: Star) -> DataFrame:
     # The scan runs from newest to oldest. The stored line has no log id and so comes before the last entry.
     stored = matching(star.sales_orders.selectExpr("row_id", "sales as old_sales"), entries, ["row_id"])
     trail = OrderedRows.of(
-        union_all([entries, materialize_if_large(stored)]), [F.bitwise_not("log_id")], ["row_id"], like=entries
+        union_all([entries, materialize_if_large(stored)]), [F.bitwise_not("log_id")], ["row_id"], cuts_from=entries
     ).with_preceding(latest={"next": F.struct("log_id", "old_sales")})
     return (
         trail.to_df()
@@ -75,3 +75,26 @@ def monthly_sales_as_of(star: Star, moment: datetime) -> DataFrame:
             F.expr("count_if(amount_then is distinct from sales) as restated_lines"),
         )
     )
+
+
+def change_sessions(requests: DataFrame, pause: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Each user's sessions of work on order lines: runs of requests that are at most `pause` apart.
+
+    Copies of a request count once, and requests without a user count as one user's. A batch user
+    whose single session never ends is split over tasks like any other large group.
+    """
+    made = materialize(requests.select("change_id", "changed_by", "changed_at", "op", "row_id").distinct())
+    opens_session = F.coalesce(F.col("changed_at") > F.col("previous_at") + pause, F.lit(True)).cast("int")
+    numbered = (
+        OrderedRows.of(made, ["changed_at", "change_id"], ["changed_by"])
+        .with_preceding(latest={"previous_at": F.col("changed_at")})
+        .with_preceding(totals={"sessions_before": opens_session})
+        .to_df()
+    )
+    return numbered.groupBy("changed_by", (F.col("sessions_before") + opens_session).alias("session_no")).agg(
+        F.min("changed_at").alias("started_at"),
+        F.max("changed_at").alias("ended_at"),
+        F.count("*").alias("requests"),
+        F.count_distinct("row_id").alias("lines_touched"),
+        F.expr("count_if(op = 'delete') as deletes"),
+    )

@@ -18,17 +18,18 @@ from tillbook.operators.keys import matching, union_all
 from tillbook.operators.lookup import flag_members
 from tillbook.operators.ordered import OrderedRows
 from tillbook.plans.audit import AUDITED
-from tillbook.plans.quality import with_orphan_flags
+from tillbook.plans.constraints import with_orphan_flags
+from tillbook.runtime.scratch import materialize_if_large
+from tillbook.runtime.session import concurrently
 from tillbook.schema import CUSTOMERS, SALES_ORDERS, Star, Table, children_of
-from tillbook.sources.scratch import materialize_if_large
 
 OPS = ("insert", "update", "delete")
 ACCEPTED = "outcome in ('inserted', 'updated', 'deleted')"
 
 
 def distinct_requests(requests: DataFrame, ops: Sequence[str] = OPS) -> DataFrame:
-    """The requests with one of `ops`, each once however often it was delivered."""
-    return requests.where(F.col("op").isin(*ops)).dropDuplicates(["change_id"])
+    """The requests with one of `ops`, each once however often and whenever it was delivered."""
+    return requests.where(F.col("op").isin(*ops)).drop("received_at").distinct()
 
 
 def judge_requests(
@@ -37,18 +38,24 @@ def judge_requests(
     requests: DataFrame,
     ops: Sequence[str] = OPS,
     by_op: bool = False,
-    like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give each of the distinct `requests`, all with one of `ops`, the `outcome` it has in its turn.
 
     Turns go by `change_id`; with `by_op`, all inserts come first and all deletes last. The
     outcome is 'inserted', 'updated' or 'deleted', or else the reason for the refusal. Requests on
     order lines also get the sales and profit before and after them, as `old_` and `new_` columns.
-    `like` is a cheap stand-in for `requests` when planning, such as the requests with their copies.
+    `keys_from` is a cheaper table that holds at least these requests, such as all that were delivered.
     """
     audited = AUDITED if table == SALES_ORDERS and "update" in ops else ()
-    stored = matching(star[table].selectExpr(table.key, *audited, "'stored' as op"), requests, [table.key], like)
-    events = materialize_if_large(union_all([_with_faults(star, table, requests, ops), stored]))
+    stored = matching(star[table].selectExpr(table.key, *audited, "'stored' as op"), requests, [table.key], keys_from)
+    events = union_all(
+        concurrently(
+            requests.sparkSession,
+            lambda: _with_faults(star, table, requests, ops),
+            lambda: materialize_if_large(stored),
+        )
+    )
 
     phase = f"array_position(array{OPS}, op)" if by_op else "0"
     turn = F.expr(f"named_struct('phase', {phase}, 'change_id', change_id)")
@@ -65,7 +72,7 @@ def judge_requests(
         """
     )
     history = (
-        OrderedRows.of(events, [turn], within=[table.key], like=like)
+        OrderedRows.of(events, [turn], within=[table.key], cuts_from=keys_from)
         .with_preceding(latest={"existed": exists_after})
         .transform(lambda rows: rows.withColumns({"turn": turn, "outcome": outcome}))
     )
@@ -112,7 +119,7 @@ def apply_patch(table: Table, stored: DataFrame, patch: DataFrame) -> DataFrame:
     )
 
 
-def request_faults(star: Star, table: Table, rows: DataFrame) -> DataFrame:
+def with_link_fault(star: Star, table: Table, rows: DataFrame) -> DataFrame:
     """Add `link_fault` to whole rows of `table`: the first foreign key whose parent isn't stored, if any."""
     faults = [(f"_orphan_{field.name}", rules.unknown_parent(field)) for field in table.foreign_keys]
     return with_orphan_flags(star, table, rows).selectExpr(*rows.columns, f"{rules.first_fault(faults)} as link_fault")
@@ -130,7 +137,7 @@ def snapshot_differences(star: Star, snapshot: DataFrame) -> DataFrame:
         [("link_fault is not null", "refused"), ("stored is null", "inserted"), (f"stored != {content}", "updated")]
     )
     return (
-        request_faults(star, SALES_ORDERS, snapshot)
+        with_link_fault(star, SALES_ORDERS, snapshot)
         .join(stored, "row_id", "left")
         .selectExpr(
             *SALES_ORDERS.columns,
@@ -154,7 +161,7 @@ def address_history(customers: DataFrame, requests: DataFrame) -> DataFrame:
     moves = updates.selectExpr("customer_id", "1 as stage", "change_id", "changed_at", address)
     events = union_all([moves, customers.selectExpr("customer_id", "explode(array(0, 2)) as stage", address)])
     history = (
-        OrderedRows.of(events, ["stage", "change_id"], ["customer_id"], like=requests.withColumn("stage", F.lit(1)))
+        OrderedRows.of(materialize_if_large(events), ["stage", "change_id"], ["customer_id"])
         .with_preceding(latest={"previous": F.col("address"), "is_stored": F.expr("if(stage = 0, true, null)")})
         .transform(lambda rows: rows.where("stage != 1 or (is_stored and address != previous)"))
         .with_preceding(totals={"version": F.lit(1)}, latest={"valid_from": F.col("changed_at")})
@@ -190,8 +197,8 @@ def _with_faults(star: Star, table: Table, requests: DataFrame, ops: Sequence[st
             (f"op = 'insert' and _orphan_{field.name}", rules.unknown_parent(field)) for field in table.foreign_keys
         ]
     for child in children_of(table) if "delete" in ops else []:
-        in_use = matching(star[child].select(table.key).distinct(), requests, [table.key])
-        flagged = flag_members(flagged, materialize_if_large(in_use), table.key, f"_in_{child.name}", like=requests)
+        in_use = materialize_if_large(matching(star[child].select(table.key).distinct(), requests, [table.key]))
+        flagged = flag_members(flagged, in_use, table.key, f"_in_{child.name}", keys_from=requests)
         link_faults.append((f"op = 'delete' and _in_{child.name}", "still_in_use"))
 
     faults = [(f"op = 'insert' and {condition}", name) for condition, name in rules.row_faults(table.fields)]

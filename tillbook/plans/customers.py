@@ -23,27 +23,25 @@ def customer_activity(lines: DataFrame) -> DataFrame:
     )
 
 
-def profiles(activity: DataFrame, customers: DataFrame) -> DataFrame:
-    """The activity of the stored customers, with name and segment, and with spend rounded to `monetary`."""
-    return activity.join(customers, "customer_id").select(
-        "customer_id", "customer_name", "segment", "last_order_date", "frequency", cents("sales").alias("monetary")
-    )
-
-
-def with_segments(
-    profile_rows: DataFrame,
+def segmented(
+    activity: DataFrame,
+    customers: DataFrame,
     as_of: date | None = None,
     recency: tuple[int, int, int] = labels.RECENCY_BOUNDS,
     value: tuple[int, int] = labels.VALUE_BOUNDS,
 ) -> DataFrame:
-    """Add the days from the last order to `as_of`, by default today, and the recency and value bands."""
+    """The activity of the stored customers with their names, and their bands on `as_of`, by default today."""
     days = F.datediff(F.current_date() if as_of is None else F.lit(as_of), "last_order_date")
-    return profile_rows.withColumns(
-        {
-            "recency_days": days,
-            "recency_segment": labels.recency_segment(days, recency),
-            "value_segment": labels.value_segment(F.col("monetary"), value),
-        }
+    return activity.join(customers, "customer_id").select(
+        "customer_id",
+        "customer_name",
+        "segment",
+        "last_order_date",
+        "frequency",
+        cents("sales").alias("monetary"),
+        days.alias("recency_days"),
+        labels.recency_segment(days, recency).alias("recency_segment"),
+        labels.value_segment(cents("sales"), value).alias("value_segment"),
     )
 
 
@@ -54,8 +52,8 @@ def customer_rfm(
     value: tuple[int, int] = labels.VALUE_BOUNDS,
 ) -> DataFrame:
     """Recency, frequency and spend of every customer who has ordered, biggest spenders first."""
-    segmented = with_segments(profiles(customer_activity(star.sales_orders), star.customers), as_of, recency, value)
-    return segmented.orderBy(F.desc_nulls_first("monetary"))
+    profiles = segmented(customer_activity(star.sales_orders), star.customers, as_of, recency, value)
+    return profiles.orderBy(F.desc_nulls_first("monetary"), "customer_id")
 
 
 def rfm_measures(star: Star, as_of: date) -> DataFrame:
@@ -95,6 +93,40 @@ def rfm_migration(star: Star, earlier: date, later: date) -> DataFrame:
     )
 
 
+def daily_recency_segments(star: Star, until: date, bounds: tuple[int, int, int] = labels.RECENCY_BOUNDS) -> DataFrame:
+    """How many customers were in each recency band, for every day up to `until` on which that number changed.
+
+    Each order day starts a customer's walk through the bands, which their next order day cuts short.
+    Adding up the steps of those walks gives exact counts without segmenting everyone once per day.
+    Both windows hold at most one row per calendar day.
+    """
+    starts = [0, *(bound + 1 for bound in bounds)]
+    ends = [*starts[1:], "null"]
+    steps = [f"'{band}', {start}, {end}" for band, start, end in zip(labels.RECENCY_BANDS, starts, ends)]
+    walks = (
+        star.sales_orders.where(F.col("order_date") <= until)
+        .select("customer_id", "order_date")
+        .distinct()
+        .join(star.customers, "customer_id", "left_semi")
+        .withColumn("next_date", F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
+        .groupBy("order_date", "next_date")
+        .count()
+    )
+    changes = (
+        walks.selectExpr("*", f"stack({len(steps)}, {', '.join(steps)}) as (recency_segment, from_day, to_day)")
+        .where("next_date is null or order_date + from_day < next_date")
+        .selectExpr(
+            "recency_segment",
+            "stack(2, order_date + from_day, count, least(order_date + to_day, next_date), -count) as (day, change)",
+        )
+        .groupBy("recency_segment", "day")
+        .agg(F.sum("change").alias("net_change"))
+        .where((F.col("day") <= until) & (F.col("net_change") != 0))
+    )
+    so_far = Window.partitionBy("recency_segment").orderBy("day")
+    return changes.withColumn("customer_count", F.sum("net_change").over(so_far))
+
+
 def customer_running_spend(lines: DataFrame) -> DataFrame:
     """An account statement: each line's position, the customer's spend through it and the band reached."""
     own = lines.where("customer_id is not null").select("row_id", "customer_id", "order_date", "sales")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from tillbook.functions.labels import profit_category
 from tillbook.functions.money import exact_total, mean_discount, money_totals, share_pct
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.plans.joins import with_attributes
+from tillbook.runtime.scratch import materialize_if_large
 from tillbook.schema import FRACTION, Star
-from tillbook.sources.scratch import materialize_if_large
 
 LARGEST_DISCOUNT = Decimal("99.99")
 
@@ -31,6 +31,15 @@ class Campaign:
         if not isinstance(self.amount, Decimal) or self.amount != round(self.amount, 2):
             raise ValueError("a campaign's amount is a Decimal with at most two places")
 
+    @classmethod
+    def parse(cls, text: str) -> Campaign:
+        """A campaign from its category, region and amount, such as 'Technology,West,0.05'."""
+        category, region, amount = text.split(",")
+        try:
+            return cls(category, region, Decimal(amount))
+        except InvalidOperation as error:
+            raise ValueError(f"{amount!r} is not an amount") from error
+
     def products(self, star: Star) -> DataFrame:
         chosen = star.products.where(F.col("category") == self.category)
         return materialize_if_large(chosen.select("product_id", "sub_category"))
@@ -42,7 +51,7 @@ class Campaign:
     def reached(self, star: Star, lines: DataFrame) -> DataFrame:
         """Those of `lines` that the campaign covers, with their `sub_category`."""
         in_category = lookup(lines, self.products(star), "product_id")
-        return lookup(in_category, self.customers(star), "customer_id", "left_semi", like=lines)
+        return lookup(in_category, self.customers(star), "customer_id", "left_semi", keys_from=lines)
 
 
 def at_risk(lines: DataFrame, campaign: Campaign) -> DataFrame:
@@ -57,11 +66,10 @@ def overflows(star: Star, campaign: Campaign) -> bool:
     return not risky.isEmpty() and not campaign.reached(star, risky).isEmpty()
 
 
-def discounted_lines(star: Star, campaign: Campaign, lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def discounted_lines(star: Star, campaign: Campaign, lines: DataFrame) -> DataFrame:
     """All of `lines` after the campaign. A null discount stays null; sales and profit aren't recalculated."""
-    like = lines if like is None else like
-    flagged = flag_members(lines, campaign.products(star), "product_id", "_in_category", like)
-    flagged = flag_members(flagged, campaign.customers(star), "customer_id", "_in_region", like)
+    flagged = flag_members(lines, campaign.products(star), "product_id", "_in_category", star.sales_orders)
+    flagged = flag_members(flagged, campaign.customers(star), "customer_id", "_in_region", star.sales_orders)
     added = F.when(F.expr("_in_category and _in_region"), campaign.amount).otherwise(0)
     return flagged.withColumn("discount", (F.col("discount") + added).cast(FRACTION)).selectExpr(*lines.columns)
 

@@ -15,30 +15,34 @@ def with_attributes(
     attributes: Sequence[str],
     how: str = "inner",
     lines: DataFrame | None = None,
-    like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the named dimension columns to `lines`, by default all stored lines.
 
     Only the dimensions that own one of `attributes` are joined. An inner join drops the lines that
-    have no match in one of those; a left join keeps them with nulls. See `lookup` for `like`.
+    have no match in one of those; a left join keeps them with nulls. See `lookup` for `keys_from`.
     """
     lines = star.sales_orders if lines is None else lines
-    like = lines if like is None else like
+    keys_from = lines if keys_from is None else keys_from
     of_product, of_customer, of_region = (
         [name for name in attributes if name in table.columns[1:]] for table in (PRODUCTS, CUSTOMERS, REGIONS)
     )
+    if of_region and "region_id" not in of_customer:
+        of_customer.append("region_id")
+
     joined = lines
     if of_product:
-        joined = lookup(joined, star.products.select("product_id", *of_product), "product_id", how, like)
-    if of_customer or of_region:
-        customers = lookup(star.customers, star.regions, "region_id", how) if of_region else star.customers
-        joined = lookup(joined, customers.select("customer_id", *of_customer, *of_region), "customer_id", how, like)
+        joined = lookup(joined, star.products.select("product_id", *of_product), "product_id", how, keys_from)
+    if of_customer:
+        joined = lookup(joined, star.customers.select("customer_id", *of_customer), "customer_id", how, keys_from)
+    if of_region:
+        joined = lookup(joined, star.regions.select("region_id", *of_region), "region_id", how, star.customers)
     return joined.selectExpr(*lines.columns, *attributes)
 
 
-def reported_lines(star: Star, lines: DataFrame | None = None, like: DataFrame | None = None) -> DataFrame:
+def reported_lines(star: Star, lines: DataFrame | None = None, keys_from: DataFrame | None = None) -> DataFrame:
     """The lines that regional reports cover, with `region_name` and `category`.
 
     A sale counts toward its customer's region. Lines without a customer, region or product drop out.
     """
-    return with_attributes(star, ["region_name", "category"], lines=lines, like=like)
+    return with_attributes(star, ["region_name", "category"], lines=lines, keys_from=keys_from)

@@ -1,7 +1,7 @@
-"""From flat order records to the rows of the warehouse tables.
+"""From typed flat records to the rows of the warehouse tables.
 
-An *extract* has `record_no`, `file_name` and the twenty flat fields as text. *Records* are the same
-with typed fields. Wherever records disagree about a key, the one that arrived first wins whole.
+Wherever records disagree about a key, the one that arrived first wins whole. The `new_` tables have
+the lineage column `file_name`: the file that defined the row.
 """
 
 from __future__ import annotations
@@ -9,61 +9,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import fields
-from tillbook.functions.money import exact_total
 from tillbook.operators.keys import absent, first_rows
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import assign_serial
-from tillbook.schema import CUSTOMERS, FLAT_FIELDS, PRODUCTS, REGIONS, SALES_ORDERS, Table
-from tillbook.sources.scratch import materialize, materialize_if_large
+from tillbook.runtime.scratch import materialize
+from tillbook.schema import CUSTOMERS, PRODUCTS, REGIONS, SALES_ORDERS, Field, Table
 
 ARRIVAL = ("record_no",)
 CUSTOMER_DESCRIPTION = (*CUSTOMERS.columns[:-1], "region_name")
 
-_TYPED_FIELDS = [f"{fields.typed_value(field)} as {field.name}" for field in FLAT_FIELDS.values()]
-_FLAT_NAMES = [field.name for field in FLAT_FIELDS.values()]
-
-
-def typed_records(extract: DataFrame) -> DataFrame:
-    """An extract with its fields in their warehouse types. No rule is checked."""
-    return extract.selectExpr(*(name for name in extract.columns if name not in _FLAT_NAMES), *_TYPED_FIELDS)
-
-
-def checked_records(extract: DataFrame) -> DataFrame:
-    """Typed records with `is_valid`. Invalid ones also have `faults` and, as `received`, their own text.
-
-    `faults` lists each bad field once, in order of its name, with the rule it breaks. A record that
-    the CSV reader marked as `malformed` has just that one fault, on no field.
-    """
-    names = sorted(_FLAT_NAMES)
-    listed = ", ".join(f"named_struct('column_name', '{name}', 'rule', _rule_{name})" for name in names)
-    faults = f"filter(array({listed}), fault -> fault.rule is not null)"
-    received = _FLAT_NAMES
-    if "malformed" in extract.columns:
-        faults = f"if(malformed, array(named_struct('column_name', null, 'rule', 'malformed')), {faults})"
-        received = [*received, "raw_text"]
-    return (
-        extract.selectExpr("*", *(f"{fields.fault(field)} as _rule_{field.name}" for field in FLAT_FIELDS.values()))
-        .selectExpr("*", f"coalesce({', '.join(f'_rule_{name}' for name in names)}) is null as is_valid")
-        .selectExpr(
-            "record_no",
-            "file_name",
-            *_TYPED_FIELDS,
-            "is_valid",
-            f"if(is_valid, null, {faults}) as faults",
-            f"if(is_valid, null, struct({', '.join(received)})) as received",
-        )
-    )
-
 
 def apply_defaults(rows: DataFrame, table: Table, overrides: Mapping[str, Any] | None = None) -> DataFrame:
     """Add the columns of `table` that `rows` omit, with their default or null. A given null stays null."""
     overrides = overrides or {}
 
-    def default(field):
+    def default(field: Field) -> Column:
         value = overrides.get(field.name)
         return (F.expr(field.default or "null") if value is None else F.lit(value)).cast(field.type)
 
@@ -79,10 +42,7 @@ def distinct_members(records: DataFrame, columns: Sequence[str] = CUSTOMER_DESCR
 
 
 def new_regions(records: DataFrame, stored: DataFrame | None = None, order_by: Sequence[str] = ARRIVAL) -> DataFrame:
-    """The regions whose names aren't stored, numbered after the stored ones by first appearance.
-
-    Like the other `new_` tables it has the lineage column `file_name`: the file that defined the row.
-    """
+    """The regions whose names aren't stored, numbered after the stored ones by first appearance."""
     names = _first_unstored(records, ["region_name"], stored, order_by)
     numbered = assign_serial(materialize(names), "region_id", order_by, after=stored)
     return apply_defaults(numbered, REGIONS).select(*REGIONS.columns, "file_name")
@@ -98,7 +58,7 @@ def new_customers(
 ) -> DataFrame:
     """The customers whose ids aren't stored, each with their first address and that address's region."""
     described = _first_unstored(records, CUSTOMER_DESCRIPTION, stored, order_by)
-    return lookup_region_id(described, regions, like=records).select(*CUSTOMERS.columns, "file_name")
+    return lookup_region_id(described, regions, keys_from=records).select(*CUSTOMERS.columns, "file_name")
 
 
 def new_order_lines(
@@ -108,26 +68,9 @@ def new_order_lines(
     return _first_unstored(records, SALES_ORDERS.columns, stored, order_by).drop(*order_by)
 
 
-def lookup_region_id(rows: DataFrame, regions: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def lookup_region_id(rows: DataFrame, regions: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the `region_id` of each row's `region_name`, null for an unknown name."""
-    return lookup(rows, regions.select("region_name", "region_id"), "region_name", "left", like)
-
-
-def region_attribution_shift(extract: DataFrame) -> DataFrame:
-    """Sales by the region that a load would credit them to and the region that the goods went to."""
-    columns = ["record_no", "row_id", "customer_id", "region_name", "sales"]
-    valid = materialize(checked_records(extract).select("is_valid", *columns)).where("is_valid").select(*columns)
-    homes = first_rows(valid.select("customer_id", "record_no", "region_name"), "customer_id", ARRIVAL)
-    credited = materialize_if_large(homes.selectExpr("customer_id", "region_name as credited_region"))
-    return (
-        lookup(first_rows(valid, "row_id", ARRIVAL), credited, "customer_id", like=valid)
-        .groupBy("credited_region", F.col("region_name").alias("shipped_region"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            exact_total("sales").alias("total_sales"),
-        )
-    )
+    return lookup(rows, regions.select("region_name", "region_id"), "region_name", "left", keys_from)
 
 
 def _first_unstored(
@@ -135,4 +78,4 @@ def _first_unstored(
 ) -> DataFrame:
     """The first record of each key, the first of `columns`, unless that key is stored."""
     firsts = first_rows(records.selectExpr(*columns, "file_name", *order_by), columns[0], order_by)
-    return firsts if stored is None else absent(firsts, stored, columns[:1], like=records)
+    return firsts if stored is None else absent(firsts, stored, columns[:1], keys_from=records)

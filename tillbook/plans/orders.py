@@ -1,4 +1,4 @@
-"""Whole orders, shipping times and the weight of each product in total sales."""
+"""Whole orders, shipping, returns and the weight of each product in total sales."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import order_year
-from tillbook.functions.money import exact_total
+from tillbook.functions.money import EXACT_TOTAL, exact_total
+from tillbook.functions.rules import first_fault
+from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import OrderedRows, with_rank
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize
 
 # The shares of total sales at which product classes A and B end.
 ABC_SHARES = (Decimal("0.80"), Decimal("0.95"))
@@ -60,6 +62,66 @@ def shipping_delays(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_backlog(lines: DataFrame) -> DataFrame:
+    """Per ship mode and day with orders or shipments: those, and what still waited for shipment that night.
+
+    Each line adds to the backlog on its order date and leaves it on its ship date, so no line is
+    repeated for the days in between. Lines without a ship date stay open; those shipped before their
+    order date are left out. The window holds at most one row per calendar day.
+    """
+    waits = (
+        lines.where("ship_date is null or ship_date >= order_date")
+        .groupBy("ship_mode", "order_date", "ship_date")
+        .agg(F.count("*").alias("lines"), F.expr("coalesce(sum(sales), 0) as sales"))
+    )
+    moves = "stack(2, order_date, lines, 0L, sales, ship_date, 0L, lines, -sales) as (day, ordered, shipped, sales)"
+    days = (
+        waits.selectExpr("ship_mode", moves)
+        .where("day is not null")
+        .groupBy("ship_mode", "day")
+        .agg(
+            F.sum("ordered").alias("lines_ordered"),
+            F.sum("shipped").alias("lines_shipped"),
+            F.sum("sales").alias("sales"),
+        )
+    )
+    so_far = Window.partitionBy("ship_mode").orderBy("day")
+    return days.withColumns(
+        {
+            "open_lines": F.sum(F.col("lines_ordered") - F.col("lines_shipped")).over(so_far),
+            "open_sales": F.sum("sales").over(so_far).cast(EXACT_TOTAL),
+        }
+    ).drop("sales")
+
+
+def match_returns(lines: DataFrame) -> DataFrame:
+    """Trace each return, a line with negative sales, to the customer's latest purchase of that product.
+
+    Purchases of the return's own day count, and of several on one day the highest row id does. The
+    `finding` is 'no_purchase', 'exceeds_purchase' if more was refunded than paid, or else 'matched'.
+    Returns and purchases are merged into one order and scanned, so they are never paired up.
+    """
+    keys = ["customer_id", "product_id"]
+    lines = lines.select("row_id", *keys, "order_date", "sales")
+    returns = lines.where("sales < 0")
+    returned = materialize_if_large(returns.select(*keys).distinct())
+    events = materialize(returns.unionByName(lookup(lines.where("sales > 0"), returned, keys, "left_semi")))
+    history = OrderedRows.of(events, ["order_date", F.col("sales") < 0, "row_id"], keys).with_preceding(
+        latest={"purchase": F.expr("if(sales > 0, struct(row_id, order_date, sales), null)")}
+    )
+    finding = first_fault([("purchase is null", "no_purchase"), ("-sales > purchase.sales", "exceeds_purchase")])
+    return (
+        history.to_df()
+        .where("sales < 0")
+        .selectExpr(
+            *lines.columns,
+            "purchase.row_id as purchase_row_id",
+            "datediff(order_date, purchase.order_date) as days_kept",
+            f"coalesce({finding}, 'matched') as finding",
+        )
+    )
+
+
 def product_abc_classes(star: Star, shares: tuple[Decimal, Decimal] = ABC_SHARES) -> DataFrame:
     """Class each product with positive sales as A, B or C by the share that better sellers hold."""
     sold = materialize(

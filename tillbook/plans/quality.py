@@ -1,116 +1,20 @@
-"""Checks that list what breaks the declared rules, and what those rules cannot see."""
+"""Faults that no declared rule can see: conflicting descriptions, double entries and sales that go astray."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import fields, rules
 from tillbook.functions.calendar import order_year
 from tillbook.functions.money import exact_total
-from tillbook.operators.keys import absent, union_all
+from tillbook.functions.rules import first_fault
+from tillbook.operators.keys import first_rows, union_all
 from tillbook.operators.lookup import flag_members, lookup
-from tillbook.plans.normalize import CUSTOMER_DESCRIPTION
-from tillbook.schema import CUSTOMERS, FLAT_FIELDS, PRODUCTS, SALES_ORDERS, Star, Table
-from tillbook.sources.scratch import is_small, materialize, materialize_if_large
-
-
-def check_not_null(extract: DataFrame) -> DataFrame:
-    """Each required field that a flat record lacks."""
-    failing = {field.name: fields.missing(field) for field in FLAT_FIELDS.values() if field.required}
-    return _field_findings(extract, _as_rules(failing, "missing")).select("record_no", "column_name", "file_name")
-
-
-def check_domain(extract: DataFrame) -> DataFrame:
-    """Each field of a flat record that holds something outside its list of allowed values."""
-    failing = {field.name: fields.outside_domain(field) for field in FLAT_FIELDS.values() if field.allowed}
-    findings = _field_findings(extract, _as_rules(failing, "not_allowed"))
-    return findings.select("record_no", "column_name", "file_name", "value")
-
-
-def check_types(extract: DataFrame) -> DataFrame:
-    """Each field of a flat record that is too long, unreadable or too large for its column."""
-    findings = _field_findings(extract, {field.name: fields.type_fault(field) for field in FLAT_FIELDS.values()})
-    return findings.select("record_no", "column_name", "rule", "value")
-
-
-def check_primary_key(records: DataFrame, key: str = "row_id") -> DataFrame:
-    """Each key that several records share, and one row for all the records without a usable key."""
-    return (
-        records.groupBy(key)
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct("file_name").alias("file_count"),
-            F.min("record_no").alias("first_record_no"),
-        )
-        .where(f"{key} is null or occurrences > 1")
-        .selectExpr(f"if({key} is null, 'null_key', 'duplicate_key') as rule", "*")
-    )
-
-
-def check_unique(rows: DataFrame, table_name: str, column: str) -> DataFrame:
-    """Each value that occurs more than once in a column. Nulls never clash."""
-    return _repeated(rows, column).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col(column).cast("string").alias("value"),
-        "occurrences",
-    )
-
-
-def check_foreign_keys(star: Star, table: Table, rows: DataFrame) -> DataFrame:
-    """Each non-null foreign key of `rows` whose parent isn't in `star`. Copies of a row count once."""
-    flagged = with_orphan_flags(star, table, rows)
-    pairs = ", ".join(
-        f"'{field.name}', if(_orphan_{field.name}, string({field.name}), null)" for field in table.foreign_keys
-    )
-    return (
-        flagged.where(" or ".join(f"_orphan_{field.name}" for field in table.foreign_keys))
-        .selectExpr(table.key, f"stack({len(table.foreign_keys)}, {pairs}) as (column_name, value)")
-        .where("value is not null")
-        .selectExpr(f"'{table.name}' as table_name", "column_name", f"string({table.key}) as row_key", "value")
-        .distinct()
-    )
-
-
-def check_unreferenced(star: Star, parent: Table, requests: DataFrame) -> DataFrame:
-    """The stored customers or products that a request wants deleted although order lines point at them."""
-    wanted_gone = requests.where("op = 'delete'").groupBy(parent.key).agg(F.min("change_id").alias("first_change_id"))
-    in_use = star.sales_orders.groupBy(parent.key).agg(F.count("*").alias("referencing_lines"))
-    return (
-        wanted_gone.join(star[parent], parent.key, "left_semi")
-        .join(in_use, parent.key)
-        .selectExpr(f"'{parent.name}' as table_name", f"{parent.key} as parent_id", "first_change_id", "referencing_lines")
-    )
-
-
-def broken_rows(star: Star, table: Table, rows: DataFrame | None = None) -> DataFrame:
-    """The rows that break a declared rule, as `row_key` and a list of `violations` (column and rule).
-
-    `rows` defaults to the whole table. All rows that share a unique value count as breaking its rule.
-    """
-    rows = star[table] if rows is None else rows
-    flagged = with_orphan_flags(star, table, rows)
-    checks = []
-    for field in table.fields:
-        checks += [(condition, field.name, rule) for condition, rule in rules.row_faults([field])]
-        if field.parent:
-            checks.append((f"_orphan_{field.name}", field.name, rules.unknown_parent(field)))
-        if field.unique:
-            repeated = materialize_if_large(_repeated(rows, field.name))
-            flagged = flag_members(flagged, repeated, field.name, f"_repeated_{field.name}", like=rows)
-            checks.append((f"_repeated_{field.name}", field.name, "duplicate_key"))
-    found = ", ".join(
-        f"if({condition}, named_struct('column_name', '{column}', 'rule', '{rule}'), null)"
-        for condition, column, rule in checks
-    )
-    return flagged.where(" or ".join(condition for condition, _, _ in checks)).selectExpr(
-        f"'{table.name}' as table_name",
-        f"string({table.key}) as row_key",
-        f"array_compact(array({found})) as violations",
-    )
+from tillbook.plans.constraints import repeated_values
+from tillbook.plans.normalize import ARRIVAL, CUSTOMER_DESCRIPTION
+from tillbook.plans.records import valid_records
+from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.schema import CUSTOMERS, PRODUCTS, SALES_ORDERS, Star, Table
 
 
 def dimension_conflicts(records: DataFrame) -> DataFrame:
@@ -140,23 +44,34 @@ def dimension_conflicts(records: DataFrame) -> DataFrame:
     return union_all([conflicts(CUSTOMERS, list(CUSTOMER_DESCRIPTION[1:])), conflicts(PRODUCTS, PRODUCTS.columns[1:])])
 
 
+def region_attribution_shift(extract: DataFrame) -> DataFrame:
+    """Sales by the region that a load would credit them to and the region that the goods went to."""
+    valid = materialize(valid_records(extract).select("record_no", "row_id", "customer_id", "region_name", "sales"))
+    homes = first_rows(valid.select("customer_id", "record_no", "region_name"), "customer_id", ARRIVAL)
+    credited = materialize_if_large(homes.selectExpr("customer_id", "region_name as credited_region"))
+    return (
+        lookup(first_rows(valid, "row_id", ARRIVAL), credited, "customer_id", keys_from=valid)
+        .groupBy("credited_region", F.col("region_name").alias("shipped_region"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            exact_total("sales").alias("total_sales"),
+        )
+    )
+
+
 def double_entered_lines(lines: DataFrame) -> DataFrame:
     """The lines that repeat an earlier row id's line in every other column, nulls included.
 
-    A large table is first narrowed to the lines that share a fingerprint, so that only eight bytes
-    of every other line are shuffled. The columns themselves always decide.
+    The table is first narrowed to the lines that share a fingerprint, so that only eight bytes of
+    every other line are shuffled. The columns themselves always decide.
     """
-    content = F.struct(*SALES_ORDERS.columns[1:])
-    suspects = lines.select("row_id", content.alias("content"))
-    if not is_small(lines):
-        marked = suspects.withColumn("fingerprint", F.xxhash64("content"))
-        shared = materialize(_repeated(marked, "fingerprint").select("fingerprint"))
-        suspects = materialize(lookup(marked, shared, "fingerprint", "left_semi").drop("fingerprint"))
-    originals = (
-        suspects.groupBy("content")
-        .agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("entries"))
-        .where("entries > 1")
+    marked = lines.select("row_id", F.struct(*SALES_ORDERS.columns[1:]).alias("content")).withColumn(
+        "fingerprint", F.xxhash64("content")
     )
+    shared = materialize_if_large(repeated_values(marked, "fingerprint").select("fingerprint"))
+    suspects = materialize_if_large(lookup(marked, shared, "fingerprint", "left_semi").drop("fingerprint"))
+    originals = suspects.groupBy("content").agg(F.min("row_id").alias("original_row_id"))
     twins = lookup(suspects, originals, "content").where("row_id != original_row_id")
     return twins.select("row_id", "original_row_id", "content.order_id", "content.sales")
 
@@ -164,11 +79,12 @@ def double_entered_lines(lines: DataFrame) -> DataFrame:
 def join_loss_reconciliation(star: Star) -> DataFrame:
     """Each year's lines and totals by the first link that keeps them out of regional reports, if any."""
     lines = star.sales_orders
-    customers = flag_members(star.customers, star.regions, "region_id", "has_region")
+    customers = star.customers.selectExpr("customer_id", "region_id", "true as has_customer")
     linked = flag_members(lines, star.products, "product_id", "has_product")
-    linked = lookup(linked, customers.select("customer_id", "has_region"), "customer_id", "left", like=lines)
-    broken_link = rules.first_fault(
-        [("has_region is null", "no_customer"), ("not has_region", "no_region"), ("not has_product", "no_product")]
+    linked = lookup(linked, customers, "customer_id", "left", keys_from=lines)
+    linked = flag_members(linked, star.regions, "region_id", "has_region", keys_from=customers)
+    broken_link = first_fault(
+        [("has_customer is null", "no_customer"), ("not has_region", "no_region"), ("not has_product", "no_product")]
     )
     return linked.groupBy(order_year(), F.expr(f"coalesce({broken_link}, 'reported') as status")).agg(
         F.count("*").alias("line_count"),
@@ -177,44 +93,60 @@ def join_loss_reconciliation(star: Star) -> DataFrame:
     )
 
 
-def _as_rules(conditions: Mapping[str, str], rule: str) -> dict[str, str]:
-    return {name: rules.first_fault([(condition, rule)]) for name, condition in conditions.items()}
-
+def row_differences(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys whose rows differ between two states of a table, with both rows as `before` and `after`.
 
-def _field_findings(extract: DataFrame, broken_rule: Mapping[str, str]) -> DataFrame:
-    """One row per record and field whose expression names a rule. One scan, and no shuffle."""
-    judged = extract.selectExpr(
-        "record_no",
-        "file_name",
-        f"array({', '.join(broken_rule)}) as texts",
-        f"array({', '.join(broken_rule.values())}) as rules",
-    )
-    column_names = ", ".join(map(repr, broken_rule))
-    findings = judged.selectExpr("*", "posexplode(if(array_max(rules) is null, null, rules)) as (position, rule)")
-    return findings.where("rule is not null").selectExpr(
-        "record_no", "file_name", f"array({column_names})[position] as column_name", "rule", "texts[position] as value"
+    `change` is 'added', 'removed' or 'changed'. For the last, `changed_columns` names what differs.
+    """
+    content = f"struct({', '.join(table.columns[1:])})"
+    old, new = before.selectExpr(table.key, f"{content} as before"), after.selectExpr(table.key, f"{content} as after")
+    differing = ", ".join(f"if(before.{name} <=> after.{name}, null, '{name}')" for name in table.columns[1:])
+    return (
+        old.join(new, table.key, "full")
+        .where("before is distinct from after")
+        .selectExpr(
+            table.key,
+            "if(before is null, 'added', if(after is null, 'removed', 'changed')) as change",
+            f"if(before != after, concat_ws(',', {differing}), null) as changed_columns",
+            "before",
+            "after",
+        )
     )
 
 
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    counted = rows.where(f"{column} is not null").groupBy(column).agg(F.count("*").alias("occurrences"))
-    return counted.where("occurrences > 1")
+def reconcile_snapshot(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """How an export of the most recent lines differs from the stored lines from its lowest row id on."""
+    covered = lines.where(F.col("row_id") >= snapshot.agg(F.min("row_id")).scalar())
+    return row_differences(SALES_ORDERS, covered, snapshot).selectExpr(
+        "row_id", "change", "changed_columns", "before.sales as stored_sales", "after.sales as exported_sales"
+    )
 
 
-def with_orphan_flags(star: Star, table: Table, rows: DataFrame) -> DataFrame:
-    """Add `_orphan_<column>` for each foreign key.
+def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
+    """Per column: the exact numbers of rows, nulls and distinct values, and the commonest value.
 
-    Against a large parent only the distinct values are joined. The few without a parent can then
-    usually be broadcast, so that the rows themselves aren't shuffled.
+    Values are shown and measured as text. Of equally common values, the lowest text is the `top_value`.
     """
-    flagged = rows
-    for field in table.foreign_keys:
-        key, parents = field.name, star[field.parent]
-        if is_small(parents):
-            flagged = flag_members(flagged, parents, key, "_known")
-            flagged = flagged.withColumn(f"_orphan_{key}", F.expr(f"{key} is not null and not _known")).drop("_known")
-        else:
-            used = rows.select(key).where(f"{key} is not null").distinct()
-            orphans = materialize(absent(used, parents, [key], like=rows))
-            flagged = flag_members(flagged, orphans, key, f"_orphan_{key}", like=rows)
-    return flagged
+    cells = ", ".join(f"{position}, string({name})" for position, name in enumerate(rows.columns))
+    counted = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) as (position, value)").groupBy("position", "value")
+    columns = (
+        counted.count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(if(value is null, count, 0)) as null_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.length("value")).alias("max_length"),
+            F.expr("min(struct(-count as rarity, value)) filter (where value is not null) as top"),
+        )
+    )
+    return columns.select(
+        F.lit(table_name).alias("table_name"),
+        F.get(F.lit(rows.columns), "position").alias("column_name"),
+        "row_count",
+        "null_count",
+        "distinct_count",
+        "max_length",
+        F.col("top.value").alias("top_value"),
+        (-F.col("top.rarity")).alias("top_count"),
+    )

@@ -1,6 +1,7 @@
 """The standard sales reports.
 
 Throughout, null sorts as the largest value, and reports that group by a name merge its namesakes.
+Sorts of large results end in a column that breaks ties, so that a frequent value can span many tasks.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import labels
 from tillbook.functions.calendar import order_year
-from tillbook.functions.money import cents, exact_mean, exact_total, margin_pct, mean_discount, money_totals
+from tillbook.functions.money import cents, exact_mean, exact_total, mean_discount, mean_margin_pct, money_totals
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import with_rank
 from tillbook.plans.joins import reported_lines, with_attributes
+from tillbook.runtime.scratch import materialize
+from tillbook.runtime.sizes import is_small
 from tillbook.schema import Star
-from tillbook.sources.scratch import is_small, materialize
 
 DASHBOARD_KEYS = ("region_name", "category", "year")
 _SHORTLIST_FACTOR = 100
@@ -52,10 +54,10 @@ def customer_ranking(star: Star) -> DataFrame:
 
     The rank within a region leaves gaps after ties; the overall rank doesn't.
     """
-    accounts = lookup(_account_totals(star), star.regions, "region_id", like=star.customers)
-    names = accounts.groupBy("customer_name", "segment", "region_name").agg(*_sums("sales", "profit"))
-    ranked = with_rank(materialize(names), "sales_rank_in_region", "sales", within=["region_name"])
-    ranked = with_rank(ranked if is_small(ranked) else materialize(ranked), "overall_rank", "sales", dense=True)
+    accounts = lookup(_account_totals(star), star.regions, "region_id", keys_from=star.customers)
+    names = materialize(accounts.groupBy("customer_name", "segment", "region_name").agg(*_sums("sales", "profit")))
+    ranked = with_rank(names, "sales_rank_in_region", "sales", within=["region_name"])
+    ranked = with_rank(ranked, "overall_rank", "sales", dense=True, values_from=names)
     return ranked.select(
         "customer_name",
         "segment",
@@ -64,7 +66,7 @@ def customer_ranking(star: Star) -> DataFrame:
         cents("profit").alias("total_profit"),
         "sales_rank_in_region",
         "overall_rank",
-    ).orderBy("region_name", "sales_rank_in_region")
+    ).orderBy("region_name", "sales_rank_in_region", "customer_name")
 
 
 def top_customers(star: Star, n: int = 10) -> DataFrame:
@@ -91,10 +93,9 @@ def top_products_by_category(star: Star, n: int = 3) -> DataFrame:
 
 def profit_segments(star: Star, bounds: tuple[int, int] = labels.PROFIT_BOUNDS, sort: bool = True) -> DataFrame:
     """Every line with its profit band, best first. Without `sort` the report needs no shuffle."""
-    lines = star.sales_orders.select("order_id", "sales", "profit", "discount")
-    if sort:
-        lines = lines.orderBy(F.desc_nulls_first("profit"))
-    return lines.withColumn("profit_category", labels.profit_category(F.col("profit"), bounds))
+    lines = star.sales_orders.orderBy(F.desc_nulls_first("profit"), "row_id") if sort else star.sales_orders
+    band = labels.profit_category(F.col("profit"), bounds)
+    return lines.select("order_id", "sales", "profit", "discount", band.alias("profit_category"))
 
 
 def regional_rollup(star: Star) -> DataFrame:
@@ -147,18 +148,15 @@ def kpi_figures(star: Star, lines: DataFrame | None = None) -> DataFrame:
     Orders and customers are counted exactly. The margin is the mean of the lines' margins, not the
     margin of the totals.
     """
-    # Counting two distinct columns triples each row, so lines are first reduced to one row per order.
-    orders = (
+    return (
         reported_lines(star, lines)
-        .withColumn("margin", margin_pct())
-        .groupBy("region_name", "category", order_year(), "customer_id", "order_id")
-        .agg(*_sums("sales", "profit", "margin"), F.count("margin").alias("margins"))
-    )
-    return orders.groupBy(*DASHBOARD_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        *money_totals(),
-        cents(F.try_divide(F.sum("margin"), F.sum("margins"))).alias("avg_profit_margin_pct"),
+        .groupBy("region_name", "category", order_year())
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct("customer_id").alias("unique_customers"),
+            *money_totals(),
+            mean_margin_pct().alias("avg_profit_margin_pct"),
+        )
     )
 
 

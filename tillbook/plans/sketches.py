@@ -13,8 +13,8 @@ from tillbook.functions.money import exact_total
 from tillbook.plans.customers import rfm_measures
 from tillbook.plans.joins import reported_lines
 from tillbook.plans.reports import DASHBOARD_KEYS
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
-from tillbook.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -43,7 +43,9 @@ def roll_up_summaries(summaries: DataFrame) -> DataFrame:
 
     `level` adds 4 if the region is left out, 2 if the category is, and 1 if the year is.
     """
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "customers")]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "customers")
+    ]
     return (
         summaries.cube(*DASHBOARD_KEYS)
         .agg(F.grouping_id().cast("int").alias("level"), *estimates, exact_total("sales").alias("total_sales"))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import order_month
-from tillbook.functions.money import cents, growth_pct
+from tillbook.functions.calendar import order_month, order_year
+from tillbook.functions.money import cents, exact_total, growth_pct
 from tillbook.plans.joins import reported_lines
 from tillbook.schema import Star
 
@@ -57,3 +57,37 @@ def regional_monthly_trend(star: Star) -> DataFrame:
     return trend.select(
         *SERIES, "month", "monthly_sales", "running_total", "growth_pct", yearly_growth.alias("yearly_growth_pct")
     )
+
+
+def sales_bridge(star: Star) -> DataFrame:
+    """Split each category's change in sales from the year before into four effects that add up to it.
+
+    Products sold in only one of the two years count as new or dropped. For the others, the
+    `volume_effect` is the change in units at last year's mean price, and the `price_effect`, which
+    includes discounts, is the rest. Returns and lines without sales or quantity are left out.
+    """
+    yearly = (
+        star.sales_orders.where("sales > 0 and quantity > 0")
+        .groupBy("product_id", order_year())
+        .agg(F.sum("sales").alias("sales"), F.sum("quantity").alias("units"))
+    )
+    both_roles = "stack(2, year, sales, units, null, null, year + 1, null, null, sales, units)"
+    paired = (
+        yearly.selectExpr("product_id", f"{both_roles} as (year, sales, units, old_sales, old_units)")
+        .join(star.products, "product_id")
+        .groupBy("product_id", "category", "year")
+        .agg(*(F.max(name).alias(name) for name in ("sales", "units", "old_sales", "old_units")))
+    )
+    volume = "(units - old_units) * double(old_sales) / old_units"
+    return (
+        paired.groupBy("category", "year")
+        .agg(
+            exact_total("old_sales").alias("previous_sales"),
+            exact_total(F.expr("if(old_sales is null, sales, 0)")).alias("new_products"),
+            exact_total(F.expr("if(sales is null, -old_sales, 0)")).alias("dropped_products"),
+            F.expr(f"coalesce(sum({volume}), 0) as volume_effect"),
+            F.expr(f"coalesce(sum(sales - old_sales - {volume}), 0) as price_effect"),
+            exact_total("sales").alias("total_sales"),
+        )
+        .where("previous_sales is not null and total_sales is not null")
+    )

@@ -1,8 +1,9 @@
 """Named queries: each takes a session and a table folder and returns a DataFrame.
 
-A table folder holds `<table>.parquet` for the tables of `tillbook.schema`. Queries never change it.
-Those that store something work on a warehouse of their own, at `location` or else in a new folder
-under `spark.checkpoint.dir`, and return what they read back from there.
+Queries never change their folder; see `tillbook.sources.tables` for what it holds. Those that store
+something work on a warehouse of their own, at `location` or else in a new folder under
+`spark.checkpoint.dir`, and return what they read back from there. So they also serve as dry runs of
+the jobs in `tillbook.jobs`.
 
 The folder `sql` states the same results in plain SQL, as an independent definition to test against.
 """

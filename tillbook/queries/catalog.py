@@ -30,17 +30,19 @@ def has_sql(name: str) -> bool:
 
 
 def sql_definition(name: str) -> str:
-    """DuckDB SQL for a query's result, over views named like the tables.
+    """DuckDB SQL for a query's result or for a part in `sql/shared`, over views named like the tables."""
+    folder = _SQL if has_sql(name) else _SQL / "shared"
+    return expand_sql((folder / f"{name}.sql").read_text(encoding="utf-8"))
 
-    In the files, `{{other}}` stands for the text of `other.sql`, and `{{other old=new}}` for that text
-    with the relation `new` in place of `old`.
-    """
+
+def expand_sql(text: str) -> str:
+    """Put in the definition of `other` for each `{{other}}`. `{{other old=new}}` makes it read `new` for `old`."""
 
     def include(mention: re.Match) -> str:
         other, *renames = mention.group(1).split()
-        text = sql_definition(other)
+        included = sql_definition(other)
         for old, new in (rename.split("=") for rename in renames):
-            text = re.sub(rf"\b{old}\b", new, text)
-        return text
+            included = re.sub(rf"\b{old}\b", new, included)
+        return included
 
-    return re.sub(r"\{\{(.+?)}}", include, (_SQL / f"{name}.sql").read_text(encoding="utf-8").strip())
+    return re.sub(r"\{\{(.+?)}}", include, text.strip())

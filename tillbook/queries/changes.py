@@ -1,4 +1,4 @@
-"""Applying pending requests, campaigns and exports to a working copy of the warehouse."""
+"""Applying pending requests, statements, campaigns and exports to a working copy of the warehouse."""
 
 from __future__ import annotations
 
@@ -9,14 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import audit, maintain, names
-from tillbook.operators.keys import union_all
+from tillbook.jobs import audit, maintain, names, statements
+from tillbook.operators.keys import absent, union_all
 from tillbook.plans.changes import OPS
+from tillbook.plans.constraints import broken_rows
 from tillbook.plans.discounts import Campaign
 from tillbook.plans.joins import with_attributes
+from tillbook.plans.quality import double_entered_lines
 from tillbook.queries.defaults import AS_OF, CAMPAIGN, working_copy
+from tillbook.runtime.scratch import materialize
+from tillbook.runtime.session import concurrently
 from tillbook.schema import AUDIT_LOG, CUSTOMERS, PRODUCTS, REQUESTS, SALES_ORDERS, Table
-from tillbook.session import concurrently
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
@@ -74,6 +77,33 @@ def replay_order_changes(spark: SparkSession, folder: str, location: str | None
     return lines.selectExpr(*SALES_ORDERS.columns, "change_id as last_change_id")
 
 
+def insert_rows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The order lines after one insert statement: the later export's new lines, less those that break a rule."""
+    warehouse = working_copy(spark, folder, location)
+    with warehouse.transaction() as tx:
+        new = materialize(absent(read_table(spark, folder, "order_snapshot"), tx.rows(SALES_ORDERS), ["row_id"]))
+        unsound = broken_rows(tx.star(), SALES_ORDERS, new).selectExpr("bigint(row_key) as row_id")
+        statements.insert_rows(tx, SALES_ORDERS, new.join(unsound, "row_id", "left_anti"))
+    return warehouse.star().sales_orders
+
+
+def update_rows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The order lines after one update statement: ship dates that lie before their order date are cleared."""
+    warehouse = working_copy(spark, folder, location)
+    with warehouse.transaction() as tx:
+        statements.update_rows(tx, SALES_ORDERS, "ship_date < order_date", {"ship_date": None})
+    return warehouse.star().sales_orders
+
+
+def delete_rows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The order lines after one delete statement: lines that were entered a second time are removed."""
+    warehouse = working_copy(spark, folder, location)
+    with warehouse.transaction() as tx:
+        repeats = double_entered_lines(tx.rows(SALES_ORDERS)).select("row_id")
+        statements.delete_rows(tx, SALES_ORDERS, F.col("row_id").isin(repeats))
+    return warehouse.star().sales_orders
+
+
 def adjust_discount(
     spark: SparkSession, folder: str, location: str | None = None, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
@@ -98,9 +128,10 @@ def maintain_warehouse(
 ) -> DataFrame:
     """Run all pending requests and the campaign as one change, and read back the lines with their audit counts."""
     warehouse = working_copy(spark, folder, location)
+    before = warehouse.snapshot()
     requests = (read_table(spark, folder, REQUESTS[table].name) for table in (CUSTOMERS, PRODUCTS, SALES_ORDERS))
     maintain.maintain_warehouse(warehouse, *requests, campaign=campaign, run_id=folder)
-    audited = warehouse.read(AUDIT_LOG.name).where("change_id is not null")
+    audited = warehouse.snapshot().appended_since(before, AUDIT_LOG.name)
     counts = audited.groupBy("row_id").agg(F.count("*").alias("audit_entries"))
     lines = with_attributes(warehouse.star(), ["city", "state", "product_name"], "left")
     return lines.join(counts, "row_id", "left").fillna({"audit_entries": 0})
@@ -111,7 +142,7 @@ def audit_order_updates(spark: SparkSession, folder: str, location: str | None =
     warehouse = working_copy(spark, folder, location)
     with warehouse.transaction() as tx:
         audit.audit_order_updates(tx, read_table(spark, folder, "order_changes"))
-    return warehouse.read(AUDIT_LOG.name).where("change_id is not null").select(*AUDIT_LOG.columns)
+    return tx.appended_since(tx.base, AUDIT_LOG.name).select(*AUDIT_LOG.columns)
 
 
 def audit_sales_changes(
@@ -123,9 +154,9 @@ def audit_sales_changes(
 ) -> DataFrame:
     """Append an audit entry for each line whose sales differ in the later export, and return those."""
     warehouse = working_copy(spark, folder, location)
+    before = warehouse.snapshot()
     audit.audit_sales_changes(warehouse, read_table(spark, folder, "order_snapshot"), folder, changed_at, changed_by)
-    last_given = read_table(spark, folder, AUDIT_LOG.name).selectExpr("coalesce(max(log_id), 0)").scalar()
-    return warehouse.star().sales_audit_log.where(F.col("log_id") > last_given)
+    return warehouse.snapshot().appended_since(before, AUDIT_LOG.name).select(*AUDIT_LOG.columns)
 
 
 def customer_address_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillbook.plans.discounts import Campaign
-from tillbook.sources.scratch import scratch_path
+from tillbook.runtime.scratch import scratch_path
+from tillbook.sources.tables import open_tables
 from tillbook.sources.warehouse import Warehouse
 
 AS_OF = date(2018, 1, 1)
@@ -26,4 +27,4 @@ def empty_warehouse(spark: SparkSession, location: str | None = None) -> Warehou
 def working_copy(spark: SparkSession, folder: str, location: str | None = None) -> Warehouse:
     """Like `empty_warehouse`, but a new warehouse starts out with the five tables of `folder`."""
     warehouse = empty_warehouse(spark, location)
-    return warehouse if warehouse.snapshot().version else warehouse.adopt(folder)
+    return warehouse if warehouse.snapshot().version else warehouse.adopt(open_tables(spark, folder))

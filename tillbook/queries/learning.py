@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import churn, clusters, edits, forecast, losses, pricing, recommend
 from tillbook.plans import affinity
-from tillbook.plans.normalize import typed_records
+from tillbook.plans.records import typed_records
 from tillbook.queries.defaults import AS_OF, YEAR_BEFORE
 from tillbook.sources.tables import read_star, read_table
 

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.jobs import load, names
+from tillbook.operators import ordered
+from tillbook.operators.keys import union_labelled
 from tillbook.plans import normalize
 from tillbook.plans.joins import with_attributes
+from tillbook.plans.records import typed_records
 from tillbook.queries.defaults import empty_warehouse, working_copy
-from tillbook.schema import PRODUCTS, SALES_ORDERS
+from tillbook.schema import PRODUCTS, REGIONS, SALES_ORDERS, Table
 from tillbook.sources.csv_files import split_records
 from tillbook.sources.tables import read_table
-
-_IS_NEW = "file_name is not null as is_new"
+from tillbook.sources.warehouse import Transaction
 
 
 def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The raw CSV records as one typed flat table in file order, with the malformed ones flagged."""
-    return normalize.typed_records(split_records(read_table(spark, folder, "csv_records"))).drop("raw_text")
+    return typed_records(split_records(read_table(spark, folder, "csv_records"))).drop("raw_text")
 
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +37,27 @@ def extend_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored regions plus those that only the flat files know, with serial ids and the default country."""
     stored = read_table(spark, folder, "regions")
     added = normalize.new_regions(_records(spark, folder), stored)
-    return stored.unionByName(added, allowMissingColumns=True).selectExpr(*stored.columns, _IS_NEW)
+    return union_labelled("is_new", {False: stored, True: added}).select(*stored.columns, "is_new")
+
+
+def lookup_region_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each flat record with the stored id of the region that it names, or null if that region is new."""
+    named = _records(spark, folder).select("record_no", "customer_id", "region_name")
+    return normalize.lookup_region_id(named, read_table(spark, folder, "regions"))
+
+
+def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """The region names of the flat files, completed by the declared default for the country that those omit."""
+    named = _records(spark, folder).select("region_name").dropna().distinct()
+    return normalize.apply_defaults(named, REGIONS).drop(REGIONS.key)
+
+
+def assign_serial(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh row ids for a delivery whose own cannot be trusted: in order of arrival, after the stored ones."""
+    delivered = read_table(spark, folder, "order_extract")
+    unnumbered = delivered.selectExpr("record_no", "file_name", "row_id as delivered_row_id")
+    stored = read_table(spark, folder, "sales_orders")
+    return ordered.assign_serial(unnumbered, "row_id", normalize.ARRIVAL, after=stored)
 
 
 def build_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +81,14 @@ def insert_if_absent(spark: SparkSession, folder: str, location: str | None = No
     warehouse = working_copy(spark, folder, location)
     with warehouse.transaction() as tx:
         load.insert_if_absent(tx, PRODUCTS, _records(spark, folder))
-    return warehouse.read(PRODUCTS.name).selectExpr(*PRODUCTS.columns, _IS_NEW)
+    return _old_and_new(tx, PRODUCTS)
 
 
 def load_star(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the raw CSV records into an empty warehouse, each file all or nothing, and read the lines back."""
     warehouse = empty_warehouse(spark, location)
     with warehouse.transaction() as tx:
-        load.load_files(tx, split_records(read_table(spark, folder, "csv_records")))
+        load.load_csv_records(tx, read_table(spark, folder, "csv_records"))
     described = ["customer_name", "postal_code", "region_id", "region_name", "country", "product_name", "category"]
     return with_attributes(warehouse.star(), described, "left")
 
@@ -76,8 +98,8 @@ def load_star_incremental(spark: SparkSession, folder: str, location: str | None
     warehouse = working_copy(spark, folder, location)
     with warehouse.transaction() as tx:
         load.load_files(tx, read_table(spark, folder, "order_extract"))
-    lines = warehouse.read(SALES_ORDERS.name).selectExpr(*SALES_ORDERS.columns, _IS_NEW)
-    return with_attributes(warehouse.star(), ["customer_name", "region_id", "region_name", "product_name"], "left", lines)
+    described = ["customer_name", "region_id", "region_name", "product_name"]
+    return with_attributes(warehouse.star(), described, "left", _old_and_new(tx, SALES_ORDERS))
 
 
 def load_with_quarantine(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -100,4 +122,10 @@ def resume_load(spark: SparkSession, folder: str, location: str | None = None) -
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.typed_records(read_table(spark, folder, "order_extract"))
+    return typed_records(read_table(spark, folder, "order_extract"))
+
+
+def _old_and_new(tx: Transaction, table: Table) -> DataFrame:
+    """A table as a committed load left it, with `is_new` for the rows that it added."""
+    parts = {False: tx.base.rows(table), True: tx.appended_since(tx.base, table.name)}
+    return union_labelled("is_new", parts).select(*table.columns, "is_new")

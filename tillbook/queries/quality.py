@@ -1,11 +1,14 @@
-"""Checks of deliveries, requests and stored tables. A clean input gives no rows."""
+"""Checks and profiles of deliveries, requests and stored tables."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.keys import union_all
-from tillbook.plans import audit, normalize, quality
+from tillbook.plans import audit, constraints, quality, records
+from tillbook.runtime.session import concurrently
 from tillbook.schema import (
     CUSTOMER_CHANGES,
     CUSTOMERS,
@@ -14,61 +17,64 @@ from tillbook.schema import (
     PRODUCTS,
     REGIONS,
     SALES_ORDERS,
+    STAR_TABLES,
 )
-from tillbook.sources.tables import read_star, read_table
+from tillbook.sources.tables import open_tables, read_star, read_table
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """The row ids that repeat in the flat files, and the records that have none."""
-    return quality.check_primary_key(normalize.typed_records(read_table(spark, folder, "order_extract")))
+    return constraints.check_primary_key(records.typed_records(read_table(spark, folder, "order_extract")))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated region names, and the customer and product namesakes that reports by name would merge."""
     star = read_star(spark, folder)
     named = {REGIONS: "region_name", CUSTOMERS: "customer_name", PRODUCTS: "product_name"}
-    return union_all(quality.check_unique(star[table], table.name, column) for table, column in named.items())
+    return union_all(constraints.check_unique(star[table], table.name, column) for table, column in named.items())
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The required fields that records of the flat files lack."""
-    return quality.check_not_null(read_table(spark, folder, "order_extract"))
+    return records.check_not_null(read_table(spark, folder, "order_extract"))
 
 
 def check_domain(spark: SparkSession, folder: str) -> DataFrame:
     """The segments, categories and ship modes in the flat files that aren't allowed."""
-    return quality.check_domain(read_table(spark, folder, "order_extract"))
+    return records.check_domain(read_table(spark, folder, "order_extract"))
 
 
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
     """The fields in the flat files that are too long, unreadable or too large."""
-    return quality.check_types(read_table(spark, folder, "order_extract"))
+    return records.check_types(read_table(spark, folder, "order_extract"))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and incoming rows that name a customer, product or region that isn't stored."""
-    star = read_star(spark, folder)
+    tables = open_tables(spark, folder)
+    star = tables.star()
     children = (SALES_ORDERS, ORDER_SNAPSHOT, ORDER_CHANGES, CUSTOMERS, CUSTOMER_CHANGES)
-    return union_all(quality.check_foreign_keys(star, table, read_table(spark, folder, table.name)) for table in children)
+    checks = (partial(constraints.check_foreign_keys, star, table, tables.rows(table)) for table in children)
+    return union_all(concurrently(spark, *checks))
 
 
 def check_unreferenced(spark: SparkSession, folder: str) -> DataFrame:
     """The requested deletions of customers and products that order lines stand in the way of."""
     star = read_star(spark, folder)
     return union_all(
-        quality.check_unreferenced(star, parent, read_table(spark, folder, requests))
+        constraints.check_unreferenced(star, parent, read_table(spark, folder, requests))
         for parent, requests in ((CUSTOMERS, "customer_changes"), (PRODUCTS, "product_changes"))
     )
 
 
 def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The customer and product attributes on which the flat files disagree, and so what a load discards."""
-    return quality.dimension_conflicts(normalize.typed_records(read_table(spark, folder, "order_extract")))
+    return quality.dimension_conflicts(records.typed_records(read_table(spark, folder, "order_extract")))
 
 
 def region_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that a load credits to a customer's first region although they went to another."""
-    return normalize.region_attribution_shift(read_table(spark, folder, "order_extract"))
+    return quality.region_attribution_shift(read_table(spark, folder, "order_extract"))
 
 
 def double_entered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +90,15 @@ def join_loss_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def audit_trail_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The places where a line's sales changed without an audit entry."""
     return audit.audit_trail_breaks(read_star(spark, folder))
+
+
+def reconcile_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """What the later export adds, leaves out and changes, column by column, to review before merging it."""
+    stored, exported = read_table(spark, folder, "sales_orders"), read_table(spark, folder, "order_snapshot")
+    return quality.reconcile_snapshot(stored, exported)
+
+
+def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values, lengths and the commonest value of every warehouse column, to spot gaps and hot keys."""
+    star = read_star(spark, folder)
+    return union_all(quality.profile_columns(star[table], table.name) for table in STAR_TABLES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +83,11 @@ def regional_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.regional_monthly_trend(read_star(spark, folder))
 
 
+def sales_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each category's sales changed from year to year: new and dropped products, volume and price."""
+    return trends.sales_bridge(read_star(spark, folder))
+
+
 def monthly_sales_as_of(spark: SparkSession, folder: str, day: date = YEAR_BEFORE) -> DataFrame:
     """Monthly sales as they stood when `day` began, restored from the audit log, beside today's."""
     return audit.monthly_sales_as_of(read_star(spark, folder), datetime.combine(day, time()))
@@ -98,6 +103,11 @@ def rfm_migration(spark: SparkSession, folder: str, earlier: date = YEAR_BEFORE,
     return customers.rfm_migration(read_star(spark, folder), earlier, later)
 
 
+def daily_recency_segments(spark: SparkSession, folder: str, until: date = AS_OF) -> DataFrame:
+    """The numbers of active, warm, cooling and inactive customers through time, day by day."""
+    return customers.daily_recency_segments(read_star(spark, folder), until)
+
+
 def customer_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its customer's spend so far, as on an account statement."""
     return customers.customer_running_spend(read_table(spark, folder, "sales_orders"))
@@ -118,6 +128,16 @@ def shipping_delays(spark: SparkSession, folder: str) -> DataFrame:
     return orders.shipping_delays(read_table(spark, folder, "sales_orders"))
 
 
+def order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines and sales that were waiting for shipment at the end of each day, by ship mode."""
+    return orders.order_backlog(read_table(spark, folder, "sales_orders"))
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with the purchase that it undoes, which exposes refunds without or above a purchase."""
+    return orders.match_returns(read_table(spark, folder, "sales_orders"))
+
+
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Products in classes A, B and C by their cumulative share of sales."""
     return orders.product_abc_classes(read_star(spark, folder))
@@ -131,3 +151,8 @@ def discount_campaign_report(spark: SparkSession, folder: str, campaign: Campaig
 def discount_profit_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of lines over the profit bands, by category and discount level."""
     return discounts.discount_profit_bands(read_star(spark, folder))
+
+
+def change_sessions(spark: SparkSession, folder: str, pause_minutes: int = 10) -> DataFrame:
+    """Each user's unbroken runs of requests on order lines, so that a mass edit is reviewed as one event."""
+    return audit.change_sessions(read_table(spark, folder, "order_changes"), timedelta(minutes=pause_minutes))

@@ -8,16 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import end_to_end, maintain, names, publish, setup
+from tillbook.jobs import end_to_end, names, publish, setup
 from tillbook.jobs.layout import ClusteredTables
-from tillbook.operators.keys import union_all
+from tillbook.operators.keys import union_all, union_labelled
 from tillbook.plans.reports import DASHBOARD_KEYS
 from tillbook.queries import defaults
 from tillbook.queries.defaults import AS_OF, REPORT_END, REPORT_START, empty_warehouse, working_copy
-from tillbook.schema import SALES_ORDERS, STAR_TABLES, Star
-from tillbook.session import concurrently
-from tillbook.sources.scratch import scratch_path
-from tillbook.sources.tables import read_star, read_table
+from tillbook.runtime.scratch import scratch_path
+from tillbook.runtime.session import concurrently
+from tillbook.schema import ORDER_EXTRACT, ORDER_SNAPSHOT, SALES_ORDERS, STAR_TABLES, Star
+from tillbook.sources.tables import open_tables, read_star
 
 # The column that a published report is summed over as a check, where it isn't `total_sales`.
 _CONTROL_COLUMNS = {
@@ -28,21 +28,16 @@ _CONTROL_COLUMNS = {
 }
 
 
-def create_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Reset a warehouse that has tables and a dashboard, and describe every column that exists afterwards."""
-    warehouse = working_copy(spark, folder, location)
-    with warehouse.transaction() as tx:
-        publish.refresh_dashboard(tx)
-    with warehouse.transaction() as tx:
-        setup.create_tables(tx)
-    return setup.describe_tables(warehouse.snapshot())
+def read_table(spark: SparkSession, folder: str, name: str = SALES_ORDERS.name) -> DataFrame:
+    """Any table of a table folder or warehouse as it is stored, by default the order lines."""
+    return open_tables(spark, folder).read(name)
 
 
 def write_star(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Try to publish the stored tables, and the same with the later export as their lines; count the outcome."""
     location = location or scratch_path(spark)
-    stored = read_star(spark, folder)
-    candidates = {"stored": stored, "snapshot": stored.replace(sales_orders=read_table(spark, folder, "order_snapshot"))}
+    given = open_tables(spark, folder)
+    candidates = {"stored": given.star(), "snapshot": given.star().replace(sales_orders=given.rows(ORDER_SNAPSHOT))}
 
     def tally(candidate: str, star: Star) -> DataFrame:
         destination = empty_warehouse(spark, f"{location}/{candidate}")
@@ -65,7 +60,8 @@ def write_clustered(spark: SparkSession, folder: str, location: str | None = Non
         "product": tables.by_product(defaults.PRODUCT_ID),
         "region": tables.by_region(defaults.CAMPAIGN.region),
     }
-    return _labelled("lookup", found).select("lookup", "row_id", "order_date", "customer_id", "product_id", "sales")
+    shown = ["row_id", "order_date", "customer_id", "product_id", "sales"]
+    return union_labelled("lookup", found).select("lookup", *shown)
 
 
 def snapshot_report(spark: SparkSession, folder: str, year: int = REPORT_START.year) -> DataFrame:
@@ -73,22 +69,10 @@ def snapshot_report(spark: SparkSession, folder: str, year: int = REPORT_START.y
     star = read_star(spark, folder)
 
     def freeze(asked: int, keep_existing: bool = False) -> DataFrame:
-        return publish.generate_sales_report(star, date(asked, 1, 1), date(asked, 12, 31), "yearly_report", keep_existing)
+        start, end = date(asked, 1, 1), date(asked, 12, 31)
+        return publish.generate_sales_report(star, start, end, "yearly_report", keep_existing)
 
-    return _labelled("call_no", {1: freeze(year), 2: freeze(year + 1, keep_existing=True), 3: freeze(year + 1)})
-
-
-def materialize_kpis(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Store the dashboard, apply the pending deletes, and read it before and after a refresh."""
-    warehouse = working_copy(spark, folder, location)
-    with warehouse.transaction() as tx:
-        publish.refresh_dashboard(tx)
-    with warehouse.transaction() as tx:
-        maintain.apply_requests(tx, SALES_ORDERS, read_table(spark, folder, "order_changes"), ["delete"])
-    before = warehouse.read(names.DASHBOARD)
-    with warehouse.transaction() as tx:
-        publish.refresh_dashboard(tx)
-    return _labelled("stage", {"before_refresh": before, "after_refresh": warehouse.read(names.DASHBOARD)})
+    return union_labelled("call_no", {1: freeze(year), 2: freeze(year + 1, keep_existing=True), 3: freeze(year + 1)})
 
 
 def refresh_kpis_incremental(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -98,7 +82,7 @@ def refresh_kpis_incremental(spark: SparkSession, folder: str, location: str | N
         publish.refresh_dashboard(tx)
     before = warehouse.read(names.DASHBOARD).selectExpr("struct(*) as before")
     with warehouse.transaction() as tx:
-        publish.upsert_and_refresh(tx, read_table(spark, folder, "order_snapshot"))
+        publish.upsert_and_refresh(tx, open_tables(spark, folder).rows(ORDER_SNAPSHOT))
     after = warehouse.read(names.DASHBOARD)
     compared = after.join(before, F.struct(*after.columns) == F.col("before"), "left")
     return compared.selectExpr(*after.columns, "before is null as changed")
@@ -130,13 +114,9 @@ def extract_to_dashboard(
 ) -> DataFrame:
     """Go from the flat files to the dashboard, and show it with the mean discounts of the year's report."""
     warehouse = empty_warehouse(spark, location)
-    extract = read_table(spark, folder, "order_extract")
+    extract = open_tables(spark, folder).rows(ORDER_EXTRACT)
     end_to_end.extract_to_dashboard(warehouse, extract, defaults.CAMPAIGN, date(year, 1, 1), date(year, 12, 31), folder)
     report = warehouse.read(names.SALES_REPORT).selectExpr(
         f"struct(region_name, category, {year} as year) as cell", "avg_discount as report_avg_discount"
     )
     return warehouse.read(names.DASHBOARD).join(report, F.struct(*DASHBOARD_KEYS) == F.col("cell"), "left").drop("cell")
-
-
-def _labelled(column: str, parts: dict) -> DataFrame:
-    return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs import names
-from tillbook.plans.customers import with_segments
+from tillbook.plans.customers import segmented
 from tillbook.plans.joins import with_attributes
 from tillbook.queries.defaults import AS_OF, working_copy
+from tillbook.runtime.scratch import scratch_path
 from tillbook.schema import AUDIT_LOG, ORDER_CHANGES, ORDER_EXTRACT, SALES_ORDERS, Table
-from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import ingest, metrics
@@ -53,7 +53,7 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_customer_rfm(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Stream the order lines, and return the customer profiles that were kept current, with their bands."""
     warehouse = _run(spark, folder, metrics.stream_customer_rfm, SALES_ORDERS, "row_id")
-    return with_segments(warehouse.read(names.CUSTOMER_PROFILES), as_of)
+    return segmented(warehouse.read(names.CUSTOMER_ACTIVITY), warehouse.star().customers, as_of)
 
 
 def stream_change_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small file operations on any file system that the Spark session can reach."""
+"""Reading Parquet by exact path, and small file operations on any file system that the session can reach."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import re
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -23,20 +25,20 @@ class Location:
         return Location(self._spark, f"{self._text}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def qualified(self) -> str:
         """The absolute path with its scheme, comparable with results of `plain_path`."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         return plain_path(system.makeQualified(path).toUri().toString())
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.mkdirs(path)
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -46,7 +48,7 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create this file in one step, so that nobody reads it half written. It must not exist yet."""
         draft = Location(self._spark, f"{self._text}.{uuid4().hex}.draft")
-        system, path = draft._resolve()
+        system, path = draft.resolve()
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -55,21 +57,27 @@ class Location:
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
-        system, path = self._resolve()
+        """Rename this file or folder. An existing target is an error and is never replaced."""
+        system, path = self.resolve()
         if target.exists():
             raise FileExistsError(str(target))
-        if not system.rename(path, target._resolve()[1]):
+        if not system.rename(path, target.resolve()[1]):
             raise FileExistsError(str(target)) if target.exists() else OSError(f"cannot move {self} to {target}")
 
-    def remove_tree(self) -> None:
-        system, path = self._resolve()
-        system.delete(path, True)
-
-    def _resolve(self):
+    def resolve(self):
+        """The Hadoop file system and path behind this location."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The rows under `paths`, or an empty table without any. Columns that a file lacks read as null."""
+    if not paths:
+        row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
+        return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+
+
 def plain_path(uri: str) -> str:
     """One unescaped spelling for the file URIs that Spark reports in several spellings."""
     parts = urlsplit(uri)

@@ -14,8 +14,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import Location
-from tillbook.sources.tables import read_parquet
+from tillbook.runtime.files import Location, read_parquet
+from tillbook.runtime.sizes import reads_little
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
@@ -39,14 +39,19 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Collect the block's intermediate results in a folder of their own and remove it afterwards."""
+    """Make a new folder for the block's intermediate results and remove it afterwards.
+
+    That folder is the only thing that the library ever removes.
+    """
     own_folder = Location(spark, scratch_path(spark))
+    system, path = own_folder.resolve()
+    system.mkdirs(path)
     token = _scope.set(str(own_folder))
     try:
         yield
     finally:
         _scope.reset(token)
-        own_folder.remove_tree()
+        system.delete(path, True)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -59,19 +64,4 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store a result whose inputs are costly to read again or too large to bound its size."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` reads, added up, is within the session's broadcast threshold.
-
-    This bounds the result of filters, aggregates and lookups. Materialize results that can outgrow
-    their inputs before asking. An input of unknown size counts as large.
-    """
-    budget = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for index in range(inputs.size()):
-        budget -= int(inputs.apply(index).stats().sizeInBytes())
-        if budget < 0:
-            return False
-    return True
+    return rows if reads_little(rows) else materialize(rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -12,10 +12,15 @@ from pyspark.sql import SparkSession
 
 SPLIT_ROWS = "spark.tillbook.splitRows"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(name: str = "tillbook") -> SparkSession:
-    """A session for the command line. Sizing, the master and the checkpoint folder come from the cluster."""
-    return SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", False).getOrCreate()
+
+def build_session(name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for unattended jobs. Sizing, the master and the checkpoint folder come from the cluster."""
+    return SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def split_rows(spark: SparkSession) -> int:
@@ -27,12 +32,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts to split a hot key, so that hashing them fills the shuffle partitions evenly."""
+    return max(4 * shuffle_partitions(spark), 256)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 
     Returns their results in order. If some fail, the first error is raised after all have ended.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

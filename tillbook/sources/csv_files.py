@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import OrderedRows
+from tillbook.runtime.files import literal_pattern
+from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import FLAT_FIELDS
-from tillbook.sources.files import literal_pattern
-from tillbook.sources.scratch import materialize, materialize_if_large
 
 MAX_RECORD_BYTES = 64 << 20
 
@@ -123,11 +123,11 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         .with_preceding(latest={"opened_at": F.expr("if(starts_open, null, lines_before + 1)")})
         .to_df()
         .selectExpr(
+            "lines_before + 1 as line_no",
             "file_name",
             "raw_bytes",
             "starts_open",
             "if(starts_open, stays_open, opens) as ends_open",
-            "lines_before + 1 as line_no",
             "if(starts_open, opened_at, lines_before + 1) as record_no",
         )
     )

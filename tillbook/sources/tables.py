@@ -1,33 +1,37 @@
-"""Reading Parquet tables with their declared schemas."""
+"""Table folders: the input of the named queries, read with the declared schemas.
+
+A table folder holds each table as `<name>.parquet`, one file or a folder of files. It may also be the
+location of a warehouse, whose latest version then supplies the five warehouse tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.schema import TABLES, Star
-from tillbook.sources.files import literal_pattern
+from tillbook.schema import INBOUND_TABLES, TABLES, Star
+from tillbook.sources.warehouse import Snapshot, StoredTable, Warehouse
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a table folder: `<folder>/<name>.parquet`, one file or a folder of files."""
     return f"{folder}/{name}.parquet"
 
 
+def open_tables(spark: SparkSession, folder: str) -> Snapshot:
+    """All tables of a table folder. A table's files are looked for only when it is read."""
+    warehouse = Warehouse(spark, folder)
+    latest = warehouse.snapshot()
+    plain = {
+        table.name: StoredTable.of(table, table_path(str(warehouse.location), table.name))
+        for table in (INBOUND_TABLES if latest.version else TABLES.values())
+    }
+    return Snapshot(spark, latest.version, plain | latest.tables, latest.marks)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One warehouse, delivery or request table of a table folder."""
-    return read_parquet(spark, TABLES[name].ddl, table_path(folder, name))
+    return open_tables(spark, folder).rows(TABLES[name])
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The five warehouse tables of a table folder."""
-    return Star(lambda table: read_table(spark, folder, table.name))
-
-
-def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
-    """The rows under `paths`, or an empty table without any. Columns that a file lacks read as null."""
-    if not paths:
-        row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
-        return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
-    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+    return open_tables(spark, folder).star()

@@ -9,6 +9,7 @@ effect: that is what makes restarts safe. Earlier versions stay readable. Use on
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,22 +21,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import matching
+from tillbook.runtime.files import Location, plain_path, read_parquet
+from tillbook.runtime.scratch import temporary_scratch
 from tillbook.schema import STAR_TABLES, Star, Table
-from tillbook.sources.files import Location, plain_path
-from tillbook.sources.scratch import temporary_scratch
-from tillbook.sources.tables import read_parquet, table_path
+
+logger = logging.getLogger(__name__)
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this transaction began."""
 
 
+class UnknownTableError(LookupError):
+    """The warehouse holds no table of that name."""
+
+
 class StoredTable(NamedTuple):
     """The column types of a table, by name, and the Parquet files or folders that hold its rows."""
 
     types: dict[str, str]
     paths: list[str]
 
+    @classmethod
+    def of(cls, table: Table, *paths: str) -> StoredTable:
+        """A declared table, either empty or over existing Parquet files."""
+        return cls({field.name: field.type for field in table.fields}, list(paths))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, ", ".join(f"`{name}` {kind}" for name, kind in self.types.items()), *self.paths)
 
@@ -52,14 +63,21 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table as stored, with the lineage columns (`file_name`, `change_id`) that jobs have added."""
         if name not in self.tables:
-            raise LookupError(f"no table {name!r}; the warehouse holds {sorted(self.tables)}")
+            raise UnknownTableError(f"no table {name!r}; the warehouse holds {sorted(self.tables)}")
         return self.tables[name].read(self.spark)
 
     def rows(self, table: Table) -> DataFrame:
         """The declared columns of a table, which counts as empty until something is stored in it."""
-        if table.name not in self.tables:
-            return read_parquet(self.spark, table.ddl)
-        return self.read(table.name).selectExpr(*table.columns)
+        paths = self.tables[table.name].paths if table.name in self.tables else []
+        return read_parquet(self.spark, table.ddl, *paths)
+
+    def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """The rows that a table has gained since an earlier version, provided that it was only appended to."""
+        table = self.tables[name]
+        old_paths = set(earlier.tables[name].paths) if name in earlier.tables else set()
+        if not old_paths.issubset(table.paths):
+            raise ValueError(f"{name!r} was rewritten after version {earlier.version}")
+        return StoredTable(table.types, [path for path in table.paths if path not in old_paths]).read(self.spark)
 
     def star(self) -> Star:
         """The five warehouse tables as they are now."""
@@ -75,10 +93,9 @@ class Transaction(Snapshot):
         self._warehouse = warehouse
         self._lock = Lock()
 
-    def create(self, table: Table, *paths: str) -> None:
-        """Define a table, either empty or over existing unpartitioned Parquet files, which stay untouched."""
-        types = {field.name: field.type for field in table.fields}
-        self.tables[table.name] = StoredTable(types, [Location(self.spark, path).qualified() for path in paths])
+    def create(self, table: Table) -> None:
+        """Define an empty table with its declared columns, in place of any table of that name."""
+        self.tables[table.name] = StoredTable.of(table)
 
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)
@@ -132,9 +149,20 @@ class Warehouse:
         self.spark = spark
         self.location = Location(spark, Location(spark, location).qualified())
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The warehouse at `location`, for jobs that shouldn't take a mistyped location for an empty one."""
+        warehouse = cls(spark, location)
+        if not warehouse._version_file(1).exists():
+            raise FileNotFoundError(f"no warehouse at {location}")
+        return warehouse
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or an earlier one. Version 0 is the state before the first commit."""
-        version = self._latest_version() if version is None else version
+        if version is None:
+            version = self._latest_version()
+        elif version and not self._version_file(version).exists():
+            raise FileNotFoundError(f"{self.location} has no version {version}")
         if version == 0:
             return Snapshot(self.spark, 0, {}, {})
         listing = json.loads(self._version_file(version).read_text())
@@ -145,11 +173,8 @@ class Warehouse:
         return self.snapshot().read(name)
 
     def star(self, version: int | None = None) -> Star:
-        """The five warehouse tables. A location that holds no warehouse is an error, not an empty one."""
-        snapshot = self.snapshot(version)
-        if snapshot.version == 0:
-            raise FileNotFoundError(f"no warehouse at {self.location}")
-        return snapshot.star()
+        """The five warehouse tables of the latest version, or of an earlier one."""
+        return self.snapshot(version).star()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -168,21 +193,24 @@ class Warehouse:
             self._version_file(tx.version).publish_text(json.dumps(listing, indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"version {tx.version} of {self.location} exists already") from error
+        changed = sorted(name for name in tx.tables | base.tables if tx.tables.get(name) != base.tables.get(name))
+        logger.info("published version %d of %s, changing %s", tx.version, self.location, changed)
 
     def run_once(self, step: str, job: Callable[[Transaction], Any]) -> bool:
         """Run `job` in a transaction unless a step of this name was committed before. Tells if it ran."""
         with self.transaction() as tx:
             if step in tx.marks:
+                logger.info("%s was done in version %d", step, tx.marks[step])
                 return False
             job(tx)
             tx.marks[step] = tx.version
         return True
 
-    def adopt(self, folder: str) -> Warehouse:
-        """Start from the five tables of a table folder. Their files are shared, not copied or changed."""
+    def adopt(self, source: Snapshot) -> Warehouse:
+        """Start from the five tables of `source`. Their unpartitioned files are shared, not copied or changed."""
         with self.transaction() as tx:
             for table in STAR_TABLES:
-                tx.create(table, table_path(folder, table.name))
+                tx.tables[table.name] = source.tables.get(table.name, StoredTable.of(table))
         return self
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.runtime.files import Location
 from tillbook.schema import Table
-from tillbook.sources.files import Location
 from tillbook.streaming.runner import read_inbox
 
 

@@ -11,9 +11,9 @@ from tillbook.jobs import load, maintain, names
 from tillbook.operators.keys import absent, matching, union_all, within_range
 from tillbook.operators.lookup import lookup
 from tillbook.plans import changes
+from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.runtime.session import concurrently
 from tillbook.schema import SALES_ORDERS
-from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize, materialize_if_large
 from tillbook.sources.warehouse import Transaction, Warehouse
 from tillbook.streaming.runner import write_batches
 
@@ -63,6 +63,6 @@ def _recompute_lines(tx: Transaction, batch: DataFrame) -> None:
 
     baseline = materialize_if_large(matching(tx.read(names.CHANGE_BASELINE), keys, ["row_id"]))
     requests = materialize_if_large(changes.distinct_requests(history))
-    judged = changes.judge_requests(tx.star().replace(sales_orders=baseline), SALES_ORDERS, requests, like=history)
+    judged = changes.judge_requests(tx.star().replace(sales_orders=baseline), SALES_ORDERS, requests, keys_from=history)
     current = changes.apply_patch(SALES_ORDERS, baseline, materialize(changes.net_patch(SALES_ORDERS, judged)))
     tx.rewrite(SALES_ORDERS.name, keys, lambda stored: union_all([stored.join(keys, "row_id", "left_anti"), current]))

@@ -1,12 +1,16 @@
 """Streams that keep figures current. See `write_batches` for `every` and for restarts.
 
-No row is ever too late, so these queries have no watermark and keep their state for good. Each
-batch does work in proportion to its own size and stores only the groups that it changed.
+No row is ever too late, so these queries have no watermark and keep their state for good. Each has a
+single streaming aggregate. Distinct things, such as orders, are groups of that aggregate, and add one
+to a stored count in the batch that first sees them. Unlike streaming deduplication, an aggregate
+combines rows before its shuffle, so a key that fills a third of a batch costs one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,13 +18,13 @@ from tillbook.functions.calendar import order_year
 from tillbook.functions.money import mean_margin_pct, money_totals
 from tillbook.jobs import names
 from tillbook.operators.keys import union_all
-from tillbook.plans import customers, trends
+from tillbook.plans import trends
 from tillbook.plans.changes import OPS
 from tillbook.plans.joins import reported_lines
 from tillbook.plans.reports import DASHBOARD_KEYS
 from tillbook.schema import CUSTOMERS
 from tillbook.sources.warehouse import Transaction, Warehouse
-from tillbook.streaming.runner import first_seen, write_batches
+from tillbook.streaming.runner import write_batches
 
 LATE_AFTER_SECONDS = 3600
 
@@ -28,23 +32,33 @@ LATE_AFTER_SECONDS = 3600
 def stream_kpi_dashboard(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the stored dashboard equal to that of all streamed lines, with exact distinct counts.
 
-    An order or customer adds one to a group the first time it is seen there. Customers, regions and
-    products are those of the warehouse when the query starts.
+    Customers, regions and products are those of the warehouse when the query starts.
     """
     star = warehouse.star()
-    reported = reported_lines(star, lines, like=star.sales_orders).select("*", order_year())
-    sightings = reported.selectExpr(*DASHBOARD_KEYS, "stack(2, 'order', order_id, 'customer', customer_id) as (kind, id)")
-    figures = (
-        union_all([reported.select(*DASHBOARD_KEYS, "sales", "profit"), first_seen(sightings, sightings.columns)])
-        .groupBy(*DASHBOARD_KEYS)
-        .agg(
-            F.expr("count_if(kind = 'order') as total_orders"),
-            F.expr("count_if(kind = 'customer') as unique_customers"),
-            *money_totals(),
-            mean_margin_pct().alias("avg_profit_margin_pct"),
-        )
+    aspects = F.expr(
+        """stack(3,
+            'order', order_id, null, null,
+            'customer', customer_id, null, null,
+            'amounts', null, sales, profit
+        ) as (aspect, id, sales, profit)"""
+    )
+    reported = reported_lines(star, lines, keys_from=star.sales_orders)
+    state = _sightings(
+        reported.select("region_name", "category", order_year(), aspects),
+        [*DASHBOARD_KEYS, "aspect", "id"],
+        *money_totals(),
+        mean_margin_pct().alias("avg_profit_margin_pct"),
     )
-    return _keep_current(figures, warehouse, names.DASHBOARD, DASHBOARD_KEYS, every)
+
+    def summarize(changed: DataFrame) -> DataFrame:
+        return changed.groupBy(*DASHBOARD_KEYS).agg(
+            F.expr("count_if(is_new and aspect = 'order') as total_orders"),
+            F.expr("count_if(is_new and aspect = 'customer') as unique_customers"),
+            *_from_amounts("total_sales", "total_profit", "avg_profit_margin_pct"),
+        )
+
+    apply = _merge_into(names.DASHBOARD, DASHBOARD_KEYS, counts=["total_orders", "unique_customers"])
+    return write_batches(state, warehouse, names.DASHBOARD, apply, every, summarize)
 
 
 def stream_monthly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -61,51 +75,79 @@ def stream_monthly_sales(warehouse: Warehouse, lines: DataFrame, every: str | No
 
 
 def stream_customer_rfm(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `customer_profiles` current: last order, distinct orders and spend of each stored customer.
+    """Keep `customer_activity` current: each customer's last order, distinct orders and unrounded spend.
 
-    Recency moves with the calendar even without new lines, so it isn't stored; `with_segments` adds
-    it and both bands for any date.
+    Recency moves with the calendar even without new lines, so it isn't stored. `customers.segmented`
+    adds it for any date, together with both bands and the customers' present names.
     """
-    own = lines.where("customer_id is not null")
-    orders = first_seen(own.select("customer_id", "order_id"), ["customer_id", "order_id"])
-    activity = (
-        union_all([own.select("customer_id", "order_date", "sales"), orders])
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count("order_id").alias("frequency"),
-            F.sum("sales").alias("sales"),
-        )
+    aspects = F.expr(
+        """stack(2,
+            'order', order_id, null, null,
+            'amounts', null, order_date, sales
+        ) as (aspect, id, order_date, sales)"""
+    )
+    state = _sightings(
+        lines.where("customer_id is not null").select("customer_id", aspects),
+        ["customer_id", "aspect", "id"],
+        F.max("order_date").alias("last_order_date"),
+        F.sum("sales").alias("sales"),
     )
 
-    def apply(tx: Transaction, changed: DataFrame) -> None:
-        tx.upsert(names.CUSTOMER_PROFILES, customers.profiles(changed, tx.rows(CUSTOMERS)), ["customer_id"])
+    def summarize(changed: DataFrame) -> DataFrame:
+        new_orders = F.expr("count_if(is_new and aspect = 'order') as frequency")
+        return changed.groupBy("customer_id").agg(new_orders, *_from_amounts("last_order_date", "sales"))
 
-    return write_batches(activity, warehouse, names.CUSTOMER_PROFILES, apply, every)
+    apply = _merge_into(names.CUSTOMER_ACTIVITY, [CUSTOMERS.key], counts=["frequency"])
+    return write_batches(state, warehouse, names.CUSTOMER_ACTIVITY, apply, every, summarize)
 
 
 def stream_change_activity(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `change_activity` current: each user's requests per clock hour, by kind, and how many came late."""
-    facts = requests.selectExpr(
-        "change_id",
-        "cast(date(changed_at) as timestamp_ntz) + make_dt_interval(0, hour(changed_at)) as hour_start",
-        "changed_by",
-        "op",
-        f"received_at > changed_at + interval {LATE_AFTER_SECONDS} seconds as is_late",
-    )
-    counts = (
-        first_seen(facts, ["change_id"])
-        .groupBy("hour_start", "changed_by")
-        .agg(
-            F.count("*").alias("requests"),
-            *(F.expr(f"count_if(op = '{op}') as {op}s") for op in OPS),
-            F.count_if("is_late").alias("late_requests"),
-        )
-    )
-    return _keep_current(counts, warehouse, names.CHANGE_ACTIVITY, ("hour_start", "changed_by"), every)
+    keys = ["hour_start", "changed_by"]
+    hour = F.expr("cast(date(changed_at) as timestamp_ntz) + make_dt_interval(0, hour(changed_at)) as hour_start")
+    is_late = F.expr(f"min(received_at) > min(changed_at) + interval {LATE_AFTER_SECONDS} seconds as is_late")
+    state = _sightings(requests.select("*", hour), ["change_id", *keys, "op"], is_late)
+    counts = {"requests": "true", **{f"{op}s": f"op = '{op}'" for op in OPS}, "late_requests": "is_late"}
+
+    def summarize(changed: DataFrame) -> DataFrame:
+        counted = (F.expr(f"count_if({condition}) as {name}") for name, condition in counts.items())
+        return changed.where("is_new").groupBy(*keys).agg(*counted)
+
+    apply = _merge_into(names.CHANGE_ACTIVITY, keys, list(counts))
+    return write_batches(state, warehouse, names.CHANGE_ACTIVITY, apply, every, summarize)
 
 
-def _keep_current(
-    groups: DataFrame, warehouse: Warehouse, name: str, keys: tuple[str, ...], every: str | None
-) -> StreamingQuery:
-    return write_batches(groups, warehouse, name, lambda tx, changed: tx.upsert(name, changed, keys), every)
+def _sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """A streaming aggregate that also tells whether a group `is_new`: all its rows came in the current batch.
+
+    In a stream `current_timestamp` is the batch's own time. It is logged, and so the same in a replay.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *figures)
+
+
+def _from_amounts(*columns: str) -> list[Column]:
+    """Pick figures from the one state row of a group that holds them; in the others they are null."""
+    return [F.max(name).alias(name) for name in columns]
+
+
+def _merge_into(name: str, keys: Sequence[str], counts: Sequence[str]) -> Callable[[Transaction, DataFrame], None]:
+    """An upsert in which a batch's `counts` add to the stored ones and its other figures replace them."""
+
+    def apply(tx: Transaction, changed: DataFrame) -> None:
+        figures = [
+            (F.sum(column) if column in counts else F.max_by(column, "is_fresh")).alias(column)
+            for column in changed.columns
+            if column not in keys
+        ]
+
+        def merged(stored: DataFrame) -> DataFrame:
+            both = union_all([stored.selectExpr("*", "false as is_fresh"), changed.selectExpr("*", "true as is_fresh")])
+            return both.groupBy(*keys).agg(*figures)
+
+        if name in tx.tables:
+            tx.rewrite(name, changed.select(keys[0]), merged)
+        else:
+            tx.replace(name, changed)
+
+    return apply

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.runtime.files import literal_pattern
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Table
-from tillbook.session import shuffle_partitions
-from tillbook.sources.files import literal_pattern
-from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Transaction, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -36,24 +40,15 @@ def read_inbox(spark: SparkSession, folder: str, table: Table, files_per_batch:
     return reader.parquet(literal_pattern(folder))
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on each key once in the life of a stream, however late its repeats come.
-
-    Streaming deduplication doesn't combine rows before its shuffle. So repeats are first dropped per
-    input split, and a key that fills a whole batch still reaches its final task only a few times.
-    """
-    salt = F.spark_partition_id() % shuffle_partitions(stream.sparkSession)
-    return stream.withColumn("_salt", salt).dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
-
-
 def write_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a query that hands each batch of `stream` to `apply`, in one transaction per batch.
+    """Start a query that hands each batch of `stream`, or its summary, to `apply` in a transaction of its own.
 
     The batch number is committed with the batch's effect, so a batch that Spark repeats after a
     restart is not applied again. A table called `name` belongs to the stream, and its first batch
@@ -68,12 +63,14 @@ def write_batches(
     def commit(batch: DataFrame, number: int) -> None:
         with warehouse.transaction() as tx:
             # A repeated batch is computed too, because only that moves the stream's own state forward.
-            rows = materialize(batch, reader=warehouse.spark)
-            if number > tx.marks[mark]["batch"]:
-                if number == 0:
-                    tx.drop(name)
-                apply(tx, rows)
-                tx.marks[mark] = progress | {"batch": number}
+            rows = materialize(summarize(batch) if summarize else batch, reader=warehouse.spark)
+            if number <= tx.marks[mark]["batch"]:
+                logger.info("batch %d of %s was applied before the restart", number, name)
+                return
+            if number == 0:
+                tx.drop(name)
+            apply(tx, rows)
+            tx.marks[mark] = progress | {"batch": number}
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -81,7 +78,7 @@ def write_batches(
         .option("checkpointLocation", str(warehouse.location / "checkpoints" / progress["checkpoint"]))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_defaults(stream.sparkSession):
+    with _settings_lock, _state_defaults(stream.sparkSession):
         return writer.start()
 
 
