@@ -15,7 +15,7 @@ from tillbook.schema import CATEGORIES, FLAT_FIELDS, SEGMENTS, SHIP_MODES, TABLE
 from tillbook.sources.tables import table_path
 
 NAMES = ["Ada Ames", "ada  ames ", "Zoë Ames", "ZOË AMES", "Kim Bell", "O'Neil, \"Sam\"", "李雷", "😀" * 50, "￿", ""]
-AMOUNTS = [None, "0", "0.0001", "0.005", "-0.005", "10.001", "10.004", "100", "100.0001", "500", "-25.5", "999.995", "5000"]
+AMOUNTS = [None, *"0 0.0001 0.005 -0.005 10.001 10.004 100 100.0001 500 -25.5 999.995 5000".split()]
 DAYS = ["2015-12-31", "2016-01-01", "2016-02-29", "2016-12-31", "2017-01-01", "2017-07-05", "2017-10-03", "2017-12-02"]
 BAD_FIELDS = {
     "row_id": [None, " ", "1.0", "1e3", "9223372036854775808", "٧", "7\n", "\t7", "+", "9" * 60],
@@ -60,7 +60,10 @@ class _Tables:
         revised = [row | self.any({}, {"sales": self.amount()}, self.line(row["row_id"])) for row in lines[::4]]
         regions = {-2: "East", 1: "West", 3: "west", 9: ""}
         return {
-            "regions": [{"region_id": key, "region_name": name, "country": self.any("Canada", None)} for key, name in regions.items()],
+            "regions": [
+                {"region_id": key, "region_name": name, "country": self.any("Canada", None)}
+                for key, name in regions.items()
+            ],
             "customers": [self.customer(f"CU-{number:09d}") for number in range(1, 31)] + [self.customer("")],
             "products": [self.product(f"PR-{number:09d}") for number in range(1, 21)] + [self.product("")],
             "sales_orders": lines,
@@ -124,13 +127,14 @@ class _Tables:
         }
 
     def line_request(self) -> dict:
-        named = self.random.sample(["sales", "quantity", "discount", "profit", "order_id", "Sales", None], self.random.randint(0, 5))
+        columns = ["sales", "quantity", "discount", "profit", "order_id", "Sales", None]
+        named = self.random.sample(columns, self.random.randint(0, 5))
         row = self.line(self.hot_or(7, [None, 2**63 - 1, *range(480, 520)]))
         return row | {"set_columns": self.any(named, named, named, None)} | self.any(*[{}] * 12, {"order_date": None})
 
     def audit_entry(self, log_id: int) -> dict:
-        amounts = {name: self.any(None, "0", "100", "500") for name in ("old_sales", "new_sales", "old_profit", "new_profit")}
-        return amounts | {
+        amounts = ("old_sales", "new_sales", "old_profit", "new_profit")
+        return {name: self.any(None, "0", "100", "500") for name in amounts} | {
             "log_id": log_id,
             "row_id": self.hot_or(7, [None, *range(470, 510)]),
             "changed_at": self.any(None, "2016-12-31 23:59:59.999999", "2017-01-01 00:00:00", "2017-06-01 12:00:00"),
@@ -148,7 +152,7 @@ class _Tables:
                     "changed_at": made,
                     "received_at": made + timedelta(seconds=self.any(-5, 1, 3600, 3600.000001, 200_000)),
                     "changed_by": self.any(None, "clerk", "Clerk", ""),
-                    "op": self.any("insert", "insert", "insert", "update", "update", "update", "update", "delete", "DELETE"),
+                    "op": self.any(*["insert"] * 3, *["update"] * 4, "delete", "DELETE"),
                 }
             )
         return rows + self.random.choices(rows, k=count // 10) + [rows[5]] * 30
@@ -175,7 +179,7 @@ class _Tables:
             "category": self.any(*CATEGORIES, None),
             "sub_category": self.any("Phones", None),
             "product_name": self.any(*NAMES[:-1], '"', '14", black'),
-            "sales": self.any(None, "0", "5.", ".2", "-0.00005", "0.0000" + "4" + "9" * 50, "999999.99994", " +12.34565 "),
+            "sales": self.any(None, "0", "5.", ".2", "-0.00005", "0.00004" + "9" * 50, "999999.99994", " +12.34565 "),
             "quantity": self.any("", "+2", "-2147483648", "007"),
             "discount": self.any(None, ".2", "0.125", "-0.005", "0"),
             "profit": self.any("", "-3", "1.005", "-0"),
@@ -198,9 +202,10 @@ class _Tables:
             name = flat["file_name"]
             if name not in headers:
                 titles = [*self.random.sample([*FLAT_FIELDS, "Notes", ""], len(FLAT_FIELDS) + 2), "Sales"]
-                headers[name] = [title.lower() if name == "file 4.csv" and title == "City" else title for title in titles]
+                headers[name] = ["city" if (name, title) == ("file 4.csv", "City") else title for title in titles]
                 rows.append({"record_no": 2 * number - 1, "file_name": name, "raw_bytes": encoded(headers[name])})
-            cells = [flat[FLAT_FIELDS[title].name] if title in FLAT_FIELDS else 'a,"b"\n' * 500 for title in headers[name][:-1]]
+            remark = 'a,"b"\n' * 500
+            cells = [flat[FLAT_FIELDS[title].name] if title in FLAT_FIELDS else remark for title in headers[name][:-1]]
             ending = self.any(["1"], ["1"], [], ["1", ""]) if name == "file 3.csv" else self.any(["1"], [""])
             rows.append({"record_no": 2 * number, "file_name": name, "raw_bytes": encoded(cells + ending)})
         return [*rows, {"record_no": 999, "file_name": "file 7.csv", "raw_bytes": b""}]

@@ -6,25 +6,29 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables
 from tests.helpers import as_if_large
 from tillbook import Warehouse
+from tillbook.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-        .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            # On tables this small, optimizing generated code takes far longer than running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -35,6 +39,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request, spark):
     """Run a test twice: as it is, and with the plans that tables too large to broadcast or sort in one task get."""

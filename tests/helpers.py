@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.runtime.files import Location, read_parquet
 from tillbook.runtime.scratch import scratch_path
 from tillbook.runtime.session import SPLIT_ROWS
-from tillbook.schema import STAR_TABLES, Star, Table
+from tillbook.schema import FLAT_FIELDS, STAR_TABLES, Star, Table
 from tillbook.sources.tables import open_tables, read_star, table_path
 from tillbook.sources.warehouse import Warehouse
 
@@ -57,10 +60,22 @@ def write_rows(path: str, table: Table, rows: list[dict]) -> None:
             return (date if kind == "date" else datetime).fromisoformat(value)
         return value
 
-    columns = {f.name: pa.array([typed(row.get(f.name), f.type) for row in rows], _ARROW_TYPES[f.type]) for f in table.fields}
+    columns = {
+        field.name: pa.array([typed(row.get(field.name), field.type) for row in rows], _ARROW_TYPES[field.type])
+        for field in table.fields
+    }
     pq.write_table(pa.table(columns), path)
 
 
+def write_csv(path: Path, records: list[dict], titles: Iterable[str] = FLAT_FIELDS, line_end: str = "\r\n") -> None:
+    """Write flat records as a Latin-1 CSV file. Columns under unknown titles hold a remark."""
+    with open(path, "w", encoding="latin-1", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow(titles)
+        for row in records:
+            writer.writerow(row.get(FLAT_FIELDS[title].name) if title in FLAT_FIELDS else "a, b" for title in titles)
+
+
 def new_folder(spark: SparkSession) -> str:
     folder = scratch_path(spark)
     Location(spark, folder).make_folder()
@@ -80,8 +95,10 @@ def line(row_id: int | None, **values) -> dict:
 
 
 def request(change_id: int, op: str, **values) -> dict:
+    """A change request that was made and received `change_id` minutes into a day."""
     moment = datetime(2018, 1, 1, change_id // 60 % 24, change_id % 60)
-    return {"change_id": change_id, "changed_at": moment, "received_at": moment, "changed_by": "clerk", "op": op} | values
+    usual = {"changed_at": moment, "received_at": moment, "changed_by": "clerk"}
+    return {"change_id": change_id, "op": op} | usual | values
 
 
 def record(record_no: int, **values) -> dict:
@@ -155,9 +172,9 @@ def contents(warehouse: Warehouse) -> dict[str, list[str]]:
     return {name: sorted(map(repr, snapshot.read(name).collect())) for name in snapshot.tables}
 
 
-def final_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints. Capturing its output instead would not work from several threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 class Crash(RuntimeError):
@@ -180,3 +197,17 @@ def crash_after_writing(monkeypatch, table_name: str, skip: int = 0):
     with monkeypatch.context() as patch:
         patch.setattr(Warehouse, "write", failing)
         yield
+
+
+@contextmanager
+def crash_after_commit(monkeypatch):
+    """Let a version be published and then die before anyone is told."""
+    publish = Location.publish_text
+
+    def failing(self, text):
+        publish(self, text)
+        raise Crash(str(self))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "publish_text", failing)
+        yield

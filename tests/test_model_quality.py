@@ -35,23 +35,24 @@ def area_under_curve(scored: pd.DataFrame) -> float:
 
 def test_loss_predictions_rank_well_and_are_calibrated(ask):
     sql = ask(learning.predict_loss_lines)
-    assert sql("select row_id, is_loss from result where loss_probability between 0 and 1 order by 1").fetchall() == sql(
-        "select row_id, profit < 0 from sales_orders where order_date >= '2017-01-01' order by 1"
-    ).fetchall()
+    found = sql("select row_id, is_loss from result where loss_probability between 0 and 1 order by 1")
+    truth = sql("select row_id, profit < 0 from sales_orders where order_date >= '2017-01-01' order by 1")
+    assert found.fetchall() == truth.fetchall()
     scored = sql("select is_loss as truth, loss_probability as score from result where is_loss is not null").df()
-    print("METRIC loss", len(scored), area_under_curve(scored), scored.score.mean(), scored.truth.mean())
     assert area_under_curve(scored) >= (0.93 if len(scored) >= 5000 else 0.85)
     assert abs(scored.score.mean() - scored.truth.mean()) <= 0.03
 
 
 def test_churn_predictions_rank_well_and_are_calibrated(ask):
     sql = ask(learning.predict_customer_churn)
-    assert sql("select customer_id, churned from result where churn_probability between 0 and 1 order by 1").fetchall() == sql(
+    found = sql("select customer_id, churned from result where churn_probability between 0 and 1 order by 1")
+    truth = sql(
         """select customer_id, not bool_or(order_date between '2017-07-01' and '2017-12-27')
-        from sales_orders join customers using (customer_id) group by 1 having min(order_date) < '2017-07-01' order by 1"""
-    ).fetchall()
+        from sales_orders join customers using (customer_id)
+        group by 1 having min(order_date) < '2017-07-01' order by 1"""
+    )
+    assert found.fetchall() == truth.fetchall()
     scored = sql("select churned as truth, churn_probability as score from result").df()
-    print("METRIC churn", len(scored), area_under_curve(scored), scored.score.mean(), scored.truth.mean())
     assert area_under_curve(scored) >= (0.8 if len(scored) >= 1000 else 0.7)
     assert abs(scored.score.mean() - scored.truth.mean()) <= 0.15
 
@@ -61,7 +62,6 @@ def test_clusters_explain_most_of_the_spread(ask):
     points = np.log1p(found[["recency_days", "frequency", "monetary"]].clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     unexplained = ((points - points.groupby(found.cluster_id).transform("mean")) ** 2).sum().sum() / (3 * len(points))
-    print("METRIC clusters", len(points), unexplained)
     assert set(found.cluster_id) == set(range(5))
     assert unexplained <= (0.35 if len(points) >= 1000 else 0.4)
 
@@ -81,9 +81,9 @@ def test_forecast_beats_repeating_last_year(ask):
         (from expected except all from found) union all (from found except all from expected)"""
     )
     assert wrong_rows.fetchall() == []
-    (ratio,) = sql("select sum(abs(forecast_sales - actual_sales)) / sum(abs(last_year_sales - actual_sales)) from result").fetchall()[0]
-    print("METRIC forecast", ratio)
-    assert ratio <= 0.9
+    errors = sql("select sum(abs(forecast_sales - actual_sales)), sum(abs(last_year_sales - actual_sales)) from result")
+    ((forecast_error, naive_error),) = errors.fetchall()
+    assert forecast_error <= 0.9 * float(naive_error)
 
 
 def test_recommendations_are_new_and_beat_popularity(ask):
@@ -95,7 +95,8 @@ def test_recommendations_are_new_and_beat_popularity(ask):
     history = lines[lines.is_history]
     owned = history.groupby("customer_id").product_id.agg(set)
     later = lines[~lines.is_history].groupby("customer_id").product_id.agg(set)
-    popular = list(history.groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = history.groupby("product_id").customer_id.nunique()
+    popular = list(buyers.sort_values(ascending=False, kind="stable").index)
     offered = dict(sql("select customer_id, list(product_id order by position) from result group by 1").fetchall())
 
     assert offered.keys() == set(owned.index)
@@ -106,7 +107,6 @@ def test_recommendations_are_new_and_beat_popularity(ask):
         assert len(set(offered[customer]) - products) == len(offered[customer]) == len(baseline)
         hits += not later.get(customer, set()).isdisjoint(offered[customer])
         baseline_hits += not later.get(customer, set()).isdisjoint(baseline)
-    print("METRIC recs", len(owned), hits, baseline_hits)
     assert hits >= baseline_hits * (1.2 if len(owned) >= 5000 else 0.9)
 
 
@@ -121,8 +121,8 @@ def test_communities_have_high_modularity(ask):
     assert found.link_weight.to_dict() == arcs.groupby("source").weight.sum().to_dict()
     assert all(name == members.index.min() for name, members in found.groupby("community_id"))
     inner = arcs.weight[arcs.source.map(found.community_id) == arcs.target.map(found.community_id)].sum()
-    modularity = inner / arcs.weight.sum() - ((found.groupby("community_id").link_weight.sum() / arcs.weight.sum()) ** 2).sum()
-    print("METRIC modularity", len(found), modularity, found.community_id.nunique())
+    shares = found.groupby("community_id").link_weight.sum() / arcs.weight.sum()
+    modularity = inner / arcs.weight.sum() - (shares**2).sum()
     assert modularity > (0.35 if len(found) >= 5000 else 0)
 
 
@@ -156,7 +156,8 @@ def test_order_value_quantiles_are_real_values_at_about_their_rank(ask):
 
 def test_rfm_scores_follow_the_quintiles(ask):
     found = ask(estimates.approx_rfm_scores)("select * replace (monetary::double as monetary) from result").df()
-    for name, merit in {"recency": -found.recency_days, "frequency": found.frequency, "monetary": found.monetary}.items():
+    merits = {"recency": -found.recency_days, "frequency": found.frequency, "monetary": found.monetary}
+    for name, merit in merits.items():
         worse, score = (merit.rank(method="min") - 1) / len(found), found[f"{name}_score"]
         assert score.between(1 + np.floor(5 * (worse - 0.01)), 1 + np.floor(5 * (worse + 0.01))).all()
         assert score.between(1, 5).all() and score[merit.sort_values().index].is_monotonic_increasing

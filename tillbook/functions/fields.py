@@ -58,7 +58,7 @@ def is_faulty(field: Field) -> str:
 
 
 def _present(field: Field) -> str:
-    return f"trim({field.name}) != ''"
+    return f"length(rtrim({field.name})) > 0"
 
 
 def _type_faults(field: Field) -> list[tuple[str, str]]:

@@ -18,7 +18,7 @@ from tillbook.jobs import names
 from tillbook.operators.keys import absent, first_rows, matching, union_all
 from tillbook.operators.lookup import lookup
 from tillbook.plans import normalize
-from tillbook.plans.records import invalid_records, typed_records, valid_records
+from tillbook.plans.records import checked_records, invalid_records, typed_records
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.runtime.session import concurrently
 from tillbook.schema import CUSTOMERS, PRODUCTS, REGIONS, SALES_ORDERS, Table
@@ -67,7 +67,9 @@ def load_valid_rows(tx: Transaction, extract: DataFrame, account: bool = True) -
     """
     lines_before = tx.rows(SALES_ORDERS)
     valid, invalid = concurrently(
-        tx.spark, lambda: materialize(valid_records(extract)), lambda: materialize(invalid_records(extract))
+        tx.spark,
+        lambda: materialize(checked_records(extract)).where("is_valid"),
+        lambda: materialize(invalid_records(extract)),
     )
     steps = [lambda: _add_absent_rows(tx, valid), lambda: _append_new(tx, names.QUARANTINE, invalid)]
     if account:

@@ -34,12 +34,15 @@ def apply_requests(
     A request that breaks a rule is refused alone. Updates that change a line's sales are audited.
     Only the files that hold a changed row are rewritten.
     """
+    if table.name not in tx.tables:
+        tx.create(table)
     judged = _judge(tx, tx.star(), table, requests, ops, by_op)
 
     def change_table() -> None:
+        if set(ops) == {"insert"}:
+            tx.append(table.name, judged.where(changes.ACCEPTED).select(*table.columns, "change_id"))
+            return
         patch = materialize_if_large(changes.net_patch(table, judged))
-        if table.name not in tx.tables:
-            tx.create(table)
         touched = judged.where("outcome in ('updated', 'deleted')").select(table.key)
         tx.rewrite(table.name, touched, lambda stored: changes.apply_patch(table, stored, patch))
 

@@ -24,9 +24,10 @@ def lookup(
 ) -> DataFrame:
     """`rows.join(members, on, how)` for inner, left, semi and anti joins to a table with few rows per key.
 
-    `members` is broadcast if its size allows. Otherwise the rows of hot and null keys get a salt, and
-    only those keys' members are replicated. Salting is explicit because adaptive execution doesn't
-    split a join next to an aggregate, and loses sight of skew beyond 2,000 partitions.
+    `members` is broadcast if its size allows, and else narrowed to the keys of `rows` if those are few.
+    Between two large tables, the rows of hot and null keys get a salt, and only the hot keys' members
+    are replicated. Salting is explicit because adaptive execution doesn't split a join next to an
+    aggregate, and loses sight of skew beyond 2,000 partitions.
 
     The salt is a hash of the first column of `rows` that isn't a key, so a retried task sends each
     row to the same place. Put a column there that tells a key's rows apart, as every table's own id
@@ -38,8 +39,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(members):
         joined = rows.join(F.broadcast(members), keys, how)
-    elif not rows.isStreaming and reads_little(rows):
-        joined = rows.join(members, keys, how)
+    elif reads_little(rows):
+        joined = rows.join(members.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     else:
         joined = _salted_join(rows, members, keys, how, _hot_hashes(rows if keys_from is None else keys_from, keys))
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from tillbook.operators.lookup import hash_in
 from tillbook.runtime.session import shuffle_partitions, split_rows
-from tillbook.runtime.sizes import input_bytes
+from tillbook.runtime.sizes import input_bytes, reads_little
 
 MAX_RANGES = 1 << 16
 _PROBES_PER_RANGE = 16
@@ -74,14 +74,15 @@ class Ranges:
 def _evenly_spaced(positions: DataFrame, most: int) -> list[Row]:
     """The cuts, each as its `group` and as `json`, which carries a value of any type back into a plan."""
     spark = positions.sparkSession
-    fewest_rows = split_rows(spark)
-    # An input with fewer bytes than two ranges have rows isn't worth a job to count it.
-    row_count = positions.count() if input_bytes(positions) >= 2 * fewest_rows else 0
-    affordable = min(row_count // fewest_rows, 8 * shuffle_partitions(spark), most)
-    if affordable < 2:
+    fewest_rows, most = split_rows(spark), min(most, 8 * shuffle_partitions(spark))
+    # An input with fewer bytes than two ranges have rows isn't worth a job.
+    if input_bytes(positions) < 2 * fewest_rows:
         return []
-    ranges = 1 << (affordable.bit_length() - 1)
-    wanted = ranges * _PROBES_PER_RANGE
-    drawn = positions.sample(min(1.0, wanted / row_count), seed=0).orderBy("position").limit(2 * wanted)
+    fraction = min(1.0, _PROBES_PER_RANGE / fewest_rows)
+    if not reads_little(positions):
+        fraction = min(fraction, most * _PROBES_PER_RANGE / max(positions.count(), 1))
+    drawn = positions.sample(fraction, seed=0).orderBy("position").limit(2 * _PROBES_PER_RANGE * max(most, 256))
     probes = drawn.selectExpr("position.group", "to_json(position) as json").collect()
-    return [probes[len(probes) * index // ranges] for index in range(1, ranges)] if probes else []
+    affordable = min(int(len(probes) / fraction / fewest_rows), most)
+    ranges = 1 << max(affordable.bit_length() - 1, 0)
+    return [probes[len(probes) * index // ranges] for index in range(1, ranges)]

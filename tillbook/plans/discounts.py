@@ -13,7 +13,8 @@ from tillbook.functions.labels import profit_category
 from tillbook.functions.money import exact_total, mean_discount, money_totals, share_pct
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.plans.joins import with_attributes
-from tillbook.runtime.scratch import materialize_if_large
+from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.runtime.sizes import is_small
 from tillbook.schema import FRACTION, Star
 
 LARGEST_DISCOUNT = Decimal("99.99")
@@ -50,8 +51,7 @@ class Campaign:
 
     def reached(self, star: Star, lines: DataFrame) -> DataFrame:
         """Those of `lines` that the campaign covers, with their `sub_category`."""
-        in_category = lookup(lines, self.products(star), "product_id")
-        return lookup(in_category, self.customers(star), "customer_id", "left_semi", keys_from=lines)
+        return _sold_to(lines, self.products(star), self.customers(star), star)
 
 
 def at_risk(lines: DataFrame, campaign: Campaign) -> DataFrame:
@@ -67,11 +67,22 @@ def overflows(star: Star, campaign: Campaign) -> bool:
 
 
 def discounted_lines(star: Star, campaign: Campaign, lines: DataFrame) -> DataFrame:
-    """All of `lines` after the campaign. A null discount stays null; sales and profit aren't recalculated."""
-    flagged = flag_members(lines, campaign.products(star), "product_id", "_in_category", star.sales_orders)
-    flagged = flag_members(flagged, campaign.customers(star), "customer_id", "_in_region", star.sales_orders)
-    added = F.when(F.expr("_in_category and _in_region"), campaign.amount).otherwise(0)
-    return flagged.withColumn("discount", (F.col("discount") + added).cast(FRACTION)).selectExpr(*lines.columns)
+    """All of `lines` after the campaign. A null discount stays null; sales and profit aren't recalculated.
+
+    If the campaign's products and customers cannot be broadcast, the reached row ids are found from
+    three columns first. Whole lines are then shuffled at most once, and by a key that isn't skewed.
+    """
+    products, customers = campaign.products(star).select("product_id"), campaign.customers(star)
+    if is_small(products) and is_small(customers):
+        flagged = flag_members(lines, products, "product_id", "_in_category")
+        flagged = flag_members(flagged, customers, "customer_id", "_in_region")
+        is_reached = F.col("_in_category") & F.col("_in_region")
+    else:
+        reached = _sold_to(lines.select("row_id", "customer_id", "product_id"), products, customers, star)
+        flagged = lines.join(materialize(reached.selectExpr("row_id", "true as _reached")), "row_id", "left")
+        is_reached = F.col("_reached")
+    raised = (F.col("discount") + F.when(is_reached, campaign.amount).otherwise(0)).cast(FRACTION)
+    return flagged.withColumn("discount", raised).selectExpr(*lines.columns)
 
 
 def discount_campaign_report(star: Star, campaign: Campaign) -> DataFrame:
@@ -97,3 +108,9 @@ def discount_profit_bands(star: Star) -> DataFrame:
     )
     level_lines = F.sum("line_count").over(Window.partitionBy("category", "discount"))
     return bands.withColumn("share_pct", share_pct(F.col("line_count"), level_lines))
+
+
+def _sold_to(lines: DataFrame, products: DataFrame, customers: DataFrame, star: Star) -> DataFrame:
+    """The lines in which one of `products` went to one of `customers`."""
+    in_category = lookup(lines, products, "product_id", keys_from=star.sales_orders)
+    return lookup(in_category, customers, "customer_id", "left_semi", keys_from=star.sales_orders)

@@ -12,7 +12,7 @@ from tillbook.operators.keys import first_rows, union_all
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.plans.constraints import repeated_values
 from tillbook.plans.normalize import ARRIVAL, CUSTOMER_DESCRIPTION
-from tillbook.plans.records import valid_records
+from tillbook.plans.records import checked_records
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import CUSTOMERS, PRODUCTS, SALES_ORDERS, Star, Table
 
@@ -46,7 +46,8 @@ def dimension_conflicts(records: DataFrame) -> DataFrame:
 
 def region_attribution_shift(extract: DataFrame) -> DataFrame:
     """Sales by the region that a load would credit them to and the region that the goods went to."""
-    valid = materialize(valid_records(extract).select("record_no", "row_id", "customer_id", "region_name", "sales"))
+    checked = checked_records(extract).select("record_no", "row_id", "customer_id", "region_name", "sales", "is_valid")
+    valid = materialize(checked).where("is_valid")
     homes = first_rows(valid.select("customer_id", "record_no", "region_name"), "customer_id", ARRIVAL)
     credited = materialize_if_large(homes.selectExpr("customer_id", "region_name as credited_region"))
     return (

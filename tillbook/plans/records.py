@@ -24,13 +24,13 @@ def typed_records(extract: DataFrame) -> DataFrame:
     return extract.selectExpr(*others, *(f"{fields.typed_value(field)} as {name}" for name, field in _FIELDS.items()))
 
 
-def valid_records(extract: DataFrame) -> DataFrame:
-    """The typed records whose fields break no rule."""
-    return typed_records(extract.where(f"({_IS_INVALID}) is not true"))
+def checked_records(extract: DataFrame) -> DataFrame:
+    """The typed records with `is_valid`. Materialize them before filtering, or each field is parsed twice."""
+    return typed_records(extract.selectExpr("*", f"({_IS_INVALID}) is not true as is_valid"))
 
 
 def invalid_records(extract: DataFrame) -> DataFrame:
-    """The other records as they were received, with their `faults`.
+    """The records that break a rule, as they were received, with their `faults`.
 
     `faults` lists each bad field once, in order of its name, with the rule it breaks. A record that
     the CSV reader marked as `malformed` has just that one fault, on no field.

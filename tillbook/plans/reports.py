@@ -176,15 +176,20 @@ def _largest_lines(star: Star, lines: DataFrame, n: int) -> DataFrame:
     answer whenever `n` of its lines find their match; otherwise all lines are joined after all.
     """
     largest_first = [F.desc_nulls_first("sales"), F.col("row_id")]
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        named = with_attributes(star, ["customer_name", "product_name"], lines=candidates)
-        return named.orderBy(*largest_first).limit(n)
-
-    columns = ["order_id", "customer_name", "product_name", "sales", "profit"]
-    if not (is_small(star.customers) and is_small(star.products)):
-        linked = lines.dropna(subset=["customer_id", "product_id"])
-        leaders = materialize(best_of(materialize(linked.orderBy(*largest_first).limit(n * _SHORTLIST_FACTOR))))
-        if leaders.count() == n:
-            return leaders.orderBy(*largest_first).select(*columns)
-    return best_of(lines).select(*columns)
+    names = {
+        "product_id": star.products.select("product_id", "product_name"),
+        "customer_id": star.customers.select("customer_id", "customer_name"),
+    }
+    linked = lines.select("row_id", "order_id", "sales", "profit", *names).dropna(subset=list(names))
+
+    def best_of(named: DataFrame) -> DataFrame:
+        best = named.orderBy(*largest_first).limit(n)
+        return best.select("order_id", "customer_name", "product_name", "sales", "profit")
+
+    if not all(map(is_small, names.values())):
+        shortlist = materialize(linked.orderBy(*largest_first).limit(n * _SHORTLIST_FACTOR))
+        for key, members in names.items():
+            shortlist = materialize(lookup(shortlist, members, key))
+        if shortlist.count() >= n:
+            return best_of(shortlist)
+    return best_of(with_attributes(star, ["customer_name", "product_name"], lines=linked))

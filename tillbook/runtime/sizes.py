@@ -15,7 +15,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all inputs together are within the broadcast threshold, which makes `rows` cheap to compute twice."""
-    return input_bytes(rows) <= _broadcast_threshold(rows)
+    return not rows.isStreaming and input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.keys import matching
 from tillbook.runtime.files import Location, plain_path, read_parquet
 from tillbook.runtime.scratch import temporary_scratch
+from tillbook.runtime.sizes import reads_little
 from tillbook.schema import STAR_TABLES, Star, Table
 
 logger = logging.getLogger(__name__)
@@ -113,19 +114,15 @@ class Transaction(Snapshot):
         return added.read(self.spark)
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of `keys` by `change` of their rows. Other files are kept."""
+        """Replace the files that hold any of `keys` by `change` of their rows, and keep the other files.
+
+        A small table is rewritten whole, which costs less than the search and leaves fewer files.
+        """
         table, stored = self.tables[name], self.read(name)
-        touched, kept = set(), table.paths
-        if table.paths:
-            located = stored.select(*keys.columns, "_metadata.file_path")
-            files = matching(located, keys, keys.columns).select("file_path").distinct()
-            touched = {plain_path(row.file_path) for row in files.collect()}
-        if touched:
-            listed = set(map(plain_path, stored.inputFiles()))
-            if not touched <= listed:
-                raise RuntimeError(f"cannot tell which files of {name!r} to rewrite")
-            kept = sorted(listed - touched)
-        changed = change(StoredTable(table.types, sorted(touched)).read(self.spark))
+        touched, kept = table.paths, []
+        if table.paths and not reads_little(stored):
+            touched, kept = _split_files(stored, keys)
+        changed = change(StoredTable(table.types, touched).read(self.spark))
         self.tables[name] = _combine(StoredTable(table.types, kept), self._warehouse.write(name, changed))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -234,6 +231,16 @@ class Warehouse:
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
 
 
+def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
+    """The files of a table that hold any of `keys`, and the others. Only file names leave the cluster."""
+    located = matching(stored.select(*keys.columns, "_metadata.file_path"), keys, keys.columns)
+    touched = {plain_path(row.file_path) for row in located.select("file_path").distinct().collect()}
+    listed = set(map(plain_path, stored.inputFiles()))
+    if not touched <= listed:
+        raise RuntimeError(f"{min(touched - listed)} is not among the files of its table")
+    return sorted(touched), sorted(listed - touched)
+
+
 def _combine(table: StoredTable, added: StoredTable) -> StoredTable:
     clashes = [name for name, kind in added.types.items() if table.types.get(name, kind) != kind]
     if clashes:
