@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables
+from tests.compare import connect
 from tests.helpers import as_if_large
 from tillbook import Warehouse
 from tillbook.runtime.session import build_session
@@ -57,3 +58,15 @@ def any_size(request, spark):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def ask(spark, folder):
+    """Run a query, and return a function that runs SQL over the module's `folder` and the query's `result`."""
+    with connect(folder) as database:
+
+        def run(query):
+            database.register("result", query(spark, folder).toArrow())
+            return database.sql
+
+        yield run

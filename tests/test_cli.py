@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ParseException
 
 from tests.compare import assert_matches_sql
-from tests.helpers import in_order, line, record, shop_folder, write_csv, write_rows
+from tests.helpers import in_order, line, record, shop_folder, stocked, write_csv, write_rows
 from tillbook import Warehouse
 from tillbook.cli import main
 from tillbook.jobs import names
@@ -71,6 +72,14 @@ def test_the_whole_run_and_a_backlog_load_store_the_same_lines(spark, data_dir,
     assert first and sorted(first) == sorted(second)
 
 
+def test_sql_reads_the_tables_but_cannot_change_them(warehouse, capsys):
+    location = stocked(warehouse, [line(1)]).location
+    assert tillbook("sql", location, "select product_name from sales_orders join products using (product_id);") == 0
+    assert "Handset" in capsys.readouterr().out
+    with pytest.raises(ParseException):
+        tillbook("sql", location, "insert into regions select * from regions")
+
+
 def test_a_stream_works_off_its_inbox_and_stops(warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     for number in range(2):

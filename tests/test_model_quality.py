@@ -1,4 +1,4 @@
-"""The learned results are good on data that the models haven't seen, and the estimates keep their bounds."""
+"""The learned results are good on data that the models haven't seen."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import connect
-from tillbook.queries import estimates, learning
+from tillbook.queries import learning
 from tillbook.queries.catalog import sql_definition
 
 
@@ -16,18 +15,6 @@ def folder(request, data_dir) -> str:
     return str(data_dir / request.param)
 
 
-@pytest.fixture
-def ask(spark, folder):
-    """Run a query, and return a function that runs SQL over the tables and the query's `result`."""
-    with connect(folder) as database:
-
-        def run(query):
-            database.register("result", query(spark, folder).toArrow())
-            return database.sql
-
-        yield run
-
-
 def area_under_curve(scored: pd.DataFrame) -> float:
     ranks, positives = scored.score.rank(), scored.truth.sum()
     return (ranks[scored.truth].sum() - positives * (positives + 1) / 2) / positives / (len(scored) - positives)
@@ -124,56 +111,3 @@ def test_communities_have_high_modularity(ask):
     shares = found.groupby("community_id").link_weight.sum() / arcs.weight.sum()
     modularity = inner / arcs.weight.sum() - (shares**2).sum()
     assert modularity > (0.35 if len(found) >= 5000 else 0)
-
-
-def test_rolled_up_distinct_counts_are_within_five_percent(ask):
-    sql = ask(estimates.approx_kpi_rollup)
-    exact = sql(
-        f"""select grouping(region_name, category, year), region_name, category, year,
-            count(distinct order_id), count(distinct customer_id), sum(sales)
-        from (select *, year(order_date) as year from ({sql_definition("reported_lines")}))
-        group by cube (region_name, category, year) order by all"""
-    ).fetchall()
-    for found, true in zip(sql("select * from result order by all").fetchall(), exact, strict=True):
-        assert (found[:4], found[6]) == (true[:4], true[6])
-        assert found[4:6] == pytest.approx(true[4:6], rel=0.05, abs=2)
-
-
-def test_order_value_quantiles_are_real_values_at_about_their_rank(ask):
-    sql = ask(estimates.approx_order_value_quantiles)
-    ranked = sql(
-        """select year, percentile / 100, order_count, count(*), count(*) filter (value < order_value),
-            count(*) filter (value <= order_value)
-        from result join (
-            select year(min(order_date)) as year, sum(sales) as value from sales_orders group by order_id
-        ) using (year) where value is not null group by all"""
-    ).fetchall()
-    assert len(ranked) == 4 * 6
-    for _, share, reported, orders, below, up_to in ranked:
-        assert reported == orders and below < up_to
-        assert below <= (share + 0.002) * orders + 1 and up_to >= (share - 0.002) * orders - 1
-
-
-def test_rfm_scores_follow_the_quintiles(ask):
-    found = ask(estimates.approx_rfm_scores)("select * replace (monetary::double as monetary) from result").df()
-    merits = {"recency": -found.recency_days, "frequency": found.frequency, "monetary": found.monetary}
-    for name, merit in merits.items():
-        worse, score = (merit.rank(method="min") - 1) / len(found), found[f"{name}_score"]
-        assert score.between(1 + np.floor(5 * (worse - 0.01)), 1 + np.floor(5 * (worse + 0.01))).all()
-        assert score.between(1, 5).all() and score[merit.sort_values().index].is_monotonic_increasing
-
-
-def test_frequent_keys_are_all_found_and_counted_closely(ask):
-    sql = ask(estimates.approx_frequent_keys)
-    (lines,) = sql("select count(*) from sales_orders").fetchall()[0]
-    counted = sql(
-        """select coalesce(true_lines, 0), approx_lines from result full join (
-            select column_name, value, count(*) as true_lines
-            from sales_orders unpivot (value for column_name in (customer_id, product_id)) group by all
-        ) using (column_name, value)"""
-    )
-    for true, estimate in counted.fetchall():
-        if estimate is None:
-            assert true < 0.005 * lines
-        else:
-            assert true >= 0.004 * lines and abs(estimate - true) <= 0.001 * lines

@@ -34,6 +34,7 @@ def test_filters_reach_the_scan(star):
 def test_only_the_needed_columns_are_read(star):
     assert "struct<order_date:date,sales:decimal(10,4)>" in plan_of(trends.monthly_growth(star.sales_orders))
     assert "struct<customer_id:string,sales:decimal(10,4)>" in plan_of(reports.top_customers(star))
+    assert "order_id" not in plan_of(reports.regional_rollup(star))
 
 
 def test_top_lists_are_cut_before_any_shuffle_gathers_them(star):

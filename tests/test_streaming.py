@@ -86,7 +86,7 @@ def test_the_audit_trail_continues_across_batches(feed):
 
 def test_the_dashboard_counts_orders_and_customers_once_across_batches(feed):
     figures = ["total_orders", "unique_customers", "total_sales", "avg_profit_margin_pct"]
-    feed.to(metrics.stream_kpi_dashboard, SALES_ORDERS, names.DASHBOARD)
+    feed.to(metrics.stream_kpi_dashboard, SALES_ORDERS, names.LIVE_DASHBOARD)
     first = feed.deliver(line(1), line(2, product_id="P3"), line(3, product_id="P2"))
     assert set(by_key(first, "category", *figures).values()) == {(1, 1, 100, 10)}
     second = feed.deliver(line(4, order_id="O1", profit=30), line(5, product_id="P3"))

@@ -23,6 +23,7 @@ _ARGUMENTS = {
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "destination": {"help": "the folder to write to"},
     "table": {"help": "the name of a stored table"},
+    "statement": {"help": "a select statement"},
     "job": {"choices": commands.STREAM_JOBS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a query that `list` shows"},
     "--run-id": {"required": True, "help": "names this run; a finished run of that name is not repeated"},
@@ -61,6 +62,7 @@ _COMMANDS: dict[str, tuple[Callable[..., None], str]] = {
     "check": (commands.check, "folder --output"),
     "describe": (commands.describe, "location --version"),
     "show": (commands.show, "location table --version --output"),
+    "sql": (commands.sql, "location statement --version --output"),
     "query": (commands.query, "name folder --output"),
     "list": (commands.list_queries, ""),
 }

@@ -160,6 +160,13 @@ def show(spark: SparkSession, location: str, table: str, version: int | None, ou
     _emit(Warehouse.existing(spark, location).snapshot(version).read(table), output)
 
 
+def sql(spark: SparkSession, location: str, statement: str, version: int | None, output: str | None) -> None:
+    """Ask a question of your own in Spark SQL. Every stored table is a view of its name."""
+    Warehouse.existing(spark, location).snapshot(version).create_views()
+    # Only a query may stand in parentheses. An insert would write into files that versions share.
+    _emit(spark.sql(f"({statement.rstrip().removesuffix(';')}\n)"), output)
+
+
 def query(spark: SparkSession, name: str, folder: str, output: str | None, param: Sequence[tuple[str, str]]) -> None:
     """Run a named query. It never changes the folder that it reads."""
     types, values = _parameters(name), {}

@@ -13,6 +13,7 @@ REQUEST_LOG = "request_log"
 LAST_UPSERT = "last_upsert"
 REFUSED_LINES = "refused_lines"
 
+LIVE_DASHBOARD = "live_kpi_dashboard"
 MONTHLY_SALES = "monthly_sales"
 CUSTOMER_ACTIVITY = "customer_activity"
 CHANGE_ACTIVITY = "change_activity"
@@ -31,6 +32,7 @@ DERIVED = (
     REQUEST_LOG,
     LAST_UPSERT,
     REFUSED_LINES,
+    LIVE_DASHBOARD,
     MONTHLY_SALES,
     CUSTOMER_ACTIVITY,
     CHANGE_ACTIVITY,

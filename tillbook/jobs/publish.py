@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import ordered_in
 from tillbook.jobs import names
 from tillbook.jobs.maintain import upsert_snapshot
-from tillbook.plans import customers, reports, sketches, trends
+from tillbook.plans import reports, sketches
+from tillbook.plans.analysis import standard_reports
 from tillbook.runtime.scratch import materialize, temporary_scratch
 from tillbook.runtime.session import concurrently
 from tillbook.schema import Star
@@ -46,10 +47,10 @@ def refresh_dashboard(tx: Transaction, years: Collection[int] | None = None) ->
     """Store the dashboard of the current tables. With `years`, all other years keep their stored rows."""
     star = tx.star()
     if years is None or names.DASHBOARD not in tx.tables:
-        tx.replace(names.DASHBOARD, reports.kpi_figures(star))
+        tx.replace(names.DASHBOARD, reports.kpi_figures(reports.kpi_cells(star)))
     elif years:
         kept = tx.read(names.DASHBOARD).where(~F.col("year").isin(*years))
-        redone = reports.kpi_figures(star, star.sales_orders.where(ordered_in(years)))
+        redone = reports.kpi_figures(reports.kpi_cells(star, star.sales_orders.where(ordered_in(years))))
         tx.replace(names.DASHBOARD, kept.unionByName(redone))
 
 
@@ -67,23 +68,6 @@ def store_kpi_summaries(tx: Transaction) -> None:
     tx.replace(names.KPI_SUMMARIES, sketches.kpi_summaries(tx.star()))
 
 
-def standard_reports(start: date, end: date, as_of: date) -> dict[str, Callable[[Star], DataFrame]]:
-    """The eleven reports of a full analysis, by name."""
-    return {
-        "customer_ranking": reports.customer_ranking,
-        "monthly_running_total": lambda star: trends.monthly_running_total(star.sales_orders),
-        "monthly_growth": lambda star: trends.monthly_growth(star.sales_orders),
-        "top_products_by_category": reports.top_products_by_category,
-        "customer_rfm": partial(customers.customer_rfm, as_of=as_of),
-        "above_average_lines": reports.above_average_lines,
-        "profit_segments": reports.profit_segments,
-        "regional_rollup": reports.regional_rollup,
-        "sales_report": partial(reports.sales_report, start=start, end=end),
-        "kpi_dashboard": reports.kpi_dashboard,
-        "top_customers": reports.top_customers,
-    }
-
-
 def publish_reports(source: Warehouse, output_folder: str, start: date, end: date, as_of: date) -> Warehouse:
     """Compute the standard reports from one version of `source` and store each under its name.
 
@@ -93,24 +77,23 @@ def publish_reports(source: Warehouse, output_folder: str, start: date, end: dat
     never mixes two states of the warehouse.
     """
     output = Warehouse(source.spark, output_folder)
-    builders = standard_reports(start, end, as_of)
     arguments = [str(value) for value in (source.location, start, end, as_of)]
     edition = output.snapshot().marks.get(_EDITION)
-    if not edition or edition["arguments"] != arguments or set(edition["done"]) >= set(builders):
-        edition = {"arguments": arguments, "source_version": source.snapshot().version, "done": []}
-    star = source.star(edition["source_version"])
-    done, one_writer = list(edition["done"]), Lock()
+    if not edition or edition["arguments"] != arguments or not edition["missing"]:
+        edition = {"arguments": arguments, "source_version": source.snapshot().version}
+    builders = standard_reports(source.star(edition["source_version"]), start, end, as_of)
+    missing, one_writer = set(edition.get("missing", builders)), Lock()
 
     def publish(name: str) -> None:
-        with temporary_scratch(source.spark):
-            written = output.write(name, builders[name](star))
+        written = output.write(name, builders[name]())
         with one_writer:
             with output.transaction() as tx:
-                for outdated in builders.keys() - done:
+                for outdated in missing:
                     tx.drop(outdated)
                 tx.tables[name] = written
-                tx.marks[_EDITION] = edition | {"done": [*done, name]}
-            done.append(name)
+                tx.marks[_EDITION] = edition | {"missing": sorted(missing - {name})}
+            missing.remove(name)
 
-    concurrently(source.spark, *[partial(publish, name) for name in builders if name not in done])
+    with temporary_scratch(source.spark):
+        concurrently(source.spark, *[partial(publish, name) for name in builders if name in missing])
     return output

@@ -160,8 +160,9 @@ def address_history(customers: DataFrame, requests: DataFrame) -> DataFrame:
     updates = distinct_requests(requests, ["update"]).where(f"{too_long} is null")
     moves = updates.selectExpr("customer_id", "1 as stage", "change_id", "changed_at", address)
     events = union_all([moves, customers.selectExpr("customer_id", "explode(array(0, 2)) as stage", address)])
+    delivered = requests.withColumn("stage", F.lit(1))
     history = (
-        OrderedRows.of(materialize_if_large(events), ["stage", "change_id"], ["customer_id"])
+        OrderedRows.of(events, ["stage", "change_id"], ["customer_id"], cuts_from=delivered)
         .with_preceding(latest={"previous": F.col("address"), "is_stored": F.expr("if(stage = 0, true, null)")})
         .transform(lambda rows: rows.where("stage != 1 or (is_stored and address != previous)"))
         .with_preceding(totals={"version": F.lit(1)}, latest={"valid_from": F.col("changed_at")})

@@ -15,11 +15,12 @@ from tillbook.schema import Star
 
 
 def customer_activity(lines: DataFrame) -> DataFrame:
-    """Each customer's `last_order_date`, `frequency` (distinct orders) and unrounded `sales`."""
+    """Each customer's `last_order_date`, `frequency` (distinct orders) and unrounded `sales` and `profit`."""
     return lines.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("sales").alias("sales"),
+        F.sum("profit").alias("profit"),
     )
 
 
@@ -50,9 +51,14 @@ def customer_rfm(
     as_of: date | None = None,
     recency: tuple[int, int, int] = labels.RECENCY_BOUNDS,
     value: tuple[int, int] = labels.VALUE_BOUNDS,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
-    """Recency, frequency and spend of every customer who has ordered, biggest spenders first."""
-    profiles = segmented(customer_activity(star.sales_orders), star.customers, as_of, recency, value)
+    """Recency, frequency and spend of every customer who has ordered, biggest spenders first.
+
+    `activity` is the result of `customer_activity`, for callers that have it already.
+    """
+    activity = customer_activity(star.sales_orders) if activity is None else activity
+    profiles = segmented(activity, star.customers, as_of, recency, value)
     return profiles.orderBy(F.desc_nulls_first("monetary"), "customer_id")
 
 

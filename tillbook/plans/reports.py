@@ -2,6 +2,7 @@
 
 Throughout, null sorts as the largest value, and reports that group by a name merge its namesakes.
 Sorts of large results end in a column that breaks ties, so that a frequent value can span many tasks.
+A caller who already has the `kpi_cells` or the `customer_activity` may pass them as `cells` or `activity`.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tillbook.functions.calendar import order_year
 from tillbook.functions.money import cents, exact_mean, exact_total, mean_discount, mean_margin_pct, money_totals
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import with_rank
+from tillbook.plans.customers import customer_activity
 from tillbook.plans.joins import reported_lines, with_attributes
 from tillbook.runtime.scratch import materialize
 from tillbook.runtime.sizes import is_small
@@ -49,12 +51,12 @@ def above_average_lines(star: Star, n: int = 20) -> DataFrame:
     return _largest_lines(star, lines, n).where(F.col("sales") > mean)
 
 
-def customer_ranking(star: Star) -> DataFrame:
+def customer_ranking(star: Star, activity: DataFrame | None = None) -> DataFrame:
     """Totals per customer name, segment and region, ranked on unrounded sales.
 
     The rank within a region leaves gaps after ties; the overall rank doesn't.
     """
-    accounts = lookup(_account_totals(star), star.regions, "region_id", keys_from=star.customers)
+    accounts = lookup(_account_totals(star, activity), star.regions, "region_id", keys_from=star.customers)
     names = materialize(accounts.groupBy("customer_name", "segment", "region_name").agg(*_sums("sales", "profit")))
     ranked = with_rank(names, "sales_rank_in_region", "sales", within=["region_name"])
     ranked = with_rank(ranked, "overall_rank", "sales", dense=True, values_from=names)
@@ -69,9 +71,9 @@ def customer_ranking(star: Star) -> DataFrame:
     ).orderBy("region_name", "sales_rank_in_region", "customer_name")
 
 
-def top_customers(star: Star, n: int = 10) -> DataFrame:
+def top_customers(star: Star, n: int = 10, activity: DataFrame | None = None) -> DataFrame:
     """The `n` customer names with the highest unrounded sales."""
-    names = _account_totals(star).groupBy("customer_name").agg(exact_total("sales").alias("total_sales"))
+    names = _account_totals(star, activity).groupBy("customer_name").agg(exact_total("sales").alias("total_sales"))
     return names.orderBy(F.desc_nulls_first("total_sales"), "customer_name").limit(n)
 
 
@@ -98,13 +100,13 @@ def profit_segments(star: Star, bounds: tuple[int, int] = labels.PROFIT_BOUNDS,
     return lines.select("order_id", "sales", "profit", "discount", band.alias("profit_category"))
 
 
-def regional_rollup(star: Star) -> DataFrame:
+def regional_rollup(star: Star, cells: DataFrame | None = None) -> DataFrame:
     """Sales and profit per region and category, then per region, then overall.
 
     The grand total is there even without lines. Products without a category have a row of their
     own, which looks like the subtotal that follows it.
     """
-    cells = reported_lines(star).groupBy("region_name", "category").agg(*_sums("sales", "profit"))
+    cells = (kpi_cells(star) if cells is None else cells).select("region_name", "category", "sales", "profit")
     # Spark rolls no rows up to no rows, so a blank cell keeps the grand total alive.
     blank = cells.sparkSession.range(1, numPartitions=1).select()
     return (
@@ -137,13 +139,13 @@ def sales_report_figures(star: Star, start: date, end: date) -> DataFrame:
     )
 
 
-def kpi_dashboard(star: Star) -> DataFrame:
+def kpi_dashboard(star: Star, cells: DataFrame | None = None) -> DataFrame:
     """The key figures of each region, category and year, by year and then by sales."""
-    return kpi_figures(star).orderBy("year", F.desc_nulls_first("total_sales"))
+    return kpi_figures(kpi_cells(star) if cells is None else cells).orderBy("year", F.desc_nulls_first("total_sales"))
 
 
-def kpi_figures(star: Star, lines: DataFrame | None = None) -> DataFrame:
-    """The unsorted dashboard of `lines`, by default all stored lines.
+def kpi_cells(star: Star, lines: DataFrame | None = None) -> DataFrame:
+    """The dashboard's cells for `lines`, by default all stored lines, with unrounded `sales` and `profit`.
 
     Orders and customers are counted exactly. The margin is the mean of the lines' margins, not the
     margin of the totals.
@@ -154,19 +156,26 @@ def kpi_figures(star: Star, lines: DataFrame | None = None) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            *money_totals(),
+            *_sums("sales", "profit"),
             mean_margin_pct().alias("avg_profit_margin_pct"),
         )
     )
 
 
+def kpi_figures(cells: DataFrame) -> DataFrame:
+    """The unsorted dashboard: its cells with their totals in cents."""
+    rounded = cells.withColumns({"sales": cents("sales"), "profit": cents("profit")})
+    return rounded.withColumnsRenamed({"sales": "total_sales", "profit": "total_profit"})
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) as {name}") for name in names]
 
 
-def _account_totals(star: Star) -> DataFrame:
+def _account_totals(star: Star, activity: DataFrame | None) -> DataFrame:
     """Customers with their exact totals. Summing first leaves one row per customer for the join."""
-    return star.sales_orders.groupBy("customer_id").agg(*_sums("sales", "profit")).join(star.customers, "customer_id")
+    activity = customer_activity(star.sales_orders) if activity is None else activity
+    return activity.join(star.customers, "customer_id")
 
 
 def _largest_lines(star: Star, lines: DataFrame, n: int) -> DataFrame:

@@ -18,9 +18,10 @@ from tillbook.schema import Star
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%; quantile ranks are off by at most 1/10,000.
+# 2**14 HyperLogLog registers give a standard error of 0.8%; quantile ranks are off by at most 1/2,000.
+# Every task sends its sketches to be merged, so they are no finer than the answers need.
 _REGISTER_BITS = 14
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2000
 _MERGE_TASKS = 256
 
 

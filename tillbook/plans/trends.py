@@ -13,6 +13,7 @@ from tillbook.plans.joins import reported_lines
 from tillbook.schema import Star
 
 SERIES = ("region_name", "category")
+_EFFECT = "decimal(30,4)"
 
 
 def monthly_sums(lines: DataFrame, series: Sequence[str] = ()) -> DataFrame:
@@ -78,15 +79,17 @@ def sales_bridge(star: Star) -> DataFrame:
         .groupBy("product_id", "category", "year")
         .agg(*(F.max(name).alias(name) for name in ("sales", "units", "old_sales", "old_units")))
     )
-    volume = "(units - old_units) * double(old_sales) / old_units"
+    # The inner cast leaves the quotient twelve decimal places instead of six before it is rounded.
+    volume = f"cast(cast((units - old_units) * old_sales as {_EFFECT}) / old_units as {_EFFECT})"
     return (
-        paired.groupBy("category", "year")
+        paired.withColumn("volume", F.expr(volume))
+        .groupBy("category", "year")
         .agg(
             exact_total("old_sales").alias("previous_sales"),
             exact_total(F.expr("if(old_sales is null, sales, 0)")).alias("new_products"),
             exact_total(F.expr("if(sales is null, -old_sales, 0)")).alias("dropped_products"),
-            F.expr(f"coalesce(sum({volume}), 0) as volume_effect"),
-            F.expr(f"coalesce(sum(sales - old_sales - {volume}), 0) as price_effect"),
+            F.expr(f"cast(coalesce(sum(volume), 0) as {_EFFECT}) as volume_effect"),
+            F.expr(f"cast(coalesce(sum(sales - old_sales - volume), 0) as {_EFFECT}) as price_effect"),
             exact_total("sales").alias("total_sales"),
         )
         .where("previous_sales is not null and total_sales is not null")

@@ -1,13 +1,19 @@
 WITH yearly AS (
-    SELECT category, product_id, year(order_date)::INTEGER AS year, sum(sales) AS sales, sum(quantity) AS units
+    SELECT category, product_id, year(order_date)::INTEGER AS year, sum(sales)::DECIMAL(20, 4) AS sales,
+        sum(quantity) AS units
     FROM sales_orders JOIN products USING (product_id) WHERE sales > 0 AND quantity > 0 GROUP BY ALL
+),
+paired AS (
+    SELECT coalesce(now.category, old.category) AS category, coalesce(now.year, old.year + 1) AS year,
+        now.sales, old.sales AS old_sales,
+        sign(now.units - old.units) * 0.0001
+            * ((abs(now.units - old.units) * (old.sales * 20000)::HUGEINT + old.units) // (2 * old.units)) AS volume
+    FROM yearly now FULL JOIN yearly old ON old.product_id = now.product_id AND old.year + 1 = now.year
 )
-SELECT coalesce(now.category, old.category) AS category, coalesce(now.year, old.year + 1) AS year,
-    sum(old.sales)::DECIMAL(20, 4) AS previous_sales,
-    sum(if(old.sales IS NULL, now.sales, 0))::DECIMAL(20, 4) AS new_products,
-    sum(if(now.sales IS NULL, -old.sales, 0))::DECIMAL(20, 4) AS dropped_products,
-    coalesce(fsum((now.units - old.units) * (old.sales / old.units)), 0) AS volume_effect,
-    coalesce(fsum((now.sales / now.units - old.sales / old.units) * now.units), 0) AS price_effect,
-    sum(now.sales)::DECIMAL(20, 4) AS total_sales
-FROM yearly now FULL JOIN yearly old ON old.product_id = now.product_id AND old.year + 1 = now.year
-GROUP BY ALL HAVING previous_sales IS NOT NULL AND total_sales IS NOT NULL
+SELECT category, year, sum(old_sales)::DECIMAL(20, 4) AS previous_sales,
+    sum(if(old_sales IS NULL, sales, 0))::DECIMAL(20, 4) AS new_products,
+    sum(if(sales IS NULL, -old_sales, 0))::DECIMAL(20, 4) AS dropped_products,
+    coalesce(sum(volume), 0)::DECIMAL(30, 4) AS volume_effect,
+    coalesce(sum(sales - old_sales - volume), 0)::DECIMAL(30, 4) AS price_effect,
+    sum(sales)::DECIMAL(20, 4) AS total_sales
+FROM paired GROUP BY ALL HAVING previous_sales IS NOT NULL AND total_sales IS NOT NULL

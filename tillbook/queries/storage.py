@@ -105,7 +105,7 @@ def publish_reports(
             "count(*) as row_count",
             f"cast(sum({_CONTROL_COLUMNS.get(name, 'total_sales')}) as decimal(30,4)) as control_total",
         )
-        for name in publish.standard_reports(start, end, as_of)
+        for name in stored.tables
     )
 
 

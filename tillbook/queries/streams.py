@@ -41,7 +41,7 @@ def stream_audit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_kpi_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order lines, and return the dashboard that was kept current."""
-    return _run(spark, folder, metrics.stream_kpi_dashboard, SALES_ORDERS, "row_id").read(names.DASHBOARD)
+    return _run(spark, folder, metrics.stream_kpi_dashboard, SALES_ORDERS, "row_id").read(names.LIVE_DASHBOARD)
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:

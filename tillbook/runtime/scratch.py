@@ -7,9 +7,11 @@ steps read single columns, and has a known size, which decides whether it may be
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +67,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store a result whose inputs are costly to read again or too large to bound its size."""
     return rows if reads_little(rows) else materialize(rows)
+
+
+def materialize_once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A function that stores the result of `build` when it is first called, from whichever thread, and returns it."""
+    stored, lock = cache(lambda: materialize(build())), Lock()
+
+    def get() -> DataFrame:
+        with lock:
+            return stored()
+
+    return get

@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import OrderedRows
 from tillbook.runtime.files import literal_pattern
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import FLAT_FIELDS
 
+ENCODING = "ISO-8859-1"
 MAX_RECORD_BYTES = 64 << 20
 
 # Quotes count only at the start of a field. Inside them a doubled quote stands for one.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"[^,]*+|(?!")[^,]*+)'
 _ENDS_OPEN = rf'(?:{_FIELD},)*+"{_IN_QUOTES}\z'
-_TEXT = "decode(raw_bytes, 'ISO-8859-1')"
 
 
 def read_csv_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +36,8 @@ def split_records(records: DataFrame) -> DataFrame:
     A file's first record is its header, and fields are picked by their title. A record is `malformed`
     if the header lacks a title or has another number of fields. It then keeps only its `raw_text`.
     """
-    cells = rf"""regexp_extract_all({_TEXT} || ',', r'\G((?>{_FIELD}|[^,]*+)),')"""
+    text = f"decode(raw_bytes, '{ENCODING}')"
+    cells = rf"""regexp_extract_all({text} || ',', r'\G((?>{_FIELD}|[^,]*+)),')"""
     starts = materialize_if_large(records.groupBy("file_name").agg(F.min("record_no").alias("record_no")))
     positions = ", ".join(f"int(array_position(titles, '{title}'))" for title in FLAT_FIELDS)
     headers = (
@@ -54,7 +54,7 @@ def split_records(records: DataFrame) -> DataFrame:
             "record_no",
             "file_name",
             "malformed",
-            f"if(malformed, {_TEXT}, null) as raw_text",
+            f"if(malformed, {text}, null) as raw_text",
             f"if(malformed, null, transform(positions, at -> {_unquoted('cells[at - 1]')})) as texts",
         )
     )
@@ -66,72 +66,80 @@ def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_R
     """Cut the files of a folder into raw records. Files are read in splits, however large one of them is.
 
     Records end at LF or CRLF outside quotes, and blank lines are skipped. `record_no` rises through
-    the files in the order of their names. A quote left open for more than `max_record_bytes` would
-    pull the rest of its file into one value; those lines stay records of their own instead.
+    the files in the order of their names. Only files with a line break inside quotes are shuffled.
+    A quote left open for more than `max_record_bytes` would pull the rest of its file into one value;
+    those lines stay records of their own instead.
     """
-    lines = spark.read.text(literal_pattern(folder), lineSep="\n").selectExpr(
+    lines = _numbered_lines(spark, folder)
+    multiline_files = materialize(lines.where("opens").select("file_name").distinct())
+    records = lookup(lines, multiline_files, "file_name", "left_anti").drop("opens")
+    if not multiline_files.isEmpty():
+        placed = materialize(_with_record_starts(lookup(lines, multiline_files, "file_name", "left_semi")))
+        records = records.unionByName(_join_open_lines(placed, max_record_bytes))
+    return (
+        records.withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+        .where("text != ''")
+        .selectExpr("line_no as record_no", "file_name", f"encode(text, '{ENCODING}') as raw_bytes")
+    )
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's `line_no` over all files, its `text`, and whether it `opens` a quote that it doesn't close."""
+    read = spark.read.text(literal_pattern(folder), lineSep="\n").selectExpr(
+        "monotonically_increasing_id() as line_id",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
         "_metadata.file_block_start as split_start",
-        "monotonically_increasing_id() as line_id",
-        "binary(value) as raw_bytes",
+        f"decode(binary(value), '{ENCODING}') as text",
     )
-    placed = materialize(_with_record_numbers(lines))
-
-    pieces = placed.where("starts_open or ends_open")
-    sizes = pieces.groupBy("record_no").agg(F.sum(F.length("raw_bytes") + 1).alias("size"))
-    runaway = materialize_if_large(sizes.where(F.col("size") > max_record_bytes))
-    joined = (
-        lookup(pieces, runaway, "record_no", "left")
-        .groupBy("file_name", F.expr("if(size is null, record_no, line_no) as record_no"))
-        .agg(F.expr(f"array_join(sort_array(collect_list(struct(line_no, {_TEXT} as text))).text, '\\n') as text"))
-    )
-    whole = placed.where("not (starts_open or ends_open)").selectExpr("file_name", "record_no", f"{_TEXT} as text")
-    return (
-        union_all([whole, joined])
-        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-        .where("text != ''")
-        .selectExpr("record_no", "file_name", "encode(text, 'ISO-8859-1') as raw_bytes")
+    lines = materialize(read.withColumn("opens", F.col("text").rlike(rf"\A{_ENDS_OPEN}")))
+    # Line ids are consecutive within a split, so one offset per split turns them into line numbers.
+    split = ["file_name", "split_start"]
+    sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("size"))
+    offsets = OrderedRows.of(materialize_if_large(sizes), split).with_preceding(totals={"lines_before": F.col("size")})
+    return lookup(lines, materialize(offsets.to_df()), split).selectExpr(
+        "lines_before + line_id - first_id + 1 as line_no", "file_name", "text", "opens"
     )
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Tell for each line whether it starts and ends inside quotes, and which record it belongs to.
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Give each line the `start` of its record, and tell whether it `is_part` of a record of several lines.
 
     Each line is matched twice, as if it started outside quotes and inside. If it ends the same way
     both times, it settles the state whatever came before; if it ends opposite to its start, it flips
     the state. So a line starts in the last settled state, flipped as often as the lines since did.
     """
-    judged = materialize(
-        lines.selectExpr(
-            "*",
-            rf"{_TEXT} rlike r'\A{_ENDS_OPEN}' as opens",
-            rf"""{_TEXT} rlike r'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_ENDS_OPEN})' as stays_open""",
-        )
-    )
-    # The state is carried relative to the number of flips so far. A new file starts outside quotes.
-    is_first = "previous_file is distinct from file_name"
+    judged = lines.withColumn("stays_open", F.col("text").rlike(rf'\A{_IN_QUOTES}(?:\z|"[^,]*+,{_ENDS_OPEN})'))
+    # A settled state is carried relative to the number of flips so far. A file starts outside quotes.
     flipped = "(flips % 2 = 1)"
-    settled = F.expr(f"case when opens = stays_open then opens != {flipped} when {is_first} then {flipped} end")
+    starts_open = f"(coalesce(settled, false) != {flipped})"
     return (
-        OrderedRows.of(judged, ["file_name", "split_start", "line_id"])
-        .with_preceding(
-            totals={"lines_before": F.lit(1), "flips": F.expr("int(opens and not stays_open)")},
-            latest={"previous_file": F.col("file_name")},
-        )
-        .with_preceding(latest={"settled": settled})
-        .transform(lambda rows: rows.withColumn("starts_open", F.expr(f"not ({is_first}) and settled != {flipped}")))
-        .with_preceding(latest={"opened_at": F.expr("if(starts_open, null, lines_before + 1)")})
+        OrderedRows.of(judged, ["line_no"], within=["file_name"])
+        .with_preceding(totals={"flips": F.expr("int(opens and not stays_open)")})
+        .with_preceding(latest={"settled": F.expr(f"if(opens = stays_open, opens != {flipped}, null)")})
+        .with_preceding(latest={"opened_at": F.expr(f"if({starts_open}, null, line_no)")})
         .to_df()
         .selectExpr(
-            "lines_before + 1 as line_no",
+            "line_no",
             "file_name",
-            "raw_bytes",
-            "starts_open",
-            "if(starts_open, stays_open, opens) as ends_open",
-            "if(starts_open, opened_at, lines_before + 1) as record_no",
+            "text",
+            f"if({starts_open}, opened_at, line_no) as start",
+            f"{starts_open} or opens as is_part",
         )
     )
 
 
+def _join_open_lines(placed: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Each record's `text` under the number of its first line."""
+    parts = placed.where("is_part")
+    sizes = parts.groupBy("start").agg(F.sum(F.length("text") + 1).alias("size"))
+    runaway = materialize_if_large(sizes.where(F.col("size") > max_record_bytes))
+    joined = (
+        lookup(parts, runaway, "start", "left")
+        .groupBy("file_name", F.expr("if(size is null, start, line_no) as line_no"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') as text"))
+    )
+    return placed.where("not is_part").select(*joined.columns).unionByName(joined)
+
+
 def _unquoted(cell: str) -> str:
     return f"""if({cell} like '"%"', replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""

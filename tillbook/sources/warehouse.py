@@ -80,6 +80,11 @@ class Snapshot:
             raise ValueError(f"{name!r} was rewritten after version {earlier.version}")
         return StoredTable(table.types, [path for path in table.paths if path not in old_paths]).read(self.spark)
 
+    def create_views(self) -> None:
+        """Make every table a temporary view of its name, for use in Spark SQL."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def star(self) -> Star:
         """The five warehouse tables as they are now."""
         return Star(Snapshot(self.spark, self.version, self.tables, self.marks).rows)

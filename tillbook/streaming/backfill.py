@@ -12,6 +12,8 @@ from tillbook.runtime.files import Location
 from tillbook.schema import Table
 from tillbook.streaming.runner import read_inbox
 
+_SLICE_ACCURACY = 100
+
 
 def backfill(
     history: DataFrame,
@@ -31,7 +33,7 @@ def backfill(
     spark = history.sparkSession
     staged, inbox = Location(spark, folder) / "staged", Location(spark, folder) / "inbox"
     shares = [(index + 1) / deliveries for index in range(deliveries)]
-    edges = history.agg(F.percentile_approx(order_by, shares).cast("array<string>")).first()[0] or []
+    edges = history.agg(F.percentile_approx(order_by, shares, _SLICE_ACCURACY).cast("array<string>")).first()[0] or []
     kind = history.schema[order_by].dataType
     number = sum(((F.col(order_by) > F.lit(edge).cast(kind)).cast("int") for edge in edges[:-1]), F.lit(0))
     history.withColumn("slice", number).write.partitionBy("slice").parquet(str(staged))

@@ -30,7 +30,7 @@ LATE_AFTER_SECONDS = 3600
 
 
 def stream_kpi_dashboard(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the stored dashboard equal to that of all streamed lines, with exact distinct counts.
+    """Keep `live_kpi_dashboard` equal to the dashboard of all streamed lines, with exact distinct counts.
 
     Customers, regions and products are those of the warehouse when the query starts.
     """
@@ -57,8 +57,8 @@ def stream_kpi_dashboard(warehouse: Warehouse, lines: DataFrame, every: str | No
             *_from_amounts("total_sales", "total_profit", "avg_profit_margin_pct"),
         )
 
-    apply = _merge_into(names.DASHBOARD, DASHBOARD_KEYS, counts=["total_orders", "unique_customers"])
-    return write_batches(state, warehouse, names.DASHBOARD, apply, every, summarize)
+    apply = _merge_into(names.LIVE_DASHBOARD, DASHBOARD_KEYS, counts=["total_orders", "unique_customers"])
+    return write_batches(state, warehouse, names.LIVE_DASHBOARD, apply, every, summarize)
 
 
 def stream_monthly_sales(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
