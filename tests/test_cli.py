@@ -49,7 +49,9 @@ def test_a_night_of_maintenance_and_publishing(spark, warehouse, data_dir, tmp_p
     for command in (
         ("apply", folder, location, "--table", "products", "--ops", "insert"),
         ("upsert", folder / "order_snapshot.parquet", location),
-        ("load", folder / "order_extract.parquet", location, "--by-row"),
+        ("load", folder / "order_extract.parquet", location, "--by-row", "--repair"),
+        ("merge-accounts", folder / "order_extract.parquet", location),
+        ("undo", location, "--since", "2018-01-10T12:00"),
         ("compact", location, "sales_orders"),
         ("refresh", location, "--years", "2016", "2017"),
         ("check", location),

@@ -111,3 +111,18 @@ def test_communities_have_high_modularity(ask):
     shares = found.groupby("community_id").link_weight.sum() / arcs.weight.sum()
     modularity = inner / arcs.weight.sum() - (shares**2).sum()
     assert modularity > (0.35 if len(found) >= 5000 else 0)
+
+
+def test_expected_sales_beat_repeating_each_customers_last_year(ask):
+    sql = ask(learning.predict_customer_value)
+    scored = sql(
+        """select expected_sales, actual_sales::double as actual, truth::double as truth, last_year::double as last_year
+        from result full join (
+            select customer_id, coalesce(sum(sales) filter (year(order_date) = 2017), 0) as truth,
+                coalesce(sum(sales) filter (year(order_date) = 2016), 0) as last_year
+            from sales_orders join customers using (customer_id) group by 1 having min(order_date) < '2017-01-01'
+        ) using (customer_id)"""
+    ).df()
+    assert scored.actual.equals(scored.truth)
+    assert (scored.expected_sales - scored.truth).abs().sum() < (scored.last_year - scored.truth).abs().sum()
+    assert scored.expected_sales.sum() == pytest.approx(scored.truth.sum(), rel=0.2)

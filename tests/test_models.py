@@ -19,13 +19,19 @@ from tillbook.models.forecast import forecast_monthly_sales
 from tillbook.models.losses import predict_loss_lines
 from tillbook.models.pricing import discount_margin_fit, recommend_discounts
 from tillbook.models.recommend import recommend_products
+from tillbook.models.value import predict_customer_value
 
 CUTOFF = date(2017, 1, 1)
 
 
 @pytest.mark.parametrize(
     ("model", "truth"),
-    [(predict_customer_churn, "churned"), (forecast_monthly_sales, "actual_sales"), (recommend_products, "")],
+    [
+        (predict_customer_churn, "churned"),
+        (predict_customer_value, "actual_sales"),
+        (forecast_monthly_sales, "actual_sales"),
+        (recommend_products, ""),
+    ],
 )
 def test_lines_from_the_cutoff_on_do_not_influence_a_prediction(spark, data_dir, model, truth):
     star = read_star(spark, str(data_dir / "sf0.001"))
@@ -45,6 +51,7 @@ def test_the_profit_of_a_scored_line_does_not_influence_any_probability(spark, d
     [
         (predict_loss_lines, "loss_probability", 0, 1),
         (predict_customer_churn, "churn_probability", 0, 1),
+        (predict_customer_value, "expected_order_days", 0, 365),
         (customer_clusters, "cluster_id", 0, 4),
         (forecast_monthly_sales, "forecast_sales", -math.inf, math.inf),
     ],

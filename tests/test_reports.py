@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import by_key, frame, in_order, line, request, shop
 from tillbook.functions.money import mean_discount
-from tillbook.plans import audit, customers, orders, reports, trends
+from tillbook.plans import audit, customers, orders, reports, retention, trends
 from tillbook.schema import ORDER_CHANGES
 
 
@@ -128,7 +128,7 @@ def test_recency_and_value_bands_include_their_edges(spark):
 
 def test_a_customer_walks_through_the_recency_bands_until_their_next_order(spark):
     star = shop(spark, [line(1, order_date="2016-01-01"), line(2, order_date="2016-02-10")])
-    days = customers.daily_recency_segments(star, until=date(2016, 3, 12)).orderBy("day", "net_change")
+    days = retention.daily_recency_segments(star, until=date(2016, 3, 12)).orderBy("day", "net_change")
     assert in_order(days, "string(day)", "recency_segment", "customer_count") == [
         ("2016-01-01", "Active", 1),
         ("2016-02-01", "Active", 0),
@@ -140,6 +140,14 @@ def test_a_customer_walks_through_the_recency_bands_until_their_next_order(spark
     ]
 
 
+def test_an_open_wait_counts_only_for_as_long_as_it_was_observed(spark):
+    days = [("C1", 1), ("C1", 3), ("C1", 9), ("C2", 6)]
+    lines = [line(n, customer_id=who, order_date=date(2016, 1, day)) for n, (who, day) in enumerate(days)]
+    star = shop(spark, lines, customers=[account(1, "A"), account(2, "B")])
+    curve = retention.time_to_next_order(star, until=date(2016, 1, 10))
+    assert by_key(curve, "days", "share_returned") == pytest.approx({2: 1 / 3, 6: 1})
+
+
 def test_the_effects_of_the_sales_bridge_add_up_to_the_change(spark):
     last_year = [line(1, sales=20, quantity=2), line(2, product_id="P2", sales=7)]
     this_year = [line(3, sales=36, quantity=3), line(4, product_id="P3", sales=5)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from tillbook.cli import commands
 from tillbook.jobs.load import FILES_PER_COMMIT
@@ -35,6 +35,8 @@ _ARGUMENTS = {
     "--table": {"choices": [table.name for table in REQUESTS], "default": "sales_orders"},
     "--ops": {"nargs": "+", "choices": OPS, "default": OPS, "help": "apply only these kinds of request"},
     "--by-row": {"action": "store_true", "help": "load the valid records of faulty files too"},
+    "--repair": {"action": "store_true", "help": "first rewrite notations such as 2016-03-09, 1,204.50 and 20%%"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "a moment, such as 2017-06-30T18:00"},
     "--files-per-commit": {"type": int, "default": FILES_PER_COMMIT},
     "--years": {"nargs": "+", "type": int, "help": "redo only these years"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
@@ -47,12 +49,14 @@ _COMMANDS: dict[str, tuple[Callable[..., None], str]] = {
     "create": (commands.create, "location"),
     "import": (commands.import_tables, "folder location"),
     "load-csv": (commands.load_csv, "csv_folder location"),
-    "load": (commands.load_extract, "extract location --by-row"),
+    "load": (commands.load_extract, "extract location --by-row --repair"),
     "load-backlog": (commands.load_backlog, "extract location --files-per-commit"),
     "apply": (commands.apply_requests, "folder location --table --ops"),
     "maintain": (commands.run_maintenance, "folder location --run-id --campaign"),
     "discount": (commands.discount, "location campaign --run-id"),
     "upsert": (commands.upsert, "export location"),
+    "undo": (commands.undo, "location --since"),
+    "merge-accounts": (commands.merge_accounts, "extract location"),
     "refresh": (commands.refresh, "location --years"),
     "publish": (commands.publish_reports, "location destination --start --end --as-of"),
     "end-to-end": (commands.run_end_to_end, "extract location campaign --run-id --start --end"),

@@ -8,9 +8,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import end_to_end, layout, load, maintain, names, publish, setup
+from tillbook.jobs import corrections, end_to_end, layout, load, maintain, names, publish, setup
+from tillbook.plans.affinity import customer_identity_groups
 from tillbook.plans.constraints import check_star
 from tillbook.plans.discounts import Campaign
+from tillbook.plans.records import typed_records
+from tillbook.plans.repairs import repair_extract
 from tillbook.queries.catalog import named_queries
 from tillbook.runtime.files import read_parquet
 from tillbook.runtime.scratch import materialize, temporary_scratch
@@ -63,11 +66,12 @@ def load_csv(spark: SparkSession, csv_folder: str, location: str) -> None:
     _emit(load.load_csv_folder(spark, csv_folder, location).read(names.REFUSED_FILES))
 
 
-def load_extract(spark: SparkSession, extract: str, location: str, by_row: bool) -> None:
+def load_extract(spark: SparkSession, extract: str, location: str, by_row: bool, repair: bool) -> None:
     """Load flat order records, skipping stored keys. Invalid records go to the table `quarantine`."""
     job = load.load_valid_rows if by_row else load.load_files
+    records = read_parquet(spark, ORDER_EXTRACT.ddl, extract)
     with Warehouse(spark, location).transaction() as tx:
-        job(tx, read_parquet(spark, ORDER_EXTRACT.ddl, extract))
+        job(tx, repair_extract(records) if repair else records)
 
 
 def load_backlog(spark: SparkSession, extract: str, location: str, files_per_commit: int) -> None:
@@ -103,6 +107,19 @@ def upsert(spark: SparkSession, export: str, location: str) -> None:
         publish.upsert_and_refresh(tx, read_parquet(spark, SALES_ORDERS.ddl, export))
 
 
+def undo(spark: SparkSession, location: str, since: datetime) -> None:
+    """Take back the changes of sales that were logged since a moment. Doing so is audited too."""
+    with Warehouse.existing(spark, location).transaction() as tx:
+        corrections.undo_sales_changes(tx, since)
+
+
+def merge_accounts(spark: SparkSession, extract: str, location: str) -> None:
+    """Merge the stored accounts that flat records link by name and postal code."""
+    records = typed_records(read_parquet(spark, ORDER_EXTRACT.ddl, extract))
+    with Warehouse.existing(spark, location).transaction() as tx:
+        corrections.merge_accounts(tx, customer_identity_groups(records))
+
+
 def refresh(spark: SparkSession, location: str, years: Sequence[int] | None) -> None:
     """Store the KPI dashboard of the current tables as `sales_kpi_dashboard`."""
     with Warehouse.existing(spark, location).transaction() as tx:

@@ -12,6 +12,7 @@ LOAD_OUTCOMES = "load_outcomes"
 REQUEST_LOG = "request_log"
 LAST_UPSERT = "last_upsert"
 REFUSED_LINES = "refused_lines"
+ACCOUNT_MERGES = "account_merges"
 
 LIVE_DASHBOARD = "live_kpi_dashboard"
 MONTHLY_SALES = "monthly_sales"
@@ -32,6 +33,7 @@ DERIVED = (
     REQUEST_LOG,
     LAST_UPSERT,
     REFUSED_LINES,
+    ACCOUNT_MERGES,
     LIVE_DASHBOARD,
     MONTHLY_SALES,
     CUSTOMER_ACTIVITY,

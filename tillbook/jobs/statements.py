@@ -73,7 +73,7 @@ def delete_rows(tx: Transaction, table: Table, where: Column | str) -> None:
     for child in children_of(table):
         in_use = matching(tx.rows(child).select(table.key).distinct(), doomed, [table.key])
         enforce(_as_violations(in_use, table, table.key, "still_in_use"))
-    tx.rewrite(table.name, doomed, lambda stored: stored.join(doomed, table.key, "left_anti"))
+    tx.delete(table.name, doomed)
 
 
 def _holds(where: Column | str) -> Column:

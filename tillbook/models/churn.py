@@ -2,49 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from math import ceil
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.logistic import fit_probability
-from tillbook.runtime.scratch import materialize
+from tillbook.models.habits import FEATURES, customer_habits
+from tillbook.models.regression import fit_probability
 from tillbook.schema import Star
 
-_LOOKBACK_DAYS = (90, 180, 365)
+_CHURNED = "next_visits = 0"
 
 
 def predict_customer_churn(star: Star, cutoff: date, horizon_days: int = 180) -> DataFrame:
     """For each customer known before `cutoff`: the probability of no order in the next days, and the truth.
 
-    The model learns the same question at two earlier dates whose answers were in by `cutoff`: the
-    latest such date, and the one in the same season, since ordering varies through the year.
+    A logistic regression learns the same question at earlier dates whose answers were in by `cutoff`.
     """
-    same_season = cutoff - timedelta(365 * ceil(horizon_days / 365))
-    dates = sorted({same_season, cutoff - timedelta(horizon_days), cutoff})
-    order_days = (
-        star.sales_orders.where(F.col("order_date") < cutoff + timedelta(horizon_days))
-        .select("customer_id", "order_date")
-        .distinct()
-    )
-    views = materialize(
-        order_days.withColumn("as_of", F.explode(F.lit(dates)))
-        .withColumn("days_ago", F.datediff("as_of", "order_date"))
-        .groupBy("customer_id", "as_of")
-        .agg(
-            F.expr("min(days_ago) filter (where days_ago > 0) as recency"),
-            F.expr("max(days_ago) as tenure"),
-            F.expr("count_if(days_ago > 0) as visits"),
-            *(F.expr(f"count_if(days_ago between 1 and {days}) as visits_{days}") for days in _LOOKBACK_DAYS),
-            F.expr(f"not any(days_ago between {1 - horizon_days} and 0) as churned"),
-        )
-        .where("visits > 0")
-        .join(star.customers, "customer_id", "left_semi")
-    )
-    usual_gaps_missed = "recency * visits / tenure"
-    measures = ["recency", "tenure", "visits", *(f"visits_{days}" for days in _LOOKBACK_DAYS), usual_gaps_missed]
-    features = [*(f"log1p({measure})" for measure in measures), f"int(as_of in (date'{same_season}', date'{cutoff}'))"]
-    probability = fit_probability(views.where(F.col("as_of") < cutoff), features, "churned")
-    current = views.where(F.col("as_of") == cutoff)
-    return current.select("customer_id", "churned", probability.alias("churn_probability"))
+    past, current = customer_habits(star, cutoff, horizon_days)
+    probability = fit_probability(past, FEATURES, _CHURNED)
+    return current.select("customer_id", F.expr(_CHURNED).alias("churned"), probability.alias("churn_probability"))

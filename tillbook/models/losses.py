@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.logistic import fit_probability
+from tillbook.models.regression import fit_probability
 from tillbook.operators.lookup import lookup
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star

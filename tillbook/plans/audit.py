@@ -77,6 +77,29 @@ def monthly_sales_as_of(star: Star, moment: datetime) -> DataFrame:
     )
 
 
+def undone_lines(lines: DataFrame, log: DataFrame, since: datetime) -> DataFrame:
+    """The lines whose sales were changed from `since` on, with their earlier sales and profit put back.
+
+    `old_sales` and `old_profit` hold the present amounts. A line whose sales differ from the last of
+    those entries has had a change that they don't explain, and is left out.
+    """
+    trails = (
+        log.where(F.col("changed_at") >= wall_clock(since))
+        .groupBy("row_id")
+        .agg(
+            *(F.min_by(f"old_{name}", "log_id").alias(f"first_{name}") for name in AUDITED),
+            F.max_by("new_sales", "log_id").alias("last_sales"),
+        )
+    )
+    present = {f"old_{name}": F.col(name) for name in AUDITED}
+    return (
+        lines.join(trails, "row_id")
+        .where("sales <=> last_sales and sales is distinct from first_sales")
+        .withColumns(present | {name: F.col(f"first_{name}") for name in AUDITED})
+        .select(*lines.columns, *present)
+    )
+
+
 def change_sessions(requests: DataFrame, pause: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Each user's sessions of work on order lines: runs of requests that are at most `pause` apart.
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import labels
-from tillbook.functions.calendar import order_month
-from tillbook.functions.money import EXACT_TOTAL, cents, share_pct, total
-from tillbook.operators.ordered import OrderedRows
+from tillbook.functions.calendar import order_year
+from tillbook.functions.money import EXACT_TOTAL, cents, exact_total, total
+from tillbook.operators.ordered import OrderedRows, with_rank
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
 
 
@@ -99,40 +100,6 @@ def rfm_migration(star: Star, earlier: date, later: date) -> DataFrame:
     )
 
 
-def daily_recency_segments(star: Star, until: date, bounds: tuple[int, int, int] = labels.RECENCY_BOUNDS) -> DataFrame:
-    """How many customers were in each recency band, for every day up to `until` on which that number changed.
-
-    Each order day starts a customer's walk through the bands, which their next order day cuts short.
-    Adding up the steps of those walks gives exact counts without segmenting everyone once per day.
-    Both windows hold at most one row per calendar day.
-    """
-    starts = [0, *(bound + 1 for bound in bounds)]
-    ends = [*starts[1:], "null"]
-    steps = [f"'{band}', {start}, {end}" for band, start, end in zip(labels.RECENCY_BANDS, starts, ends)]
-    walks = (
-        star.sales_orders.where(F.col("order_date") <= until)
-        .select("customer_id", "order_date")
-        .distinct()
-        .join(star.customers, "customer_id", "left_semi")
-        .withColumn("next_date", F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
-        .groupBy("order_date", "next_date")
-        .count()
-    )
-    changes = (
-        walks.selectExpr("*", f"stack({len(steps)}, {', '.join(steps)}) as (recency_segment, from_day, to_day)")
-        .where("next_date is null or order_date + from_day < next_date")
-        .selectExpr(
-            "recency_segment",
-            "stack(2, order_date + from_day, count, least(order_date + to_day, next_date), -count) as (day, change)",
-        )
-        .groupBy("recency_segment", "day")
-        .agg(F.sum("change").alias("net_change"))
-        .where((F.col("day") <= until) & (F.col("net_change") != 0))
-    )
-    so_far = Window.partitionBy("recency_segment").orderBy("day")
-    return changes.withColumn("customer_count", F.sum("net_change").over(so_far))
-
-
 def customer_running_spend(lines: DataFrame) -> DataFrame:
     """An account statement: each line's position, the customer's spend through it and the band reached."""
     own = lines.where("customer_id is not null").select("row_id", "customer_id", "order_date", "sales")
@@ -152,28 +119,14 @@ def customer_running_spend(lines: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(lines: DataFrame) -> DataFrame:
-    """For the customers who began in each month: how many order in each later month, and for how much.
-
-    Both windows hold at most one row per calendar month.
-    """
-    active_months = (
-        lines.where("customer_id is not null")
-        .groupBy("customer_id", order_month())
-        .agg(F.sum("sales").alias("sales"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    )
-    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    cells = active_months.groupBy("cohort_month", months_since).agg(
-        F.count("*").alias("active_customers"), total("sales").alias("total_sales")
-    )
-    # Everyone is active in their own first month, so a cohort's largest count is its size.
-    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return cells.select(
-        "cohort_month",
-        "months_since",
-        size.alias("cohort_size"),
-        "active_customers",
-        share_pct(F.col("active_customers"), size).alias("retention_pct"),
-        "total_sales",
+def customer_rank_changes(star: Star) -> DataFrame:
+    """Each stored customer's rank by sales in each year with sales, and the places gained since the year before."""
+    years = materialize(
+        star.sales_orders.where("sales is not null")
+        .groupBy("customer_id", order_year())
+        .agg(exact_total("sales").alias("total_sales"))
+        .join(star.customers, "customer_id", "left_semi")
     )
+    year_before = Window.partitionBy("customer_id").orderBy("year").rangeBetween(-1, -1)
+    ranked = with_rank(years, "sales_rank", "total_sales", within=["year"])
+    return ranked.withColumn("places_gained", F.max("sales_rank").over(year_before) - F.col("sales_rank"))

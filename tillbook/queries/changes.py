@@ -9,14 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import audit, maintain, names, statements
+from tillbook.jobs import audit, corrections, load, maintain, names, statements
 from tillbook.operators.keys import absent, union_all
+from tillbook.plans.affinity import customer_identity_groups
+from tillbook.plans.audit import AMOUNTS
 from tillbook.plans.changes import OPS
 from tillbook.plans.constraints import broken_rows
 from tillbook.plans.discounts import Campaign
 from tillbook.plans.joins import with_attributes
 from tillbook.plans.quality import double_entered_lines
-from tillbook.queries.defaults import AS_OF, CAMPAIGN, working_copy
+from tillbook.plans.records import typed_records
+from tillbook.queries.defaults import AS_OF, CAMPAIGN, YEAR_BEFORE, working_copy
 from tillbook.runtime.scratch import materialize
 from tillbook.runtime.session import concurrently
 from tillbook.schema import AUDIT_LOG, CUSTOMERS, PRODUCTS, REQUESTS, SALES_ORDERS, Table
@@ -167,6 +170,31 @@ def customer_address_history(spark: SparkSession, folder: str, location: str | N
     return warehouse.read(names.ADDRESS_HISTORY)
 
 
+def undo_sales_changes(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    since: datetime = datetime.combine(YEAR_BEFORE, time()),
+) -> DataFrame:
+    """Take back the logged changes of sales since a moment, and return the audit entries of doing so."""
+    with working_copy(spark, folder, location).transaction() as tx:
+        corrections.undo_sales_changes(tx, since)
+    return tx.appended_since(tx.base, AUDIT_LOG.name).select("log_id", "row_id", *AMOUNTS)
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load the valid flat records, merge the accounts that they show to be one person's, and list the merges."""
+    extract = read_table(spark, folder, "order_extract")
+    with working_copy(spark, folder, location).transaction() as tx:
+        groups, _ = concurrently(
+            spark,
+            lambda: customer_identity_groups(typed_records(extract)),
+            lambda: load.load_valid_rows(tx, extract, account=False),
+        )
+        merges = corrections.merge_accounts(tx, groups)
+    return merges
+
+
 def _apply(
     spark: SparkSession, folder: str, location: str | None, tables: Sequence[Table], ops: Sequence[str]
 ) -> Warehouse:

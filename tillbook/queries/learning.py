@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.models import churn, clusters, edits, forecast, losses, pricing, recommend
+from tillbook.models import churn, clusters, edits, forecast, losses, pricing, recommend, value
 from tillbook.plans import affinity
 from tillbook.plans.records import typed_records
 from tillbook.queries.defaults import AS_OF, YEAR_BEFORE
@@ -43,6 +43,11 @@ def predict_customer_churn(spark: SparkSession, folder: str, cutoff: date = date
     return churn.predict_customer_churn(read_star(spark, folder), cutoff)
 
 
+def predict_customer_value(spark: SparkSession, folder: str, cutoff: date = YEAR_BEFORE) -> DataFrame:
+    """The sales to expect from each customer in the year from the cutoff, beside what they spent."""
+    return value.predict_customer_value(read_star(spark, folder), cutoff)
+
+
 def forecast_monthly_sales(spark: SparkSession, folder: str, start: date = YEAR_BEFORE) -> DataFrame:
     """A year of forecast sales per region and category, beside the actual and the previous year's."""
     return forecast.forecast_monthly_sales(read_star(spark, folder), start)

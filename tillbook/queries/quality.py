@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.keys import union_all
-from tillbook.plans import audit, constraints, quality, records
+from tillbook.plans import audit, constraints, monitoring, quality, records, repairs
 from tillbook.runtime.session import concurrently
 from tillbook.schema import (
     CUSTOMER_CHANGES,
@@ -102,3 +102,24 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, lengths and the commonest value of every warehouse column, to spot gaps and hot keys."""
     star = read_star(spark, folder)
     return union_all(quality.profile_columns(star[table], table.name) for table in STAR_TABLES)
+
+
+def field_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields in the flat files that a load with repairs would rewrite, to review before allowing that."""
+    return repairs.field_repairs(read_table(spark, folder, "order_extract"))
+
+
+def estimate_missing_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What each line without an amount was probably worth, and so how much the reports understate."""
+    return repairs.estimate_missing_sales(read_table(spark, folder, "sales_orders"))
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each flat file's mix of values lies from the stored lines', which exposes valid but wrong files."""
+    delivered = records.typed_records(read_table(spark, folder, "order_extract"))
+    return monitoring.delivery_drift(delivered, read_table(spark, folder, "sales_orders"))
+
+
+def unusual_order_days(spark: SparkSession, folder: str, weeks: int = 8) -> DataFrame:
+    """Each region's daily orders against the weeks before, with spikes, slumps and outages marked."""
+    return monitoring.unusual_order_days(read_star(spark, folder), weeks)

@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.publish import generate_sales_report
-from tillbook.plans import audit, customers, discounts, orders, reports, trends
+from tillbook.plans import audit, customers, discounts, orders, reports, retention, trends
 from tillbook.plans.discounts import Campaign
 from tillbook.queries.defaults import AS_OF, CAMPAIGN, CUSTOMER_ID, REPORT_END, REPORT_START, YEAR_BEFORE
 from tillbook.sources.tables import read_star, read_table
@@ -38,6 +38,11 @@ def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_ranking(read_star(spark, folder))
 
 
+def customer_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's yearly rank by sales and the places gained, which shows rising and fading accounts."""
+    return customers.customer_rank_changes(read_star(spark, folder))
+
+
 def top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The customer names with the highest sales."""
     return reports.top_customers(read_star(spark, folder), n)
@@ -105,7 +110,7 @@ def rfm_migration(spark: SparkSession, folder: str, earlier: date = YEAR_BEFORE,
 
 def daily_recency_segments(spark: SparkSession, folder: str, until: date = AS_OF) -> DataFrame:
     """The numbers of active, warm, cooling and inactive customers through time, day by day."""
-    return customers.daily_recency_segments(read_star(spark, folder), until)
+    return retention.daily_recency_segments(read_star(spark, folder), until)
 
 
 def customer_running_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +120,12 @@ def customer_running_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers come back in later months, and what they spend."""
-    return customers.cohort_retention(read_table(spark, folder, "sales_orders"))
+    return retention.cohort_retention(read_table(spark, folder, "sales_orders"))
+
+
+def time_to_next_order(spark: SparkSession, folder: str, until: date = AS_OF) -> DataFrame:
+    """How soon each segment's customers order again, allowing for those who may still do so."""
+    return retention.time_to_next_order(read_star(spark, folder), until)
 
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,6 +130,10 @@ class Transaction(Snapshot):
         changed = change(StoredTable(table.types, touched).read(self.spark))
         self.tables[name] = _combine(StoredTable(table.types, kept), self._warehouse.write(name, changed))
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Take the rows with any of the distinct `keys` out of a table."""
+        self.rewrite(name, keys, lambda stored: stored.join(keys, keys.columns, "left_anti"))
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of the rows with their keys. Key columns after the first may be null."""
 
