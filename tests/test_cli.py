@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import ParseException
 
 from tests.compare import assert_matches_sql
 from tests.helpers import in_order, line, record, shop_folder, stocked, write_csv, write_rows
@@ -78,8 +77,8 @@ def test_sql_reads_the_tables_but_cannot_change_them(warehouse, capsys):
     location = stocked(warehouse, [line(1)]).location
     assert tillbook("sql", location, "select product_name from sales_orders join products using (product_id);") == 0
     assert "Handset" in capsys.readouterr().out
-    with pytest.raises(ParseException):
-        tillbook("sql", location, "insert into regions select * from regions")
+    assert tillbook("sql", location, "insert into regions select * from regions") == 1
+    assert "PARSE_SYNTAX_ERROR" in capsys.readouterr().err and warehouse.star().regions.count() == 2
 
 
 def test_a_stream_works_off_its_inbox_and_stops(warehouse, tmp_path):
@@ -97,6 +96,7 @@ def test_refusals_exit_with_one_and_say_why(spark, tmp_path, capsys):
         ("check", broken): "break the declared rules: 1",
         ("import", broken, tmp_path / "new"): "break the declared rules: 1",
         ("refresh", tmp_path / "new"): "no warehouse at",
+        ("query", "top_customers", tmp_path / "new"): "Path does not exist",
         ("query", "top_customers", broken, "--param", "count=3"): "no parameter 'count'",
         ("query", "top_customers", broken, "--param", "n=many"): "must be of type int",
     }.items():

@@ -52,7 +52,7 @@ def test_an_upsert_into_a_large_table_rewrites_only_the_files_that_hold_its_keys
     with warehouse.transaction() as tx:
         tx.replace("numbers", spark.range(0, 40, numPartitions=4).selectExpr("id", "'old' as state"))
     with as_if_large(spark), warehouse.transaction() as tx:
-        tx.upsert("numbers", spark.range(35, 45).selectExpr("id", "'new' as state"), ["id"])
+        tx.upsert("numbers", spark.range(35, 45).selectExpr("id", "'new' as state"), "id")
     assert len(set(tx.read("numbers").inputFiles()) & set(tx.base.read("numbers").inputFiles())) == 3
     assert by_key(tx.read("numbers"), "id", "state") == {n: "old" if n < 35 else "new" for n in range(45)}
 

@@ -1,6 +1,7 @@
 """The command line: `python -m tillbook --help`."""
 
 from __future__ import annotations
+from pyspark.errors import AnalysisException
 
 import logging
 import sys
@@ -24,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         command(build_session(f"tillbook {command.__name__}", settings), **options)
-    except (CommandError, ConcurrentWriteError, UnknownTableError, FileNotFoundError) as error:
+    except (CommandError, ConcurrentWriteError, UnknownTableError, FileNotFoundError, AnalysisException) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0

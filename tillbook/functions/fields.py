@@ -7,7 +7,7 @@ them; other text stands as written. Spark's casts alone would accept more than t
 
 from __future__ import annotations
 
-from tillbook.functions.rules import first_fault, not_allowed, too_long
+from tillbook.functions.rules import first_match, not_allowed, too_long
 from tillbook.schema import Field
 
 # The accepted forms of whole numbers, decimals and month/day/year dates.
@@ -34,14 +34,14 @@ def outside_domain(field: Field) -> str:
 
 def type_fault(field: Field) -> str:
     """'too_long', 'unreadable' or 'overflow' if the field doesn't fit its column, else null."""
-    return f"if({_present(field)}, {first_fault(_type_faults(field))}, null)"
+    return f"if({_present(field)}, {first_match(_type_faults(field))}, null)"
 
 
 def fault(field: Field) -> str:
     """Why the field makes its record invalid: 'missing', a type fault or 'not_allowed'. Else null."""
     domain = [(not_allowed(field), "not_allowed")] if field.allowed else []
     if_missing = "'missing'" if field.required else "null"
-    return f"if({_present(field)}, {first_fault(_type_faults(field) + domain)}, {if_missing})"
+    return f"if({_present(field)}, {first_match(_type_faults(field) + domain)}, {if_missing})"
 
 
 def is_faulty(field: Field) -> str:

@@ -17,9 +17,9 @@ def not_allowed(field: Field) -> str:
     return f"{field.name} not in ({', '.join(map(repr, field.allowed))})"
 
 
-def first_fault(faults: Iterable[tuple[str, str]]) -> str:
+def first_match(cases: Iterable[tuple[str, str]]) -> str:
     """The name of the first (condition, name) pair whose condition holds, else null."""
-    branches = " ".join(f"when {condition} then '{name}'" for condition, name in faults)
+    branches = " ".join(f"when {condition} then '{name}'" for condition, name in cases)
     return f"case {branches} end" if branches else "cast(null as string)"
 
 

@@ -29,7 +29,7 @@ def undo_sales_changes(
     amounts = undone.withColumnsRenamed({"sales": "new_sales", "profit": "new_profit"})
     concurrently(
         tx.spark,
-        lambda: tx.upsert(SALES_ORDERS.name, undone.drop("old_sales", "old_profit"), [SALES_ORDERS.key]),
+        lambda: tx.upsert(SALES_ORDERS.name, undone.drop("old_sales", "old_profit"), SALES_ORDERS.key),
         lambda: log_changes(tx, amounts, changed_at, changed_by),
     )
 
@@ -49,7 +49,7 @@ def merge_accounts(tx: Transaction, groups: DataFrame) -> DataFrame:
     counts = moving.groupBy("customer_id").agg(F.count("*").alias("lines_moved"))
     *_, report = concurrently(
         tx.spark,
-        lambda: tx.upsert(SALES_ORDERS.name, moved, [SALES_ORDERS.key]),
+        lambda: tx.upsert(SALES_ORDERS.name, moved, SALES_ORDERS.key),
         lambda: tx.delete(CUSTOMERS.name, merged.select(CUSTOMERS.key)),
         lambda: tx.append(names.ACCOUNT_MERGES, merged.join(counts, "customer_id", "left").fillna({"lines_moved": 0})),
     )

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from tillbook.jobs import audit, names
 from tillbook.operators.keys import absent
 from tillbook.plans import changes, discounts
+from tillbook.plans.addresses import address_history
 from tillbook.plans.discounts import Campaign
+from tillbook.plans.exports import snapshot_differences
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.runtime.session import concurrently
 from tillbook.schema import CUSTOMERS, PRODUCTS, SALES_ORDERS, Star, Table
@@ -74,7 +76,7 @@ def upsert_snapshot(
     Rows with an unknown customer or product go to `refused_lines`. Returns the differences, which
     also stay in the table `last_upsert` until the next one.
     """
-    differences = tx.replace(names.LAST_UPSERT, changes.snapshot_differences(tx.star(), snapshot))
+    differences = tx.replace(names.LAST_UPSERT, snapshot_differences(tx.star(), snapshot))
     accepted = differences.where("action != 'refused'").select(*SALES_ORDERS.columns)
     refused = differences.where("action = 'refused'").select(*SALES_ORDERS.columns, "reason")
     amounts = differences.where("action = 'updated'").selectExpr(
@@ -86,8 +88,8 @@ def upsert_snapshot(
     )
     concurrently(
         tx.spark,
-        lambda: tx.upsert(SALES_ORDERS.name, accepted, ["row_id"]),
-        lambda: tx.upsert(names.REFUSED_LINES, refused, ["row_id"]),
+        lambda: tx.upsert(SALES_ORDERS.name, accepted, "row_id"),
+        lambda: tx.upsert(names.REFUSED_LINES, refused, "row_id"),
         lambda: audit.log_changes(tx, amounts, changed_at, changed_by),
     )
     return differences
@@ -95,7 +97,7 @@ def upsert_snapshot(
 
 def store_address_history(tx: Transaction, requests: DataFrame) -> None:
     """Store every address that the stored customers pass through under the pending update requests."""
-    tx.replace(names.ADDRESS_HISTORY, changes.address_history(tx.rows(CUSTOMERS), requests))
+    tx.replace(names.ADDRESS_HISTORY, address_history(tx.rows(CUSTOMERS), requests))
 
 
 def maintain_warehouse(

@@ -49,7 +49,8 @@ def create_tables(tx: Transaction) -> None:
 def write_star(star: Star, destination: Warehouse) -> DataFrame:
     """Store the five tables together, but only if none of their rows breaks a rule.
 
-    Returns the rows that do, so an empty result means that the tables were published.
+    They replace the destination's tables and all that came from those. Returns the rows that break a
+    rule, so an empty result means that the tables were published.
     """
     inside = f"{destination.location}/"
     for table in STAR_TABLES:
@@ -61,6 +62,7 @@ def write_star(star: Star, destination: Warehouse) -> DataFrame:
     violations = materialize(check_star(star))
     if violations.isEmpty():
         with destination.transaction() as tx:
+            create_tables(tx)
             concurrently(tx.spark, *(partial(tx.replace, table.name, star[table]) for table in STAR_TABLES))
     return violations
 

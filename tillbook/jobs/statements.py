@@ -62,7 +62,7 @@ def update_rows(
     assigned = stored.where(where).withColumns(old_amounts | {name: F.lit(new) for name, new in assignments.items()})
     changed = materialize(_in_declared_types(assigned, table))
     _enforce_rules(tx, table, changed, others=stored.where(~hit), columns=list(assignments))
-    tx.upsert(table.name, changed.drop(*old_amounts), [table.key])
+    tx.upsert(table.name, changed.drop(*old_amounts), table.key)
     if audited:
         log_changes(tx, changed.withColumnsRenamed({name: f"new_{name}" for name in audited}), changed_at, changed_by)
 

@@ -76,7 +76,7 @@ def _pairs_with_large_baskets(found: DataFrame, large: DataFrame, min_baskets: i
 
     def looked_up(absentee: str, partner: str, partner_places: DataFrame) -> DataFrame:
         places = lookup(candidates, sitting_out.selectExpr(*_PLACE, f"item as {absentee}"), ["prefix", absentee])
-        return places.join(partner_places.withColumnRenamed("item", partner), [*_PLACE, partner], "left_semi")
+        return lookup(places, partner_places.withColumnRenamed("item", partner), [*_PLACE, partner], "left_semi")
 
     return union_all([formed, looked_up("low", "high", in_large), looked_up("high", "low", pairing)])
 

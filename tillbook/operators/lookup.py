@@ -65,7 +65,7 @@ def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str,
     spread_by = next((name for name in rows.columns if name not in keys), keys[0])
     is_hot = hash_in(keys, hot_hashes)
     is_null = F.expr(" or ".join(f"{key} is null" for key in keys))
-    salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.pmod(F.hash(spread_by), salts)).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.hash(spread_by).bitwiseAND(salts - 1)).otherwise(0))
     replicated = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     if is_small_per_partition(members):
         # A hash join spares `rows` the sort of a merge join, but it cannot spill.

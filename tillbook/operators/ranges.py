@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from tillbook.operators.lookup import hash_in
 from tillbook.runtime.session import shuffle_partitions, split_rows
@@ -31,7 +30,7 @@ class Ranges:
 
     _within: Sequence[str]
     _position: Column
-    _position_type: DataType
+    _position_type: str
     _cuts: Sequence[Row]
 
     @classmethod
@@ -42,7 +41,9 @@ class Ranges:
         group = F.xxhash64(*within) if within else F.lit(0)
         position = F.struct(group.alias("group"), *(value.alias(f"by{index}") for index, value in enumerate(order_by)))
         positions = rows.select(position.alias("position"))
-        return cls(tuple(within), position, positions.schema[0].dataType, _evenly_spaced(positions, most))
+        # The cast makes every field nullable, like those of the cuts, so that no comparison has to cast again.
+        kind = positions.schema[0].dataType.simpleString()
+        return cls(tuple(within), position.cast(kind), kind, _evenly_spaced(positions, most))
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
@@ -68,7 +69,7 @@ class Ranges:
         return rows.where(hash_in(self._within, {cut.group for cut in self._cuts})) if self._within else rows
 
     def _array(self, cuts: Sequence[Row]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(self._position_type))
+        return F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), f"array<{self._position_type}>")
 
 
 def _evenly_spaced(positions: DataFrame, most: int) -> list[Row]:

@@ -18,14 +18,27 @@ from tillbook.operators.keys import matching, union_all
 from tillbook.operators.lookup import flag_members
 from tillbook.operators.ordered import OrderedRows
 from tillbook.plans.audit import AUDITED
-from tillbook.plans.constraints import with_orphan_flags
+from tillbook.plans.constraints import orphan_faults, with_orphan_flags
 from tillbook.runtime.scratch import materialize_if_large
 from tillbook.runtime.session import concurrently
-from tillbook.schema import CUSTOMERS, SALES_ORDERS, Star, Table, children_of
+from tillbook.schema import SALES_ORDERS, Star, Table, children_of
 
 OPS = ("insert", "update", "delete")
 ACCEPTED = "outcome in ('inserted', 'updated', 'deleted')"
 
+# A key's events are its stored row, under the op 'stored', and then its requests. This tells whether
+# the row exists after an event, and is null for the events that have no say in that.
+_EXISTS_AFTER = "if(coalesce(fault, link_fault) is null and op != 'update', op != 'delete', null)"
+_OUTCOME = """
+    case
+        when op = 'stored' then op
+        when fault is not null then fault
+        when op = 'insert' then if(existed, 'duplicate_key', coalesce(link_fault, 'inserted'))
+        when existed then coalesce(link_fault, if(op = 'update', 'updated', 'deleted'))
+        else 'not_found'
+    end
+"""
+
 
 def distinct_requests(requests: DataFrame, ops: Sequence[str] = OPS) -> DataFrame:
     """The requests with one of `ops`, each once however often and whenever it was delivered."""
@@ -57,24 +70,13 @@ def judge_requests(
         )
     )
 
+    # A stored row has no change id and is in no later phase, so its turn comes first.
     phase = f"array_position(array{OPS}, op)" if by_op else "0"
     turn = F.expr(f"named_struct('phase', {phase}, 'change_id', change_id)")
-    exists_after = F.expr("if(coalesce(fault, link_fault) is null and op != 'update', op != 'delete', null)")
-    outcome = F.expr(
-        """
-        case
-            when op = 'stored' then op
-            when fault is not null then fault
-            when op = 'insert' then if(existed, 'duplicate_key', coalesce(link_fault, 'inserted'))
-            when existed then coalesce(link_fault, if(op = 'update', 'updated', 'deleted'))
-            else 'not_found'
-        end
-        """
-    )
     history = (
         OrderedRows.of(events, [turn], within=[table.key], cuts_from=keys_from)
-        .with_preceding(latest={"existed": exists_after})
-        .transform(lambda rows: rows.withColumns({"turn": turn, "outcome": outcome}))
+        .with_preceding(latest={"existed": F.expr(_EXISTS_AFTER)})
+        .transform(lambda rows: rows.withColumns({"turn": turn, "outcome": F.expr(_OUTCOME)}))
     )
     amounts = []
     if audited:
@@ -87,7 +89,11 @@ def judge_requests(
 
 
 def net_patch(table: Table, judged: DataFrame) -> DataFrame:
-    """One row per key with the net effect of its accepted requests, for `apply_patch`."""
+    """One row per key with the net effect of its accepted requests, for `apply_patch`.
+
+    It tells whether the row `was_stored` before them and `is_gone` after them, holds the row as it was
+    last `inserted`, if it was, and has the `last_` value given to each updatable column, if any.
+    """
     return (
         judged.where(ACCEPTED)
         .groupBy(table.key)
@@ -119,68 +125,6 @@ def apply_patch(table: Table, stored: DataFrame, patch: DataFrame) -> DataFrame:
     )
 
 
-def with_link_fault(star: Star, table: Table, rows: DataFrame) -> DataFrame:
-    """Add `link_fault` to whole rows of `table`: the first foreign key whose parent isn't stored, if any."""
-    faults = [(f"_orphan_{field.name}", rules.unknown_parent(field)) for field in table.foreign_keys]
-    return with_orphan_flags(star, table, rows).selectExpr(*rows.columns, f"{rules.first_fault(faults)} as link_fault")
-
-
-def snapshot_differences(star: Star, snapshot: DataFrame) -> DataFrame:
-    """The rows of a later export of order lines that are refused, new or different from their stored line.
-
-    `action` is 'refused' (with a `reason`: an unknown customer or product), 'inserted' or 'updated'.
-    `before` holds the stored line's order date, sales and profit.
-    """
-    content = f"struct({', '.join(SALES_ORDERS.columns[1:])})"
-    stored = matching(star.sales_orders, snapshot, ["row_id"]).selectExpr("row_id", f"{content} as stored")
-    action = rules.first_fault(
-        [("link_fault is not null", "refused"), ("stored is null", "inserted"), (f"stored != {content}", "updated")]
-    )
-    return (
-        with_link_fault(star, SALES_ORDERS, snapshot)
-        .join(stored, "row_id", "left")
-        .selectExpr(
-            *SALES_ORDERS.columns,
-            f"{action} as action",
-            "link_fault as reason",
-            "struct(stored.order_date, stored.sales, stored.profit) as before",
-        )
-        .where("action is not null")
-    )
-
-
-def address_history(customers: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every address that each stored customer has had under the update requests, with its period.
-
-    A request that repeats the current address opens no version. Each move closes the version before
-    it, and an end marker per customer closes the last one, so no version has to look ahead.
-    """
-    too_long = rules.first_fault(rules.row_faults(CUSTOMERS[name] for name in CUSTOMERS.updatable))
-    address = "struct(city, state) as address"
-    updates = distinct_requests(requests, ["update"]).where(f"{too_long} is null")
-    moves = updates.selectExpr("customer_id", "1 as stage", "change_id", "changed_at", address)
-    events = union_all([moves, customers.selectExpr("customer_id", "explode(array(0, 2)) as stage", address)])
-    delivered = requests.withColumn("stage", F.lit(1))
-    history = (
-        OrderedRows.of(events, ["stage", "change_id"], ["customer_id"], cuts_from=delivered)
-        .with_preceding(latest={"previous": F.col("address"), "is_stored": F.expr("if(stage = 0, true, null)")})
-        .transform(lambda rows: rows.where("stage != 1 or (is_stored and address != previous)"))
-        .with_preceding(totals={"version": F.lit(1)}, latest={"valid_from": F.col("changed_at")})
-    )
-    return (
-        history.to_df()
-        .where("stage > 0")
-        .selectExpr(
-            "customer_id",
-            "int(version) as version",
-            "previous.*",
-            "valid_from",
-            "changed_at as valid_to",
-            "stage = 2 as is_current",
-        )
-    )
-
-
 def _assigned(column: str) -> str:
     """The value that an event gives to `column`, in a struct so that assigning null differs from not assigning."""
     assigns = f"outcome in ('stored', 'inserted') or outcome = 'updated' and array_contains(set_columns, '{column}')"
@@ -194,9 +138,7 @@ def _with_faults(star: Star, table: Table, requests: DataFrame, ops: Sequence[st
     flagged, link_faults = requests, []
     if "insert" in ops:
         flagged = with_orphan_flags(star, table, requests)
-        link_faults += [
-            (f"op = 'insert' and _orphan_{field.name}", rules.unknown_parent(field)) for field in table.foreign_keys
-        ]
+        link_faults += [(f"op = 'insert' and {condition}", name) for condition, name in orphan_faults(table)]
     for child in children_of(table) if "delete" in ops else []:
         in_use = materialize_if_large(matching(star[child].select(table.key).distinct(), requests, [table.key]))
         flagged = flag_members(flagged, in_use, table.key, f"_in_{child.name}", keys_from=requests)
@@ -207,5 +149,5 @@ def _with_faults(star: Star, table: Table, requests: DataFrame, ops: Sequence[st
         is_set = f"op = 'update' and array_contains(set_columns, '{column}')"
         faults += [(f"{is_set} and {condition}", name) for condition, name in rules.row_faults([table[column]])]
     return flagged.selectExpr(
-        *requests.columns, f"{rules.first_fault(faults)} as fault", f"{rules.first_fault(link_faults)} as link_fault"
+        *requests.columns, f"{rules.first_match(faults)} as fault", f"{rules.first_match(link_faults)} as link_fault"
     )

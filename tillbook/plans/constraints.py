@@ -131,3 +131,8 @@ def with_orphan_flags(star: Star, table: Table, rows: DataFrame) -> DataFrame:
             orphans = materialize(absent(used, parents, [key], keys_from=rows))
             flagged = flag_members(flagged, orphans, key, flag, keys_from=rows)
     return flagged
+
+
+def orphan_faults(table: Table) -> list[tuple[str, str]]:
+    """The (condition, name) pair of each foreign key, for rows that have been through `with_orphan_flags`."""
+    return [(f"_orphan_{field.name}", rules.unknown_parent(field)) for field in table.foreign_keys]

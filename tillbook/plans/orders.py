@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import order_year
 from tillbook.functions.money import EXACT_TOTAL, exact_total
-from tillbook.functions.rules import first_fault
+from tillbook.functions.rules import first_match
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import OrderedRows, with_rank
 from tillbook.runtime.scratch import materialize, materialize_if_large
@@ -109,7 +109,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     history = OrderedRows.of(events, ["order_date", F.col("sales") < 0, "row_id"], keys).with_preceding(
         latest={"purchase": F.expr("if(sales > 0, struct(row_id, order_date, sales), null)")}
     )
-    finding = first_fault([("purchase is null", "no_purchase"), ("-sales > purchase.sales", "exceeds_purchase")])
+    finding = first_match([("purchase is null", "no_purchase"), ("-sales > purchase.sales", "exceeds_purchase")])
     return (
         history.to_df()
         .where("sales < 0")

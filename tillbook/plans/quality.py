@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import order_year
 from tillbook.functions.money import exact_total
-from tillbook.functions.rules import first_fault
+from tillbook.functions.rules import first_match
 from tillbook.operators.keys import first_rows, union_all
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.plans.constraints import repeated_values
@@ -84,7 +84,7 @@ def join_loss_reconciliation(star: Star) -> DataFrame:
     linked = flag_members(lines, star.products, "product_id", "has_product")
     linked = lookup(linked, customers, "customer_id", "left", keys_from=lines)
     linked = flag_members(linked, star.regions, "region_id", "has_region", keys_from=customers)
-    broken_link = first_fault(
+    broken_link = first_match(
         [("has_customer is null", "no_customer"), ("not has_region", "no_region"), ("not has_product", "no_product")]
     )
     return linked.groupBy(order_year(), F.expr(f"coalesce({broken_link}, 'reported') as status")).agg(
@@ -94,35 +94,6 @@ def join_loss_reconciliation(star: Star) -> DataFrame:
     )
 
 
-def row_differences(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The keys whose rows differ between two states of a table, with both rows as `before` and `after`.
-
-    `change` is 'added', 'removed' or 'changed'. For the last, `changed_columns` names what differs.
-    """
-    content = f"struct({', '.join(table.columns[1:])})"
-    old, new = before.selectExpr(table.key, f"{content} as before"), after.selectExpr(table.key, f"{content} as after")
-    differing = ", ".join(f"if(before.{name} <=> after.{name}, null, '{name}')" for name in table.columns[1:])
-    return (
-        old.join(new, table.key, "full")
-        .where("before is distinct from after")
-        .selectExpr(
-            table.key,
-            "if(before is null, 'added', if(after is null, 'removed', 'changed')) as change",
-            f"if(before != after, concat_ws(',', {differing}), null) as changed_columns",
-            "before",
-            "after",
-        )
-    )
-
-
-def reconcile_snapshot(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """How an export of the most recent lines differs from the stored lines from its lowest row id on."""
-    covered = lines.where(F.col("row_id") >= snapshot.agg(F.min("row_id")).scalar())
-    return row_differences(SALES_ORDERS, covered, snapshot).selectExpr(
-        "row_id", "change", "changed_columns", "before.sales as stored_sales", "after.sales as exported_sales"
-    )
-
-
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: the exact numbers of rows, nulls and distinct values, and the commonest value.
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillbook.functions import fields
-from tillbook.functions.rules import first_fault
+from tillbook.functions.rules import first_match
 from tillbook.schema import FLAT_FIELDS
 
 _FIELDS = {field.name: field for field in FLAT_FIELDS.values()}
@@ -44,13 +44,13 @@ def invalid_records(extract: DataFrame) -> DataFrame:
 
 def check_not_null(extract: DataFrame) -> DataFrame:
     """Each required field that a flat record lacks."""
-    rules = {f.name: first_fault([(fields.missing(f), "missing")]) for f in _FIELDS.values() if f.required}
+    rules = {f.name: first_match([(fields.missing(f), "missing")]) for f in _FIELDS.values() if f.required}
     return _field_findings(extract, rules).select("record_no", "column_name", "file_name")
 
 
 def check_domain(extract: DataFrame) -> DataFrame:
     """Each field of a flat record that holds something outside its list of allowed values."""
-    rules = {f.name: first_fault([(fields.outside_domain(f), "not_allowed")]) for f in _FIELDS.values() if f.allowed}
+    rules = {f.name: first_match([(fields.outside_domain(f), "not_allowed")]) for f in _FIELDS.values() if f.allowed}
     return _field_findings(extract, rules).select("record_no", "column_name", "file_name", "value")
 
 

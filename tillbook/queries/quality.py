@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.keys import union_all
-from tillbook.plans import audit, constraints, monitoring, quality, records, repairs
+from tillbook.plans import audit, constraints, exports, monitoring, quality, records, repairs
 from tillbook.runtime.session import concurrently
 from tillbook.schema import (
     CUSTOMER_CHANGES,
@@ -95,7 +95,7 @@ def audit_trail_breaks(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """What the later export adds, leaves out and changes, column by column, to review before merging it."""
     stored, exported = read_table(spark, folder, "sales_orders"), read_table(spark, folder, "order_snapshot")
-    return quality.reconcile_snapshot(stored, exported)
+    return exports.reconcile_snapshot(stored, exported)
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:

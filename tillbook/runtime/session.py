@@ -33,8 +33,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salt_count(spark: SparkSession) -> int:
-    """Into how many parts to split a hot key, so that hashing them fills the shuffle partitions evenly."""
-    return max(4 * shuffle_partitions(spark), 256)
+    """Into how many parts to split a hot key: a power of two, and enough to fill the shuffle partitions evenly."""
+    return max(4 << shuffle_partitions(spark).bit_length(), 256)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
 Data files are written once and never altered. A version is one small JSON file that lists the paths
-of every table, so publishing it switches all tables at once, and a job that dies earlier leaves no
-trace. A version also carries marks, with which a job records its progress in the same step as its
+of every table, so publishing it switches all tables at once, and a job that dies earlier changes no
+table. A version also carries marks, with which a job records its progress in the same step as its
 effect: that is what makes restarts safe. Earlier versions stay readable. Use one writer at a time.
 """
 
@@ -11,16 +11,15 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.operators.keys import matching
+from tillbook.operators.keys import matching, union_all
 from tillbook.runtime.files import Location, plain_path, read_parquet
 from tillbook.runtime.scratch import temporary_scratch
 from tillbook.runtime.sizes import reads_little
@@ -134,16 +133,11 @@ class Transaction(Snapshot):
         """Take the rows with any of the distinct `keys` out of a table."""
         self.rewrite(name, keys, lambda stored: stored.join(keys, keys.columns, "left_anti"))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store `rows` in place of the rows with their keys. Key columns after the first may be null."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            replaced = rows.select(F.struct(*keys).alias("_key"))
-            others = stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti")
-            return others.unionByName(rows, allowMissingColumns=True)
-
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Store `rows` in place of the rows with their keys, or in addition where there are none."""
+        keys = rows.select(key)
         if name in self.tables:
-            self.rewrite(name, rows.select(keys[0]), merged)
+            self.rewrite(name, keys, lambda stored: union_all([stored.join(keys, key, "left_anti"), rows]))
         else:
             self.replace(name, rows)
 
