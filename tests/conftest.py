@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # On tables this small, optimizing generated code takes far longer than running it.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tillbook import read_star
+from tillbook.models.pricing import recommend_discounts
 from tillbook.queries import learning
 from tillbook.queries.catalog import sql_definition
 
@@ -126,3 +128,18 @@ def test_expected_sales_beat_repeating_each_customers_last_year(ask):
     assert scored.actual.equals(scored.truth)
     assert (scored.expected_sales - scored.truth).abs().sum() < (scored.last_year - scored.truth).abs().sum()
     assert scored.expected_sales.sum() == pytest.approx(scored.truth.sum(), rel=0.2)
+
+
+def test_lines_sold_at_the_recommended_discount_earn_more_in_the_following_year(ask):
+    def advise_before_2017(spark, folder):
+        star = read_star(spark, folder)
+        return recommend_discounts(star.replace(sales_orders=star.sales_orders.where("order_date < '2017-01-01'")))
+
+    earned = ask(advise_before_2017)(
+        """select avg(profit) filter (discount = recommended_discount), avg(profit)
+        from sales_orders join customers using (customer_id) join regions using (region_id)
+        join products using (product_id) join result using (region_name, sub_category)
+        where order_date >= '2017-01-01'"""
+    )
+    ((as_advised, overall),) = earned.fetchall()
+    assert as_advised > overall

@@ -27,7 +27,7 @@ def outcomes(request, spark, data_dir, tmp_path_factory):
             write_awkward_tables(own_folder, seed=2),
             settings(spark, {"spark.sql.session.timeZone": "America/New_York"}),
         ),
-        "awkward_as_if_large": lambda: (write_awkward_tables(own_folder, seed=3), as_if_large(spark, split_rows=20)),
+        "awkward_as_if_large": lambda: (write_awkward_tables(own_folder, seed=3), as_if_large(spark)),
         "empty": lambda: (write_empty_tables(own_folder), nullcontext()),
     }[kind]()
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]

@@ -107,6 +107,13 @@ def test_no_task_gets_the_third_of_the_rows_that_share_a_key(spark, skewed, memb
     assert max(Counter(row.task for row in placed).values()) < 0.1 * len(placed)
 
 
+def test_a_scan_without_a_large_group_is_a_plain_window(spark, skewed):
+    with as_if_large(spark, split_rows=200):
+        even = skewed.withColumn("key", F.col("id") % 500)
+        scanned = OrderedRows.of(even, ["id"], ["key"]).with_preceding({"earlier": F.lit(1)})
+        assert "Join" not in plan_of(scanned.to_df())
+
+
 @pytest.mark.usefixtures("any_size")
 def test_components_join_long_chains_and_hubs(spark):
     order = Random(3).sample(range(200), 200)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import Crash, as_if_large, by_key, frame, in_order, line, shop, shop_folder
+from tests.helpers import Crash, as_if_large, by_key, frame, in_order, line, shop, shop_folder, write_rows
 from tillbook import Warehouse, read_star
 from tillbook.jobs import publish, setup
 from tillbook.jobs.statements import delete_rows
@@ -57,6 +57,15 @@ def test_an_upsert_into_a_large_table_rewrites_only_the_files_that_hold_its_keys
     assert by_key(tx.read("numbers"), "id", "state") == {n: "old" if n < 35 else "new" for n in range(45)}
 
 
+def test_adopted_files_are_told_apart_whatever_their_names(spark, warehouse, tmp_path):
+    (tmp_path / "sales_orders.parquet").mkdir()
+    for number, name in enumerate(["a b+c", "100% [é]", "plain"]):
+        write_rows(str(tmp_path / "sales_orders.parquet" / name), SALES_ORDERS, [line(number), line(number + 10)])
+    with as_if_large(spark), warehouse.adopt(open_tables(spark, str(tmp_path))).transaction() as tx:
+        delete_rows(tx, SALES_ORDERS, "row_id < 2")
+    assert sorted(in_order(warehouse.star().sales_orders, "row_id")) == [2, 10, 11, 12]
+
+
 def test_a_reset_empties_the_tables_drops_the_dashboard_and_spares_adopted_files(spark, warehouse):
     folder = shop_folder(spark, sales_orders=[line(1), line(2)])
     given = {file: file.read_bytes() for file in Path(folder).iterdir()}

@@ -1,8 +1,8 @@
 """Running totals, previous values, serial numbers and ranks over groups of any size.
 
 A plain window sorts each group in one task, and a window without groups sorts the whole table
-there. Here the order is cut into ranges of similar size. Windows run inside the ranges, and a group
-that crosses a cut hands one summary row per range on to its later ranges. Those summaries are
+there. Here large groups are cut into ranges of similar size. Windows run inside the ranges, and a
+cut group hands one summary row per range on to its later ranges. Those summaries are
 broadcast: there are at most a few per range, and at most `MAX_RANGES` ranges.
 """
 

@@ -6,6 +6,7 @@ a row is in. These bounds are fixed once and become part of the plan.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,14 +19,16 @@ from tillbook.runtime.sizes import input_bytes, reads_little
 
 MAX_RANGES = 1 << 16
 _PROBES_PER_RANGE = 16
+# Ranges reach their tasks by hash, which evens out only if each task gets several.
+_RANGES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Ranges:
     """Cuts through rows that lie group after group, each group in ascending order with nulls first.
 
-    Small groups share a range, and a large group spans many. The cuts come from a sample; they decide
-    how evenly work is spread, never its result.
+    Only groups too large for one task are cut, so without any there is a single range. The cuts come
+    from a sample; they decide how evenly work is spread, never its result.
     """
 
     _within: Sequence[str]
@@ -37,13 +40,13 @@ class Ranges:
     def of(
         cls, rows: DataFrame, order_by: Sequence[Column], within: Sequence[str] = (), most: int = MAX_RANGES
     ) -> Ranges:
-        """As many ranges as `rows` need to fill the cluster: a power of two, and no more than `most`."""
+        """As many ranges as the large groups of `rows` need: a power of two, and no more than `most`."""
         group = F.xxhash64(*within) if within else F.lit(0)
         position = F.struct(group.alias("group"), *(value.alias(f"by{index}") for index, value in enumerate(order_by)))
         positions = rows.select(position.alias("position"))
         # The cast makes every field nullable, like those of the cuts, so that no comparison has to cast again.
         kind = positions.schema[0].dataType.simpleString()
-        return cls(tuple(within), position.cast(kind), kind, _evenly_spaced(positions, most))
+        return cls(tuple(within), position.cast(kind), kind, _choose_cuts(positions, most))
 
     def __len__(self) -> int:
         return len(self._cuts) + 1
@@ -72,10 +75,10 @@ class Ranges:
         return F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), f"array<{self._position_type}>")
 
 
-def _evenly_spaced(positions: DataFrame, most: int) -> list[Row]:
+def _choose_cuts(positions: DataFrame, most: int) -> list[Row]:
     """The cuts, each as its `group` and as `json`, which carries a value of any type back into a plan."""
     spark = positions.sparkSession
-    fewest_rows, most = split_rows(spark), min(most, 8 * shuffle_partitions(spark))
+    fewest_rows, most = split_rows(spark), min(most, _RANGES_PER_TASK * shuffle_partitions(spark))
     # An input with fewer bytes than two ranges have rows isn't worth a job.
     if input_bytes(positions) < 2 * fewest_rows:
         return []
@@ -84,6 +87,13 @@ def _evenly_spaced(positions: DataFrame, most: int) -> list[Row]:
         fraction = min(fraction, most * _PROBES_PER_RANGE / max(positions.count(), 1))
     drawn = positions.sample(fraction, seed=0).orderBy("position").limit(2 * _PROBES_PER_RANGE * max(most, 256))
     probes = drawn.selectExpr("position.group", "to_json(position) as json").collect()
-    affordable = min(int(len(probes) / fraction / fewest_rows), most)
-    ranges = 1 << max(affordable.bit_length() - 1, 0)
-    return [probes[len(probes) * index // ranges] for index in range(1, ranges)]
+
+    per_range = max(round(fraction * fewest_rows), len(probes) // most, 1)
+    sizes = Counter(probe.group for probe in probes)
+    in_large_groups = [probe for probe in probes if sizes[probe.group] >= 2 * per_range]
+    ranges = _power_of_two_up_to(min(len(in_large_groups) // per_range, most))
+    return [in_large_groups[len(in_large_groups) * index // ranges] for index in range(1, ranges)]
+
+
+def _power_of_two_up_to(number: int) -> int:
+    return 1 << max(number.bit_length() - 1, 0)

@@ -15,6 +15,8 @@ SPLIT_ROWS = "spark.tillbook.splitRows"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One streaming batch or graph pass can generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

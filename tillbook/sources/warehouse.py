@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -235,13 +236,18 @@ class Warehouse:
 
 
 def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The files of a table that hold any of `keys`, and the others. Only file names leave the cluster."""
-    located = matching(stored.select(*keys.columns, "_metadata.file_path"), keys, keys.columns)
-    touched = {plain_path(row.file_path) for row in located.select("file_path").distinct().collect()}
-    listed = set(map(plain_path, stored.inputFiles()))
-    if not touched <= listed:
-        raise RuntimeError(f"{min(touched - listed)} is not among the files of its table")
-    return sorted(touched), sorted(listed - touched)
+    """The files of a table that hold any of `keys`, and the others.
+
+    Each row carries only a checksum of its file's name into the join. Files that happen to share a
+    checksum are all rewritten, which is harmless.
+    """
+    located = stored.selectExpr(*keys.columns, "crc32(_metadata.file_name) as file")
+    hit = {row.file for row in matching(located, keys, keys.columns).select("file").distinct().collect()}
+    checksums = {plain_path(uri): crc32(uri.rpartition("/")[2].encode()) for uri in stored.inputFiles()}
+    if not hit.issubset(checksums.values()):
+        raise RuntimeError("cannot tell which files hold the changed rows")
+    touched = {path for path, checksum in checksums.items() if checksum in hit}
+    return sorted(touched), sorted(checksums.keys() - touched)
 
 
 def _combine(table: StoredTable, added: StoredTable) -> StoredTable:
