@@ -9,7 +9,7 @@ import pytest
 
 from tests.awkward import write_awkward_tables
 from tests.compare import connect
-from tests.helpers import as_if_large
+from tests.helpers import as_if_large, exhaustive
 from tillbook import Warehouse
 from tillbook.runtime.session import build_session
 
@@ -44,7 +44,7 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
-@pytest.fixture(params=["small", "large"])
+@pytest.fixture(params=[exhaustive("small"), "large"])
 def any_size(request, spark):
     """Run a test twice: as it is, and with the plans that tables too large to broadcast or sort in one task get."""
     if request.param == "small":

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.runtime.files import Location, read_parquet
@@ -33,6 +34,11 @@ _ARROW_TYPES = {
 }
 
 
+def exhaustive(case: str):
+    """A case that repeats a check on more data. It runs with `-m ""` or `-m exhaustive`."""
+    return pytest.param(case, marks=pytest.mark.exhaustive)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.helpers import exhaustive
 from tillbook.queries import estimates
 from tillbook.queries.catalog import sql_definition
 
 
-@pytest.fixture(scope="module", params=["awkward", "sf0.001", "sf0.01", "sf0.1"])
+@pytest.fixture(scope="module", params=["awkward", exhaustive("sf0.001"), exhaustive("sf0.01"), "sf0.1"])
 def folder(request, data_dir, awkward_folder) -> str:
     return awkward_folder if request.param == "awkward" else str(data_dir / request.param)
 

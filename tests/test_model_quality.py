@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.helpers import exhaustive
 from tillbook import read_star
 from tillbook.models.pricing import recommend_discounts
 from tillbook.queries import learning
 from tillbook.queries.catalog import sql_definition
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1"])
+@pytest.fixture(scope="module", params=[exhaustive("sf0.001"), exhaustive("sf0.01"), "sf0.1"])
 def folder(request, data_dir) -> str:
     return str(data_dir / request.param)
 

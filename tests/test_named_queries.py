@@ -10,14 +10,14 @@ from pyspark.errors import ArithmeticException
 
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.compare import assert_matches_sql
-from tests.helpers import as_if_large, plan_of, settings
+from tests.helpers import as_if_large, exhaustive, plan_of, settings
 from tillbook.queries.catalog import has_sql, named_queries, sql_definition
 
 QUERIES = named_queries()
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ExistingRDD")
 
 
-@pytest.fixture(scope="module", params=["generated", "awkward", "awkward_as_if_large", "empty"])
+@pytest.fixture(scope="module", params=["generated", exhaustive("awkward"), "awkward_as_if_large", exhaustive("empty")])
 def outcomes(request, spark, data_dir, tmp_path_factory):
     """The check of each selected query. They run side by side, since each alone keeps about one core busy."""
     kind, own_folder = request.param, tmp_path_factory.mktemp(request.param)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import with_attributes
@@ -61,7 +61,7 @@ def recommend_discounts(star: Star, min_lines: int = 5) -> DataFrame:
     # A segment has at most a hundred discount levels, which bounds these windows.
     segment = Window.partitionBy(*_SEGMENT)
 
-    def segment_sum(value: str):
+    def segment_sum(value: str) -> Column:
         return F.sum(F.expr(value)).over(segment)
 
     centred = materialize(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import Any
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -64,7 +65,7 @@ class Location:
         if not system.rename(path, target.resolve()[1]):
             raise FileExistsError(str(target)) if target.exists() else OSError(f"cannot move {self} to {target}")
 
-    def resolve(self):
+    def resolve(self) -> tuple[Any, Any]:
         """The Hadoop file system and path behind this location."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
