@@ -116,3 +116,20 @@ def test_hourly_counts_ignore_copies_and_take_in_late_requests(feed):
     feed.to(metrics.stream_change_activity, ORDER_CHANGES, names.CHANGE_ACTIVITY).deliver(anonymous, anonymous)
     counts = feed.deliver(anonymous, request(2, "delete", changed_by=None, received_at="2018-03-01 00:00:00"))
     assert in_order(counts, "requests", "inserts", "deletes", "late_requests") == [(2, 1, 1, 1)]
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrivals = read_inbox(spark, str(inbox), SALES_ORDERS)
+    query = metrics.stream_kpi_dashboard(stocked(warehouse), arrivals, every="100 milliseconds")
+    try:
+        for number in (1, 2, 3):
+            write_rows(str(tmp_path / "draft"), SALES_ORDERS, [line(number, order_id="O")])
+            (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+            # The first wait can end on a look at the inbox that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert in_order(warehouse.read(names.LIVE_DASHBOARD), "total_orders", "total_sales") == [(1, 100 * number)]
+    finally:
+        query.stop()
