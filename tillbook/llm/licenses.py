@@ -42,7 +42,8 @@ class Match(NamedTuple):
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.9) -> DataFrame:
     """A row for each input row: `doc_id`, its best `license` with `family` and `score`, and all its `matches`.
 
-    Where passages overlap, the higher score wins, then the longer passage, then the earlier template.
+    Passages that reach `threshold` rank by their shared bigrams less their unshared ones, so an edited
+    licence beats a shorter one that it contains. Ties go to the higher score, then the earlier template.
     A bare reservation of rights is the document's licence only if nothing else is found, as it often
     precedes a grant. Without a match, as for a null or empty text, the three columns are null.
 
@@ -90,28 +91,30 @@ class TemplateIndex:
                 hits[number].append(place)
 
         possible = sorted(number for number, places in hits.items() if len(places) >= self._fewest[number])
-        candidates = [match for number in possible for match in self._passages(number, words, hits[number])]
+        candidates = [found for number in possible for found in self._passages(number, words, hits[number])]
         matches, is_taken = [], bytearray(len(words))
-        for match in sorted(candidates, key=lambda match: (-match.score, match.start - match.end)):
+        for _, match in sorted(candidates, key=lambda found: (-found[0], -found[1].score)):
             if not any(is_taken[match.start : match.end]):
                 is_taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 matches.append(match)
         return matches
 
-    def _passages(self, number: int, words: list[str], places: list[int]) -> Iterator[Match]:
-        """The best passage from each of `places`, where the text has a bigram of this template, if good enough."""
+    def _passages(self, number: int, words: list[str], places: list[int]) -> Iterator[tuple[int, Match]]:
+        """The best passage, if any, from each of `places` where the text has a bigram of the template, with its rank."""
         template, bigrams = self._templates[number], self._bigrams[number]
         size = bigrams.total()
         for first, start in enumerate(places):
             within_reach = places[first : bisect_left(places, start + self._most[number], first)]
             if len(within_reach) < self._fewest[number]:
                 continue
-            unused, common, best, end = dict(bigrams), 0, 0.0, start
+            unused, shared, good = dict(bigrams), 0, []
             for place in within_reach:
                 bigram = words[place], words[place + 1]
                 if unused[bigram]:
                     unused[bigram] -= 1
-                    common += 1
-                    best, end = max((best, end), (2 * common / (place - start + 1 + size), place + 2))
-            if best >= self._threshold:
-                yield Match(template.license, template.family, best, start, end)
+                    shared, both = shared + 1, place - start + 1 + size
+                    if 2 * shared / both >= self._threshold:
+                        good.append((3 * shared - both, 2 * shared / both, place + 2))
+            if good:
+                rank, score, end = max(good)
+                yield rank, Match(template.license, template.family, score, start, end)
