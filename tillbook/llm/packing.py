@@ -45,8 +45,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 32_768, effo
             ids = numbers * shards + TaskContext.get().partitionId()
             yield from shard.append_column("sequence_id", [ids]).append_column("offset", [offsets]).to_batches()
 
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
-    return stored.repartition(shards).mapInArrow(pack, schema)
+    dealt = stored.repartition(shards).select("length", "doc_id", "piece", F.struct("*").alias("row"))
+    schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long")
+    return dealt.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
