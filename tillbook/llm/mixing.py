@@ -27,7 +27,9 @@ from tillbook.llm.execution import constant, store
 _log = logging.getLogger(__name__)
 # A document's memberships add up to 2, so a step of this length never raises the loss.
 _SAFE_STEP = 0.5
-_STEPS_PER_STORED_TABLE = 12
+# Progress is judged over this many steps, because long and short ones alternate.
+_PATIENCE = 5
+_STEPS_PER_STORED_TABLE = 10
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,8 @@ def mixing_rates(
 
     `copies` is the rate rounded up or down by a hash of the document, so that its expectation is the
     rate. The fit ends when every target is met to within `tolerance` of its available tokens, or when
-    the targets can't be met and the loss has stopped falling. Weights of domains and sources without
-    tokens are shared out among the others.
+    the targets are out of reach and the loss falls by less than that share per step. Weights of domains
+    and sources without tokens are shared out among the others.
 
     A null text has no tokens and gets a rate like any other. A repeated row weighs as often as it
     occurs. Columns other than `doc_id`, `text` and `source` are ignored, and no rows give no rows.
@@ -112,18 +114,20 @@ def _fit(
         return sum((a - b) ** 2 / tokens for a, b, tokens in zip(left, right, available) if tokens)
 
     start = float(min(mixture.budget, mixture.max_rate))
-    rated, totals, step = members.withColumn("rate", F.lit(start)), [start * tokens for tokens in available], _SAFE_STEP
+    rated, totals = members.withColumn("rate", F.lit(start)), [start * tokens for tokens in available]
+    step, losses = _SAFE_STEP, [math.inf] * _PATIENCE + [distance(totals, targets)]
     for number in range(1, max_steps + 1):
         excess = [(total - target) / (tokens or 1) for total, target, tokens in zip(totals, targets, available)]
-        if max(map(abs, excess)) <= tolerance:
+        has_stalled = losses[-1] > losses[-1 - _PATIENCE] * (1 - _PATIENCE * tolerance)
+        if max(map(abs, excess)) <= tolerance or has_stalled:
             return rated
         if number % _STEPS_PER_STORED_TABLE == 0:
             rated = store(rated)
         trial = _descend(rated, [step * value for value in excess], domains, mixture.max_rate)
         reached, moved = _measure(trial, domains, sources)
-        gain = 1 - distance(reached, targets) / distance(totals, targets)
-        if gain > tolerance**2:
+        if (loss := distance(reached, targets)) < losses[-1]:
             rated, totals, step = trial, reached, moved / distance(reached, totals)
+            losses.append(loss)
         elif step > _SAFE_STEP:
             step = max(step / 4, _SAFE_STEP)
         else:
