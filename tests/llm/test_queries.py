@@ -9,12 +9,14 @@ from zlib import crc32
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.helpers import in_order, plan_of
 from tests.llm.corpus import odd_documents, table, with_clashing_columns
 from tillbook.llm import execution, queries
+from tillbook.operators.keys import union_all
 from tillbook.runtime.scratch import materialize
 from tillbook.sources.tables import table_path
 
@@ -135,7 +137,9 @@ def test_the_mix_meets_its_targets_and_really_holds_less_toxic_text(ask, data_di
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     given = queries.read_corpus_table(spark, folder, "documents")
     odd = table(spark, "doc_id bigint, text string", odd_documents())
-    docs = with_clashing_columns(given.union(given.where("doc_id < 9")).unionByName(odd, allowMissingColumns=True))
+    repeated = given.where("doc_id < 9")
+    shouted = repeated.withColumns({"doc_id": F.col("doc_id") + 5000, "text": F.upper("text")})
+    docs = with_clashing_columns(union_all([given, repeated, shouted, odd]))
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], folder)))
