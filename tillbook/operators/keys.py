@@ -24,9 +24,12 @@ def union_labelled(column: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
 
 def first_rows(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The whole first row of each non-null key. Each task reduces its own rows before the shuffle."""
-    others = ", ".join(name for name in rows.columns if name != key)
-    first = F.expr(f"min_by(struct({others}), struct({', '.join(order_by)})) as _first")
-    return rows.groupBy(key).agg(first).where(f"{key} is not null").select(key, "_first.*")
+    return _one_row_per_key(rows, key, order_by, "min_by")
+
+
+def last_rows(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Like `first_rows`, for the last row of each key."""
+    return _one_row_per_key(rows, key, order_by, "max_by")
 
 
 def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
@@ -59,3 +62,9 @@ def within_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     kind = stored.schema[key].dataType
     low, high = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
     return stored.where(F.col(key).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+
+
+def _one_row_per_key(rows: DataFrame, key: str, order_by: Sequence[str], pick: str) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name != key)
+    picked = F.expr(f"{pick}(struct({others}), struct({', '.join(order_by)})) as _picked")
+    return rows.groupBy(key).agg(picked).where(f"{key} is not null").select(key, "_picked.*")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.runtime.session import salt_count, split_rows
-from tillbook.runtime.sizes import is_small, is_small_per_partition, reads_little
+from tillbook.runtime.sizes import is_small, reads_little
 
 # A key that just counts as hot shows up about this often in the sample.
 _SIGHTINGS = 20
@@ -21,6 +21,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    rows_multiply: bool = False,
 ) -> DataFrame:
     """`rows.join(members, on, how)` for inner, left, semi and anti joins to a table with few rows per key.
 
@@ -34,12 +35,13 @@ def lookup(
     does; the result keeps the order of the columns.
 
     Hot keys are looked for in `keys_from`, a cheaper table with the same keys, or else in `rows`.
-    Which keys are found affects only the balance of the join, never its result.
+    Which keys are found affects only the balance of the join, never its result. Set `rows_multiply` if
+    `rows` can be many more than those of their inputs, whose size then says nothing about them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(members):
         joined = rows.join(F.broadcast(members), keys, how)
-    elif reads_little(rows):
+    elif reads_little(rows) and not rows_multiply:
         joined = rows.join(members.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     else:
         joined = _salted_join(rows, members, keys, how, _hot_hashes(rows if keys_from is None else keys_from, keys))
@@ -67,9 +69,6 @@ def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str,
     is_null = F.expr(" or ".join(f"{key} is null" for key in keys))
     salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.hash(spread_by).bitwiseAND(salts - 1)).otherwise(0))
     replicated = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    if is_small_per_partition(members):
-        # A hash join spares `rows` the sort of a merge join, but it cannot spill.
-        replicated = replicated.hint("shuffle_hash")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -45,24 +45,30 @@ class OrderedRows:
         return cls(ranges.number(rows, "_range"), tuple(within), order, ranges)
 
     def with_preceding(
-        self, totals: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None
+        self,
+        totals: Mapping[str, Column] | None = None,
+        latest: Mapping[str, Column] | None = None,
+        lowest: Mapping[str, Column] | None = None,
     ) -> OrderedRows:
         """Add columns that describe the rows strictly before each row in its group.
 
         Each of `totals` becomes their sum, 0 without values. Each of `latest` becomes their last
-        non-null value; wrap a value in a struct to carry its nulls forward too.
+        non-null value; wrap a value in a struct to carry its nulls forward too. Each of `lowest`
+        becomes their minimum.
         """
-        totals, latest = totals or {}, latest or {}
+        totals, latest, lowest = totals or {}, latest or {}, lowest or {}
         in_range = _rows_before(["_range", *self._within], self._order_by)
         sums = {name: F.coalesce(F.sum(value).over(in_range), F.lit(0)) for name, value in totals.items()}
         lasts = {name: F.last(value, ignorenulls=True).over(in_range) for name, value in latest.items()}
-        scanned = self._rows.withColumns(sums | lasts)
+        minima = {name: F.min(value).over(in_range) for name, value in lowest.items()}
+        scanned = self._rows.withColumns(sums | lasts | minima)
         if len(self._ranges) == 1:
             return replace(self, _rows=scanned)
 
-        completed = _with_carried(scanned, self._carried(totals, latest), self._within).withColumns(
+        completed = _with_carried(scanned, self._carried(totals, latest, lowest), self._within).withColumns(
             {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in totals}
             | {name: F.expr(f"coalesce({name}, _carried.{name})") for name in latest}
+            | {name: F.expr(f"least({name}, _carried.{name})") for name in lowest}
         )
         return replace(self, _rows=completed.drop("_carried"))
 
@@ -73,7 +79,9 @@ class OrderedRows:
     def to_df(self) -> DataFrame:
         return self._rows.drop("_range")
 
-    def _carried(self, totals: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
+    def _carried(
+        self, totals: Mapping[str, Column], latest: Mapping[str, Column], lowest: Mapping[str, Column]
+    ) -> DataFrame:
         """What each range of a cut group inherits from that group's earlier ranges."""
         order = F.struct(*self._order_by)
         summaries = (
@@ -82,12 +90,14 @@ class OrderedRows:
             .agg(
                 *(F.sum(value).alias(name) for name, value in totals.items()),
                 *(F.max_by(value, F.when(value.isNotNull(), order)).alias(name) for name, value in latest.items()),
+                *(F.min(value).alias(name) for name, value in lowest.items()),
             )
         )
         earlier = _rows_before(["_group"], ["_range"])
         inherited = F.struct(
             *(F.sum(name).over(earlier).alias(name) for name in totals),
             *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
+            *(F.min(name).over(earlier).alias(name) for name in lowest),
         )
         return summaries.select("_range", "_group", inherited.alias("_carried"))
 

@@ -6,7 +6,6 @@ a row is in. These bounds are fixed once and become part of the plan.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from tillbook.operators.lookup import hash_in
 from tillbook.runtime.session import shuffle_partitions, split_rows
 from tillbook.runtime.sizes import input_bytes, reads_little
 
-MAX_RANGES = 1 << 16
+MAX_RANGES = 1 << 14
 _PROBES_PER_RANGE = 16
 # Ranges reach their tasks by hash, which evens out only if each task gets several.
 _RANGES_PER_TASK = 16
@@ -76,7 +75,10 @@ class Ranges:
 
 
 def _choose_cuts(positions: DataFrame, most: int) -> list[Row]:
-    """The cuts, each as its `group` and as `json`, which carries a value of any type back into a plan."""
+    """The cuts, each as its `group` and as `json`, which carries a value of any type back into a plan.
+
+    One task picks them from a sample of bounded size, and only the cuts themselves are collected.
+    """
     spark = positions.sparkSession
     fewest_rows, most = split_rows(spark), min(most, _RANGES_PER_TASK * shuffle_partitions(spark))
     # An input with fewer bytes than two ranges have rows isn't worth a job.
@@ -86,14 +88,18 @@ def _choose_cuts(positions: DataFrame, most: int) -> list[Row]:
     if not reads_little(positions):
         fraction = min(fraction, most * _PROBES_PER_RANGE / max(positions.count(), 1))
     drawn = positions.sample(fraction, seed=0).orderBy("position").limit(2 * _PROBES_PER_RANGE * max(most, 256))
-    probes = drawn.selectExpr("position.group", "to_json(position) as json").collect()
-
-    per_range = max(round(fraction * fewest_rows), len(probes) // most, 1)
-    sizes = Counter(probe.group for probe in probes)
-    in_large_groups = [probe for probe in probes if sizes[probe.group] >= 2 * per_range]
-    ranges = _power_of_two_up_to(min(len(in_large_groups) // per_range, most))
-    return [in_large_groups[len(in_large_groups) * index // ranges] for index in range(1, ranges)]
-
-
-def _power_of_two_up_to(number: int) -> int:
-    return 1 << max(number.bit_length() - 1, 0)
+    # The sample is one partition already. Naming a whole for it keeps Spark from warning about its windows.
+    probes, whole = drawn.withColumn("whole", F.spark_partition_id()), "partition by whole"
+    in_large_groups = probes.selectExpr(
+        "*",
+        f"greatest({round(fraction * fewest_rows)}, count(*) over ({whole}) div {most}, 1) as per_range",
+        f"count(*) over ({whole}, position.group) as group_size",
+    ).where("group_size >= 2 * per_range")
+    placed = in_large_groups.selectExpr(
+        "position",
+        f"row_number() over ({whole} order by position) - 1L as place",
+        f"count(*) over ({whole}) as total",
+        f"shiftleft(1L, length(bin(least(count(*) over ({whole}) div per_range, {most}))) - 1) as ranges",
+    )
+    cuts = placed.where("place > 0 and place * ranges div total > (place - 1) * ranges div total")
+    return sorted(cuts.selectExpr("place", "position.group", "to_json(position) as json").collect())

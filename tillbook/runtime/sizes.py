@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillbook.runtime.session import shuffle_partitions
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` reads. An input of unknown size counts as huge."""
@@ -22,18 +20,10 @@ def is_small(rows: DataFrame) -> bool:
     """Whether `rows` may be broadcast under the session's threshold.
 
     Filters, aggregates and lookups are no larger than their inputs. Materialize a result that can
-    outgrow its inputs before asking.
+    outgrow its inputs before asking. Spark's own estimate allows for unread columns but multiplies the
+    sizes of joined tables, so either bound will do.
     """
-    return _is_within(rows, _broadcast_threshold(rows))
-
-
-def is_small_per_partition(rows: DataFrame) -> bool:
-    """Whether an even shuffle leaves each task a share of `rows` that it can hold in a hash table."""
-    return _is_within(rows, _broadcast_threshold(rows) * shuffle_partitions(rows.sparkSession))
-
-
-def _is_within(rows: DataFrame, limit: int) -> bool:
-    """Spark's estimate allows for unread columns but multiplies the sizes of joined tables, so either bound will do."""
+    limit = _broadcast_threshold(rows)
     if rows.isStreaming or limit < 0:
         return False
     return input_bytes(rows) <= limit or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
