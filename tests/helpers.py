@@ -189,12 +189,12 @@ class Crash(RuntimeError):
 
 @contextmanager
 def crash_after_writing(monkeypatch, table_name: str, skip: int = 0):
-    """Let a write of the table put its files in place and then die, after `skip` writes that succeed."""
+    """Let a write of the table or its amendments put its files in place and then die, after `skip` that succeed."""
     write, seen = Warehouse.write, []
 
     def failing(self, name, rows):
         written = write(self, name, rows)
-        if name == table_name:
+        if name.removesuffix("_amendments") == table_name:
             seen.append(name)
             if len(seen) > skip:
                 raise Crash(name)

@@ -73,6 +73,18 @@ def test_loading_again_changes_nothing(warehouse, job):
     assert contents(warehouse) == loaded
 
 
+def test_a_resent_file_shows_its_new_violation_and_a_new_neighbour_repeats_none(spark, tmp_path):
+    def quarantined_after(name: str, *sales: str) -> list:
+        write_csv(tmp_path / "in" / name, [record(1, sales=amount) for amount in sales])
+        warehouse = load.load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return sorted(in_order(warehouse.read(names.QUARANTINE), "sales"))
+
+    (tmp_path / "in").mkdir()
+    assert quarantined_after("b.csv", "x", "x") == ["x", "x"]
+    assert quarantined_after("b.csv", "y", "x") == ["x", "x", "y"]
+    assert quarantined_after("a.csv", "1", "2", "3") == ["x", "x", "y"]
+
+
 def test_a_failed_load_leaves_the_earlier_warehouse(warehouse, monkeypatch):
     before = contents(stocked(warehouse, [line(1)]))
     with crash_after_writing(monkeypatch, "customers"), pytest.raises(Crash):

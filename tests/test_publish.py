@@ -82,3 +82,9 @@ def test_the_whole_run_resumes_after_its_last_finished_stage(spark, warehouse, m
     assert extract_to_dashboard(*arguments) == ["report"]
     assert extract_to_dashboard(*arguments) == []
     assert in_order(warehouse.read(names.SALES_REPORT), "avg_discount") == [D("0.15")]
+
+
+def test_a_report_frozen_in_a_transaction_outlasts_it(spark, warehouse):
+    with warehouse.transaction():
+        publish.snapshot_report(spark.range(3), "frozen_inside")
+    assert spark.table("frozen_inside").count() == 3

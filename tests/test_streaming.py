@@ -19,6 +19,7 @@ from tests.helpers import (
     write_rows,
 )
 from tillbook.jobs import names
+from tillbook.jobs.statements import update_rows
 from tillbook.schema import ORDER_CHANGES, ORDER_EXTRACT, SALES_ORDERS, Table
 from tillbook.streaming import ingest, metrics
 from tillbook.streaming.runner import read_inbox
@@ -84,6 +85,25 @@ def test_the_audit_trail_continues_across_batches(feed):
     assert by_key(log, "log_id", "old_sales", "new_sales") == {1: (100, 5), 2: (5, 6), 3: (6, 7)}
 
 
+@pytest.mark.parametrize("job", [ingest.stream_apply_changes, ingest.stream_audit_log])
+def test_a_batch_writes_only_the_lines_that_it_touches(feed, job):
+    stored = stocked(feed.warehouse, list(map(line, range(50)))).snapshot().tables["sales_orders"].paths
+    written = feed.to(job, ORDER_CHANGES, "sales_orders_amendments").deliver(sets_sales(1, 7, 5))
+    assert in_order(written, "row_id") == [7]
+    assert feed.warehouse.snapshot().tables["sales_orders"].paths == stored
+
+
+def test_a_change_from_outside_the_stream_is_kept(feed):
+    feed.to(ingest.stream_apply_changes, ORDER_CHANGES, names.CHANGE_JOURNAL).deliver(sets_sales(5, 1, 55))
+    with feed.warehouse.transaction() as tx:
+        update_rows(tx, SALES_ORDERS, "row_id = 1", {"quantity": 3})
+    too_late = request(2, "update", row_id=1, quantity=9, set_columns=["quantity"])
+    journal = feed.deliver(sets_sales(8, 1, 88), sets_sales(5, 1, 55), too_late)
+    assert in_order(journal.where("is_superseded"), "change_id") == [2]
+    feed.deliver(sets_sales(7, 1, 77))
+    assert in_order(feed.warehouse.star().sales_orders, "sales", "quantity") == [(88, 3)]
+
+
 def test_the_dashboard_counts_orders_and_customers_once_across_batches(feed):
     figures = ["total_orders", "unique_customers", "total_sales", "avg_profit_margin_pct"]
     feed.to(metrics.stream_kpi_dashboard, SALES_ORDERS, names.LIVE_DASHBOARD)

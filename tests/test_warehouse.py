@@ -1,17 +1,32 @@
-"""Versions appear whole, changes rewrite few files, and nothing that the library didn't make is touched."""
+"""Versions appear whole, reports and changes keep to their years, and nothing that the library didn't make is touched."""
 
 from __future__ import annotations
 
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import Crash, as_if_large, by_key, frame, in_order, line, shop, shop_folder, write_rows
+from tests.helpers import (
+    Crash,
+    as_if_large,
+    by_key,
+    frame,
+    in_order,
+    line,
+    record,
+    request,
+    shop,
+    shop_folder,
+    write_rows,
+)
 from tillbook import Warehouse, read_star
-from tillbook.jobs import publish, setup
-from tillbook.jobs.statements import delete_rows
+from tillbook.jobs import load, maintain, publish, setup
+from tillbook.jobs.statements import delete_rows, update_rows
+from tillbook.plans.reports import sales_report
 from tillbook.runtime.scratch import materialize, scratch_path, temporary_scratch
-from tillbook.schema import SALES_ORDERS, STAR_TABLES
+from tillbook.schema import ORDER_CHANGES, ORDER_EXTRACT, SALES_ORDERS, STAR_TABLES
 from tillbook.sources.tables import open_tables
 from tillbook.sources.warehouse import ConcurrentWriteError, UnknownTableError
 
@@ -47,17 +62,69 @@ def test_a_column_cannot_change_its_type(spark, warehouse):
         tx.append("numbers", spark.sql("select 'one' as id"))
 
 
-def test_an_upsert_into_a_large_table_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+@pytest.fixture
+def four_years(spark, tmp_path) -> Warehouse:
+    """A loaded warehouse with one line in each year from 2014 to 2017, whose row id is that year."""
     warehouse = Warehouse(spark, str(tmp_path / "odd name [1] 100%"))
+    records = [record(year, order_date=f"6/1/{year}") for year in range(2014, 2018)]
     with warehouse.transaction() as tx:
-        tx.replace("numbers", spark.range(0, 40, numPartitions=4).selectExpr("id", "'old' as state"))
-    with as_if_large(spark), warehouse.transaction() as tx:
-        tx.upsert("numbers", spark.range(35, 45).selectExpr("id", "'new' as state"), "id")
-    assert len(set(tx.read("numbers").inputFiles()) & set(tx.base.read("numbers").inputFiles())) == 3
-    assert by_key(tx.read("numbers"), "id", "state") == {n: "old" if n < 35 else "new" for n in range(45)}
+        load.load_files(tx, frame(spark, ORDER_EXTRACT, records))
+    return warehouse
 
 
-def test_adopted_files_are_told_apart_whatever_their_names(spark, warehouse, tmp_path):
+def years_in(paths) -> set[int]:
+    return set(map(int, re.findall(r"order_year=(\d+)", " ".join(paths))))
+
+
+def test_a_report_and_a_refresh_open_only_their_year(four_years, monkeypatch):
+    assert years_in(sales_report(four_years.star(), date(2016, 1, 1), date(2016, 12, 31)).inputFiles()) == {2016}
+    opened, write = [], Warehouse.write
+
+    def spying(self, name, rows):
+        opened.extend(rows.inputFiles())
+        return write(self, name, rows)
+
+    with four_years.transaction() as tx:
+        publish.refresh_dashboard(tx)
+        monkeypatch.setattr(Warehouse, "write", spying)
+        publish.refresh_dashboard(tx, [2015])
+    assert years_in(opened) == {2015}
+
+
+def test_changes_replace_only_the_years_that_hold_their_lines(spark, four_years):
+    moving = [request(1, "delete", row_id=2014), request(2, "insert") | line(2014, sales=1)]
+    changes = {
+        2014: lambda tx: maintain.apply_requests(tx, SALES_ORDERS, frame(spark, ORDER_CHANGES, moving)),
+        2015: lambda tx: maintain.upsert_snapshot(tx, frame(spark, SALES_ORDERS, [line(2015, sales=2)])),
+        2017: lambda tx: update_rows(tx, SALES_ORDERS, "row_id = 2017", {"order_date": date(2013, 1, 1)}),
+        2016: lambda tx: delete_rows(tx, SALES_ORDERS, "row_id = 2016"),
+    }
+    for year, change in changes.items():
+        with four_years.transaction() as tx:
+            change(tx)
+        before, after = (set(state.tables[SALES_ORDERS.name].paths) for state in (tx.base, tx))
+        assert years_in(before - after) == {year}
+        assert all(re.search(r"/order_year=\d+$", path) for path in after)
+    found = by_key(four_years.star().sales_orders, "row_id", "year(order_date)", "sales")
+    assert found == {2014: (2016, 1), 2015: (2016, 2), 2017: (2013, 100)}
+
+
+def test_amendments_show_at_once_and_the_next_write_folds_them_in(spark, four_years, warehouse):
+    for sales in (1, 2):
+        with four_years.transaction() as tx:
+            keys = spark.range(2014, 2016).toDF("row_id")
+            tx.amend(SALES_ORDERS.name, keys, frame(spark, SALES_ORDERS, [line(2015, sales=sales)]))
+    assert tx.tables[SALES_ORDERS.name] == tx.base.tables[SALES_ORDERS.name]
+    assert in_order(sales_report(tx.star(), date(2016, 1, 1), date(2016, 12, 31)), "total_sales") == [102]
+
+    for copy in (warehouse.adopt(four_years.snapshot()), four_years):
+        with copy.transaction() as tx:
+            tx.append(SALES_ORDERS.name, frame(spark, SALES_ORDERS, [line(2014, sales=3)]))
+        assert by_key(tx.star().sales_orders, "row_id", "sales") == {2014: 3, 2015: 2, 2016: 100, 2017: 100}
+        assert "sales_orders_amendments" not in tx.tables
+
+
+def test_adopted_files_are_read_whatever_their_names(spark, warehouse, tmp_path):
     (tmp_path / "sales_orders.parquet").mkdir()
     for number, name in enumerate(["a b+c", "100% [é]", "plain"]):
         write_rows(str(tmp_path / "sales_orders.parquet" / name), SALES_ORDERS, [line(number), line(number + 10)])

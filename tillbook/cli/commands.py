@@ -154,7 +154,7 @@ def cluster(spark: SparkSession, location: str, destination: str) -> None:
 
 
 def compact(spark: SparkSession, location: str, table: str) -> None:
-    """Rewrite a table as evenly sized files in key order, so that later changes touch few files."""
+    """Rewrite a table as evenly sized files in key order, folding in the rows that streams have amended."""
     with Warehouse.existing(spark, location).transaction() as tx:
         layout.compact(tx, table)
 

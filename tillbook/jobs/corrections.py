@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs import names
 from tillbook.jobs.audit import log_changes
+from tillbook.operators.components import relabel
 from tillbook.operators.lookup import lookup
 from tillbook.plans.audit import undone_lines
 from tillbook.runtime.scratch import materialize
@@ -20,7 +21,7 @@ from tillbook.sources.warehouse import Transaction
 def undo_sales_changes(
     tx: Transaction, since: datetime, changed_at: datetime | None = None, changed_by: str | None = None
 ) -> None:
-    """Give lines back the sales and profit that they had before their first logged change from `since` on.
+    """Take back what the changes logged from `since` on did to the sales and profit of their lines.
 
     See `undone_lines` for the lines that are left alone. The undoing is audited like any other
     change, and running it again changes nothing.
@@ -29,7 +30,7 @@ def undo_sales_changes(
     amounts = undone.withColumnsRenamed({"sales": "new_sales", "profit": "new_profit"})
     concurrently(
         tx.spark,
-        lambda: tx.upsert(SALES_ORDERS.name, undone.drop("old_sales", "old_profit"), SALES_ORDERS.key),
+        lambda: tx.upsert(SALES_ORDERS.name, undone.drop("old_sales", "old_profit"), SALES_ORDERS.key, undone),
         lambda: log_changes(tx, amounts, changed_at, changed_by),
     )
 
@@ -39,7 +40,7 @@ def merge_accounts(tx: Transaction, groups: DataFrame) -> DataFrame:
 
     The others' lines move to that survivor, and then they are deleted, so no line is ever without its
     customer. Returns each merged account with its `survivor_id` and `lines_moved`. Those rows are also
-    added to the table `account_merges`.
+    added to the table `account_merges`, by which later loads send a merged account's lines to its survivor.
     """
     stored = materialize(groups.select("customer_id", "group_id").join(tx.rows(CUSTOMERS), "customer_id", "left_semi"))
     survivors = stored.groupBy("group_id").agg(F.min("customer_id").alias("survivor_id"))
@@ -47,10 +48,23 @@ def merge_accounts(tx: Transaction, groups: DataFrame) -> DataFrame:
     moving = materialize(lookup(tx.read(SALES_ORDERS.name), merged, "customer_id"))
     moved = moving.withColumn("customer_id", F.col("survivor_id")).drop("survivor_id")
     counts = moving.groupBy("customer_id").agg(F.count("*").alias("lines_moved"))
-    *_, report = concurrently(
+    report = merged.join(counts, "customer_id", "left").fillna({"lines_moved": 0})
+    *_, recorded = concurrently(
         tx.spark,
-        lambda: tx.upsert(SALES_ORDERS.name, moved, SALES_ORDERS.key),
+        lambda: tx.upsert(SALES_ORDERS.name, moved, SALES_ORDERS.key, moving),
         lambda: tx.delete(CUSTOMERS.name, merged.select(CUSTOMERS.key)),
-        lambda: tx.append(names.ACCOUNT_MERGES, merged.join(counts, "customer_id", "left").fillna({"lines_moved": 0})),
+        lambda: _record_merges(tx, merged, report),
     )
-    return report
+    return recorded
+
+
+def _record_merges(tx: Transaction, merged: DataFrame, report: DataFrame) -> DataFrame:
+    """Keep one row per merged account, whose survivor is never merged itself."""
+
+    def redirected(earlier: DataFrame) -> DataFrame:
+        successors = merged.selectExpr("customer_id as vertex", "survivor_id as label")
+        return relabel(earlier.join(merged, "customer_id", "left_anti"), successors, "survivor_id")
+
+    if names.ACCOUNT_MERGES in tx.tables:
+        tx.rewrite(names.ACCOUNT_MERGES, redirected)
+    return tx.append(names.ACCOUNT_MERGES, report)

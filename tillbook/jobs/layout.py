@@ -87,11 +87,11 @@ class ClusteredTables:
 
 
 def compact(tx: Transaction, name: str) -> None:
-    """Rewrite a warehouse table as evenly sized files in the order of its first column.
+    """Rewrite a warehouse table, with its amendments, as evenly sized files in the order of its first column.
 
-    Appends leave many small files, and joins scatter keys. In key order, a later change finds its
-    rows in few files and rewrites only those.
+    Appends leave many small files, and joins scatter keys. In key order, a lookup skips most files by
+    their statistics. Order lines are arranged year by year.
     """
     rows = tx.read(name)
-    order = rows.columns[:2]
+    order = [F.year("order_date"), SALES_ORDERS.key] if name == SALES_ORDERS.name else rows.columns[:2]
     tx.replace(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))

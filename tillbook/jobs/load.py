@@ -3,7 +3,7 @@
 Every load validates before it writes, never changes a stored row, and skips keys that are stored or
 came earlier in the delivery, so loading a delivery again is harmless. Invalid records go to the
 `quarantine` table as they were received, with their faults. Each added row names its source in the
-lineage column `file_name`.
+lineage column `file_name`. Lines of an account that was merged go to its survivor.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.jobs import names
+from tillbook.operators.components import relabel
 from tillbook.operators.keys import absent, first_rows, matching, union_all
 from tillbook.operators.lookup import lookup
 from tillbook.plans import normalize
@@ -53,10 +54,12 @@ def load_files(tx: Transaction, extract: DataFrame) -> None:
 
     One scan validates all fields. After it, each table reads just its own columns of the extract.
     """
-    invalid = materialize(invalid_records(extract))
+    invalid = materialize(invalid_records(_with_content_hash(extract)))
     refused = tx.replace(names.REFUSED_FILES, invalid.groupBy("file_name").agg(F.count("*").alias("invalid_rows")))
     accepted = typed_records(lookup(extract, refused, "file_name", "left_anti"))
-    concurrently(tx.spark, lambda: _add_absent_rows(tx, accepted), lambda: _append_new(tx, names.QUARANTINE, invalid))
+    concurrently(
+        tx.spark, lambda: _add_absent_rows(tx, accepted), lambda: _append_new(tx, names.QUARANTINE, invalid, extract)
+    )
 
 
 def load_valid_rows(tx: Transaction, extract: DataFrame, account: bool = True) -> None:
@@ -65,13 +68,13 @@ def load_valid_rows(tx: Transaction, extract: DataFrame, account: bool = True) -
     With `account`, the table `load_outcomes` tells for each record what became of it when it was
     first delivered: 'quarantined', 'already_stored', 'repeated' or 'loaded'.
     """
-    lines_before = tx.rows(SALES_ORDERS)
+    lines_before, hashed = tx.rows(SALES_ORDERS), _with_content_hash(extract)
     valid, invalid = concurrently(
         tx.spark,
-        lambda: materialize(checked_records(extract)).where("is_valid"),
-        lambda: materialize(invalid_records(extract)),
+        lambda: materialize(checked_records(hashed)).where("is_valid"),
+        lambda: materialize(invalid_records(hashed)),
     )
-    steps = [lambda: _add_absent_rows(tx, valid), lambda: _append_new(tx, names.QUARANTINE, invalid)]
+    steps = [lambda: _add_absent_rows(tx, valid), lambda: _append_new(tx, names.QUARANTINE, invalid, extract)]
     if account:
         steps.append(lambda: _append_new(tx, names.LOAD_OUTCOMES, _outcomes(valid, invalid, lines_before), extract))
     concurrently(tx.spark, *steps)
@@ -120,6 +123,9 @@ def _add_absent_rows(
 ) -> dict[Table, DataFrame]:
     """Add what valid records newly define to the four tables, and return the added rows of each."""
     before, added = tx.star(), {}
+    if names.ACCOUNT_MERGES in tx.tables:
+        survivors = tx.read(names.ACCOUNT_MERGES).selectExpr("customer_id as vertex", "survivor_id as label")
+        records = relabel(records, survivors, "customer_id")
 
     def add(table: Table, rows: DataFrame) -> None:
         added[table] = tx.append(table.name, rows)
@@ -139,13 +145,13 @@ def _add_absent_rows(
 
 def _load_group(tx: Transaction, extract: DataFrame, group: DataFrame) -> None:
     """Load the files of `group` as if one after the other, and add their rows to the manifest."""
-    invalid = materialize(lookup(invalid_records(extract), group, "file_name", "left_semi"))
+    invalid = materialize(lookup(invalid_records(_with_content_hash(extract)), group, "file_name", "left_semi"))
     sound_files = materialize(group.join(invalid.select("file_name").distinct(), "file_name", "left_anti"))
     accepted = typed_records(lookup(extract, sound_files, "file_name"))
     added, _ = concurrently(
         tx.spark,
         lambda: _add_absent_rows(tx, accepted, order_by=["first_record_no", "record_no"]),
-        lambda: _append_new(tx, names.QUARANTINE, invalid),
+        lambda: _append_new(tx, names.QUARANTINE, invalid, extract),
     )
     tallied = {"invalid_rows": invalid} | {name: added[table] for table, name in _ADDED_COUNTS.items()}
     counts = ["rows_read", *tallied]
@@ -160,7 +166,8 @@ def _load_group(tx: Transaction, extract: DataFrame, group: DataFrame) -> None:
 
 def _outcomes(valid: DataFrame, invalid: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """What becomes of each record. A row id's winning record is its first, or none if the id is stored."""
-    valid = valid.select("record_no", "file_name", "row_id")
+    origin = ["record_no", "file_name", "content_hash"]
+    valid = valid.select(*origin, "row_id")
     claims = union_all([valid, matching(stored_lines.select("row_id"), valid, ["row_id"])])
     contested = (
         claims.groupBy("row_id")
@@ -170,13 +177,26 @@ def _outcomes(valid: DataFrame, invalid: DataFrame, stored_lines: DataFrame) ->
     outcome = "if(claims is null or record_no = winner, 'loaded', if(winner is null, 'already_stored', 'repeated'))"
     judged = lookup(valid, materialize_if_large(contested), "row_id", "left").withColumn("outcome", F.expr(outcome))
     quarantined = invalid.selectExpr(
-        "record_no", "file_name", "'quarantined' as outcome", "array_join(faults.column_name, ',') as bad_columns"
+        *origin, "'quarantined' as outcome", "array_join(faults.column_name, ',') as bad_columns"
     )
-    return union_all([judged, quarantined]).select("record_no", "file_name", "outcome", "row_id", "bad_columns")
+    return union_all([judged, quarantined]).select(*origin, "outcome", "row_id", "bad_columns")
+
 
+def _with_content_hash(extract: DataFrame) -> DataFrame:
+    """Hash each record as it was received. Null counts as empty text, so that values can't slide between fields."""
+    texts = [name for name, kind in extract.dtypes if kind == "string"]
+    return extract.withColumn("content_hash", F.xxhash64(*(F.coalesce(name, F.lit("")) for name in sorted(texts))))
 
-def _append_new(tx: Transaction, name: str, rows: DataFrame, keys_from: DataFrame | None = None) -> None:
-    """Add rows about records to a table, except about records that an earlier delivery brought."""
+
+def _append_new(tx: Transaction, name: str, rows: DataFrame, extract: DataFrame) -> None:
+    """Add rows about records of `extract` to a table, except about records that an earlier delivery brought.
+
+    A record is known by its file, its content and its `position` in that file, which doesn't depend on
+    the other files of a delivery. Its `record_no` serves too, for a file that is delivered in parts.
+    """
+    starts = materialize_if_large(extract.groupBy("file_name").agg(F.min("record_no").alias("position")))
+    rows = lookup(rows, starts, "file_name", "left", extract).withColumn("position", F.expr("record_no - position"))
     if name in tx.tables:
-        rows = absent(rows, tx.read(name), ["record_no", "file_name"], keys_from)
+        for place in ("position", "record_no"):
+            rows = absent(rows, tx.read(name), ["file_name", place, "content_hash"], keys_from=starts)
     tx.append(name, rows)

@@ -34,7 +34,7 @@ def apply_requests(
     """Apply the requests with one of `ops` to `table` as if each ran in turn. See `judge_requests`.
 
     A request that breaks a rule is refused alone. Updates that change a line's sales are audited.
-    Only the files that hold a changed row are rewritten.
+    Of the order lines, only the years that hold a changed line are rewritten.
     """
     if table.name not in tx.tables:
         tx.create(table)
@@ -45,12 +45,26 @@ def apply_requests(
             tx.append(table.name, judged.where(changes.ACCEPTED).select(*table.columns, "change_id"))
             return
         patch = materialize_if_large(changes.net_patch(table, judged))
-        touched = judged.where("outcome in ('updated', 'deleted')").select(table.key)
-        tx.rewrite(table.name, touched, lambda stored: changes.apply_patch(table, stored, patch))
+        touched = judged.where("outcome in ('updated', 'deleted')").selectExpr("stored_date as order_date")
+        tx.rewrite(table.name, lambda stored: changes.apply_patch(table, stored, patch), touched)
 
     concurrently(tx.spark, change_table, lambda: _record(tx, table, judged))
 
 
+def amend_lines(tx: Transaction, requests: DataFrame, ops: Sequence[str] = changes.OPS) -> None:
+    """Like `apply_requests` on the order lines, for a few requests at a time: only the changed lines are written."""
+    if SALES_ORDERS.name not in tx.tables:
+        tx.create(SALES_ORDERS)
+    named = materialize(tx.read(SALES_ORDERS.name, requests.select("row_id")))
+    judged = _judge(tx, tx.star().replace(sales_orders=named), SALES_ORDERS, requests, ops, by_op=False)
+
+    def change_lines() -> None:
+        patch = materialize(changes.net_patch(SALES_ORDERS, judged))
+        tx.amend(SALES_ORDERS.name, patch.select("row_id"), changes.apply_patch(SALES_ORDERS, named, patch))
+
+    concurrently(tx.spark, change_lines, lambda: _record(tx, SALES_ORDERS, judged))
+
+
 def refused_requests(snapshot: Snapshot) -> DataFrame:
     """The requests that changed nothing, with the reason as their `outcome`."""
     return snapshot.read(names.REQUEST_LOG).where(f"not {changes.ACCEPTED}")
@@ -79,7 +93,8 @@ def upsert_snapshot(
     differences = tx.replace(names.LAST_UPSERT, snapshot_differences(tx.star(), snapshot))
     accepted = differences.where("action != 'refused'").select(*SALES_ORDERS.columns)
     refused = differences.where("action = 'refused'").select(*SALES_ORDERS.columns, "reason")
-    amounts = differences.where("action = 'updated'").selectExpr(
+    updated = differences.where("action = 'updated'")
+    amounts = updated.selectExpr(
         "row_id",
         "before.sales as old_sales",
         "sales as new_sales",
@@ -88,7 +103,7 @@ def upsert_snapshot(
     )
     concurrently(
         tx.spark,
-        lambda: tx.upsert(SALES_ORDERS.name, accepted, "row_id"),
+        lambda: tx.upsert(SALES_ORDERS.name, accepted, "row_id", updated.select("before.order_date")),
         lambda: tx.upsert(names.REFUSED_LINES, refused, "row_id"),
         lambda: audit.log_changes(tx, amounts, changed_at, changed_by),
     )

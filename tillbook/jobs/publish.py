@@ -15,7 +15,7 @@ from tillbook.jobs import names
 from tillbook.jobs.maintain import upsert_snapshot
 from tillbook.plans import reports, sketches
 from tillbook.plans.analysis import standard_reports
-from tillbook.runtime.scratch import materialize, temporary_scratch
+from tillbook.runtime.scratch import materialize, session_scratch, temporary_scratch
 from tillbook.runtime.session import concurrently
 from tillbook.schema import Star
 from tillbook.sources.warehouse import Transaction, Warehouse
@@ -26,12 +26,13 @@ _EDITION = "report_edition"
 def snapshot_report(report: DataFrame, name: str, keep_existing: bool = False) -> DataFrame:
     """Freeze a report as the temporary view `name`, and return what that view now holds.
 
-    Later changes to the base tables don't show in it. With `keep_existing`, an earlier snapshot of
-    that name stays and `report` is not computed.
+    Later changes to the base tables don't show in it, and it outlasts a transaction in which it is
+    taken. With `keep_existing`, an earlier snapshot of that name stays and `report` is not computed.
     """
     spark = report.sparkSession
     if not (keep_existing and spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary):
-        materialize(report).createOrReplaceTempView(name)
+        with session_scratch():
+            materialize(report).createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -50,7 +51,7 @@ def refresh_dashboard(tx: Transaction, years: Collection[int] | None = None) ->
         tx.replace(names.DASHBOARD, reports.kpi_figures(reports.kpi_cells(star)))
     elif years:
         kept = tx.read(names.DASHBOARD).where(~F.col("year").isin(*years))
-        redone = reports.kpi_figures(reports.kpi_cells(star, star.sales_orders.where(ordered_in(years))))
+        redone = reports.kpi_figures(reports.kpi_cells(star, star.lines_covering(years).where(ordered_in(years))))
         tx.replace(names.DASHBOARD, kept.unionByName(redone))
 
 

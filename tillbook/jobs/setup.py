@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.jobs import names
 from tillbook.operators.keys import union_all
 from tillbook.plans.constraints import check_star
-from tillbook.runtime.files import plain_path
+from tillbook.runtime.files import root_paths
 from tillbook.runtime.scratch import materialize
 from tillbook.runtime.session import concurrently
 from tillbook.schema import STAR_TABLES, Star
@@ -56,7 +56,7 @@ def write_star(star: Star, destination: Warehouse) -> DataFrame:
     for table in STAR_TABLES:
         if star[table].dtypes != [(field.name, field.type) for field in table.fields]:
             raise TypeError(f"{table.name} must have the columns {table.ddl}")
-        if any(f"{plain_path(file)}/".startswith(inside) for file in star[table].inputFiles()):
+        if any(f"{root}/".startswith(inside) or inside.startswith(f"{root}/") for root in root_paths(star[table])):
             raise ValueError(f"{destination.location} cannot be the destination: {table.name} is read from it")
 
     violations = materialize(check_star(star))

@@ -62,18 +62,20 @@ def update_rows(
     assigned = stored.where(where).withColumns(old_amounts | {name: F.lit(new) for name, new in assignments.items()})
     changed = materialize(_in_declared_types(assigned, table))
     _enforce_rules(tx, table, changed, others=stored.where(~hit), columns=list(assignments))
-    tx.upsert(table.name, changed.drop(*old_amounts), table.key)
+    touched = stored.where(where) if "order_date" in assignments else changed
+    tx.upsert(table.name, changed.drop(*old_amounts), table.key, touched)
     if audited:
         log_changes(tx, changed.withColumnsRenamed({name: f"new_{name}" for name in audited}), changed_at, changed_by)
 
 
 def delete_rows(tx: Transaction, table: Table, where: Column | str) -> None:
     """Remove the matching rows, unless another table still points at one of them. The audit log stays."""
-    doomed = materialize(tx.read(table.name).where(where).select(table.key))
+    located_by = [name for name in table.columns if name in (table.key, "order_date")]
+    doomed = materialize(tx.read(table.name).where(where).select(*located_by))
     for child in children_of(table):
         in_use = matching(tx.rows(child).select(table.key).distinct(), doomed, [table.key])
         enforce(_as_violations(in_use, table, table.key, "still_in_use"))
-    tx.delete(table.name, doomed)
+    tx.delete(table.name, doomed.select(table.key), doomed)
 
 
 def _holds(where: Column | str) -> Column:

@@ -57,11 +57,14 @@ def judge_requests(
 
     Turns go by `change_id`; with `by_op`, all inserts come first and all deletes last. The
     outcome is 'inserted', 'updated' or 'deleted', or else the reason for the refusal. Requests on
-    order lines also get the sales and profit before and after them, as `old_` and `new_` columns.
+    order lines also get the sales and profit before and after them, as `old_` and `new_` columns, and
+    the `stored_date`: the order date under which their line is stored, if it is.
     `keys_from` is a cheaper table that holds at least these requests, such as all that were delivered.
     """
     audited = AUDITED if table == SALES_ORDERS and "update" in ops else ()
-    stored = matching(star[table].selectExpr(table.key, *audited, "'stored' as op"), requests, [table.key], keys_from)
+    stored_date = "order_date" if table == SALES_ORDERS else "cast(null as date)"
+    described = star[table].selectExpr(table.key, *audited, "'stored' as op", f"{stored_date} as own_date")
+    stored = matching(described, requests, [table.key], keys_from)
     events = union_all(
         concurrently(
             requests.sparkSession,
@@ -75,7 +78,7 @@ def judge_requests(
     turn = F.expr(f"named_struct('phase', {phase}, 'change_id', change_id)")
     history = (
         OrderedRows.of(events, [turn], within=[table.key], cuts_from=keys_from)
-        .with_preceding(latest={"existed": F.expr(_EXISTS_AFTER)})
+        .with_preceding(latest={"existed": F.expr(_EXISTS_AFTER), "stored_date": F.col("own_date")})
         .transform(lambda rows: rows.withColumns({"turn": turn, "outcome": F.expr(_OUTCOME)}))
     )
     amounts = []
@@ -85,7 +88,7 @@ def judge_requests(
             amounts.append(f"before_{name}.value as old_{name}")
             amounts.append(f"coalesce({_assigned(name)}, before_{name}).value as new_{name}")
     request = ["change_id", "changed_at", "changed_by", "op", "set_columns", *table.columns]
-    return history.to_df().where("op != 'stored'").selectExpr(*request, "turn", "outcome", *amounts)
+    return history.to_df().where("op != 'stored'").selectExpr(*request, "turn", "outcome", "stored_date", *amounts)
 
 
 def net_patch(table: Table, judged: DataFrame) -> DataFrame:

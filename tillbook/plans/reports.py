@@ -126,7 +126,7 @@ def sales_report(star: Star, start: date, end: date) -> DataFrame:
 
 def sales_report_figures(star: Star, start: date, end: date) -> DataFrame:
     """Orders, quantity, sales, profit and mean discount per region and category, both dates included."""
-    in_range = star.sales_orders.where(F.col("order_date").between(start, end))
+    in_range = star.lines_covering(range(start.year, end.year + 1)).where(F.col("order_date").between(start, end))
     return (
         reported_lines(star, in_range)
         .groupBy("region_name", "category")

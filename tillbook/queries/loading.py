@@ -107,7 +107,7 @@ def load_with_quarantine(spark: SparkSession, folder: str, location: str | None
     warehouse = working_copy(spark, folder, location)
     with warehouse.transaction() as tx:
         load.load_valid_rows(tx, read_table(spark, folder, "order_extract"))
-    return warehouse.read(names.LOAD_OUTCOMES)
+    return warehouse.read(names.LOAD_OUTCOMES).select("record_no", "file_name", "outcome", "row_id", "bad_columns")
 
 
 def resume_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

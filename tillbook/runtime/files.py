@@ -38,6 +38,12 @@ class Location:
         system, path = self.resolve()
         system.mkdirs(path)
 
+    def subfolders(self, prefix: str) -> list[str]:
+        """The names in this folder that start with `prefix`, such as those of a table's partitions."""
+        system, path = self.resolve()
+        names = (entry.getPath().getName() for entry in system.listStatus(path))
+        return sorted(name for name in names if name.startswith(prefix))
+
     def read_text(self) -> str:
         system, path = self.resolve()
         stream = system.open(path)
@@ -79,6 +85,16 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
 
 
+def root_paths(rows: DataFrame) -> list[str]:
+    """The paths that were named to the readers behind `rows`. The files under them are not asked for."""
+    inputs, paths = rows._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in map(inputs.apply, range(inputs.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            paths += [plain_path(roots.apply(index).toUri().toString()) for index in range(roots.size())]
+    return paths
+
+
 def plain_path(uri: str) -> str:
     """One unescaped spelling for the file URIs that Spark reports in several spellings."""
     parts = urlsplit(uri)

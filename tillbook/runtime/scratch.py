@@ -6,6 +6,7 @@ steps read single columns, and has a known size, which decides whether it may be
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -23,14 +24,16 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. A local session without one gets its own, until Python exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tillbook-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -41,10 +44,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Make a new folder for the block's intermediate results and remove it afterwards.
-
-    That folder is the only thing that the library ever removes.
-    """
+    """Make a new folder for the block's intermediate results and remove it afterwards."""
     own_folder = Location(spark, scratch_path(spark))
     system, path = own_folder.resolve()
     system.mkdirs(path)
@@ -56,6 +56,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         system.delete(path, True)
 
 
+@contextmanager
+def session_scratch() -> Iterator[None]:
+    """Keep the block's results for the whole session, even inside `temporary_scratch`."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return the stored copy, opened in `reader` or else in their own session."""
     spark = reader or rows.sparkSession

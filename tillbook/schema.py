@@ -5,7 +5,7 @@ Parquet enforces no constraints, so every check, load and change derives its rul
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -185,17 +185,24 @@ def children_of(parent: Table) -> list[Table]:
 
 
 class Star:
-    """The five warehouse tables as DataFrames. `read` opens a table the first time it is needed."""
+    """The five warehouse tables as DataFrames.
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    `read` opens a table the first time it is needed. Given order years, it may leave out the lines of others.
+    """
+
+    def __init__(self, read: Callable[[Table, frozenset[int] | None], DataFrame]):
         self._read = cache(read)
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._read(table)
+        return self._read(table, None)
 
     def replace(self, **frames: DataFrame) -> Star:
         """The same tables, but with the given DataFrames in place of those of their names."""
-        return Star(lambda table: frames[table.name] if table.name in frames else self[table])
+        return Star(lambda table, years: frames[table.name] if table.name in frames else self._read(table, years))
+
+    def lines_covering(self, years: Iterable[int]) -> DataFrame:
+        """At least the order lines of `years`, opening no partition of another year. Filter them by date."""
+        return self._read(SALES_ORDERS, frozenset(years))
 
     @property
     def regions(self) -> DataFrame:

@@ -1,9 +1,11 @@
 """A folder of Parquet tables that change together or not at all.
 
-Data files are written once and never altered. A version is one small JSON file that lists the paths
+Data folders are written once and never altered. A version is one small JSON file that lists the folders
 of every table, so publishing it switches all tables at once, and a job that dies earlier changes no
 table. A version also carries marks, with which a job records its progress in the same step as its
 effect: that is what makes restarts safe. Earlier versions stay readable. Use one writer at a time.
+
+Order lines are partitioned by order year, so reports open, and changes replace, only their own years.
 """
 
 from __future__ import annotations
@@ -11,23 +13,24 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
-from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators.keys import matching, union_all
-from tillbook.runtime.files import Location, plain_path, read_parquet
-from tillbook.runtime.scratch import temporary_scratch
-from tillbook.runtime.sizes import reads_little
-from tillbook.schema import STAR_TABLES, Star, Table
+from tillbook.operators.keys import last_rows, matching, union_all
+from tillbook.runtime.files import Location, read_parquet
+from tillbook.runtime.scratch import materialize, temporary_scratch
+from tillbook.schema import SALES_ORDERS, STAR_TABLES, Star, Table
 
 logger = logging.getLogger(__name__)
 
+_YEAR = "order_year"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this transaction began."""
@@ -38,7 +41,7 @@ class UnknownTableError(LookupError):
 
 
 class StoredTable(NamedTuple):
-    """The column types of a table, by name, and the Parquet files or folders that hold its rows."""
+    """The column types of a table, by name, and the Parquet folders that hold its rows."""
 
     types: dict[str, str]
     paths: list[str]
@@ -51,6 +54,12 @@ class StoredTable(NamedTuple):
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, ", ".join(f"`{name}` {kind}" for name, kind in self.types.items()), *self.paths)
 
+    def in_years(self, years: Container[int] | None) -> StoredTable:
+        """The folders that may hold lines of `years`, or all of them."""
+        if years is None:
+            return self
+        return self._replace(paths=[path for path in self.paths if (year := _year_of(path)) is None or year in years])
+
 
 class Snapshot:
     """The tables and marks of one version. Later versions don't show in it."""
@@ -61,16 +70,23 @@ class Snapshot:
         self.tables = dict(tables)
         self.marks = dict(marks)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as stored, with the lineage columns (`file_name`, `change_id`) that jobs have added."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table as stored, with the lineage columns (`file_name`, `change_id`) that jobs have added.
+
+        With `keys`, only the rows that have one of them, which spares all others the join with amendments.
+        """
         if name not in self.tables:
             raise UnknownTableError(f"no table {name!r}; the warehouse holds {sorted(self.tables)}")
-        return self.tables[name].read(self.spark)
+        rows = self.tables[name].read(self.spark)
+        return self._amended(name, rows if keys is None else matching(rows, keys, keys.columns), keys)
 
-    def rows(self, table: Table) -> DataFrame:
-        """The declared columns of a table, which counts as empty until something is stored in it."""
-        paths = self.tables[table.name].paths if table.name in self.tables else []
-        return read_parquet(self.spark, table.ddl, *paths)
+    def rows(self, table: Table, years: Container[int] | None = None) -> DataFrame:
+        """The declared columns of a table, which counts as empty until something is stored in it.
+
+        With `years`, the folders of other order years are left unopened.
+        """
+        paths = self.tables[table.name].in_years(years).paths if table.name in self.tables else []
+        return self._amended(table.name, read_parquet(self.spark, table.ddl, *paths))
 
     def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows that a table has gained since an earlier version, provided that it was only appended to."""
@@ -89,6 +105,16 @@ class Snapshot:
         """The five warehouse tables as they are now."""
         return Star(Snapshot(self.spark, self.version, self.tables, self.marks).rows)
 
+    def _amended(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        if _amendments(name) not in self.tables:
+            return rows
+        latest = self._latest_amendments(name, keys)
+        return rows.join(latest, rows.columns[0], "left_anti").union(latest.where("not is_gone").select(*rows.columns))
+
+    def _latest_amendments(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        amendments = self.read(_amendments(name), keys)
+        return last_rows(amendments, amendments.columns[0], ["amended_in"]).drop("amended_in")
+
 
 class Transaction(Snapshot):
     """The next version in the making. It reads its own writes; nobody else sees them before the commit."""
@@ -101,47 +127,71 @@ class Transaction(Snapshot):
 
     def create(self, table: Table) -> None:
         """Define an empty table with its declared columns, in place of any table of that name."""
+        self.drop(table.name)
         self.tables[table.name] = StoredTable.of(table)
 
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)
+        self.tables.pop(_amendments(name), None)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         self.tables[name] = self._warehouse.write(name, rows)
+        self.tables.pop(_amendments(name), None)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, and any new columns of theirs, to a table. Returns the added rows as stored."""
+        self.fold_in_amendments(name)
         added = self._warehouse.write(name, rows)
         with self._lock:
             self.tables[name] = _combine(self.tables.get(name, StoredTable({}, [])), added)
         return added.read(self.spark)
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of `keys` by `change` of their rows, and keep the other files.
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame], touched: DataFrame | None = None) -> None:
+        """Replace a table by `change` of its rows.
 
-        A small table is rewritten whole, which costs less than the search and leaves fewer files.
+        For the order lines, `touched` may give the stored `order_date` of each line that changes or
+        goes. The folders of all other years are then kept, and `change` doesn't see their lines.
         """
-        table, stored = self.tables[name], self.read(name)
-        touched, kept = table.paths, []
-        if table.paths and not reads_little(stored):
-            touched, kept = _split_files(stored, keys)
-        changed = change(StoredTable(table.types, touched).read(self.spark))
-        self.tables[name] = _combine(StoredTable(table.types, kept), self._warehouse.write(name, changed))
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take the rows with any of the distinct `keys` out of a table."""
-        self.rewrite(name, keys, lambda stored: stored.join(keys, keys.columns, "left_anti"))
-
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        self.fold_in_amendments(name)
+        table = affected = self.tables[name]
+        if touched is not None and any(_year_of(path) is not None for path in table.paths):
+            affected = table.in_years({row[0] for row in touched.select(F.year("order_date")).distinct().collect()})
+        kept = table._replace(paths=[path for path in table.paths if path not in affected.paths])
+        self.tables[name] = _combine(kept, self._warehouse.write(name, change(affected.read(self.spark))))
+
+    def delete(self, name: str, keys: DataFrame, touched: DataFrame | None = None) -> None:
+        """Take the rows with any of the distinct `keys` out of a table. See `rewrite` for `touched`."""
+        self.rewrite(name, lambda stored: stored.join(keys, keys.columns, "left_anti"), touched)
+
+    def upsert(self, name: str, rows: DataFrame, key: str, touched: DataFrame | None = None) -> None:
         """Store `rows` in place of the rows with their keys, or in addition where there are none."""
-        keys = rows.select(key)
         if name in self.tables:
-            self.rewrite(name, keys, lambda stored: union_all([stored.join(keys, key, "left_anti"), rows]))
+            self.rewrite(name, lambda stored: union_all([stored.join(rows, key, "left_anti"), rows]), touched)
         else:
             self.replace(name, rows)
 
+    def amend(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Let `rows` stand for the distinct `keys`, values of the table's first column. Keys without a row are gone.
+
+        Only these rows are written, to the side table `<name>_amendments`, which readers combine with
+        the table. That suits the small batches of a stream, one per transaction. Any other write to
+        the table folds its amendments in.
+        """
+        states = keys.join(rows.withColumn("is_gone", F.lit(False)), keys.columns, "left").fillna({"is_gone": True})
+        self.append(_amendments(name), states.withColumn("amended_in", F.lit(self.version).cast("bigint")))
+        self.tables[name] = _combine(self.tables[name], StoredTable(dict(rows.dtypes), []))
+
+    def fold_in_amendments(self, name: str) -> None:
+        """Move a table's amendments, if it has any, into the table itself."""
+        if _amendments(name) in self.tables:
+            latest = materialize(self._latest_amendments(name))
+            keys, rows = latest.select(latest.columns[0]), latest.where("not is_gone").drop("is_gone")
+            self.drop(_amendments(name))
+            replaced = self.read(name, keys)
+            self.rewrite(name, lambda stored: union_all([stored.join(keys, keys.columns, "left_anti"), rows]), replaced)
+
 
 class Warehouse:
     """The versioned tables under `location`, which need not exist yet."""
@@ -208,17 +258,25 @@ class Warehouse:
         return True
 
     def adopt(self, source: Snapshot) -> Warehouse:
-        """Start from the five tables of `source`. Their unpartitioned files are shared, not copied or changed."""
+        """Start from the five tables of `source`. Their folders are shared, not copied or changed."""
         with self.transaction() as tx:
             for table in STAR_TABLES:
-                tx.tables[table.name] = source.tables.get(table.name, StoredTable.of(table))
+                tx.create(table)
+                for name in source.tables.keys() & {table.name, _amendments(table.name)}:
+                    tx.tables[name] = source.tables[name]
+                # Amendments are ordered by the versions of their own warehouse, which mean nothing in this one.
+                tx.fold_in_amendments(table.name)
         return self
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:
-        """Write data files, which stay invisible until a transaction lists them."""
-        path = str(self.location / "data" / name / uuid4().hex)
-        rows.write.parquet(path)
-        return StoredTable(dict(rows.dtypes), [path])
+        """Write data folders, which stay invisible until a transaction lists them."""
+        folder = self.location / "data" / name / uuid4().hex
+        if name != SALES_ORDERS.name:
+            rows.write.parquet(str(folder))
+            return StoredTable(dict(rows.dtypes), [str(folder)])
+        by_year = rows.withColumn(_YEAR, F.year("order_date")).sortWithinPartitions(_YEAR, SALES_ORDERS.key)
+        by_year.write.partitionBy(_YEAR).parquet(str(folder))
+        return StoredTable(dict(rows.dtypes), [str(folder / year) for year in folder.subfolders(f"{_YEAR}=")])
 
     def _version_file(self, version: int) -> Location:
         return self.location / "versions" / f"{version:012d}.json"
@@ -235,19 +293,14 @@ class Warehouse:
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
 
 
-def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The files of a table that hold any of `keys`, and the others.
+def _amendments(name: str) -> str:
+    return f"{name}_amendments"
+
 
-    Each row carries only a checksum of its file's name into the join. Files that happen to share a
-    checksum are all rewritten, which is harmless.
-    """
-    located = stored.selectExpr(*keys.columns, "crc32(_metadata.file_name) as file")
-    hit = {row.file for row in matching(located, keys, keys.columns).select("file").distinct().collect()}
-    checksums = {plain_path(uri): crc32(uri.rpartition("/")[2].encode()) for uri in stored.inputFiles()}
-    if not hit.issubset(checksums.values()):
-        raise RuntimeError("cannot tell which files hold the changed rows")
-    touched = {path for path, checksum in checksums.items() if checksum in hit}
-    return sorted(touched), sorted(checksums.keys() - touched)
+def _year_of(path: str) -> int | None:
+    """The order year of a partition's folder. Any other folder may hold any year."""
+    column, _, value = path.rpartition("/")[2].partition("=")
+    return int(value) if column == _YEAR and value.isdigit() else None
 
 
 def _combine(table: StoredTable, added: StoredTable) -> StoredTable:

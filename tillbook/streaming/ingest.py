@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs import load, maintain, names
-from tillbook.operators.keys import absent, matching, union_all, within_range
+from tillbook.operators.keys import absent, last_rows, union_all, within_range
 from tillbook.operators.lookup import lookup
 from tillbook.plans import changes
 from tillbook.runtime.scratch import materialize, materialize_if_large
@@ -30,7 +31,7 @@ def stream_audit_log(warehouse: Warehouse, requests: DataFrame, every: str | Non
     """Apply update requests that arrive in their order, and append an audit entry for each change of sales."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        maintain.apply_requests(tx, SALES_ORDERS, batch, ["update"])
+        maintain.amend_lines(tx, batch, ["update"])
 
     return write_batches(requests.where("op = 'update'"), warehouse, "audit_log", apply, every)
 
@@ -40,7 +41,10 @@ def stream_apply_changes(warehouse: Warehouse, requests: DataFrame, every: str |
 
     A late request can alter what became of later ones, so it cannot simply be applied on top. The
     job keeps a journal of requests and each touched line as it was before its first request. A batch
-    recomputes only the lines it names, from those two tables.
+    recomputes and writes only the lines it names, from those two tables.
+
+    If another job has changed a line since the stream last wrote it, the line starts afresh from its
+    present state. A late request from before that point is journalled as `is_superseded` and not applied.
     """
     return write_batches(requests.where("row_id is not null"), warehouse, "apply_changes", _recompute_lines, every)
 
@@ -49,20 +53,42 @@ def _recompute_lines(tx: Transaction, batch: DataFrame) -> None:
     if SALES_ORDERS.name not in tx.tables:
         tx.create(SALES_ORDERS)
     keys = materialize_if_large(batch.select("row_id").distinct())
-    history, first_touched = batch, keys
+    baselines = materialize(_baselines(tx, keys))
+    settled = baselines.select("row_id", "settled_through")
+
+    new, earlier = changes.distinct_requests(batch), []
     if names.CHANGE_JOURNAL in tx.tables:
         journal = within_range(tx.read(names.CHANGE_JOURNAL), keys, "row_id")
-        earlier = materialize_if_large(lookup(journal, keys, "row_id", "left_semi"))
-        history = union_all([batch, earlier])
-        first_touched = absent(keys, earlier.select("row_id").distinct(), ["row_id"])
+        earlier = [materialize_if_large(lookup(journal, keys, "row_id", "left_semi"))]
+        new = absent(new, earlier[0], ["change_id"], keys_from=batch)
+    is_settled = F.expr("(change_id <= settled_through) is true")
+    marked = lookup(new, settled, "row_id", keys_from=batch).withColumn("is_superseded", is_settled)
+    history = union_all([tx.append(names.CHANGE_JOURNAL, marked.drop("settled_through")), *earlier])
+
+    lines = baselines.where("baseline is not null").select("baseline.*")
+    requests = materialize_if_large(lookup(history, settled, "row_id").where(~is_settled))
+    judged = changes.judge_requests(tx.star().replace(sales_orders=lines), SALES_ORDERS, requests, keys_from=history)
+    current = changes.apply_patch(SALES_ORDERS, lines, materialize(changes.net_patch(SALES_ORDERS, judged)))
+    states = (
+        baselines.join(history.groupBy("row_id").agg(F.max("change_id").alias("seen_through")), "row_id")
+        .join(current.select("row_id", F.struct(*SALES_ORDERS.columns).alias("written")), "row_id", "left")
+        .withColumn("version", F.lit(tx.version).cast("bigint"))
+    )
     concurrently(
-        tx.spark,
-        lambda: tx.append(names.CHANGE_BASELINE, matching(tx.rows(SALES_ORDERS), first_touched, ["row_id"], keys)),
-        lambda: tx.append(names.CHANGE_JOURNAL, batch),
+        tx.spark, lambda: tx.amend(SALES_ORDERS.name, keys, current), lambda: tx.append(names.CHANGE_BASELINE, states)
     )
 
-    baseline = materialize_if_large(matching(tx.read(names.CHANGE_BASELINE), keys, ["row_id"]))
-    requests = materialize_if_large(changes.distinct_requests(history))
-    judged = changes.judge_requests(tx.star().replace(sales_orders=baseline), SALES_ORDERS, requests, keys_from=history)
-    current = changes.apply_patch(SALES_ORDERS, baseline, materialize(changes.net_patch(SALES_ORDERS, judged)))
-    tx.rewrite(SALES_ORDERS.name, keys, lambda stored: union_all([stored.join(keys, "row_id", "left_anti"), current]))
+
+def _baselines(tx: Transaction, keys: DataFrame) -> DataFrame:
+    """For each row id, the line that its requests start from, and the last request that this already reflects."""
+    stored = tx.read(SALES_ORDERS.name, keys).select("row_id", F.struct(*SALES_ORDERS.columns).alias("present"))
+    present = keys.join(stored, "row_id", "left")
+    if names.CHANGE_BASELINE not in tx.tables:
+        return present.selectExpr("row_id", "present as baseline", "cast(null as bigint) as settled_through")
+    known = last_rows(tx.read(names.CHANGE_BASELINE, keys), "row_id", ["version"])
+    is_as_written = "version is not null and written <=> present"
+    return present.join(known, "row_id", "left").selectExpr(
+        "row_id",
+        f"if({is_as_written}, baseline, present) as baseline",
+        f"if({is_as_written}, settled_through, seen_through) as settled_through",
+    )

@@ -132,7 +132,11 @@ def _from_amounts(*columns: str) -> list[Column]:
 
 
 def _merge_into(name: str, keys: Sequence[str], counts: Sequence[str]) -> Callable[[Transaction, DataFrame], None]:
-    """An upsert in which a batch's `counts` add to the stored ones and its other figures replace them."""
+    """An upsert in which a batch's `counts` add to the stored ones and its other figures replace them.
+
+    A table with a row per id grows with the business, so only its changed rows are written. A summary
+    over several keys, which the calendar and short lists bound, is rewritten.
+    """
 
     def apply(tx: Transaction, changed: DataFrame) -> None:
         figures = [
@@ -145,9 +149,11 @@ def _merge_into(name: str, keys: Sequence[str], counts: Sequence[str]) -> Callab
             both = union_all([stored.selectExpr("*", "false as is_fresh"), changed.selectExpr("*", "true as is_fresh")])
             return both.groupBy(*keys).agg(*figures)
 
-        if name in tx.tables:
-            tx.rewrite(name, changed.select(keys[0]), merged)
-        else:
+        if name not in tx.tables:
             tx.replace(name, changed)
+        elif len(keys) == 1:
+            tx.amend(name, changed.select(*keys), merged(tx.read(name, changed.select(*keys))))
+        else:
+            tx.rewrite(name, merged)
 
     return apply
