@@ -50,8 +50,17 @@ def test_a_wrong_field_count_or_a_missing_title_makes_records_malformed(spark, t
     ]
 
 
-def test_an_unclosed_quote_swallows_neither_a_huge_record_nor_the_next_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'h\n"open\n' + b"line\n" * 5)
-    (tmp_path / "b.csv").write_bytes(b'h\n\n"one\nrecord"')
-    records = read_records(spark, str(tmp_path), max_record_bytes=20).orderBy("record_no")
-    assert in_order(records, "raw_bytes") == [b"h", b'"open', *[b"line"] * 5, b"h", b'"one\nrecord"']
+def test_a_quote_that_never_closes_is_one_malformed_record_and_spares_the_next_file(spark, tmp_path):
+    for name in ("a.csv", "c.csv"):
+        write_csv(tmp_path / name, [record(1)])
+    with open(tmp_path / "a.csv", "ab") as file:
+        file.write(b"," * 19 + b'"open\n' + (b"," * 19 + b"\n") * 5)
+    (tmp_path / "b.csv").write_bytes(b'"open\nheader\n')
+    found = in_order(read_csv_extract(spark, str(tmp_path)).orderBy("record_no"), "file_name", "right(raw_text, 5)")
+    assert found == [("a.csv", None), ("a.csv", '"open'), ("b.csv", '"open'), ("c.csv", None)]
+
+
+def test_a_closed_quote_of_any_size_stays_one_record(spark, tmp_path):
+    note = b'"' + (b"x" * 100_000 + b"\n") * 700 + b'"'
+    (tmp_path / "a.csv").write_bytes(b"h\n" + note)
+    assert sorted(in_order(read_records(spark, str(tmp_path)), "length(raw_bytes)")) == [1, len(note)]

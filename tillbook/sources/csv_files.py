@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookup import lookup
+from tillbook.operators.lookup import flag_members, lookup
 from tillbook.operators.ordered import OrderedRows
 from tillbook.runtime.files import literal_pattern
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import FLAT_FIELDS
 
 ENCODING = "ISO-8859-1"
-MAX_RECORD_BYTES = 64 << 20
 
 # Quotes count only at the start of a field. Inside them a doubled quote stands for one.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -34,8 +33,10 @@ def split_records(records: DataFrame) -> DataFrame:
     """Turn raw records (`record_no`, `file_name`, `raw_bytes`) into an extract of twenty text fields.
 
     A file's first record is its header, and fields are picked by their title. A record is `malformed`
-    if the header lacks a title or has another number of fields. It then keeps only its `raw_text`.
+    if the header lacks a title or has another number of fields, or if it is marked `is_unclosed`. It
+    then keeps only its `raw_text`.
     """
+    is_unclosed = "is_unclosed" if "is_unclosed" in records.columns else "false"
     text = f"decode(raw_bytes, '{ENCODING}')"
     cells = rf"""regexp_extract_all({text} || ',', r'\G((?>{_FIELD}|[^,]*+)),')"""
     starts = materialize_if_large(records.groupBy("file_name").agg(F.min("record_no").alias("record_no")))
@@ -47,9 +48,9 @@ def split_records(records: DataFrame) -> DataFrame:
     )
     picked = (
         lookup(records, materialize_if_large(headers), "file_name")
-        .where("record_no != header_no")
+        .where(f"record_no != header_no or {is_unclosed}")
         .selectExpr("*", f"{cells} as cells")
-        .selectExpr("*", "size(cells) != width or array_contains(positions, 0) as malformed")
+        .selectExpr("*", f"size(cells) != width or array_contains(positions, 0) or {is_unclosed} as malformed")
         .selectExpr(
             "record_no",
             "file_name",
@@ -62,24 +63,24 @@ def split_records(records: DataFrame) -> DataFrame:
     return picked.selectExpr("record_no", "file_name", "malformed", "raw_text", *texts)
 
 
-def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the files of a folder into raw records. Files are read in splits, however large one of them is.
 
     Records end at LF or CRLF outside quotes, and blank lines are skipped. `record_no` rises through
     the files in the order of their names. Only files with a line break inside quotes are shuffled.
-    A quote left open for more than `max_record_bytes` would pull the rest of its file into one value;
-    those lines stay records of their own instead.
+    A quote that never closes makes the rest of its file one record, which is marked `is_unclosed` and
+    shown by its first line.
     """
     lines = _numbered_lines(spark, folder)
     multiline_files = materialize(lines.where("opens").select("file_name").distinct())
-    records = lookup(lines, multiline_files, "file_name", "left_anti").drop("opens")
+    records = lookup(lines, multiline_files, "file_name", "left_anti").withColumnRenamed("opens", "is_unclosed")
     if not multiline_files.isEmpty():
         placed = materialize(_with_record_starts(lookup(lines, multiline_files, "file_name", "left_semi")))
-        records = records.unionByName(_join_open_lines(placed, max_record_bytes))
+        records = records.unionByName(_join_open_lines(placed))
     return (
         records.withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
         .where("text != ''")
-        .selectExpr("line_no as record_no", "file_name", f"encode(text, '{ENCODING}') as raw_bytes")
+        .selectExpr("line_no as record_no", "file_name", f"encode(text, '{ENCODING}') as raw_bytes", "is_unclosed")
     )
 
 
@@ -102,7 +103,7 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Give each line the `start` of its record, and tell whether it `is_part` of a record of several lines.
+    """Give each line the `start` of its record, whether it `is_part` of a longer one, and whether it `ends_open`.
 
     Each line is matched twice, as if it started outside quotes and inside. If it ends the same way
     both times, it settles the state whatever came before; if it ends opposite to its start, it flips
@@ -124,21 +125,22 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
             "text",
             f"if({starts_open}, opened_at, line_no) as start",
             f"{starts_open} or opens as is_part",
+            f"if({starts_open}, stays_open, opens) as ends_open",
         )
     )
 
 
-def _join_open_lines(placed: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Each record's `text` under the number of its first line."""
+def _join_open_lines(placed: DataFrame) -> DataFrame:
+    """Each record's `text` under the number of its first line. The lines of an unclosed one are never gathered."""
     parts = placed.where("is_part")
-    sizes = parts.groupBy("start").agg(F.sum(F.length("text") + 1).alias("size"))
-    runaway = materialize_if_large(sizes.where(F.col("size") > max_record_bytes))
+    records = parts.groupBy("start").agg(F.bool_and("ends_open").alias("is_unclosed"))
     joined = (
-        lookup(parts, runaway, "start", "left")
-        .groupBy("file_name", F.expr("if(size is null, start, line_no) as line_no"))
+        flag_members(parts, materialize_if_large(records.where("is_unclosed")), "start", "is_unclosed")
+        .where("not is_unclosed or line_no = start")
+        .groupBy("file_name", F.col("start").alias("line_no"), "is_unclosed")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') as text"))
     )
-    return placed.where("not is_part").select(*joined.columns).unionByName(joined)
+    return placed.where("not is_part").withColumn("is_unclosed", F.lit(False)).select(*joined.columns).union(joined)
 
 
 def _unquoted(cell: str) -> str:
