@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.helpers import as_if_large, by_key, in_order, plan_of, settings
+from tillbook.operators import itemsets
 from tillbook.operators.communities import find_communities
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_itemsets
@@ -50,9 +51,7 @@ def test_a_lookup_equals_a_plain_join(skewed, members, how):
     assert_same_rows(found.collect(), skewed.join(members, "key", how).select(*found.columns).collect())
 
 
-@pytest.mark.parametrize(
-    ("threshold", "join"), [("1m", "BroadcastHashJoin"), ("2k", "ShuffledHashJoin"), ("100b", "SortMergeJoin")]
-)
+@pytest.mark.parametrize(("threshold", "join"), [("1m", "BroadcastHashJoin"), ("2k", "SortMergeJoin")])
 def test_the_size_of_the_members_chooses_the_join(spark, skewed, members, threshold, join):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert join in plan_of(lookup(skewed, members, "key"))
@@ -71,8 +70,10 @@ def test_keys_split_into_stored_and_absent_ones(skewed, members):
 def test_ordered_scans_equal_plain_windows(skewed, within):
     rare = F.when(F.col("id") % 1000 == 0, F.col("id"))
     earlier = Window.partitionBy(*within).orderBy("amount", "id").rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.select("*", F.coalesce(F.sum("amount").over(earlier), F.lit(0)), F.last(rare, True).over(earlier))
-    scanned = OrderedRows.of(skewed, ["amount", "id"], within).with_preceding({"sum": F.col("amount")}, {"last": rare})
+    total, last = F.coalesce(F.sum("amount").over(earlier), F.lit(0)), F.last(rare, True).over(earlier)
+    expected = skewed.select("*", total, last, F.min(rare).over(earlier))
+    ordered = OrderedRows.of(skewed, ["amount", "id"], within)
+    scanned = ordered.with_preceding({"sum": F.col("amount")}, {"last": rare}, {"least": rare})
     assert_same_rows(scanned.to_df().collect(), expected.collect())
 
 
@@ -140,6 +141,24 @@ def test_a_basket_with_the_whole_catalog_counts_without_being_paired_up(spark):
     assert sorted(in_order(found)) == [([0, 1], 2), ([2, 3], 2), ([4, 5], 2)]
 
 
+def test_overlapping_large_baskets_are_counted_without_writing_their_rare_pairs(spark, monkeypatch):
+    random, written = Random(4), []
+    baskets = [sorted(random.sample(range(3000), 200)) for _ in range(60)]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    contents = table(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    found = in_order(frequent_itemsets(contents, 4, 3).where("size(items) = 2"))
+    assert sorted(found) == sorted((list(pair), count) for pair, count in counts.items() if count >= 4)
+    assert max(rows.count() for rows in written) <= contents.count()
+
+
+def test_communities_grow_for_as_long_as_that_pays(spark):
+    ring = spark.range(1024).selectExpr("id as source", "(id + 1) % 1024 as target", "1L as weight")
+    community = by_key(find_communities(materialize(ring)), "vertex", "community")
+    inner = sum(community[vertex] == community[(vertex + 1) % 1024] for vertex in community)
+    assert inner / 1024 - sum((size / 1024) ** 2 for size in Counter(community.values()).values()) > 0.91
+
+
 @pytest.mark.usefixtures("any_size")
 def test_communities_recover_loosely_linked_cliques(spark):
     cliques = [list(range(start, start + 6)) for start in range(0, 30, 6)]

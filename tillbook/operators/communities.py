@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,32 +16,45 @@ from tillbook.runtime.scratch import materialize, materialize_if_large
 _MOVING_PERCENT = 70
 
 
-def find_communities(links: DataFrame, levels: int = 2, passes: int = 4) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Split the undirected `links` (`source`, `target`, `weight`, each once) into groups of high modularity.
 
     Returns each `vertex` with its `strength`, the weight of its links, and a `community` that is one
-    of the vertices. Each level runs `passes` passes of moves and then shrinks every community to one
-    vertex. More of either raises modularity a little, at the cost of one shuffle of the links per pass.
+    of the vertices. Vertices move until all the moves that are left would together add no more than
+    `tolerance` to the modularity. Then every community shrinks to one vertex and those move in turn,
+    until a level begins with nothing to gain. Each pass costs one shuffle of the links.
     """
     arcs = links.selectExpr("stack(2, source, target, target, source) as (source, target)", "weight")
     strengths = materialize(arcs.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("strength")))
-    total = strengths.agg(F.sum("strength")).first()[0]
-    assigned = labels = strengths.withColumn("label", F.col("vertex"))
-    for level in range(levels if total else 0):
-        if level:
-            between = relabel(arcs, labels, "source", "target").where("source != target")
-            arcs = between.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-            merged = labels.groupBy("label").agg(F.sum("strength").alias("strength"))
-            labels = materialize_if_large(merged.withColumn("vertex", F.col("label")))
-            arcs = materialize(arcs)
-        for number in range(passes):
-            labels = materialize(_move(arcs, labels, total, seed=level * passes + number))
-        assigned = relabel(assigned, labels, "label") if level else labels
+    total, seeds = strengths.agg(F.sum("strength")).first()[0], count()
+    assigned = alone = strengths.withColumn("label", F.col("vertex"))
+    while total and (labels := _settle(arcs, alone, total, tolerance, seeds)) is not alone:
+        assigned = materialize(relabel(assigned, labels, "label"))
+        between = relabel(arcs, labels, "source", "target").where("source != target")
+        arcs = materialize(between.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        merged = labels.groupBy("label").agg(F.sum("strength").alias("strength"))
+        alone = materialize_if_large(merged.withColumn("vertex", F.col("label")))
     return assigned.selectExpr("vertex", "strength", "label as community")
 
 
-def _move(arcs: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
-    """Let most vertices move to the neighbouring community where they would add the most modularity."""
+def _settle(arcs: DataFrame, labels: DataFrame, total: int, tolerance: float, seeds: Iterator[int]) -> DataFrame:
+    """Make passes until little is left to gain. After a pass whose moves worked against each other, fewer move."""
+    percent, held_before = _MOVING_PERCENT, -1.0
+    while True:
+        moved = materialize(_move(arcs, labels, total, percent, next(seeds)))
+        held, within_reach = moved.agg(F.sum("held") / total, F.sum("within_reach") / total).first()
+        if 2 * (within_reach - held) <= tolerance:
+            return labels
+        if held < held_before:
+            percent = max(percent // 2, 10)
+        labels, held_before = moved.select("vertex", "strength", "label"), held
+
+
+def _move(arcs: DataFrame, labels: DataFrame, total: int, percent: int, seed: int) -> DataFrame:
+    """Let `percent` of the vertices move to the neighbouring community where they would add the most modularity.
+
+    `held` is what a vertex added where it was, and `within_reach` the most that it could add anywhere.
+    """
     pulls = relabel(arcs, labels, "target").selectExpr("source as vertex", "target as option", "weight")
     options = (
         pulls.unionByName(labels.selectExpr("vertex", "label as option", "0 as weight"))
@@ -49,8 +65,9 @@ def _move(arcs: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFram
     volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
     described = lookup(lookup(options, volumes, "option"), labels, "vertex", keys_from=options)
     gain = f"weight - strength / {total} * (volume - if(option = label, strength, 0))"
-    return (
-        described.where(f"option = label or pmod(xxhash64(vertex, {seed}), 100) < {_MOVING_PERCENT}")
-        .groupBy("vertex", "strength")
-        .agg(F.expr(f"max(struct({gain} as gain, option)).option as label"))
+    is_open = f"option = label or pmod(xxhash64(vertex, {seed}), 100) < {percent}"
+    return described.groupBy("vertex", "strength").agg(
+        F.expr(f"(max(struct({gain} as gain, option)) filter (where {is_open})).option as label"),
+        F.expr(f"max({gain}) filter (where option = label) as held"),
+        F.expr(f"max({gain}) as within_reach"),
     )

@@ -3,10 +3,14 @@
 Sets grow one item per level, and only from frequent sets that share all but their last item (Zaki's
 Eclat). MLlib's FP-growth doesn't fit here: it cannot bound the size of a set, and it gathers the list
 of all frequent items in one process.
+
+Pairs are counted as they are formed, and only frequent sets and their occurrences are ever written.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tillbook.runtime.session import shuffle_partitions
 
 SMALL_BASKET = 128
 _PLACE = ["prefix", "basket"]
+_lookup_pairs = partial(lookup, rows_multiply=True)
 
 
 def frequent_itemsets(
@@ -34,19 +39,29 @@ def frequent_itemsets(
     large = materialize_if_large(sizes.where(F.col("size") > small_basket))
     has_large = not large.isEmpty()
 
-    levels = []
+    levels, known_pairs = [], None
     for size in range(2, max_size + 1):
-        pairs = _pairs_with_large_baskets(found, large, min_baskets, small_basket) if has_large else _small_pairs(found)
-        grown = pairs.selectExpr("high as item", "basket", "array_append(prefix, low) as prefix")
-        if size < max_size:
-            grown = materialize(grown)
+        if has_large:
+            pairs = _pairs_with_large_baskets(found, large, known_pairs, min_baskets, small_basket)
+        else:
+            pairs = _only_known(_small_pairs(found), known_pairs)
+        grown = pairs.selectExpr("basket", "high as item", "array_append(prefix, low) as prefix")
         frequent = materialize(grown.groupBy("prefix", "item").count().where(F.col("count") >= min_baskets))
         levels.append(frequent.selectExpr("array_append(prefix, item) as items", "count as baskets"))
         if size < max_size:
-            found = materialize(lookup(grown, frequent, ["prefix", "item"], "left_semi"))
+            occurrences = _lookup_pairs(grown, frequent, ["prefix", "item"], "left_semi")
+            found = materialize(occurrences.select("item", "basket", "prefix"))
+            known_pairs = levels[0].selectExpr("items[0] as low", "items[1] as high")
     return union_all(levels)
 
 
+def _only_known(pairs: DataFrame, known_pairs: DataFrame | None) -> DataFrame:
+    """Two items can only continue a set together if they are a frequent pair by themselves."""
+    if known_pairs is None:
+        return pairs
+    return _lookup_pairs(pairs.select("basket", "prefix", "low", "high"), known_pairs, ["low", "high"], "left_semi")
+
+
 def _small_pairs(found: DataFrame) -> DataFrame:
     """The pairs (`low`, `high`) of the items that continue a prefix in a basket of bounded size."""
     return (
@@ -57,7 +72,9 @@ def _small_pairs(found: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_large_baskets(found: DataFrame, large: DataFrame, min_baskets: int, tile: int) -> DataFrame:
+def _pairs_with_large_baskets(
+    found: DataFrame, large: DataFrame, known_pairs: DataFrame | None, min_baskets: int, tile: int
+) -> DataFrame:
     """Every occurrence of each pair that can be frequent, without pairing up the items of the largest baskets.
 
     A frequent pair also occurs outside any `min_baskets - 1` baskets. So each item sits out that many
@@ -71,12 +88,15 @@ def _pairs_with_large_baskets(found: DataFrame, large: DataFrame, min_baskets: i
     sitting_out = materialize(turns.where(F.col("turn") < min_baskets))
     pairing = materialize(in_large.join(sitting_out, [*_PLACE, "item"], "left_anti"))
     in_small = lookup(found, large, "basket", "left_anti")
-    formed = materialize(_small_pairs(in_small).unionByName(_tiled_pairs(pairing, tile)))
-    candidates = materialize(formed.select("prefix", "low", "high").distinct())
+    formed = _only_known(_small_pairs(in_small).unionByName(_tiled_pairs(pairing, tile)), known_pairs)
+    candidates = formed.select("low", "high", "prefix").distinct()
 
     def looked_up(absentee: str, partner: str, partner_places: DataFrame) -> DataFrame:
-        places = lookup(candidates, sitting_out.selectExpr(*_PLACE, f"item as {absentee}"), ["prefix", absentee])
-        return lookup(places, partner_places.withColumnRenamed("item", partner), [*_PLACE, partner], "left_semi")
+        absences = sitting_out.selectExpr(*_PLACE, f"item as {absentee}")
+        items = found.withColumnRenamed("item", absentee)
+        places = _lookup_pairs(candidates, absences, ["prefix", absentee], keys_from=items)
+        partners = partner_places.withColumnRenamed("item", partner)
+        return _lookup_pairs(places, partners, [*_PLACE, partner], "left_semi")
 
     return union_all([formed, looked_up("low", "high", in_large), looked_up("high", "low", pairing)])
 
