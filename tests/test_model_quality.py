@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import exhaustive
+from tests.helpers import exhaustive, in_order
 from tillbook import read_star
 from tillbook.models.pricing import recommend_discounts
 from tillbook.queries import learning
 from tillbook.queries.catalog import sql_definition
+from tillbook.runtime.scratch import materialize
 
 
 @pytest.fixture(scope="module", params=[exhaustive("sf0.001"), exhaustive("sf0.01"), "sf0.1"])
@@ -144,3 +146,12 @@ def test_lines_sold_at_the_recommended_discount_earn_more_in_the_following_year(
     )
     ((as_advised, overall),) = earned.fetchall()
     assert as_advised > overall
+
+
+def test_a_discount_is_advised_just_where_it_was_made_to_pay(spark, data_dir):
+    star = read_star(spark, str(data_dir / "sf0.1"))
+    phones = star.products.where("sub_category = 'Handsets'").select("product_id")
+    boost = F.when(F.col("product_id").isin(phones), F.expr("int(1 + 100 * discount)")).otherwise(1)
+    boosted = star.sales_orders.withColumns({name: F.col(name) * boost for name in ("quantity", "sales", "profit")})
+    advice = recommend_discounts(star.replace(sales_orders=materialize(boosted)))
+    assert in_order(advice.where("recommended_discount > 0"), "sub_category") == ["Handsets"] * 5

@@ -73,9 +73,10 @@ def test_clusters_separate_plainly_different_customers(spark):
     assert sorted(in_order(clusters.select("monetary", "cluster_id").distinct(), "cluster_id")) == [0, 1, 2, 3, 4]
 
 
-def test_the_forecast_continues_a_planted_trend_and_season(spark):
+@pytest.mark.parametrize("growth", [1.5, 3, 0.25])
+def test_the_forecast_continues_a_planted_trend_and_season(spark, growth):
     def sales(year: int, month: int) -> float:
-        return 64 * month * 1.5 ** (year - 2014)
+        return 64 * month * growth ** (year - 2014)
 
     months = [(year, month) for year in (2014, 2015, 2016) for month in range(1, 13) if (year, month) != (2014, 7)]
     star = shop(spark, [line(n, order_date=date(*month, 9), sales=sales(*month)) for n, month in enumerate(months)])
@@ -83,11 +84,39 @@ def test_the_forecast_continues_a_planted_trend_and_season(spark):
     assert forecast == pytest.approx({month: sales(2017, month) for month in range(1, 13)})
 
 
+def test_months_of_net_returns_or_zero_sales_are_forecast_too(spark):
+    months = [(year, month, sales) for year in (2015, 2016) for month, sales in {1: -40, 2: 0, 3: 100}.items()]
+    star = shop(spark, [line(n, order_date=date(*month, 9), sales=sales) for n, (*month, sales) in enumerate(months)])
+    forecast = in_order(forecast_monthly_sales(star, CUTOFF).orderBy("month"), "forecast_sales")
+    assert forecast[:3] == pytest.approx([-40, 0, 100])
+
+
+def test_a_product_that_always_lost_heavily_is_expected_to_lose(spark):
+    profits = {"P1": 30, "P2": -10, "P3": -400}
+    history = [line(number, product_id=name, profit=profits[name]) for number, name in enumerate([*profits] * 20)]
+    upcoming = [line(-number, product_id=name, order_date=CUTOFF) for number, name in enumerate(profits, 1)]
+    chances = by_key(predict_loss_lines(shop(spark, history + upcoming), CUTOFF), "row_id", "loss_probability")
+    assert chances[-1] < 0.5 < chances[-2] < chances[-3]
+
+
+def test_a_long_history_and_a_long_order_teach_the_same_rules_as_short_ones(spark):
+    singles = [("C1", f"S{number}", f"P{number}") for number in range(5000)]
+    fillers = {order: [f"P{20 * order + place}" for place in range(20)] for order in (1, 2)}
+    far_apart = [("C1", f"L{order}", product) for order, between in fillers.items() for product in ["X", *between, "Y"]]
+    bought = [*singles, *far_apart, ("C2", "O", "X")]
+    star = shop(
+        spark,
+        [line(n, customer_id=who, order_id=order, product_id=product) for n, (who, order, product) in enumerate(bought)],
+        products=[{"product_id": product, "product_name": "Thing"} for product in {row[2] for row in bought}],
+    )
+    assert in_order(recommend_products(star, CUTOFF, n=1)) == [("C2", 1, "Y")]
+
+
 @pytest.mark.usefixtures("any_size")
 def test_rules_come_before_popularity_and_owned_products_are_never_offered(spark):
     bought = ["AB", "AB", "A", "X", "X", "X", "X", "Y", "ABXY"]
     lines = [
-        line(10 * number + place, customer_id=f"C{number}", product_id=product)
+        line(10 * number + place, order_id=f"O{number}", customer_id=f"C{number}", product_id=product)
         for number, products in enumerate(bought)
         for place, product in enumerate(products)
     ]

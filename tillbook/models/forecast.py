@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from math import exp, log
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,6 @@ from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
 
 _SHARE_HALF_LIFE_MONTHS = 24
-# A trend is not extended faster than a doubling or halving per year.
-_STEEPEST_TREND = log(2) / 12
 
 
 def forecast_monthly_sales(star: Star, start: date) -> DataFrame:
@@ -53,21 +50,23 @@ def forecast_monthly_sales(star: Star, start: date) -> DataFrame:
 
 
 def _forecast_totals(history: DataFrame) -> list[float]:
-    """The next twelve totals, by least squares on log sales with one slope and a level per calendar month."""
-    totals = history.groupBy("step").agg(F.expr("ln(sum(sales)) as level")).dropna()
-    seasons = (
-        totals.groupBy(F.expr("pmod(step, 12) as season"))
-        .agg(
-            F.avg("step").alias("step"),
-            F.avg("level").alias("level"),
-            F.regr_sxy("level", "step").alias("sxy"),
-            F.regr_sxx("level", "step").alias("sxx"),
-        )
-        .collect()
-    )
-    if not seasons:
+    """The next twelve totals: a level per calendar month, and one yearly growth factor, however steep.
+
+    Both are ratios of sums, so months with zero or negative totals count like any other. Growth compares
+    the months that have the same month a year earlier with those; unless both sums are positive it is 1.
+    The calendar bounds the collected months.
+    """
+    totals = dict(history.groupBy("step").agg(F.expr("double(coalesce(sum(sales), 0))")).orderBy("step").collect())
+    if not totals:
         return [0.0] * 12
-    slope = sum(season.sxy for season in seasons) / (sum(season.sxx for season in seasons) or 1)
-    slope = max(-_STEEPEST_TREND, min(_STEEPEST_TREND, slope))
-    levels = {season.season: season.level - slope * season.step for season in seasons}
-    return [exp(levels.get(step, fmean(levels.values())) + slope * step) for step in range(12)]
+    later, earlier = (sum(totals[step - back] for step in totals if step - 12 in totals) for back in (0, 12))
+    growth = later / earlier if min(later, earlier) > 0 else 1.0
+    steps, sales = np.array(list(totals)), np.array(list(totals.values()))
+
+    def forecast(step: int) -> float:
+        alike = steps % 12 == step if step in steps % 12 else slice(None)
+        return sales[alike].sum() / (growth ** ((steps[alike] - step) / 12)).sum()
+
+    # Growth over centuries, from a mistyped year, can leave the range of a double.
+    with np.errstate(all="ignore"):
+        return np.nan_to_num([forecast(step) for step in range(12)], posinf=0, neginf=0).tolist()

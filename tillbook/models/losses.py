@@ -12,9 +12,9 @@ from tillbook.operators.lookup import lookup
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
 
-# A line's cost as a share of its list price. Shares outside 0 to 2 are taken for entry errors.
-_RAW_SHARE = "(1 - try_divide(double(profit), double(sales))) * double(1 - discount)"
-_COST_SHARE = f"if(discount < 1 and {_RAW_SHARE} between 0 and 2, {_RAW_SHARE}, null)"
+# A line's cost as a share of its list price is averaged as an angle, which is 0 where the two are equal. Ordinary
+# shares count almost as they are. The heaviest losses count most, yet no entry error can swamp a product.
+_COST_ANGLE = "if(discount < 1, atan((1 - try_divide(double(profit), double(sales))) * double(1 - discount) - 1), null)"
 _PRIOR_LINES = 2
 _FEATURES = (
     "direction * headroom",
@@ -33,16 +33,16 @@ def predict_loss_lines(star: Star, cutoff: date) -> DataFrame:
     that a line's discount leaves into a probability. Returns mirror that, and get the opposite sign.
     """
     history = star.sales_orders.where((F.col("order_date") < cutoff) & F.col("profit").isNotNull())
-    history = history.withColumn("own_share", F.expr(_COST_SHARE))
-    usual_share, usual_discount = history.selectExpr(
-        "coalesce(avg(own_share), 0.5D)", "coalesce(avg(double(discount)), 0D)"
+    history = history.withColumn("own_angle", F.expr(_COST_ANGLE))
+    usual_angle, usual_discount = history.selectExpr(
+        "coalesce(avg(own_angle), -0.5D)", "coalesce(avg(double(discount)), 0D)"
     ).first()
-    costs = materialize(_product_costs(history, star.products, usual_share))
+    costs = materialize(_product_costs(history, star.products, usual_angle))
 
     def with_headroom(lines: DataFrame) -> DataFrame:
         # A training line is left out of its own product's estimate, as a future line will be.
-        share = "(shares - coalesce(own_share, 0)) / (weight - int(own_share is not null))"
-        headroom = f"1 - coalesce(discount, {usual_discount}D) - coalesce({share}, {usual_share}D)"
+        angle = "(angles - coalesce(own_angle, 0)) / (weight - int(own_angle is not null))"
+        headroom = f"-coalesce(discount, {usual_discount}D) - tan(coalesce({angle}, {usual_angle}D))"
         return lookup(lines, costs, "product_id", "left").selectExpr(
             "*",
             f"rint(100 * greatest(-1, least(1, {headroom}))) / 100 as headroom",
@@ -51,22 +51,22 @@ def predict_loss_lines(star: Star, cutoff: date) -> DataFrame:
 
     probability = fit_probability(with_headroom(history), _FEATURES, "profit < 0")
     upcoming = star.sales_orders.where(F.col("order_date") >= cutoff)
-    scored = with_headroom(upcoming.withColumn("own_share", F.lit(None).cast("double")))
+    scored = with_headroom(upcoming.withColumn("own_angle", F.lit(None).cast("double")))
     return scored.select("row_id", F.expr("profit < 0 as is_loss"), probability.alias("loss_probability"))
 
 
-def _product_costs(history: DataFrame, products: DataFrame, usual_share: float) -> DataFrame:
-    """Per product, the sum of cost `shares` and its `weight`, padded with a few lines of its sub-category."""
-    sold = history.groupBy("product_id").agg(F.sum("own_share").alias("shares"), F.count("own_share").alias("weight"))
+def _product_costs(history: DataFrame, products: DataFrame, usual_angle: float) -> DataFrame:
+    """Per product, the sum of cost `angles` and its `weight`, padded with a few lines of its sub-category."""
+    sold = history.groupBy("product_id").agg(F.sum("own_angle").alias("angles"), F.count("own_angle").alias("weight"))
     known = materialize_if_large(
         sold.join(products, "product_id", "full").selectExpr(
             "product_id",
             "struct(category, sub_category) as kind",
-            "coalesce(shares, 0) as shares",
+            "coalesce(angles, 0) as angles",
             "coalesce(weight, 0) as weight",
         )
     )
-    kinds = known.groupBy("kind").agg(F.expr(f"(sum(shares) + {usual_share}D) / (sum(weight) + 1) as typical"))
+    kinds = known.groupBy("kind").agg(F.expr(f"(sum(angles) + {usual_angle}D) / (sum(weight) + 1) as typical"))
     return lookup(known, materialize_if_large(kinds), "kind").selectExpr(
-        "product_id", f"shares + {_PRIOR_LINES} * typical as shares", f"weight + {_PRIOR_LINES} as weight"
+        "product_id", f"angles + {_PRIOR_LINES} * typical as angles", f"weight + {_PRIOR_LINES} as weight"
     )

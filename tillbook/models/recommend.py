@@ -1,4 +1,4 @@
-"""Product recommendations from association rules on what customers buy around the same time."""
+"""Product recommendations from association rules on what is ordered together."""
 
 from __future__ import annotations
 
@@ -7,32 +7,31 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import assign_serial
 from tillbook.runtime.scratch import materialize, materialize_if_large
 from tillbook.schema import Star
 
-# "Around the same time" means within this many purchases of each other.
-_NEARBY = 6
-# Added to a product's buyers, so that rules about a rarely sold product aren't trusted too much.
-_PRIOR_BUYERS = 5
-_LANE_LENGTH = 1000
+# Added to a product's orders, so that rules about a rarely sold product aren't trusted too much.
+_PRIOR_ORDERS = 5
 
 
 def recommend_products(
-    star: Star, cutoff: date, n: int = 5, min_customers: int = 2, min_confidence: float = 0.1
+    star: Star, cutoff: date, n: int = 5, min_orders: int = 2, min_confidence: float = 0.05
 ) -> DataFrame:
     """For each customer with lines before `cutoff`, the `n` best products that they hadn't bought by then.
 
-    A rule says that buyers of one product first bought another around the same time. It holds if
-    `min_customers` did, and they make up `min_confidence` of the first product's buyers. Every product
-    of a customer votes through all of its rules, and popularity breaks ties and fills up. So a
-    customer gets fewer than `n` only if no other product was ever sold. All steps are linear in the
-    number of purchases.
+    A rule says that orders of one product also hold another. It holds if `min_orders` do, and they make
+    up `min_confidence` of the first product's orders. Shared orders are counted exactly, whatever the
+    size of an order or of a customer's history. Every product of a customer votes through all of its
+    rules, and popularity breaks ties and fills up. So a customer gets fewer than `n` only if no other
+    product was ever sold.
     """
-    purchases, catalog = _purchases(star, cutoff)
-    rules = _rules(purchases).where((F.col("customers") >= min_customers) & (F.col("confidence") >= min_confidence))
+    history = _history(star, cutoff)
+    purchases, catalog = _purchases(history)
+    rules = _rules(history, catalog, min_orders).where(F.col("confidence") >= min_confidence)
     votes = lookup(purchases, materialize(rules), "item")
     candidates = (
         union_all(
@@ -52,16 +51,17 @@ def recommend_products(
     return lookup(materialize_if_large(best), catalog, "item").select("customer_id", "position", "product_id")
 
 
-def _purchases(star: Star, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Each customer's distinct products as `item`, the product's place by popularity, and the catalog of items."""
-    lines = star.sales_orders.where(F.col("order_date") < cutoff)
-    bought = lines.groupBy("customer_id", "product_id").agg(
-        F.min("order_date").alias("first_date"), F.min("row_id").alias("first_row")
-    )
-    bought = lookup(bought, star.products.select("product_id"), "product_id", "left_semi", keys_from=lines)
-    bought = lookup(bought, star.customers.select("customer_id"), "customer_id", "left_semi", keys_from=lines)
-    bought = materialize(bought)
+def _history(star: Star, cutoff: date) -> DataFrame:
+    """The lines before `cutoff` that have a stored customer and product."""
+    lines = star.sales_orders.where(F.col("order_date") < cutoff).select("row_id", "order_id", "customer_id", "product_id")
+    known = lookup(lines, star.products.select("product_id"), "product_id", "left_semi")
+    known = lookup(known, star.customers.select("customer_id"), "customer_id", "left_semi", keys_from=lines)
+    return materialize(known.drop("row_id"))
+
 
+def _purchases(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's distinct products as `item`, the product's place by popularity, and the catalog of items."""
+    bought = materialize(history.select("customer_id", "product_id").distinct())
     sold = materialize_if_large(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
     ranked = assign_serial(sold.withColumn("obscurity", -F.col("buyers")), "item", ["obscurity", "product_id"])
     catalog = materialize(ranked.drop("obscurity"))
@@ -71,26 +71,14 @@ def _purchases(star: Star, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return materialize(lookup(numbered.select("item", *numbered.drop("item").columns), owners, "customer_id")), catalog
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """For each `item` and `other` item: how many `customers` bought them close together, and the `confidence`."""
-    # A very long history is dealt into interleaved lanes, so that no window holds all of it.
-    lane = F.expr(f"pmod(xxhash64(item), ceil(owned / {_LANE_LENGTH}))")
-    in_time = Window.partitionBy("customer_id", lane).orderBy("first_date", "first_row")
-    this = F.struct("item", "buyers")
-    earlier = F.array(*(F.lag(this, distance).over(in_time) for distance in range(1, _NEARBY + 1)))
-    pairs = (
-        purchases.select(this.alias("this"), earlier.alias("earlier"))
-        .selectExpr("this", "explode(earlier) as that")
-        .where("that is not null")
-        .groupBy(F.least("this", "that").alias("low"), F.greatest("this", "that").alias("high"))
-        .agg(F.count("*").alias("customers"))
-    )
-    return pairs.selectExpr("customers", "stack(2, low, high, high, low) as (premise, conclusion)").selectExpr(
-        "premise.item",
-        "conclusion.item as other",
-        "customers",
-        f"customers / (premise.buyers + {_PRIOR_BUYERS}) as confidence",
-    )
+def _rules(history: DataFrame, catalog: DataFrame, min_orders: int) -> DataFrame:
+    """Each `item` and `other` item that share `min_orders`, with the `confidence` that the first implies the second."""
+    ordered = lookup(history.select("order_id", "product_id").distinct(), catalog, "product_id", keys_from=history)
+    contents = materialize(ordered.selectExpr("order_id as basket", "item"))
+    both_ways = "stack(2, items[0], items[1], items[1], items[0]) as (other, item)"
+    pairs = frequent_itemsets(contents, min_orders, max_size=2).selectExpr(both_ways, "baskets")
+    counted = lookup(pairs, contents.groupBy("item").count(), "item")
+    return counted.selectExpr("item", "other", f"baskets / (count + {_PRIOR_ORDERS}) as confidence")
 
 
 def _popular_items(purchases: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
