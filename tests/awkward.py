@@ -17,6 +17,7 @@ from tillbook.sources.tables import table_path
 NAMES = ["Ada Ames", "ada  ames ", "Zoë Ames", "ZOË AMES", "Kim Bell", "O'Neil, \"Sam\"", "李雷", "😀" * 50, "￿", ""]
 AMOUNTS = [None, *"0 0.0001 0.005 -0.005 10.001 10.004 100 100.0001 500 -25.5 999.995 5000".split()]
 DAYS = ["2015-12-31", "2016-01-01", "2016-02-29", "2016-12-31", "2017-01-01", "2017-07-05", "2017-10-03", "2017-12-02"]
+FAR_DAYS = ("1500-03-01", "2018-03-01", "9000-01-01")
 BAD_FIELDS = {
     "row_id": [None, " ", "1.0", "1e3", "9223372036854775808", "٧", "7\n", "\t7", "+", "9" * 60],
     "order_id": ["", "x" * 21],
@@ -36,9 +37,9 @@ BAD_FIELDS = {
 }
 
 
-def write_awkward_tables(folder: Path, seed: int) -> str:
+def write_awkward_tables(folder: Path, seed: int, stray_days: tuple[str, ...] = FAR_DAYS) -> str:
     folder.mkdir(exist_ok=True)
-    for name, rows in _Tables(Random(seed)).all().items():
+    for name, rows in _Tables(Random(seed), stray_days).all().items():
         write_rows(table_path(str(folder), name), TABLES[name], Random(seed).sample(rows, len(rows)))
     return str(folder)
 
@@ -51,8 +52,8 @@ def write_empty_tables(folder: Path) -> str:
 
 
 class _Tables:
-    def __init__(self, random: Random):
-        self.random = random
+    def __init__(self, random: Random, stray_days: tuple[str, ...]):
+        self.random, self.stray_days = random, stray_days
 
     def all(self) -> dict[str, list[dict]]:
         lines = [self.line(row_id) for row_id in (-(2**63), 2**63 - 1, *range(-3, 500))]
@@ -111,7 +112,7 @@ class _Tables:
         }
 
     def line(self, row_id) -> dict:
-        ordered = date.fromisoformat(self.any(*DAYS, *DAYS, self.any("1500-03-01", "2018-03-01", "9000-01-01")))
+        ordered = date.fromisoformat(self.any(*DAYS, *DAYS, self.any(*self.stray_days)))
         return {
             "row_id": row_id,
             "order_id": self.hot_or("SO-1", ["", "x" * 21, *(f"SO-{number}" for number in range(60))]),

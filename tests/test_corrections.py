@@ -8,12 +8,15 @@ from decimal import Decimal as D
 import pytest
 
 from tests.helpers import by_key, frame, in_order, line, record, shop, stocked
+from tillbook import read_star
 from tillbook.jobs.corrections import merge_accounts, undo_sales_changes
+from tillbook.jobs.load import load_files
 from tillbook.plans.constraints import check_star
+from tillbook.plans.exports import reconcile_snapshot
 from tillbook.plans.monitoring import delivery_drift, unusual_order_days
 from tillbook.plans.records import checked_records, typed_records
 from tillbook.plans.repairs import estimate_missing_sales, field_repairs, repair_extract
-from tillbook.schema import ORDER_EXTRACT
+from tillbook.schema import ORDER_EXTRACT, SALES_ORDERS
 
 
 def test_other_notations_are_repaired(spark):
@@ -43,30 +46,48 @@ def test_a_file_with_amounts_in_cents_drifts_in_just_that_trait(spark):
     assert in_order(drift.where("distance > 0")) == [("cents.csv", "sales_digits", 1, 1, "5")]
 
 
-def test_a_day_without_orders_is_a_slump(spark):
-    weekly_orders = [20, 20, 20, 0, 40]
-    days = [date(2016, 1, 4) + timedelta(weeks=week) for week, count in enumerate(weekly_orders) for _ in range(count)]
+def test_a_run_of_empty_days_is_an_outage_and_does_not_lower_the_baseline(spark):
+    daily_orders = [3] * 14 + [0] + [3] * 7 + [0] * 14 + [3, 12]
+    days = [date(2016, 1, 1) + timedelta(day) for day, count in enumerate(daily_orders) for _ in range(count)]
     judged = unusual_order_days(shop(spark, [line(n, order_date=day) for n, day in enumerate(days)]), weeks=2)
-    assert in_order(judged.orderBy("day"), "orders", "expected_orders", "finding") == [
-        (20, 20, "usual"),
-        (0, 20, "slump"),
-        (40, 10, "spike"),
-    ]
+    assert in_order(judged.orderBy("day"), "finding") == ["usual"] * 8 + ["outage"] * 14 + ["usual", "spike"]
+    assert in_order(judged.orderBy("day"), "expected_orders")[-1] == 3
+
+
+def test_a_day_with_far_too_few_orders_is_a_slump(spark):
+    days = [date(2016, 1, day) for day, count in enumerate([20] * 7 + [1], 1) for _ in range(count)]
+    judged = unusual_order_days(shop(spark, [line(n, order_date=day) for n, day in enumerate(days)]), weeks=1)
+    assert in_order(judged, "orders", "expected_orders", "finding") == [(1, 20, "slump")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_a_month_without_orders_is_an_outage_in_every_region(spark, data_dir, scale):
+    judged = unusual_order_days(read_star(spark, str(data_dir / scale)))
+    in_july = "day between '2014-07-01' and '2014-07-31'"
+    assert in_order(judged.where(in_july).groupBy("finding").count()) == [("outage", 5 * 31)]
+    assert judged.where(f"finding = 'outage' and not {in_july}").count() < 0.01 * judged.count()
+
+
+def test_what_an_export_lacks_does_not_depend_on_what_it_holds(spark):
+    stored = shop(spark, list(map(line, range(1, 6)))).sales_orders
+    export = frame(spark, SALES_ORDERS, [line(1, sales=7), line(5)])
+    assert by_key(reconcile_snapshot(stored, export, from_row_id=4), "row_id", "change") == {1: "changed", 4: "removed"}
+    assert reconcile_snapshot(stored, export.limit(0)).count() == 5
 
 
 @pytest.mark.usefixtures("any_size")
-def test_undoing_restores_only_lines_whose_log_explains_them_and_only_once(warehouse):
+def test_undoing_takes_back_only_what_the_log_explains_and_only_once(warehouse):
     def entry(log_id: int, row_id: int, year: int, old, new) -> dict:
-        amounts = {"old_sales": old, "new_sales": new, "old_profit": 3}
+        amounts = {"old_sales": old, "new_sales": new, "old_profit": 3, "new_profit": 5}
         return {"log_id": log_id, "row_id": row_id, "changed_at": datetime(year, 1, 1)} | amounts
 
     unbroken = [entry(1, 1, 2016, 50, 60), entry(2, 1, 2017, 60, None), entry(3, 1, 2018, None, 100)]
-    stocked(warehouse, [line(1), line(2), line(3)], sales_audit_log=[*unbroken, entry(4, 2, 2017, 1, 2)])
+    stocked(warehouse, [line(1, profit=450), line(2), line(3)], sales_audit_log=[*unbroken, entry(4, 2, 2017, 1, 2)])
     for _ in range(2):
         with warehouse.transaction() as tx:
             undo_sales_changes(tx, since=datetime(2017, 1, 1))
     star = warehouse.star()
-    assert by_key(star.sales_orders, "row_id", "sales", "profit") == {1: (60, 3), 2: (100, 10), 3: (100, 10)}
+    assert by_key(star.sales_orders, "row_id", "sales", "profit") == {1: (60, 446), 2: (100, 10), 3: (100, 10)}
     assert in_order(star.sales_audit_log.where("log_id > 4"), "row_id", "old_sales", "new_sales") == [(1, 100, 60)]
 
 
@@ -80,3 +101,14 @@ def test_merged_accounts_hand_their_lines_to_the_lowest_stored_one(spark, wareho
     assert by_key(star.sales_orders, "row_id", "customer_id") == {1: "C1", 2: "C2", 3: "C2", 4: None}
     assert sorted(in_order(star.customers, "customer_id")) == ["C1", "C2"]
     assert check_star(star).isEmpty()
+
+
+def test_merged_accounts_stay_merged_when_their_records_come_again(spark, warehouse):
+    stocked(warehouse)
+    for pair in ("'C2', 'C3'", "'C1', 'C2'"):
+        with warehouse.transaction() as tx:
+            merge_accounts(tx, spark.sql(f"select explode(array({pair})) as customer_id, 'G' as group_id"))
+    with warehouse.transaction() as tx:
+        load_files(tx, frame(spark, ORDER_EXTRACT, [record(1, customer_id="C3"), record(2, customer_id="C2")]))
+    assert in_order(warehouse.star().customers, "customer_id") == ["C1"]
+    assert in_order(warehouse.star().sales_orders, "customer_id") == ["C1", "C1"]

@@ -15,6 +15,8 @@ from tillbook.queries.catalog import has_sql, named_queries, sql_definition
 
 QUERIES = named_queries()
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ExistingRDD")
+# These have a row for every day, so their awkward tables span a few years instead of millennia.
+DAILY_SERIES = ("unusual_order_days", "daily_recency_segments", "order_backlog")
 
 
 @pytest.fixture(scope="module", params=["generated", exhaustive("awkward"), "awkward_as_if_large", exhaustive("empty")])
@@ -30,10 +32,14 @@ def outcomes(request, spark, data_dir, tmp_path_factory):
         "awkward_as_if_large": lambda: (write_awkward_tables(own_folder, seed=3), as_if_large(spark)),
         "empty": lambda: (write_empty_tables(own_folder), nullcontext()),
     }[kind]()
+    folders = dict.fromkeys(QUERIES, folder)
+    if kind.startswith("awkward"):
+        near = write_awkward_tables(own_folder / "near", seed=3, stray_days=("2013-03-01", "2018-03-01"))
+        folders.update(dict.fromkeys(DAILY_SERIES, near))
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     with session, ThreadPoolExecutor(6) as pool:
         names = [parameters["name"] for parameters in selected if parameters["outcomes"] == kind]
-        return {name: pool.submit(check, spark, name, folder, kind) for name in names}
+        return {name: pool.submit(check, spark, name, folders[name], kind) for name in names}
 
 
 def check(spark, name: str, folder: str, kind: str) -> None:

@@ -128,16 +128,10 @@ def test_recency_and_value_bands_include_their_edges(spark):
 
 def test_a_customer_walks_through_the_recency_bands_until_their_next_order(spark):
     star = shop(spark, [line(1, order_date="2016-01-01"), line(2, order_date="2016-02-10")])
-    days = retention.daily_recency_segments(star, until=date(2016, 3, 12)).orderBy("day", "net_change")
-    assert in_order(days, "string(day)", "recency_segment", "customer_count") == [
-        ("2016-01-01", "Active", 1),
-        ("2016-02-01", "Active", 0),
-        ("2016-02-01", "Warm", 1),
-        ("2016-02-10", "Warm", 0),
-        ("2016-02-10", "Active", 1),
-        ("2016-03-12", "Active", 0),
-        ("2016-03-12", "Warm", 1),
-    ]
+    days = retention.daily_recency_segments(star, until=date(2016, 3, 12))
+    assert days.count() == 4 * 72
+    occupied = in_order(days.where("customer_count != 0").orderBy("day"), "recency_segment", "customer_count")
+    assert occupied == [(band, 1) for band in ["Active"] * 31 + ["Warm"] * 9 + ["Active"] * 31 + ["Warm"]]
 
 
 def test_an_open_wait_counts_only_for_as_long_as_it_was_observed(spark):
@@ -156,10 +150,24 @@ def test_the_effects_of_the_sales_bridge_add_up_to_the_change(spark):
     assert in_order(trends.sales_bridge(star)) == [(None, 2017, 27, 5, -7, 10, 6, 41)]
 
 
+def test_a_category_that_starts_or_stops_selling_has_its_row_in_the_bridge(spark):
+    star = shop(spark, [line(1, sales=900), line(2, product_id="P2", sales=5, order_date="2017-01-01")])
+    assert in_order(trends.sales_bridge(star).orderBy("category")) == [
+        ("Furniture", 2017, 0, 5, 0, 0, 0, 5),
+        ("Technology", 2017, 900, 0, -900, 0, 0, 0),
+    ]
+
+
 def test_the_backlog_holds_a_line_from_its_order_until_its_shipment(spark):
     shipped = [None, "2016-06-14", "2016-06-15", "2016-06-18"]
     lines = shop(spark, [line(number, ship_date=day) for number, day in enumerate(shipped)]).sales_orders
-    assert by_key(orders.order_backlog(lines), "day(day)", "open_lines", "open_sales") == {15: (2, 200), 18: (1, 100)}
+    backlog = by_key(orders.order_backlog(lines), "day(day)", "open_lines", "open_sales")
+    assert backlog == {15: (2, 200), 16: (2, 200), 17: (2, 200), 18: (1, 100)}
+
+
+def test_a_mistyped_year_only_makes_a_daily_series_long(spark):
+    backlog = orders.order_backlog(shop(spark, [line(1, ship_date="9000-01-01")]).sales_orders)
+    assert in_order(backlog, "sum(open_lines)") == [(date(9000, 1, 1) - date(2016, 6, 15)).days]
 
 
 @pytest.mark.usefixtures("any_size")
@@ -182,6 +190,26 @@ def test_a_return_matches_the_latest_purchase_up_to_its_own_day(spark):
     }
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_refund_uses_up_a_purchase_of_its_own_amount(spark):
+    sold = {"P1": [100, -100, -100, 100, -100], "P2": [500, 100, -500, -100], "P3": [500, 100, -300, -50, -500]}
+    events = [(product, sales) for product, amounts in sold.items() for sales in amounts]
+    lines = [
+        line(number, order_date=date(2016, 1, 1 + number), product_id=product, sales=sales)
+        for number, (product, sales) in enumerate(events)
+    ]
+    assert by_key(orders.match_returns(shop(spark, lines).sales_orders), "row_id", "purchase_row_id", "finding") == {
+        1: (0, "matched"),
+        2: (0, "exceeds_purchase"),
+        4: (3, "matched"),
+        7: (5, "matched"),
+        8: (6, "matched"),
+        11: (9, "matched"),
+        12: (10, "matched"),
+        13: (9, "exceeds_purchase"),
+    }
+
+
 def test_only_a_pause_beyond_the_limit_starts_a_session(spark):
     requests = frame(spark, ORDER_CHANGES, [request(minute, "update", row_id=1) for minute in (0, 0, 10, 20, 31)])
     assert by_key(audit.change_sessions(requests), "session_no", "requests") == {1: 3, 2: 1}

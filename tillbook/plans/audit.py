@@ -12,7 +12,7 @@ from tillbook.functions.money import exact_total
 from tillbook.operators.keys import matching, union_all
 from tillbook.operators.ordered import OrderedRows
 from tillbook.runtime.scratch import materialize, materialize_if_large
-from tillbook.schema import Star
+from tillbook.schema import AMOUNT, Star
 
 AUDITED = ("sales", "profit")
 AMOUNTS = ("old_sales", "new_sales", "old_profit", "new_profit")
@@ -78,24 +78,29 @@ def monthly_sales_as_of(star: Star, moment: datetime) -> DataFrame:
 
 
 def undone_lines(lines: DataFrame, log: DataFrame, since: datetime) -> DataFrame:
-    """The lines whose sales were changed from `since` on, with their earlier sales and profit put back.
+    """The lines whose sales were changed from `since` on, with their earlier sales put back.
 
-    `old_sales` and `old_profit` hold the present amounts. A line whose sales differ from the last of
-    those entries has had a change that they don't explain, and is left out.
+    Profit loses only what those entries added to it, so corrections of profit alone stay in effect.
+    Where that can't be told or stored, as after a change to or from null, the earlier profit returns only if
+    the last entry's still stands. `old_sales` and `old_profit` hold the present amounts. A line whose sales
+    differ from the last of those entries has had a change that they don't explain, and is left out.
     """
+    step = "if(old_profit <=> new_profit, 0, new_profit - old_profit)"
     trails = (
         log.where(F.col("changed_at") >= wall_clock(since))
         .groupBy("row_id")
         .agg(
             *(F.min_by(f"old_{name}", "log_id").alias(f"first_{name}") for name in AUDITED),
-            F.max_by("new_sales", "log_id").alias("last_sales"),
+            *(F.max_by(f"new_{name}", "log_id").alias(f"last_{name}") for name in AUDITED),
+            F.expr(f"if(count({step}) = count(*), sum({step}), null) as added_profit"),
         )
     )
+    profit = f"coalesce(try_cast(profit - added_profit as {AMOUNT}), if(profit <=> last_profit, first_profit, profit))"
     present = {f"old_{name}": F.col(name) for name in AUDITED}
     return (
         lines.join(trails, "row_id")
         .where("sales <=> last_sales and sales is distinct from first_sales")
-        .withColumns(present | {name: F.col(f"first_{name}") for name in AUDITED})
+        .withColumns(present | {"sales": F.col("first_sales"), "profit": F.expr(profit)})
         .select(*lines.columns, *present)
     )
 

@@ -57,9 +57,15 @@ def row_differences(table: Table, before: DataFrame, after: DataFrame) -> DataFr
     )
 
 
-def reconcile_snapshot(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """How an export of the most recent lines differs from the stored lines from its lowest row id on."""
-    covered = lines.where(F.col("row_id") >= snapshot.agg(F.min("row_id")).scalar())
+def reconcile_snapshot(lines: DataFrame, snapshot: DataFrame, from_row_id: int | None = None) -> DataFrame:
+    """How an export differs from the stored lines.
+
+    If it is meant to hold only the lines from `from_row_id` on, earlier ones that it lacks don't count as removed.
+    """
+    covered = lines
+    if from_row_id is not None:
+        earlier = matching(lines.where(F.col("row_id") < from_row_id), snapshot, ["row_id"])
+        covered = lines.where(F.col("row_id") >= from_row_id).unionByName(earlier)
     return row_differences(SALES_ORDERS, covered, snapshot).selectExpr(
         "row_id", "change", "changed_columns", "before.sales as stored_sales", "after.sales as exported_sales"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.days import every_day
 from tillbook.operators.lookup import lookup
 from tillbook.plans.joins import with_attributes
 from tillbook.runtime.scratch import materialize
@@ -46,29 +47,49 @@ def delivery_drift(records: DataFrame, stored_lines: DataFrame) -> DataFrame:
 
 
 def unusual_order_days(star: Star, weeks: int = 8, threshold: float = 4.0) -> DataFrame:
-    """Each region's daily orders beside the mean of the same weekday in the `weeks` before, and a `finding`.
+    """Each region's orders on every day, beside the mean of the same weekday in the `weeks` before, and a `finding`.
 
     A day is a 'spike' or a 'slump' if it lies `threshold` Poisson standard deviations from that mean.
-    Days without any order show up too, so an outage is noticed. A region's first `weeks` are left
-    out. The windows hold at most one row per calendar day.
+    A run of days without any order is judged as a whole, against the daily mean of the `weeks` before
+    it. If it is that far off, in the region or in all regions together, its days are an 'outage', and
+    later means pass over them. A region's first `weeks` are left out. The windows hold at most one row
+    per calendar day.
     """
-    days = (
+    counted = (
         with_attributes(star, ["region_name"])
-        .groupBy("region_name", "order_date")
+        .groupBy("region_name", F.col("order_date").alias("day"))
         .agg(F.count_distinct("order_id").alias("orders"))
     )
-    # Each day counts toward itself and toward the same weekday of the following weeks.
-    compared = (
-        days.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy("region_name", F.expr("order_date + 7 * weeks_later as day"))
-        .agg(
-            F.expr("sum(if(weeks_later = 0, orders, 0)) as orders"),
-            F.expr(f"sum(if(weeks_later > 0, orders, 0)) / {weeks} as expected_orders"),
-        )
-        .withColumn("age", F.datediff("day", F.min("day").over(Window.partitionBy("region_name"))))
+    counted = materialize(counted)
+    # The series without a region name stands for all regions together.
+    days = every_day(counted.union(counted.withColumn("region_name", F.lit(None))), ["region_name"])
+    in_order = Window.partitionBy("region_name").orderBy("day")
+    daily_mean = F.avg("orders").over(in_order.rowsBetween(1 - 7 * weeks, 0))
+    runs = days.withColumns(
+        {
+            "run": F.count_if(F.col("orders") > 0).over(in_order),
+            "mean_before_run": F.when(F.col("orders") > 0, daily_mean),
+            "age": F.row_number().over(in_order) - 1,
+        }
     )
-    last_day = star.sales_orders.agg(F.max("order_date")).scalar()
+    run = Window.partitionBy("region_name", "run")
+    missed = F.when(F.col("orders") == 0, (F.count("*").over(run) - 1) * F.max("mean_before_run").over(run))
+    missed_overall = F.max(F.when(F.isnull("region_name"), F.col("missed"))).over(Window.partitionBy("day"))
+    is_outage = F.greatest("missed", missed_overall, F.lit(0)) >= threshold**2
+    marked = runs.withColumn("missed", missed).withColumn("is_outage", is_outage).where("region_name is not null")
+
+    weekday = Window.partitionBy("region_name", F.dayofweek("day"))
+    sound_before = F.count_if(~F.col("is_outage")).over(weekday.orderBy("day")) - (~F.col("is_outage")).cast("int")
+    recent = weekday.orderBy("sound_before").rangeBetween(-weeks, -1)
+    expected = F.avg(F.when(~F.col("is_outage"), F.col("orders"))).over(recent)
+    compared = marked.withColumn("sound_before", sound_before).withColumn("expected_orders", expected)
+
     deviation = F.expr("(orders - expected_orders) / sqrt(greatest(expected_orders, 1))")
-    finding = F.when(deviation >= threshold, "spike").when(deviation <= -threshold, "slump").otherwise("usual")
-    judged = compared.where((F.col("age") >= 7 * weeks) & (F.col("day") <= last_day))
-    return judged.drop("age").withColumn("finding", finding)
+    finding = (
+        F.when(F.col("is_outage"), "outage")
+        .when(deviation >= threshold, "spike")
+        .when(deviation <= -threshold, "slump")
+        .otherwise("usual")
+    )
+    judged = compared.where(F.col("age") >= 7 * weeks)
+    return judged.select("region_name", "day", "orders", "expected_orders", finding.alias("finding"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import order_year
 from tillbook.functions.money import EXACT_TOTAL, exact_total
 from tillbook.functions.rules import first_match
+from tillbook.operators.days import every_day
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import OrderedRows, with_rank
 from tillbook.runtime.scratch import materialize, materialize_if_large
@@ -17,6 +18,7 @@ from tillbook.schema import Star
 
 # The shares of total sales at which product classes A and B end.
 ABC_SHARES = (Decimal("0.80"), Decimal("0.95"))
+_RETURN_KEYS = ["customer_id", "product_id"]
 
 
 def order_summary(lines: DataFrame) -> DataFrame:
@@ -63,8 +65,9 @@ def shipping_delays(lines: DataFrame) -> DataFrame:
 
 
 def order_backlog(lines: DataFrame) -> DataFrame:
-    """Per ship mode and day with orders or shipments: those, and what still waited for shipment that night.
+    """Per ship mode and day: the lines ordered and shipped, and what still waited for shipment that night.
 
+    Every day has a row, from the mode's first order to the last order or shipment of any mode.
     Each line adds to the backlog on its order date and leaves it on its ship date, so no line is
     repeated for the days in between. Lines without a ship date stay open; those shipped before their
     order date are left out. The window holds at most one row per calendar day.
@@ -86,7 +89,8 @@ def order_backlog(lines: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("ship_mode").orderBy("day")
-    return days.withColumns(
+    filled = every_day(materialize(days), ["ship_mode"])
+    return filled.withColumns(
         {
             "open_lines": F.sum(F.col("lines_ordered") - F.col("lines_shipped")).over(so_far),
             "open_sales": F.sum("sales").over(so_far).cast(EXACT_TOTAL),
@@ -95,24 +99,30 @@ def order_backlog(lines: DataFrame) -> DataFrame:
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
-    """Trace each return, a line with negative sales, to the customer's latest purchase of that product.
+    """Trace each return, a line with negative sales, to the customer's purchase of that product that it undoes.
+
+    That is the oldest purchase of the same amount that no other return has used up. Failing that, it
+    is the latest purchase if that covers the refund, and else the largest. Purchases of the return's
+    own day count. The `finding` is 'no_purchase', 'exceeds_purchase' if the refund is more than what
+    has been paid for the product and not refunded yet, or else 'matched'.
 
-    Purchases of the return's own day count, and of several on one day the highest row id does. The
-    `finding` is 'no_purchase', 'exceeds_purchase' if more was refunded than paid, or else 'matched'.
     Returns and purchases are merged into one order and scanned, so they are never paired up.
     """
-    keys = ["customer_id", "product_id"]
-    lines = lines.select("row_id", *keys, "order_date", "sales")
+    lines = lines.select("row_id", *_RETURN_KEYS, "order_date", "sales")
     returns = lines.where("sales < 0")
-    returned = materialize_if_large(returns.select(*keys).distinct())
-    events = materialize(returns.unionByName(lookup(lines.where("sales > 0"), returned, keys, "left_semi")))
-    history = OrderedRows.of(events, ["order_date", F.col("sales") < 0, "row_id"], keys).with_preceding(
-        latest={"purchase": F.expr("if(sales > 0, struct(row_id, order_date, sales), null)")}
+    returned = materialize_if_large(returns.select(*_RETURN_KEYS).distinct())
+    events = materialize(returns.unionByName(lookup(lines.where("sales > 0"), returned, _RETURN_KEYS, "left_semi")))
+
+    purchase = "if(sales > 0, struct(-sales as refund, row_id, order_date), null)"
+    history = _with_overdraft(events, _RETURN_KEYS, F.col("sales")).with_preceding(
+        latest={"latest": F.expr(purchase)}, lowest={"largest": F.expr(purchase)}
     )
-    finding = first_match([("purchase is null", "no_purchase"), ("-sales > purchase.sales", "exceeds_purchase")])
+    finding = first_match([("latest is null", "no_purchase"), ("overdraws", "exceeds_purchase")])
     return (
         history.to_df()
         .where("sales < 0")
+        .join(_equal_purchases(events), "row_id", "left")
+        .withColumn("purchase", F.expr("coalesce(equal, if(latest.refund <= sales, latest, largest))"))
         .selectExpr(
             *lines.columns,
             "purchase.row_id as purchase_row_id",
@@ -142,3 +152,33 @@ def product_abc_classes(star: Star, shares: tuple[Decimal, Decimal] = ABC_SHARES
         (ahead + F.col("total_sales")).cast("decimal(30,4)").alias("cumulative_sales"),
         abc_class.alias("abc_class"),
     )
+
+
+def _equal_purchases(events: DataFrame) -> DataFrame:
+    """The returns that find an open purchase of their own amount, with it as `equal`: the nth such takes the nth."""
+    queue = [*_RETURN_KEYS, "amount"]
+    served = materialize(
+        _with_overdraft(events.withColumn("amount", F.abs("sales")), queue, F.signum("sales").cast("int"))
+        .with_preceding(totals={"bought": F.expr("int(sales > 0)"), "used": F.expr("int(sales < 0 and not overdraws)")})
+        .to_df()
+        .where("not overdraws")
+    )
+    purchases = served.where("sales > 0").selectExpr(
+        *queue, "bought as turn", "struct(-sales as refund, row_id, order_date) as equal"
+    )
+    returns = served.where("sales < 0").selectExpr("row_id", *queue, "used as turn")
+    return returns.join(purchases, [*queue, "turn"]).select("row_id", "equal")
+
+
+def _with_overdraft(events: DataFrame, within: list[str], change: Column) -> OrderedRows:
+    """Tell whether each event `overdraws` a balance that `change` moves and that is reset to zero when overdrawn.
+
+    That happens exactly when the plain running total falls below zero and below all its earlier values.
+    """
+    balance = F.col("balance_before") + change
+    return (
+        OrderedRows.of(events, ["order_date", F.col("sales") < 0, "row_id"], within)
+        .with_preceding(totals={"balance_before": change})
+        .with_preceding(lowest={"lowest_balance": balance})
+        .transform(lambda rows: rows.withColumn("overdraws", balance < F.least("lowest_balance", F.lit(0))))
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.functions import labels
 from tillbook.functions.calendar import order_month
 from tillbook.functions.money import share_pct, total
+from tillbook.operators.days import every_day
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
 
 
@@ -41,7 +43,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def daily_recency_segments(star: Star, until: date, bounds: tuple[int, int, int] = labels.RECENCY_BOUNDS) -> DataFrame:
-    """How many customers were in each recency band, for every day up to `until` on which that number changed.
+    """How many customers were in each recency band, on every day from the first order to `until`.
 
     Each order day starts a customer's walk through the bands, which their next order day cuts short.
     Adding up the steps of those walks gives exact counts without segmenting everyone once per day.
@@ -60,10 +62,14 @@ def daily_recency_segments(star: Star, until: date, bounds: tuple[int, int, int]
         )
         .groupBy("recency_segment", "day")
         .agg(F.sum("change").alias("net_change"))
-        .where((F.col("day") <= until) & (F.col("net_change") != 0))
+        .where(F.col("day") <= until)
     )
+    changes = materialize(changes)
+    bands = F.explode(F.lit(list(labels.RECENCY_BANDS)))
+    opening = changes.agg(F.min("day").alias("day")).dropna().select(bands, "day", F.lit(0))
+    days = every_day(changes.union(opening), ["recency_segment"], until)
     so_far = Window.partitionBy("recency_segment").orderBy("day")
-    return changes.withColumn("customer_count", F.sum("net_change").over(so_far))
+    return days.withColumn("customer_count", F.sum("net_change").over(so_far))
 
 
 def time_to_next_order(star: Star, until: date) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import order_month, order_year
 from tillbook.functions.money import cents, exact_total, growth_pct
 from tillbook.plans.joins import reported_lines
+from tillbook.runtime.scratch import materialize
 from tillbook.schema import Star
 
 SERIES = ("region_name", "category")
@@ -65,7 +66,8 @@ def sales_bridge(star: Star) -> DataFrame:
 
     Products sold in only one of the two years count as new or dropped. For the others, the
     `volume_effect` is the change in units at last year's mean price, and the `price_effect`, which
-    includes discounts, is the rest. Returns and lines without sales or quantity are left out.
+    includes discounts, is the rest. Returns and lines without sales or quantity are left out. A
+    category that starts or stops selling has a row too; only the first year of all has none.
     """
     yearly = (
         star.sales_orders.where("sales > 0 and quantity > 0")
@@ -81,16 +83,18 @@ def sales_bridge(star: Star) -> DataFrame:
     )
     # The inner cast leaves the quotient twelve decimal places instead of six before it is rounded.
     volume = f"cast(cast((units - old_units) * old_sales as {_EFFECT}) / old_units as {_EFFECT})"
-    return (
+    bridges = (
         paired.withColumn("volume", F.expr(volume))
         .groupBy("category", "year")
         .agg(
-            exact_total("old_sales").alias("previous_sales"),
+            exact_total(F.expr("coalesce(old_sales, 0)")).alias("previous_sales"),
             exact_total(F.expr("if(old_sales is null, sales, 0)")).alias("new_products"),
             exact_total(F.expr("if(sales is null, -old_sales, 0)")).alias("dropped_products"),
             F.expr(f"cast(coalesce(sum(volume), 0) as {_EFFECT}) as volume_effect"),
             F.expr(f"cast(coalesce(sum(sales - old_sales - volume), 0) as {_EFFECT}) as price_effect"),
-            exact_total("sales").alias("total_sales"),
+            exact_total(F.expr("coalesce(sales, 0)")).alias("total_sales"),
         )
-        .where("previous_sales is not null and total_sales is not null")
     )
+    # The last of these years lies after the last sale.
+    bridges, year = materialize(bridges), F.col("year")
+    return bridges.where((year > bridges.agg(F.min(year)).scalar()) & (year < bridges.agg(F.max(year)).scalar()))

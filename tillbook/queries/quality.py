@@ -92,10 +92,10 @@ def audit_trail_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return audit.audit_trail_breaks(read_star(spark, folder))
 
 
-def reconcile_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_snapshot(spark: SparkSession, folder: str, from_row_id: int | None = None) -> DataFrame:
     """What the later export adds, leaves out and changes, column by column, to review before merging it."""
     stored, exported = read_table(spark, folder, "sales_orders"), read_table(spark, folder, "order_snapshot")
-    return exports.reconcile_snapshot(stored, exported)
+    return exports.reconcile_snapshot(stored, exported, from_row_id)
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:

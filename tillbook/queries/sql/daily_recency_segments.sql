@@ -1,8 +1,7 @@
--- Every customer is segmented afresh on every day on which some band can change.
+-- Every customer is segmented afresh on every day.
 WITH visits AS (SELECT DISTINCT customer_id, order_date FROM sales_orders SEMI JOIN customers USING (customer_id)),
 calendar AS (
-    SELECT DISTINCT order_date + later AS day FROM visits, (VALUES (0), (31), (91), (181)) AS edges(later)
-    WHERE day <= DATE '2018-01-01'
+    SELECT unnest(generate_series(min(order_date), DATE '2018-01-01', INTERVAL 1 DAY))::DATE AS day FROM visits
 ),
 silences AS (
     SELECT day, day - order_date AS days
@@ -16,4 +15,4 @@ counted AS (
 SELECT recency_segment, day,
     customer_count - lag(customer_count, 1, 0) OVER (PARTITION BY recency_segment ORDER BY day) AS net_change,
     customer_count
-FROM counted QUALIFY net_change <> 0
+FROM counted

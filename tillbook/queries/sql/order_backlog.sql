@@ -1,7 +1,8 @@
 WITH lines AS (SELECT * FROM sales_orders WHERE ship_date IS NULL OR ship_date >= order_date),
+ending AS (SELECT max(coalesce(ship_date, order_date)) AS last_day FROM lines),
 days AS (
-    SELECT ship_mode, order_date AS day FROM lines
-    UNION SELECT ship_mode, ship_date FROM lines WHERE ship_date IS NOT NULL
+    SELECT ship_mode, unnest(generate_series(min(order_date), max(last_day), INTERVAL 1 DAY))::DATE AS day
+    FROM lines, ending GROUP BY ship_mode
 )
 SELECT days.ship_mode, day,
     count(*) FILTER (order_date = day) AS lines_ordered, count(*) FILTER (ship_date = day) AS lines_shipped,

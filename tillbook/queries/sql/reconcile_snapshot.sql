@@ -1,4 +1,3 @@
-WITH stored AS (SELECT * FROM sales_orders WHERE row_id >= (SELECT min(row_id) FROM order_snapshot))
 SELECT row_id,
     CASE WHEN s.row_id IS NULL THEN 'added' WHEN e.row_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
     if(change = 'changed', concat_ws(',',
@@ -14,5 +13,5 @@ SELECT row_id,
         if(s.profit IS DISTINCT FROM e.profit, 'profit', NULL)
     ), NULL) AS changed_columns,
     s.sales AS stored_sales, e.sales AS exported_sales
-FROM stored s FULL JOIN order_snapshot e USING (row_id)
+FROM sales_orders s FULL JOIN order_snapshot e USING (row_id)
 WHERE changed_columns IS DISTINCT FROM ''

@@ -10,10 +10,10 @@ paired AS (
             * ((abs(now.units - old.units) * (old.sales * 20000)::HUGEINT + old.units) // (2 * old.units)) AS volume
     FROM yearly now FULL JOIN yearly old ON old.product_id = now.product_id AND old.year + 1 = now.year
 )
-SELECT category, year, sum(old_sales)::DECIMAL(20, 4) AS previous_sales,
+SELECT category, year, coalesce(sum(old_sales), 0)::DECIMAL(20, 4) AS previous_sales,
     sum(if(old_sales IS NULL, sales, 0))::DECIMAL(20, 4) AS new_products,
     sum(if(sales IS NULL, -old_sales, 0))::DECIMAL(20, 4) AS dropped_products,
     coalesce(sum(volume), 0)::DECIMAL(30, 4) AS volume_effect,
     coalesce(sum(sales - old_sales - volume), 0)::DECIMAL(30, 4) AS price_effect,
-    sum(sales)::DECIMAL(20, 4) AS total_sales
-FROM paired GROUP BY ALL HAVING previous_sales IS NOT NULL AND total_sales IS NOT NULL
+    coalesce(sum(sales), 0)::DECIMAL(20, 4) AS total_sales
+FROM paired WHERE year > (SELECT min(year) FROM yearly) AND year <= (SELECT max(year) FROM yearly) GROUP BY ALL
