@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows
 from tests.helpers import in_order, plan_of
 from tests.llm.corpus import odd_documents, table, with_clashing_columns
 from tillbook.llm import execution, queries
+from tillbook.llm.packing import assemble_sequences
 from tillbook.operators.keys import union_all
 from tillbook.runtime.scratch import materialize
 from tillbook.sources.tables import table_path
@@ -152,8 +153,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert_same_rows(packed.where("piece = 0").select("doc_id").collect(), filtered[-1].select("doc_id").collect())
 
 
-def test_the_pipeline_fills_its_sequences(spark, folder):
-    loads = in_order(corpus_pipeline.run(spark, folder).groupBy("sequence_id").sum("length").drop("sequence_id"))
+def test_the_pipeline_writes_full_sequences(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, str(tmp_path / "packed")])
+    loads = in_order(assemble_sequences(spark.read.parquet(str(tmp_path / "packed"))), "length(ids) div 4")
     assert max(loads) <= queries.SEQUENCE_TOKENS and sum(loads) >= 0.99 * queries.SEQUENCE_TOKENS * len(loads)
 
 

@@ -13,6 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 32_768, effo
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := [batch for batch in batches if batch.num_rows]:
             shard = pa.Table.from_batches(received)
-            shard = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-            numbers, offsets = _places(shard["length"].to_pylist(), capacity, effort_per_piece)
+            order = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id", "piece")])
+            places = _places(shard["length"].take(order).to_pylist(), capacity, effort_per_piece)
+            numbers, offsets = places[np.argsort(order)].T.copy()
             ids = numbers * shards + TaskContext.get().partitionId()
             yield from shard.append_column("sequence_id", [ids]).append_column("offset", [offsets]).to_batches()
 
@@ -62,8 +64,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _places(ascending: list[int], capacity: int, effort_per_piece: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each length's bin, and its offset there."""
+def _places(ascending: list[int], capacity: int, effort_per_piece: int) -> np.ndarray:
+    """A row for each length: the number of its bin, and its offset there."""
     if not all(length and 0 < length <= capacity for length in ascending):
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     bins = pack_lengths(ascending, capacity, effort_per_piece * len(ascending))
@@ -72,5 +74,4 @@ def _places(ascending: list[int], capacity: int, effort_per_piece: int) -> tuple
         for number, lengths in enumerate(bins)
         for length, offset in zip(lengths, accumulate(lengths, initial=0))
     )
-    _, numbers, offsets = np.array(slots, np.int64).T.copy()
-    return numbers, offsets
+    return np.array(slots, np.int64)[:, 1:]

@@ -134,8 +134,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(read_corpus_table(spark, folder, "documents"))
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum for its ids."""
+    return pack_pieces(token_pieces(read_corpus_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,11 +172,11 @@ def quality_mix_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return mixing_rates(docs, classifier, MIXTURE)
 
 
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids. The tokenizer's folder defaults to TOKENIZER_DIR."""
+def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Pieces that fit a sequence, with `ids` and `ids_crc32`. The tokenizer's folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, end_id=0, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
