@@ -7,14 +7,26 @@ what happens to nulls, ties and repeated rows, and an empty table passes through
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.exact_dedup import drop_exact_duplicates
 from tillbook.llm.execution import store
 from tillbook.llm.language import keep_known_languages, train_language_model
 from tillbook.llm.mixing import apply_rates
-from tillbook.llm.queries import SHINGLE_WORDS, SIMHASH_RADIUS, packing_plan, quality_mix_rates, read_corpus_table
+from tillbook.llm.packing import pack_pieces
+from tillbook.llm.queries import (
+    SEQUENCE_TOKENS,
+    SHINGLE_WORDS,
+    SIMHASH_RADIUS,
+    quality_mix_rates,
+    read_corpus_table,
+    token_pieces,
+)
 from tillbook.llm.simhash import drop_near_duplicates
+from tillbook.runtime.scratch import temporary_scratch
+from tillbook.runtime.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences. A null text is just the end token."""
-    return packing_plan(docs)
+    """Tokenize every row and place its pieces, with their token ids, in sequences. A null text is the end token."""
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -61,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    with temporary_scratch(spark):
+        run(spark, options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
