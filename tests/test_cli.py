@@ -50,6 +50,8 @@ def test_a_night_of_maintenance_and_publishing(spark, warehouse, data_dir, tmp_p
         ("upsert", folder / "order_snapshot.parquet", location),
         ("load", folder / "order_extract.parquet", location, "--by-row", "--repair"),
         ("merge-accounts", folder / "order_extract.parquet", location),
+        ("retract", folder / "order_extract.parquet", location, "no such file"),
+        ("export-csv", location, tmp_path / "export"),
         ("undo", location, "--since", "2018-01-10T12:00"),
         ("compact", location, "sales_orders"),
         ("refresh", location, "--years", "2016", "2017"),

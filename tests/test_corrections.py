@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import by_key, frame, in_order, line, record, shop, stocked
 from tillbook import read_star
-from tillbook.jobs.corrections import merge_accounts, undo_sales_changes
+from tillbook.jobs.corrections import merge_accounts, retract_files, undo_sales_changes
 from tillbook.jobs.load import load_files
 from tillbook.plans.constraints import check_star
 from tillbook.plans.exports import reconcile_snapshot
@@ -112,3 +112,24 @@ def test_merged_accounts_stay_merged_when_their_records_come_again(spark, wareho
         load_files(tx, frame(spark, ORDER_EXTRACT, [record(1, customer_id="C3"), record(2, customer_id="C2")]))
     assert in_order(warehouse.star().customers, "customer_id") == ["C1"]
     assert in_order(warehouse.star().sales_orders, "customer_id") == ["C1", "C1"]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_withdrawn_files_give_way_to_the_remaining_ones_and_never_come_back(spark, warehouse):
+    first = [record(1, sales="1"), record(2, sales="2", customer_id="C8"), record(3, product_id="P9")]
+    second = [record(4, file_name="b.csv", row_id="2", sales="4", customer_id="C8", region_name="East")]
+    extract = frame(spark, ORDER_EXTRACT, first + second)
+    with stocked(warehouse, [line(1)]).transaction() as tx:
+        load_files(tx, extract)
+
+    def withdraw(name: str) -> dict:
+        with warehouse.transaction() as tx:
+            changed = retract_files(tx, extract, spark.sql(f"select '{name}' as file_name"))
+        return by_key(changed, "row_key", "new_record_no", "changed_columns")
+
+    gone = (None, None)
+    assert withdraw("a.csv") == {"2": (4, "order_id,sales"), "3": gone, "C8": (4, "region_id"), "P9": gone}
+    assert in_order(warehouse.star().sales_audit_log, "row_id", "old_sales", "new_sales") == [(2, 2, 4)]
+    assert withdraw("a.csv") == {}
+    assert withdraw("b.csv") == {"2": gone, "C8": gone}
+    assert by_key(warehouse.star().sales_orders, "row_id", "sales") == {1: 100}

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal as D
+from unittest.mock import Mock
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.helpers import Crash, by_key, crash_after_writing, frame, in_order, line, record, stocked
 from tillbook import Warehouse
 from tillbook.jobs import names, publish
+from tillbook.jobs.closing import close_period
 from tillbook.jobs.end_to_end import extract_to_dashboard
+from tillbook.jobs.export import export_sales_csv
 from tillbook.plans.discounts import Campaign
+from tillbook.queries.catalog import sql_definition
+from tillbook.runtime.files import Location
 from tillbook.schema import ORDER_EXTRACT, SALES_ORDERS
+from tillbook.sources.csv_files import read_csv_extract
+from tillbook.sources.tables import open_tables
 
 YEAR = (date(2016, 1, 1), date(2016, 12, 31))
 
@@ -88,3 +96,29 @@ def test_a_report_frozen_in_a_transaction_outlasts_it(spark, warehouse):
     with warehouse.transaction():
         publish.snapshot_report(spark.range(3), "frozen_inside")
     assert spark.table("frozen_inside").count() == 3
+
+
+def test_closing_a_period_resumes_after_its_last_finished_stage(spark, warehouse, data_dir, tmp_path, monkeypatch):
+    folder = str(data_dir / "sf0.001")
+    pending = open_tables(spark, folder)
+    arguments = (warehouse.adopt(pending), pending, str(tmp_path / "reports"), *YEAR, date(2018, 1, 1), "january")
+    with crash_after_writing(monkeypatch, names.CONTROL_TOTALS, skip=2), pytest.raises(Crash):
+        close_period(*arguments)
+    assert close_period(*arguments) == ["merged", "closed", "published"]
+    assert close_period(*arguments) == []
+    assert_matches_sql(warehouse.read(names.CONTROL_TOTALS).drop("run_id"), sql_definition("close_period"), folder)
+    assert len(Warehouse(spark, arguments[2]).snapshot().tables) == 11
+
+
+def test_an_export_appears_whole_and_its_awkward_text_reads_back(spark, tmp_path, monkeypatch):
+    texts = [' a,"b"\\', "x\r\ny\n\r", '"', "#ÿ\x00", "Łó😀"]
+    catalog = [{"product_id": str(number), "product_name": text} for number, text in enumerate(texts)]
+    star = shop(spark, [line(number, product_id=str(number)) for number in range(len(texts))], products=catalog)
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Location, "move_to", Mock(side_effect=Crash))
+        export_sales_csv(star, str(tmp_path / "export"))
+    assert not (tmp_path / "export").exists()
+
+    assert in_order(export_sales_csv(star, str(tmp_path / "export"))) == [(4, "product_name")]
+    read_back = read_csv_extract(spark, str(tmp_path / "export" / "records")).orderBy("row_id")
+    assert in_order(read_back, "product_name") == [*texts[:-1], "?ó?"]

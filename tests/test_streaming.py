@@ -20,8 +20,8 @@ from tests.helpers import (
 )
 from tillbook.jobs import names
 from tillbook.jobs.statements import update_rows
-from tillbook.schema import ORDER_CHANGES, ORDER_EXTRACT, SALES_ORDERS, Table
-from tillbook.streaming import ingest, metrics
+from tillbook.schema import CUSTOMERS, ORDER_CHANGES, ORDER_EXTRACT, PRODUCTS, REQUESTS, SALES_ORDERS, Table
+from tillbook.streaming import feeds, ingest, metrics
 from tillbook.streaming.runner import read_inbox
 
 
@@ -104,6 +104,38 @@ def test_a_change_from_outside_the_stream_is_kept(feed):
     assert in_order(feed.warehouse.star().sales_orders, "sales", "quantity") == [(88, 3)]
 
 
+def test_a_line_waits_until_its_customer_and_product_have_arrived(spark, warehouse, tmp_path, monkeypatch):
+    def run() -> None:
+        streams = (read_inbox(spark, str(tmp_path / table.name), table) for table in REQUESTS.values())
+        feeds.stream_await_parents(warehouse, *streams).awaitTermination()
+
+    def deliver(table: Table, *rows: dict) -> None:
+        write_rows(str(tmp_path / REQUESTS[table].name / f"{len(rows)}.parquet"), REQUESTS[table], rows)
+
+    for requests in REQUESTS.values():
+        (tmp_path / requests.name).mkdir()
+    stocked(warehouse)
+    early = request(1, "insert") | line(7, customer_id="C9", product_id="P9")
+    deliver(SALES_ORDERS, early)
+    deliver(PRODUCTS, request(5, "insert", product_id="P9", product_name="Lamp"))
+    run()
+    assert in_order(warehouse.read(names.WAITING_LINES), "row_id") == [7] and warehouse.star().sales_orders.isEmpty()
+
+    deliver(SALES_ORDERS, early, request(2, "insert") | line(7))
+    deliver(CUSTOMERS, request(3, "insert", customer_id="C9"), request(4, "insert", customer_id="C9", customer_name="Jo"))
+    with crash_after_writing(monkeypatch, "sales_orders"), pytest.raises(StreamingQueryException, match="Crash"):
+        run()
+    run()
+    assert by_key(warehouse.read(names.INSERT_OUTCOMES), "change_id", "coalesce(reason, outcome)", "minute(ready_at)") == {
+        1: ("inserted", 5),
+        2: ("duplicate_key", None),
+        3: ("missing_value", None),
+        4: ("inserted", 4),
+        5: ("inserted", 5),
+    }
+    assert in_order(warehouse.star().sales_orders, "row_id") == [7] and warehouse.read(names.WAITING_LINES).isEmpty()
+
+
 def test_the_dashboard_counts_orders_and_customers_once_across_batches(feed):
     figures = ["total_orders", "unique_customers", "total_sales", "avg_profit_margin_pct"]
     feed.to(metrics.stream_kpi_dashboard, SALES_ORDERS, names.LIVE_DASHBOARD)

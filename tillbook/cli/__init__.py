@@ -1,17 +1,20 @@
 """The command line: `python -m tillbook --help`."""
 
 from __future__ import annotations
-from pyspark.errors import AnalysisException
 
 import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillbook.cli.arguments import build_parser
 from tillbook.cli.commands import CommandError, list_queries
 from tillbook.runtime.session import build_session
 from tillbook.sources.warehouse import ConcurrentWriteError, UnknownTableError
 
+_REFUSALS = CommandError, ConcurrentWriteError, UnknownTableError, FileNotFoundError, FileExistsError, AnalysisException
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0 on success and 1 if the job was refused; wrong arguments exit with 2."""
@@ -25,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         command(build_session(f"tillbook {command.__name__}", settings), **options)
-    except (CommandError, ConcurrentWriteError, UnknownTableError, FileNotFoundError, AnalysisException) as error:
+    except _REFUSALS as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -23,6 +23,7 @@ _ARGUMENTS = {
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "destination": {"help": "the folder to write to"},
     "table": {"help": "the name of a stored table"},
+    "files": {"nargs": "+", "help": "the values of file_name to withdraw"},
     "statement": {"help": "a select statement"},
     "job": {"choices": commands.STREAM_JOBS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a query that `list` shows"},
@@ -57,10 +58,14 @@ _COMMANDS: dict[str, tuple[Callable[..., None], str]] = {
     "upsert": (commands.upsert, "export location"),
     "undo": (commands.undo, "location --since"),
     "merge-accounts": (commands.merge_accounts, "extract location"),
+    "retract": (commands.retract, "extract location files"),
     "refresh": (commands.refresh, "location --years"),
     "publish": (commands.publish_reports, "location destination --start --end --as-of"),
     "end-to-end": (commands.run_end_to_end, "extract location campaign --run-id --start --end"),
+    "close-period": (commands.close_period, "folder location destination --run-id --start --end --as-of"),
+    "export-csv": (commands.export_csv, "location destination"),
     "stream": (commands.stream, "job inbox location --every --files-per-batch"),
+    "stream-inserts": (commands.stream_inserts, "inbox location --every --files-per-batch"),
     "cluster": (commands.cluster, "location destination"),
     "compact": (commands.compact, "location table"),
     "check": (commands.check, "folder --output"),

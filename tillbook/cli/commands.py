@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.jobs import corrections, end_to_end, layout, load, maintain, names, publish, setup
+from tillbook.jobs import closing, corrections, end_to_end, layout, load, maintain, names, publish, setup
+from tillbook.jobs.export import export_sales_csv
 from tillbook.plans.affinity import customer_identity_groups
 from tillbook.plans.constraints import check_star
 from tillbook.plans.discounts import Campaign
@@ -18,9 +20,9 @@ from tillbook.queries.catalog import named_queries
 from tillbook.runtime.files import read_parquet
 from tillbook.runtime.scratch import materialize, temporary_scratch
 from tillbook.schema import CUSTOMERS, ORDER_CHANGES, ORDER_EXTRACT, PRODUCTS, REQUESTS, SALES_ORDERS, TABLES
-from tillbook.sources.tables import read_star, read_table
+from tillbook.sources.tables import open_tables, read_star, read_table
 from tillbook.sources.warehouse import Transaction, Warehouse
-from tillbook.streaming import ingest, metrics
+from tillbook.streaming import feeds, ingest, metrics
 from tillbook.streaming.runner import read_inbox
 
 # Each streaming job with the table whose columns its arriving files have.
@@ -120,6 +122,14 @@ def merge_accounts(spark: SparkSession, extract: str, location: str) -> None:
         corrections.merge_accounts(tx, customer_identity_groups(records))
 
 
+def retract(spark: SparkSession, extract: str, location: str, files: Sequence[str]) -> None:
+    """Withdraw some files of a loaded extract, as if they had never come, and list the rows that this changes."""
+    withdrawn = spark.range(1).select(F.explode(F.lit(list(files))).alias("file_name"))
+    with Warehouse.existing(spark, location).transaction() as tx:
+        changed = corrections.retract_files(tx, read_parquet(spark, ORDER_EXTRACT.ddl, extract), withdrawn)
+    _emit(changed)
+
+
 def refresh(spark: SparkSession, location: str, years: Sequence[int] | None) -> None:
     """Store the KPI dashboard of the current tables as `sales_kpi_dashboard`."""
     with Warehouse.existing(spark, location).transaction() as tx:
@@ -139,6 +149,20 @@ def run_end_to_end(
     end_to_end.extract_to_dashboard(Warehouse(spark, location), records, campaign, start, end, run_id)
 
 
+def close_period(
+    spark: SparkSession, folder: str, location: str, destination: str, run_id: str, start: date, end: date, as_of: date
+) -> None:
+    """Take in a folder's flat records, export and requests, publish the reports, and print the control totals."""
+    warehouse = Warehouse.existing(spark, location)
+    closing.close_period(warehouse, open_tables(spark, folder), destination, start, end, as_of, run_id)
+    _emit(warehouse.read(names.CONTROL_TOTALS).where(F.col("run_id") == run_id).orderBy("year"))
+
+
+def export_csv(spark: SparkSession, location: str, destination: str) -> None:
+    """Export all lines as flat Latin-1 CSV files, and list the lines that lost a character."""
+    _emit(export_sales_csv(Warehouse.existing(spark, location).star(), destination))
+
+
 def stream(
     spark: SparkSession, job: str, inbox: str, location: str, every: str | None, files_per_batch: int | None
 ) -> None:
@@ -148,6 +172,17 @@ def stream(
     start(Warehouse.existing(spark, location), arrivals, every).awaitTermination()
 
 
+def stream_inserts(
+    spark: SparkSession, inbox: str, location: str, every: str | None, files_per_batch: int | None
+) -> None:
+    """Insert customers, products and lines as their requests arrive, holding lines back until their parents are there.
+
+    The inbox has the subfolders customer_changes, product_changes and order_changes.
+    """
+    arrivals = [read_inbox(spark, f"{inbox}/{table.name}", table, files_per_batch) for table in REQUESTS.values()]
+    feeds.stream_await_parents(Warehouse.existing(spark, location), *arrivals, every).awaitTermination()
+
+
 def cluster(spark: SparkSession, location: str, destination: str) -> None:
     """Write a copy that is arranged for lookups by date, customer, product and region."""
     layout.ClusteredTables(spark, destination).write(Warehouse.existing(spark, location).star())

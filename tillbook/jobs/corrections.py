@@ -1,20 +1,25 @@
-"""Putting stored data right: undoing edits from the audit log, and merging the accounts of one person."""
+"""Putting stored data right: undoing edits, merging the accounts of one person, and withdrawing loaded files."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs import names
 from tillbook.jobs.audit import log_changes
+from tillbook.jobs.load import under_surviving_accounts
 from tillbook.operators.components import relabel
+from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup
-from tillbook.plans.audit import undone_lines
+from tillbook.plans import normalize
+from tillbook.plans.audit import compare_states, undone_lines
+from tillbook.plans.records import checked_records
 from tillbook.runtime.scratch import materialize
 from tillbook.runtime.session import concurrently
-from tillbook.schema import CUSTOMERS, SALES_ORDERS
+from tillbook.schema import CUSTOMERS, PRODUCTS, REGIONS, SALES_ORDERS, Table
 from tillbook.sources.warehouse import Transaction
 
 
@@ -58,6 +63,51 @@ def merge_accounts(tx: Transaction, groups: DataFrame) -> DataFrame:
     return recorded
 
 
+def retract_files(tx: Transaction, extract: DataFrame, files: DataFrame) -> DataFrame:
+    """Leave customers, products and lines as if the `files` (`file_name`) of a loaded extract had never come.
+
+    A row that came from one of them is replaced from its key's first valid record in the remaining
+    files, or else removed. Regions stay, and changes of sales are audited. Withdrawn files are
+    remembered and never supply a replacement. Returns what became of each row, which is also added
+    to the table `retractions`.
+    """
+    tx.upsert(names.WITHDRAWN_FILES, files.select("file_name").distinct(), "file_name")
+    withdrawn = tx.read(names.WITHDRAWN_FILES)
+    remaining = materialize(checked_records(lookup(extract, withdrawn, "file_name", "left_anti"))).where("is_valid")
+    remaining = under_surviving_accounts(tx, remaining)
+    builders = {
+        CUSTOMERS: partial(normalize.new_customers, regions=tx.rows(REGIONS)),
+        PRODUCTS: normalize.new_products,
+        SALES_ORDERS: normalize.new_order_lines,
+    }
+
+    def retract(table: Table) -> DataFrame:
+        stored = union_all([tx.read(table.name), remaining.select(*normalize.LINEAGE).limit(0)])
+        old = materialize(lookup(stored, withdrawn, "file_name", "left_semi"))
+        new = materialize(builders[table](lookup(remaining, old.select(table.key), table.key, "left_semi")))
+        tx.rewrite(table.name, lambda rows: union_all([rows.join(old, table.key, "left_anti"), new]), old)
+        if table == SALES_ORDERS:
+            log_changes(tx, materialize(compare_states(old, new)))
+        return _retractions(table, old, new)
+
+    reports = concurrently(tx.spark, *(partial(retract, table) for table in builders))
+    return tx.append(names.RETRACTIONS, union_all(reports))
+
+
+def _retractions(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    differing = ", ".join(f"if(old.{name} <=> new.{name}, null, '{name}')" for name in sorted(table.columns))
+    both = old.selectExpr(table.key, "struct(*) as old").join(
+        new.selectExpr(table.key, "struct(*) as new"), table.key, "left"
+    )
+    return both.selectExpr(
+        f"'{table.name}' as table_name",
+        f"string({table.key}) as row_key",
+        "old.record_no as withdrawn_record_no",
+        "new.record_no as new_record_no",
+        f"if(new is null, null, concat_ws(',', {differing})) as changed_columns",
+    )
+
+
 def _record_merges(tx: Transaction, merged: DataFrame, report: DataFrame) -> DataFrame:
     """Keep one row per merged account, whose survivor is never merged itself."""
 

@@ -3,7 +3,7 @@
 Every load validates before it writes, never changes a stored row, and skips keys that are stored or
 came earlier in the delivery, so loading a delivery again is harmless. Invalid records go to the
 `quarantine` table as they were received, with their faults. Each added row names its source in the
-lineage column `file_name`. Lines of an account that was merged go to its survivor.
+lineage columns `file_name` and `record_no`. Lines of an account that was merged go to its survivor.
 """
 
 from __future__ import annotations
@@ -112,20 +112,25 @@ def insert_if_absent(
     tx: Transaction, table: Table, rows: DataFrame, order_by: Sequence[str] = normalize.ARRIVAL
 ) -> None:
     """Add the first of `rows` for each key that `table` lacks. Nothing is checked, and a repeat is no error."""
-    lineage = [name for name in rows.columns if name == "file_name"]
+    lineage = [name for name in rows.columns if name in normalize.LINEAGE]
     firsts = first_rows(rows.select(*dict.fromkeys([*table.columns, *lineage, *order_by])), table.key, order_by)
     new = absent(firsts, tx.rows(table), [table.key], keys_from=rows)
     tx.append(table.name, new.select(*table.columns, *lineage))
 
 
+def under_surviving_accounts(tx: Transaction, records: DataFrame) -> DataFrame:
+    """The typed records, with each merged account's id replaced by that of its survivor."""
+    if names.ACCOUNT_MERGES not in tx.tables:
+        return records
+    survivors = tx.read(names.ACCOUNT_MERGES).selectExpr("customer_id as vertex", "survivor_id as label")
+    return relabel(records, survivors, "customer_id")
+
+
 def _add_absent_rows(
     tx: Transaction, records: DataFrame, order_by: Sequence[str] = normalize.ARRIVAL
 ) -> dict[Table, DataFrame]:
     """Add what valid records newly define to the four tables, and return the added rows of each."""
-    before, added = tx.star(), {}
-    if names.ACCOUNT_MERGES in tx.tables:
-        survivors = tx.read(names.ACCOUNT_MERGES).selectExpr("customer_id as vertex", "survivor_id as label")
-        records = relabel(records, survivors, "customer_id")
+    records, before, added = under_surviving_accounts(tx, records), tx.star(), {}
 
     def add(table: Table, rows: DataFrame) -> None:
         added[table] = tx.append(table.name, rows)

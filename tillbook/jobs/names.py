@@ -13,6 +13,9 @@ REQUEST_LOG = "request_log"
 LAST_UPSERT = "last_upsert"
 REFUSED_LINES = "refused_lines"
 ACCOUNT_MERGES = "account_merges"
+WITHDRAWN_FILES = "withdrawn_files"
+RETRACTIONS = "retractions"
+CONTROL_TOTALS = "control_totals"
 
 LIVE_DASHBOARD = "live_kpi_dashboard"
 MONTHLY_SALES = "monthly_sales"
@@ -20,6 +23,8 @@ CUSTOMER_ACTIVITY = "customer_activity"
 CHANGE_ACTIVITY = "change_activity"
 CHANGE_JOURNAL = "order_change_journal"
 CHANGE_BASELINE = "order_change_baseline"
+WAITING_LINES = "waiting_lines"
+INSERT_OUTCOMES = "insert_outcomes"
 
 DERIVED = (
     DASHBOARD,
@@ -34,10 +39,15 @@ DERIVED = (
     LAST_UPSERT,
     REFUSED_LINES,
     ACCOUNT_MERGES,
+    WITHDRAWN_FILES,
+    RETRACTIONS,
+    CONTROL_TOTALS,
     LIVE_DASHBOARD,
     MONTHLY_SALES,
     CUSTOMER_ACTIVITY,
     CHANGE_ACTIVITY,
     CHANGE_JOURNAL,
     CHANGE_BASELINE,
+    WAITING_LINES,
+    INSERT_OUTCOMES,
 )

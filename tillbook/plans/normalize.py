@@ -1,7 +1,7 @@
 """From typed flat records to the rows of the warehouse tables.
 
 Wherever records disagree about a key, the one that arrived first wins whole. The `new_` tables have
-the lineage column `file_name`: the file that defined the row.
+the lineage columns `file_name` and `record_no`: the record that defined the row.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tillbook.runtime.scratch import materialize
 from tillbook.schema import CUSTOMERS, PRODUCTS, REGIONS, SALES_ORDERS, Field, Table
 
 ARRIVAL = ("record_no",)
+LINEAGE = ("file_name", "record_no")
 CUSTOMER_DESCRIPTION = (*CUSTOMERS.columns[:-1], "region_name")
 
 
@@ -45,12 +46,12 @@ def new_regions(records: DataFrame, stored: DataFrame | None = None, order_by: S
     """The regions whose names aren't stored, numbered after the stored ones by first appearance."""
     names = _first_unstored(records, ["region_name"], stored, order_by)
     numbered = assign_serial(materialize(names), "region_id", order_by, after=stored)
-    return apply_defaults(numbered, REGIONS).select(*REGIONS.columns, "file_name")
+    return apply_defaults(numbered, REGIONS).select(*REGIONS.columns, *LINEAGE)
 
 
 def new_products(records: DataFrame, stored: DataFrame | None = None, order_by: Sequence[str] = ARRIVAL) -> DataFrame:
     """The products whose ids aren't stored."""
-    return _first_unstored(records, PRODUCTS.columns, stored, order_by).drop(*order_by)
+    return _first_unstored(records, PRODUCTS.columns, stored, order_by).select(*PRODUCTS.columns, *LINEAGE)
 
 
 def new_customers(
@@ -58,14 +59,14 @@ def new_customers(
 ) -> DataFrame:
     """The customers whose ids aren't stored, each with their first address and that address's region."""
     described = _first_unstored(records, CUSTOMER_DESCRIPTION, stored, order_by)
-    return lookup_region_id(described, regions, keys_from=records).select(*CUSTOMERS.columns, "file_name")
+    return lookup_region_id(described, regions, keys_from=records).select(*CUSTOMERS.columns, *LINEAGE)
 
 
 def new_order_lines(
     records: DataFrame, stored: DataFrame | None = None, order_by: Sequence[str] = ARRIVAL
 ) -> DataFrame:
     """The order lines whose row ids aren't stored."""
-    return _first_unstored(records, SALES_ORDERS.columns, stored, order_by).drop(*order_by)
+    return _first_unstored(records, SALES_ORDERS.columns, stored, order_by).select(*SALES_ORDERS.columns, *LINEAGE)
 
 
 def lookup_region_id(rows: DataFrame, regions: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -77,5 +78,5 @@ def _first_unstored(
     records: DataFrame, columns: Sequence[str], stored: DataFrame | None, order_by: Sequence[str]
 ) -> DataFrame:
     """The first record of each key, the first of `columns`, unless that key is stored."""
-    firsts = first_rows(records.selectExpr(*columns, "file_name", *order_by), columns[0], order_by)
+    firsts = first_rows(records.selectExpr(*dict.fromkeys([*columns, *LINEAGE, *order_by])), columns[0], order_by)
     return firsts if stored is None else absent(firsts, stored, columns[:1], keys_from=records)

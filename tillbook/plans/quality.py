@@ -11,6 +11,7 @@ from tillbook.functions.rules import first_match
 from tillbook.operators.keys import first_rows, union_all
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.plans.constraints import repeated_values
+from tillbook.plans.joins import reported_lines
 from tillbook.plans.normalize import ARRIVAL, CUSTOMER_DESCRIPTION
 from tillbook.plans.records import checked_records
 from tillbook.runtime.scratch import materialize, materialize_if_large
@@ -77,6 +78,25 @@ def double_entered_lines(lines: DataFrame) -> DataFrame:
     return twins.select("row_id", "original_row_id", "content.order_id", "content.sales")
 
 
+def control_totals(star: Star) -> DataFrame:
+    """Per order year: its lines, their exact totals, the sales that regional reports cover, and their audit entries."""
+    entries = star.sales_audit_log.groupBy("row_id").agg(F.count("*").alias("entries"))
+    lines = star.sales_orders.select(order_year(), "row_id", "sales", "profit")
+    audited = lines.join(entries, "row_id").select("year", "entries")
+    reported = reported_lines(star).select(order_year(), F.col("sales").alias("reported"))
+    return (
+        union_all([lines, audited, reported])
+        .groupBy("year")
+        .agg(
+            F.count("row_id").alias("line_count"),
+            exact_total("sales").alias("total_sales"),
+            exact_total("profit").alias("total_profit"),
+            exact_total("reported").alias("reported_sales"),
+            F.coalesce(F.sum("entries"), F.lit(0)).alias("audit_entries"),
+        )
+    )
+
+
 def join_loss_reconciliation(star: Star) -> DataFrame:
     """Each year's lines and totals by the first link that keeps them out of regional reports, if any."""
     lines = star.sales_orders

@@ -30,7 +30,7 @@ def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The regions of the flat files, numbered by first appearance."""
-    return normalize.new_regions(_records(spark, folder)).drop("file_name")
+    return normalize.new_regions(_records(spark, folder)).drop(*normalize.LINEAGE)
 
 
 def extend_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,18 +62,18 @@ def assign_serial(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products of the flat files, each as its first record describes it."""
-    return normalize.new_products(_records(spark, folder)).drop("file_name")
+    return normalize.new_products(_records(spark, folder)).drop(*normalize.LINEAGE)
 
 
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customers of the flat files, each with their first address and its region's id."""
     records = _records(spark, folder)
-    return normalize.new_customers(records, normalize.new_regions(records)).drop("file_name")
+    return normalize.new_customers(records, normalize.new_regions(records)).drop(*normalize.LINEAGE)
 
 
 def build_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The typed order lines of the flat files, one per row id."""
-    return normalize.new_order_lines(_records(spark, folder)).drop("file_name")
+    return normalize.new_order_lines(_records(spark, folder)).drop(*normalize.LINEAGE)
 
 
 def insert_if_absent(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

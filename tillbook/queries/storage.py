@@ -8,15 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import end_to_end, names, publish, setup
+from tillbook.jobs import closing, end_to_end, export, names, publish, setup
 from tillbook.jobs.layout import ClusteredTables
 from tillbook.operators.keys import union_all, union_labelled
+from tillbook.operators.lookup import flag_members
+from tillbook.plans.records import typed_records
 from tillbook.plans.reports import DASHBOARD_KEYS
 from tillbook.queries import defaults
 from tillbook.queries.defaults import AS_OF, REPORT_END, REPORT_START, empty_warehouse, working_copy
 from tillbook.runtime.scratch import scratch_path
 from tillbook.runtime.session import concurrently
-from tillbook.schema import ORDER_EXTRACT, ORDER_SNAPSHOT, SALES_ORDERS, STAR_TABLES, Star
+from tillbook.schema import FLAT_FIELDS, ORDER_EXTRACT, ORDER_SNAPSHOT, SALES_ORDERS, STAR_TABLES, Star
+from tillbook.sources.csv_files import read_csv_extract
 from tillbook.sources.tables import open_tables, read_star
 
 # The column that a published report is summed over as a check, where it isn't `total_sales`.
@@ -120,3 +123,27 @@ def extract_to_dashboard(
         f"struct(region_name, category, {year} as year) as cell", "avg_discount as report_avg_discount"
     )
     return warehouse.read(names.DASHBOARD).join(report, F.struct(*DASHBOARD_KEYS) == F.col("cell"), "left").drop("cell")
+
+
+def close_period(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    start: date = REPORT_START,
+    end: date = REPORT_END,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Take in all flat files, the export and the requests, publish the reports, and give each stage's yearly totals."""
+    warehouse = working_copy(spark, folder, location)
+    reports = str(warehouse.location / "reports")
+    closing.close_period(warehouse, open_tables(spark, folder), reports, start, end, as_of, run_id=folder)
+    return warehouse.read(names.CONTROL_TOTALS).where(F.col("run_id") == folder).drop("run_id")
+
+
+def export_sales_csv(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Export all lines as flat Latin-1 CSV files and read them back, marking as `lossy` those that lost a character."""
+    location, star = location or scratch_path(spark), read_star(spark, folder)
+    lossy = export.export_sales_csv(star, location)
+    records = typed_records(read_csv_extract(spark, f"{location}/{export.RECORDS}"))
+    flat = records.select(*(field.name for field in FLAT_FIELDS.values()))
+    return flag_members(flat, lossy, "row_id", "lossy", keys_from=star.sales_orders)

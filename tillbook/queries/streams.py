@@ -14,10 +14,10 @@ from tillbook.plans.customers import segmented
 from tillbook.plans.joins import with_attributes
 from tillbook.queries.defaults import AS_OF, working_copy
 from tillbook.runtime.scratch import scratch_path
-from tillbook.schema import AUDIT_LOG, ORDER_CHANGES, ORDER_EXTRACT, SALES_ORDERS, Table
+from tillbook.schema import AUDIT_LOG, ORDER_CHANGES, ORDER_EXTRACT, REQUESTS, SALES_ORDERS, Table
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import ingest, metrics
+from tillbook.streaming import feeds, ingest, metrics
 from tillbook.streaming.backfill import backfill
 
 
@@ -39,6 +39,16 @@ def stream_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return log.where("change_id is not null").select("change_id", *AUDIT_LOG.columns)
 
 
+def stream_await_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the inserts of customers, products and lines, and tell whether and when each line could be added."""
+    warehouse = working_copy(spark, folder)
+    histories = {table: read_table(spark, folder, table.name) for table in REQUESTS.values()}
+    backfill(histories, "received_at", scratch_path(spark), partial(feeds.stream_await_parents, warehouse))
+    settled = warehouse.read(names.INSERT_OUTCOMES).where(f"table_name = '{SALES_ORDERS.name}'")
+    waiting = warehouse.read(names.WAITING_LINES).selectExpr("change_id", "row_id", "'waiting'", "null")
+    return settled.selectExpr("change_id", "bigint(row_key) as row_id", "outcome", "ready_at").union(waiting)
+
+
 def stream_kpi_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the order lines, and return the dashboard that was kept current."""
     return _run(spark, folder, metrics.stream_kpi_dashboard, SALES_ORDERS, "row_id").read(names.LIVE_DASHBOARD)
@@ -69,5 +79,5 @@ def _run(
     order_by: str,
 ) -> Warehouse:
     warehouse = working_copy(spark, folder)
-    backfill(read_table(spark, folder, table.name), table, order_by, scratch_path(spark), partial(job, warehouse))
+    backfill({table: read_table(spark, folder, table.name)}, order_by, scratch_path(spark), partial(job, warehouse))
     return warehouse

@@ -71,7 +71,7 @@ class Snapshot:
         self.marks = dict(marks)
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A table as stored, with the lineage columns (`file_name`, `change_id`) that jobs have added.
+        """A table as stored, with the lineage columns (such as `file_name` and `change_id`) that jobs have added.
 
         With `keys`, only the rows that have one of them, which spares all others the join with amendments.
         """

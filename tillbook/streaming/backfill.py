@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,37 +16,41 @@ _SLICE_ACCURACY = 100
 
 
 def backfill(
-    history: DataFrame,
-    table: Table,
+    histories: Mapping[Table, DataFrame],
     order_by: str,
     folder: str,
-    start: Callable[[DataFrame], StreamingQuery],
+    start: Callable[..., StreamingQuery],
     deliveries: int = 3,
 ) -> str:
-    """Deliver `history` to a new inbox in ascending slices of `order_by`, a number or time without nulls.
+    """Deliver each table's history to a new inbox in ascending slices of `order_by`, a number or time without nulls.
 
-    `start` begins the job on the inbox's stream. It runs to the end after each delivery and resumes
-    from its checkpoint for the next, so no batch holds more than a slice. Each slice is written by
-    many tasks and moved into the inbox whole. Returns the inbox, which lies under `folder`; live
-    files can follow there.
+    `start` begins the job on the tables' streams. It runs to the end after each delivery and resumes
+    from its checkpoint for the next, so no batch holds more than a slice of each. Slices are written by
+    many tasks and moved into the inbox whole. Returns the inbox, which lies under `folder` and has a
+    subfolder for each table; live files can follow there.
     """
-    spark = history.sparkSession
+    spark = next(iter(histories.values())).sparkSession
     staged, inbox = Location(spark, folder) / "staged", Location(spark, folder) / "inbox"
-    shares = [(index + 1) / deliveries for index in range(deliveries)]
-    edges = history.agg(F.percentile_approx(order_by, shares, _SLICE_ACCURACY).cast("array<string>")).first()[0] or []
-    kind = history.schema[order_by].dataType
-    number = sum(((F.col(order_by) > F.lit(edge).cast(kind)).cast("int") for edge in edges[:-1]), F.lit(0))
-    history.withColumn("slice", number).write.partitionBy("slice").parquet(str(staged))
+    for table, history in histories.items():
+        _write_slices(history, order_by, deliveries, staged / table.name)
+        (inbox / table.name).make_folder()
 
-    inbox.make_folder()
     for index in range(deliveries):
-        part, delivered = staged / f"slice={index}", inbox / f"history-{index:05d}"
-        if part.exists():
-            part.move_to(delivered)
-        elif index == 0:
-            # Even without history the job runs once, so that its tables exist.
-            history.limit(0).write.parquet(str(delivered))
-        else:
-            continue
-        start(read_inbox(spark, str(inbox), table)).awaitTermination()
+        due = [table.name for table in histories if (staged / table.name / f"slice={index}").exists()]
+        for name in due:
+            (staged / name / f"slice={index}").move_to(inbox / name / f"history-{index:05d}")
+        if due:
+            start(*(read_inbox(spark, str(inbox / table.name), table) for table in histories)).awaitTermination()
     return str(inbox)
+
+
+def _write_slices(history: DataFrame, order_by: str, deliveries: int, folder: Location) -> None:
+    shares = [(index + 1) / deliveries for index in range(deliveries)]
+    edges = history.agg(F.percentile_approx(order_by, shares, _SLICE_ACCURACY).cast("array<string>")).first()[0]
+    if not edges:
+        # Even without history the job runs once, so that its tables exist.
+        history.write.parquet(str(folder / "slice=0"))
+        return
+    kind = history.schema[order_by].dataType
+    number = sum(((F.col(order_by) > F.lit(edge).cast(kind)).cast("int") for edge in edges[:-1]), F.lit(0))
+    history.withColumn("slice", number).write.partitionBy("slice").parquet(str(folder))
