@@ -28,7 +28,8 @@ def brute_force(queries, candidates, k: int) -> list[tuple]:
 @pytest.mark.parametrize("largest", [1, 10**8], ids=["many ties", "beyond floats"])
 def test_results_equal_brute_force_across_shards_and_batches(spark, largest):
     random = Random(largest)
-    rows = [(n, [random.randint(-largest, largest) for _ in range(random.choice([0, 3, 6, 6]))]) for n in range(-50, 250)]
+    values = range(-largest, largest + 1)
+    rows = [(number, random.choices(values, k=random.choice([0, 3, 6, 6]))) for number in range(-50, 250)]
     vectors = with_clashing_columns(table(spark, VECTORS, rows))
     found = top_inner_products(vectors.where("vec_id % 7 = 0"), vectors, 9, block_size=4, shard_size=70, batch_size=15)
     assert_same_rows(found.collect(), brute_force([row for row in rows if row[0] % 7 == 0], rows, 9))

@@ -1,4 +1,4 @@
-"""Profiles follow their definition, and prototypes recognise texts that they haven't seen. The languages are made up."""
+"""Profiles follow their definition, and prototypes recognise unseen texts. The languages are made up."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ def model(spark):
 
 
 def test_bundling_by_counts_equals_binding_every_trigram():
-    texts = [None, "", "12 !", "a", "Éa,  b-c 𠀀İ", speak(Random(13), "ka", 4000), *(f"n{chr(97 + n % 26)}" for n in range(99))]
+    spoken = [speak(Random(words), "ka", words) for words in (4000, *range(99))]
+    texts = [None, "", "12 !", "a", "Éa,  b-c 𠀀İ", *spoken]
     assert (bundle(enumerate(texts), len(texts), 64) == [plain_profile(text, 64) for text in texts]).all()
 
 
@@ -59,7 +60,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_the_filter_drops_unknown_languages_and_keeps_all_columns(spark, model):
-    docs = documents(spark, [(1, "kato mine"), (1, "kato mine"), (2, None), (3, "404"), (4, "бу гы жэ фю"), (None, "山火")])
+    unknown = [(2, None), (3, "404"), (4, "бу гы жэ фю")]
+    docs = documents(spark, [(1, "kato mine"), (1, "kato mine"), *unknown, (None, "山火")])
     kept = keep_known_languages(docs, model)
     assert kept.schema == docs.schema and in_order(kept, "doc_id") == [1, 1, None]
 

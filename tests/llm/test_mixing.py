@@ -1,4 +1,4 @@
-"""The classifier finds domains in unlabelled texts, and the fitted rates give the expected tokens that were asked for."""
+"""The classifier finds domains in unlabelled texts, and the fitted rates meet their targets."""
 
 from __future__ import annotations
 
@@ -56,7 +56,8 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(docs, classifie
     expected, size = rates.tokens * rates.rate, budget * rates.tokens.sum()
     assert len(rates) == 1500 and rates.rate.between(0, max_rate).all()
     assert expected @ np.stack(rates.posteriors) / size == pytest.approx([0.5, 0.3, 0.2], abs=0.004)
-    assert [expected[rates.source == name].sum() / size for name in ("hot", "a")] == pytest.approx([0.2, 0.4], abs=0.004)
+    shares = expected.groupby(rates.source).sum() / size
+    assert (shares["hot"], shares["a"]) == pytest.approx((0.2, 0.4), abs=0.004)
     assert (abs(rates.copies - rates.rate) < 1).all()
     assert rates.tokens @ rates.copies == pytest.approx(size, rel=0.1)
 
@@ -77,8 +78,8 @@ def test_targets_out_of_reach_get_the_least_squares_rates(docs, classifier):
 
 def test_sources_are_tempered_and_small_ones_pooled(docs, classifier):
     mixture = Mixture(dict.fromkeys(DOMAINS, 1), source_exponent=0, named_sources=1)
-    totals = mixing_rates(docs, classifier, mixture).groupBy(F.expr("source <=> 'hot'")).agg(F.expr("sum(tokens * rate)"))
-    (_, one), (_, other) = totals.collect()
+    hot_and_others = mixing_rates(docs, classifier, mixture).groupBy(F.expr("source <=> 'hot'"))
+    (_, one), (_, other) = hot_and_others.agg(F.expr("sum(tokens * rate)")).collect()
     assert one == pytest.approx(other, rel=0.01)
 
 

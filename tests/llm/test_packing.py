@@ -30,7 +30,8 @@ def optimum(lengths: list[int], capacity: int) -> int:
         options = [(0, capacity)] * (not chosen)
         for last in chosen:
             bins, load = bins_and_last_load(chosen - {last})
-            options.append((bins, load + lengths[last]) if load + lengths[last] <= capacity else (bins + 1, lengths[last]))
+            load += lengths[last]
+            options.append((bins, load) if load <= capacity else (bins + 1, lengths[last]))
         return min(options)
 
     return bins_and_last_load(frozenset(range(len(lengths))))[0]
@@ -59,7 +60,8 @@ def test_the_search_finds_planted_perfect_packings_that_best_fit_misses():
 
 def test_without_effort_the_incumbent_stands():
     lengths = [5, 4, 4, 3, 2, 2]
-    assert (pack_lengths(lengths, 10, effort=0), len(pack_lengths(lengths, 10, effort=50))) == (best_fit(lengths, 10), 2)
+    assert pack_lengths(lengths, 10, effort=0) == best_fit(lengths, 10) == [[5, 4], [4, 3, 2], [2]]
+    assert len(pack_lengths(lengths, 10, effort=50)) == 2
 
 
 def test_a_large_shard_needs_fewer_bins_than_by_best_fit():

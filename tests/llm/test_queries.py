@@ -66,22 +66,7 @@ def test_query_agrees_with_its_definition(ask, query, definition):
     assert sql("describe result") == sql(f"describe {definition}")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.exact_copies,
-        queries.nearest_vectors,
-        queries.url_verdicts,
-        queries.source_mix,
-        queries.repeated_passages,
-        queries.packed_sequences,
-        queries.near_copies,
-        queries.deduplicated_lines,
-        queries.document_licenses,
-        queries.document_languages,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
@@ -89,13 +74,14 @@ def test_empty_tables_give_no_rows(spark, empty_folder, query):
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.mix_sources])
 def test_exact_dedup_and_mixing_run_no_python_on_executors(spark, data_dir, monkeypatch, stage):
     plans, small = [], str(data_dir / "sf0.001")
-    monkeypatch.setattr(execution, "materialize", lambda rows: plans.append(plan_of(rows, "simple")) or materialize(rows))
+    monkeypatch.setattr(execution, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
     execution.store(stage(spark, queries.read_corpus_table(spark, small, "documents"), small))
     assert len(plans) > 2 and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_held_out_documents_get_their_language(ask):
-    found = ask(queries.document_languages)("select doc_id, held_out, lang_pred = lang from result natural join documents")
+    sql = ask(queries.document_languages)
+    found = sql("select doc_id, held_out, lang_pred = lang from result natural join documents")
     assert all(is_held_out == (crc32(str(doc_id).encode()) % 3 == 1) for doc_id, is_held_out, _ in found)
     hits = [is_right for _, is_held_out, is_right in found if is_held_out]
     assert sum(hits) >= 0.99 * len(hits)

@@ -49,7 +49,8 @@ def test_some_mask_hides_any_bits_within_the_radius(radius):
 def test_links_connect_what_all_pairs_would(spark, radius, bucket_limit):
     random = Random(radius)
     centres = [0, random.getrandbits(64), random.getrandbits(64)]
-    values = [centre ^ sum(1 << bit for bit in random.sample(range(40, 64), n % 6)) for centre in centres for n in range(200)]
+    bits = [1 << place for place in range(40, 64)]
+    values = [centre ^ sum(random.sample(bits, number % 6)) for centre in centres for number in range(200)]
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     links = in_order(hamming_links(table(spark, "fingerprint bigint", zip(signed)), radius, bucket_limit))
     assert components(signed, links) == components(signed, close_pairs(signed, radius))
@@ -76,7 +77,8 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
-    docs = documents(spark, [(2, "A b c"), (2, "A b c"), (3, "a B c"), (None, "a b c"), (None, "d"), (4, None), (5, " ")])
+    alike = [(2, "A b c"), (2, "A b c"), (3, "a B c"), (None, "a b c")]
+    docs = documents(spark, [*alike, (None, "d"), (4, None), (5, " ")])
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     assert_same_rows(in_order(kept, "doc_id", "text"), [(2, "A b c"), (None, "d"), (4, None)])

@@ -8,7 +8,9 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
+from threading import Lock
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,7 @@ _SLICE_BYTES = 4 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -78,18 +81,22 @@ def map_slices(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in the executors' Python workers, once per application."""
     context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
+    with _shipping:
+        if context.applicationId not in _shipped_to:
+            context.addPyFile(_write_package(Location(spark, shared_folder(spark)) / f"tillbook-{uuid4().hex}.zip"))
+            _shipped_to.add(context.applicationId)
+
+
+def _write_package(target: Location) -> str:
+    """Write the library's modules as a zip file, and return its full address."""
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    target = Location(spark, shared_folder(spark)) / f"tillbook-{context.applicationId}-{context.startTime}.zip"
     system, path = target.resolve()
     stream = system.create(path, False)
     try:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(system.makeQualified(path).toUri().toString())
-    _shipped_to.add(context.applicationId)
+    return system.makeQualified(path).toUri().toString()

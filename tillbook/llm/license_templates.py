@@ -46,7 +46,12 @@ _NAMES = (
     ("CC-BY-NC-4.0", "restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
     ("CC-BY-ND-4.0", "restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
     ("CC-BY-NC-SA-4.0", "restricted", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    ("CC-BY-NC-ND-4.0", "restricted", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    (
+        "CC-BY-NC-ND-4.0",
+        "restricted",
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ),
 )
 
 # The granting paragraphs and standard file headers, as the licences publish them.

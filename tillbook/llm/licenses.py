@@ -100,7 +100,7 @@ class TemplateIndex:
         return matches
 
     def _passages(self, number: int, words: list[str], places: list[int]) -> Iterator[tuple[int, Match]]:
-        """The best passage, if any, from each of `places` where the text has a bigram of the template, with its rank."""
+        """The rank and best passage, if any, from each of the `places` that hold a bigram of the template."""
         template, bigrams = self._templates[number], self._bigrams[number]
         size = bigrams.total()
         for first, start in enumerate(places):
