@@ -106,7 +106,7 @@ def test_a_long_history_and_a_long_order_teach_the_same_rules_as_short_ones(spar
     bought = [*singles, *far_apart, ("C2", "O", "X")]
     star = shop(
         spark,
-        [line(n, customer_id=who, order_id=order, product_id=product) for n, (who, order, product) in enumerate(bought)],
+        [line(n, customer_id=who, order_id=order, product_id=what) for n, (who, order, what) in enumerate(bought)],
         products=[{"product_id": product, "product_name": "Thing"} for product in {row[2] for row in bought}],
     )
     assert in_order(recommend_products(star, CUTOFF, n=1)) == [("C2", 1, "Y")]

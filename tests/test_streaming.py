@@ -122,11 +122,13 @@ def test_a_line_waits_until_its_customer_and_product_have_arrived(spark, warehou
     assert in_order(warehouse.read(names.WAITING_LINES), "row_id") == [7] and warehouse.star().sales_orders.isEmpty()
 
     deliver(SALES_ORDERS, early, request(2, "insert") | line(7))
-    deliver(CUSTOMERS, request(3, "insert", customer_id="C9"), request(4, "insert", customer_id="C9", customer_name="Jo"))
+    nameless = request(3, "insert", customer_id="C9")
+    deliver(CUSTOMERS, nameless, request(4, "insert", customer_id="C9", customer_name="Jo Dale"))
     with crash_after_writing(monkeypatch, "sales_orders"), pytest.raises(StreamingQueryException, match="Crash"):
         run()
     run()
-    assert by_key(warehouse.read(names.INSERT_OUTCOMES), "change_id", "coalesce(reason, outcome)", "minute(ready_at)") == {
+    outcomes = warehouse.read(names.INSERT_OUTCOMES)
+    assert by_key(outcomes, "change_id", "coalesce(reason, outcome)", "minute(ready_at)") == {
         1: ("inserted", 5),
         2: ("duplicate_key", None),
         3: ("missing_value", None),

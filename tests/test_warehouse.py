@@ -1,4 +1,4 @@
-"""Versions appear whole, reports and changes keep to their years, and nothing that the library didn't make is touched."""
+"""Versions appear whole, reports and changes keep to their years, and adopted files are never touched."""
 
 from __future__ import annotations
 

@@ -53,10 +53,10 @@ def recommend_products(
 
 def _history(star: Star, cutoff: date) -> DataFrame:
     """The lines before `cutoff` that have a stored customer and product."""
-    lines = star.sales_orders.where(F.col("order_date") < cutoff).select("row_id", "order_id", "customer_id", "product_id")
+    lines = star.sales_orders.where(F.col("order_date") < cutoff)
     known = lookup(lines, star.products.select("product_id"), "product_id", "left_semi")
     known = lookup(known, star.customers.select("customer_id"), "customer_id", "left_semi", keys_from=lines)
-    return materialize(known.drop("row_id"))
+    return materialize(known.select("order_id", "customer_id", "product_id"))
 
 
 def _purchases(history: DataFrame) -> tuple[DataFrame, DataFrame]:
