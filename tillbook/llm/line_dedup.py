@@ -46,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     by_document = store(repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed")))
     lines, removed = F.col("lines"), F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda line: lines[line])
-    return _with_lines(keyed(docs).join(by_document, KEY, "left")).select(
+    return _with_lines(docs, by_document, "left").select(
         "doc_id",
         F.size(lines).cast("bigint").alias("n_lines"),
         F.size(removed).cast("bigint").alias("n_removed"),
@@ -92,7 +92,7 @@ def _lines_with_shared_blocks(docs: DataFrame, distinct: DataFrame) -> DataFrame
     suspects = lookup(blocks, shared, "block", "left_semi").select("place.*")
     wanted = store(suspects.groupBy(*KEY).agg(F.collect_set("line").alias("wanted")))
     picked = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.col("lines")[line].alias("text")))
-    found = _with_lines(keyed(docs).join(wanted, KEY)).select(*KEY, F.inline(picked))
+    found = _with_lines(docs, wanted, "inner").select(*KEY, F.inline(picked))
     return store(found.select(_place(), F.col("text").cast("binary")).distinct())
 
 
@@ -154,9 +154,14 @@ def _variants(place: dict, text: bytes, max_edits: int) -> Iterator[tuple]:
             yield place, sum(closes), max_edits - edits, np.unique(stretches @ shifts).view(np.int64)
 
 
-def _with_lines(texts: DataFrame) -> DataFrame:
-    """Add the list `lines`. It comes from a generator, so that Spark can't move the split into a loop that reads it."""
-    return texts.select("*", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+def _with_lines(docs: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
+    """Join the documents to their lists of line numbers, and add each text as the list `lines`.
+
+    Such lists grow with the corpus and take many times their stored size in memory, so they are never
+    broadcast. `lines` comes from a generator, so that Spark can't move the split into a loop that reads it.
+    """
+    joined = keyed(docs).join(line_numbers.hint("merge"), KEY, how)
+    return joined.select("*", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
 
 
 def _place() -> Column:
