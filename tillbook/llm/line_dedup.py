@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import combinations, product
+from itertools import chain, combinations, product
 
 import numpy as np
 import xxhash
@@ -27,6 +27,7 @@ from tillbook.operators.lookup import lookup
 
 # Variants are hashed as polynomials modulo 2^64. The base is odd, so closing a gap is a multiplication.
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = "struct<_id: bigint, _version: bigint, line: int>"
 
 
@@ -132,26 +133,35 @@ def _block_hashes(words: list[bytes], max_edits: int) -> list[int]:
     lie at the ends of both lines, and any other has moved by at most `max_edits` words.
     """
     count, hashes = len(words), set()
-    for width in {count // (max_edits + 1), (count - max_edits) // (max_edits + 1)}:
-        middle = product(range(1, max_edits), range(-max_edits, max_edits + 1))
-        starts = [(0, 0), (max_edits, count - width), *((block, block * width + shift) for block, shift in middle)]
+    for width in {_round_down(count // (max_edits + 1)), _round_down((count - max_edits) // (max_edits + 1))}:
+        starts = [(0, 0), (max_edits, count - width)]
+        for block in range(1, max_edits):
+            starts += [(block, max(block * width + shift, 0)) for shift in range(-max_edits, max_edits + 1)]
         for block, start in starts:
-            if start >= 0:
-                hashes.add(xxhash.xxh3_64_intdigest(b" ".join(words[start : start + width]), block) >> 1)
+            hashes.add(xxhash.xxh3_64_intdigest(b" ".join(words[start : start + width]), block) >> 1)
     return list(hashes)
 
 
+def _round_down(width: int) -> int:
+    """Keep three leading bits, so that most lines need only one block width for all their possible neighbours."""
+    dropped = max(width.bit_length() - 3, 0)
+    return width >> dropped << dropped
+
+
 def _variants(place: dict, text: bytes, max_edits: int) -> Iterator[tuple]:
     """The hashes of all variants, in groups: with how many deletions are closed, and how many edits are to spare."""
     # The extra last symbol keeps a gap at the end apart from a closed one.
     symbols = np.array([*map(xxhash.xxh3_64_intdigest, text.split()), 1], np.uint64)
-    prefixes = np.insert(np.cumsum(symbols * np.cumprod(np.full(len(symbols), _BASE, np.uint64))), 0, 0)
+    prefixes = np.cumulative_sum(symbols * np.full(len(symbols), _BASE, np.uint64).cumprod(), include_initial=True)
     for edits in range(max_edits + 1):
-        cuts = np.array([(-1, *deleted, len(symbols)) for deleted in combinations(range(len(symbols) - 1), edits)])
-        stretches = prefixes[cuts[:, 1:]] - prefixes[cuts[:, :-1] + 1]
+        deleted = np.fromiter(chain.from_iterable(combinations(range(len(symbols) - 1), edits)), np.int64)
+        deleted = deleted.reshape(-1 if edits else 1, edits)
+        stretches = np.full((len(deleted), edits + 1), prefixes[-1])
+        stretches[:, :-1] = prefixes[deleted]
+        stretches[:, 1:] -= prefixes[deleted + 1]
         for closes in product((0, 1), repeat=edits):
-            shifts = np.array([pow(_BASE, -sum(closes[:index]), 2**64) for index in range(edits + 1)], np.uint64)
-            yield place, sum(closes), max_edits - edits, np.unique(stretches @ shifts).view(np.int64)
+            shifts = np.array([pow(_INVERSE, sum(closes[:index]), 2**64) for index in range(edits + 1)], np.uint64)
+            yield place, sum(closes), max_edits - edits, (stretches @ shifts).view(np.int64)
 
 
 def _with_lines(docs: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
