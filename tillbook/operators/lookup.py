@@ -44,7 +44,7 @@ def lookup(
     elif reads_little(rows) and not rows_multiply:
         joined = rows.join(members.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     else:
-        joined = _salted_join(rows, members, keys, how, _hot_hashes(rows if keys_from is None else keys_from, keys))
+        joined = _salted_join(rows, members, keys, how, hot_hashes(rows if keys_from is None else keys_from, keys))
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -62,20 +62,20 @@ def hash_in(columns: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(columns)}) in ({listed})" if listed else "false")
 
 
-def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the frequent keys that are worth splitting. No other key holds over a thousandth of the rows."""
+    threshold = split_rows(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / threshold)
+    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    hot = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
+    return [row.hash for row in hot.collect()]
+
+
+def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str, hot: list[int]) -> DataFrame:
     salts = salt_count(rows.sparkSession)
     spread_by = next((name for name in rows.columns if name not in keys), keys[0])
-    is_hot = hash_in(keys, hot_hashes)
+    is_hot = hash_in(keys, hot)
     is_null = F.expr(" or ".join(f"{key} is null" for key in keys))
     salted = rows.withColumn("_salt", F.when(is_hot | is_null, F.hash(spread_by).bitwiseAND(salts - 1)).otherwise(0))
     replicated = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The most frequent keys that are worth splitting. No other key holds over a thousandth of the rows."""
-    threshold = split_rows(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / threshold)
-    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
-    return [row.hash for row in hot.collect()]
