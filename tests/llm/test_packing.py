@@ -92,6 +92,14 @@ def test_sequences_hold_every_token_of_every_row(spark, name, by_word):
     assert len(sequences) <= 1.01 * len(best_fit([len(piece) - 2 for piece in expected], 128))
 
 
+def test_control_characters_and_broken_bytes_are_encoded_alike_by_word(spark):
+    file = str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    controls = documents(spark, [(code, f"a{chr(code)} {chr(code)} b") for code in range(32)]).select("doc_id", "text")
+    docs = controls.union(spark.sql("select 99, string(x'61ff2062')"))
+    by_word, whole = (tokenize_pieces(docs, file, 3, by_word=choice).collect() for choice in (True, False))
+    assert_same_rows(by_word, whole)
+
+
 def test_a_piece_that_repeats_very_often_is_spread_over_the_shards(spark):
     pieces = with_clashing_columns(table(spark, "doc_id bigint, piece int, length bigint", [(None, 0, 5)] * 400))
     sequences = defaultdict(list)

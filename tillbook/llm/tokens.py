@@ -8,14 +8,19 @@ from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.documents import keyed_bytes
-from tillbook.llm.execution import map_rows
+from tillbook.llm.documents import keyed
+from tillbook.llm.execution import ship_package
 
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 64 << 20
+_MARK, _WORDS_PER_CALL = "\x01", 128
 
 
 def tokenize_pieces(
@@ -31,17 +36,23 @@ def tokenize_pieces(
     A null or empty text is one piece that holds `end_id`. Null ids and repeated rows are passed on as
     they are, other columns are ignored, and no rows give no rows.
     """
+    ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def pieces(doc_id: int | None, text: bytes) -> Iterator[tuple]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        ids = (encoder.by_word(text) if by_word else encoder.encode([text])[0]) + _as_bytes([end_id])
-        for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
-            part = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
-            yield doc_id, piece, start, len(part) // _ID_BYTES, part
+        encode = encoder.encode_by_word if by_word else encoder.encode
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"].cast(pa.string()))})
 
-    texts = keyed_bytes(docs).select("doc_id", "text")
-    return map_rows(texts, pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = keyed(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    ended = F.concat("ids", F.lit(_as_bytes([end_id])))
+    documents = texts.mapInArrow(tokenize, "doc_id bigint, ids binary").withColumn("ids", ended)
+    size = F.lit(capacity * _ID_BYTES)
+    parts = F.transform(F.sequence(F.lit(1), F.length("ids"), size), lambda start: F.substring("ids", start, size))
+    return documents.select("doc_id", F.posexplode(parts).alias("piece", "ids")).selectExpr(
+        "doc_id", "piece", f"piece * {capacity}L as start", f"length(ids) div {_ID_BYTES} as length", "ids"
+    )
 
 
 class _Encoder:
@@ -51,19 +62,39 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [_as_bytes(found.ids) for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-
-    def by_word(self, text: bytes) -> bytes:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = text.split()
-        new = list(set(words).difference(self._known))
-        self._known.update(zip(new, self.encode(new)))
-        return b"".join(map(self._known.__getitem__, words))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return pa.array([self._encode_text(text.as_py()) for text in texts], pa.binary())
+
+    def encode_by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """Number the words after the known ones, encode the new ones, and join the ids of each text's words."""
+        # Words are remembered in the order of their first use, so the frequent ones are in the first half.
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        words, known = pc.ascii_split_whitespace(texts), len(self._words)
+        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
+        self._words, self._ids = numbered.dictionary, ids
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices[known:])), b"")
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """A call costs more than a word, so words are encoded many at a time, each followed by a mark to cut at.
+
+        If the mark isn't one token, or a word holds that token too, they are encoded one by one after all.
+        """
+        mark, texts = self._encode_text(_MARK), words.to_numpy(zero_copy_only=False)
+        runs = (texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
+        ids = np.frombuffer(b"".join(self._encode_text(f" {_MARK} ".join([*run, ""])) for run in runs), "<u4")
+        marks = np.flatnonzero(np.isin(ids, np.frombuffer(mark, "<u4")))
+        if len(mark) != _ID_BYTES or len(marks) != len(words):
+            return self.encode(words)
+        offsets = (np.append(0, marks - np.arange(len(marks))) * _ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, marks))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _encode_text(self, text: str) -> bytes:
+        return _as_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 @lru_cache(maxsize=1)
