@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.execution import ship_package, store
 
 _NO_SCORE = -(2**63 - 1)
+_QUERIES_AT_A_TIME = 256
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -42,7 +43,7 @@ def top_inner_products(
     k: int,
     block_size: int = 64,
     shard_size: int = 16_384,
-    batch_size: int = 1024,
+    batch_size: int = 8192,
 ) -> DataFrame:
     """Each query's `k` best candidates by inner product, as `query_id`, `rank`, `vec_id` and `score`.
 
@@ -80,18 +81,20 @@ class BlockIndex:
 
     ids: np.ndarray
     forward: np.ndarray
+    maxima: np.ndarray
+    minima: np.ndarray
     is_filler: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> BlockIndex:
         slots = np.arange(math.ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
         rows = np.argsort(ids)[np.minimum(slots, len(ids) - 1)]
-        return cls(ids[rows], vectors[rows], slots >= len(ids))
+        forward = vectors[rows]
+        return cls(ids[rows], forward, forward.max(axis=1), forward.min(axis=1), slots >= len(ids))
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The most that each query can score in each block. A negative weight does best with a term's minimum."""
-        maxima, minima = self.forward.max(axis=1), self.forward.min(axis=1)
-        return (np.maximum(queries, 0) @ maxima.T + np.minimum(queries, 0) @ minima.T).astype(np.int64)
+        return (np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T).astype(np.int64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of each query's `k` best candidates, and how many blocks were scored in all."""
@@ -122,14 +125,16 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def _search_shard(batch: pa.Table, shard: pa.Table, k: int, block_size: int) -> pa.Table:
-    query_ids, ids, scores = (np.zeros(0, np.int64),) * 3
+    hits = [np.zeros((3, 0), np.int64)]
     if len(batch) and len(shard):
         queries, candidates = _exact_matrices(batch["vector"], shard["vector"])
-        asking = batch["vec_id"].to_numpy()
-        ids, scores, _ = BlockIndex.of(shard["vec_id"].to_numpy(), candidates, block_size).search(asking, queries, k)
-        found = scores != _NO_SCORE
-        query_ids, ids, scores = np.repeat(asking, found.sum(axis=1)), ids[found], scores[found]
-    return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
+        index, asking = BlockIndex.of(shard["vec_id"].to_numpy(), candidates, block_size), batch["vec_id"].to_numpy()
+        for start in range(0, len(asking), _QUERIES_AT_A_TIME):
+            part = slice(start, start + _QUERIES_AT_A_TIME)
+            ids, scores, _ = index.search(asking[part], queries[part], k)
+            found = scores != _NO_SCORE
+            hits.append(np.stack([np.repeat(asking[part], found.sum(axis=1)), ids[found], scores[found]]))
+    return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
 
 
 def _exact_matrices(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
