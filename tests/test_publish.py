@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.helpers import Crash, by_key, crash_after_writing, frame, in_order, line, record, stocked
+from tests.helpers import Crash, by_key, crash_after_writing, frame, in_order, line, record, shop, stocked
 from tillbook import Warehouse
 from tillbook.jobs import names, publish
 from tillbook.jobs.closing import close_period
