@@ -22,6 +22,19 @@ from tillbook.runtime.scratch import materialize
 from tillbook.sources.tables import table_path
 
 TABLES = ("documents", "embeddings", "pages", "labels")
+QUERIES = (
+    queries.exact_copies,
+    queries.nearest_vectors,
+    queries.url_verdicts,
+    queries.source_mix,
+    queries.repeated_passages,
+    queries.packed_sequences,
+    queries.near_copies,
+    queries.deduplicated_lines,
+    queries.document_licenses,
+    queries.document_languages,
+    corpus_pipeline.run,
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +79,7 @@ def test_query_agrees_with_its_definition(ask, query, definition):
     assert sql("describe result") == sql(f"describe {definition}")
 
 
-@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 

@@ -162,20 +162,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
 
 
-QUERIES = (
-    exact_copies,
-    nearest_vectors,
-    url_verdicts,
-    source_mix,
-    repeated_passages,
-    packed_sequences,
-    near_copies,
-    deduplicated_lines,
-    document_licenses,
-    document_languages,
-)
-
-
 def quality_mix_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rates of `MIXTURE`, whose domains are learned from the marks `quality` and `toxic` in `labels`."""
     domain = F.expr(
