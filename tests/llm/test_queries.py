@@ -21,11 +21,10 @@ from tillbook.operators.keys import union_all
 from tillbook.runtime.scratch import materialize
 from tillbook.sources.tables import table_path
 
-TABLES = ("documents", "embeddings", "pages", "labels")
+TABLES = ("documents", "embeddings", "labels")
 QUERIES = (
     queries.exact_copies,
     queries.nearest_vectors,
-    queries.url_verdicts,
     queries.source_mix,
     queries.repeated_passages,
     queries.packed_sequences,
@@ -114,15 +113,6 @@ def test_every_stated_licence_is_found_and_no_other(ask):
         assert stated and sql(f"select doc_id from result where license = '{name}' order by 1") == stated
 
 
-def test_the_trees_block_abusive_hosts_and_no_others(ask):
-    sql = ask(queries.url_verdicts)
-    abusive = "regexp_matches(host, 'casino|spam|adult|pills|bets|ads-')"
-    assert sql(f"select distinct {abusive}, verdict from result where rule is null order by 1") == [
-        (False, "allow"),
-        (True, "block"),
-    ]
-
-
 def test_the_mix_meets_its_targets_and_really_holds_less_toxic_text(ask, data_dir):
     sql = ask(queries.source_mix, str(data_dir / "sf0.1"))
     for domain, weight in queries.MIXTURE.domains.items():

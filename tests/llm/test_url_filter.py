@@ -9,10 +9,15 @@ import pytest
 
 from tests.helpers import by_key, in_order
 from tests.llm.corpus import table, with_clashing_columns
-from tillbook.llm.queries import URL_RULES
-from tillbook.llm.url_filter import Rule, judge_urls, label_by_host_words, lexical_features, parse_urls, train_url_model
+from tillbook.llm.url_filter import Rule, judge_urls, lexical_features, parse_urls, train_url_model
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, blocked boolean"
+RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+)
 
 
 def constant_model(spark, blocked: bool):
@@ -36,7 +41,7 @@ def test_hosts_paths_and_rules(spark):
         None: ("", "", None, "block"),
     }
     pages = with_clashing_columns(table(spark, PAGES, enumerate(cases)))
-    judged = judge_urls(pages, URL_RULES, constant_model(spark, blocked=True))
+    judged = judge_urls(pages, RULES, constant_model(spark, blocked=True))
     assert by_key(judged, "page_id", "host", "path", "rule", "verdict") == dict(enumerate(cases.values()))
 
 
@@ -79,6 +84,7 @@ def test_trees_catch_unseen_generated_hosts_tracking_links_and_bad_suffixes(spar
     assert sum(found[page] == truth[page] for page in truth) >= 0.98 * len(truth)
 
 
-def test_weak_labels_need_a_whole_word_of_the_host(spark):
-    urls = ["http://my-casino.test/", "http://roads.test/casino", None]
-    assert in_order(label_by_host_words(table(spark, PAGES, enumerate(urls))), "blocked") == [True, False]
+def test_without_labels_everything_is_allowed_and_no_pages_give_no_rows(spark):
+    untrained, pages = train_url_model(table(spark, LABELLED, [])), table(spark, PAGES, [(1, "http://a.net/")])
+    assert in_order(judge_urls(pages, RULES, untrained), "verdict") == ["allow"]
+    assert judge_urls(table(spark, PAGES, []), RULES, untrained).collect() == []

@@ -1,4 +1,4 @@
-"""Each operator applied to its table with production settings, and SQL definitions of the exact ones.
+"""The operators applied to their tables with production settings, and SQL definitions of the exact ones.
 
 Every query takes a session and a table folder and returns a DataFrame. The SQL is written for DuckDB
 over views named like the tables, as an independent definition to test against.
@@ -23,20 +23,12 @@ from tillbook.llm.packing import pack_pieces
 from tillbook.llm.simhash import near_duplicates
 from tillbook.llm.substring_dedup import remove_repeated_passages
 from tillbook.llm.tokens import tokenize_pieces
-from tillbook.llm.url_filter import Rule, judge_urls, label_by_host_words, train_url_model
 from tillbook.runtime.files import literal_pattern
 from tillbook.sources.tables import table_path
 
 SHINGLE_WORDS, SIMHASH_RADIUS = 3, 2
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-URL_RULES = (
-    Rule("allow", "org", "/"),
-    Rule("block", "example.org", "/es/"),
-    Rule("block", "example.org", "/en/1"),
-    Rule("allow", "com", "/fr/"),
-    Rule("block", "com", "/de/"),
-)
 # Mostly clean text, with large sources damped. No document repeats, so the mix must be smaller than the corpus.
 MIXTURE = Mixture(
     domains={"clean": 0.9, "low_quality": 0.07, "toxic": 0.03}, source_exponent=0.5, budget=0.6, max_rate=1.0
@@ -113,12 +105,6 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page is allowed. No table labels URLs, so the trees learn from abuse words in host names."""
-    pages = read_corpus_table(spark, folder, "pages")
-    return judge_urls(pages, URL_RULES, train_url_model(label_by_host_words(pages)))
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens, domain posteriors, rate and number of copies in `MIXTURE`."""
     rates = quality_mix_rates(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))

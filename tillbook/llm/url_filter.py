@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from tillbook.llm.execution import store
 from tillbook.operators.lookup import lookup
 
-# Words that give away gambling, adult, drug, advertising and spam sites in a host name.
-ABUSE_WORDS = (
-    "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "jackpot", "payday",
-    "pills", "poker", "porn", "slots", "spam", "tracker", "viagra", "warez", "xxx",
-)
 # A suffix's share of blocked URLs starts out as if this many average URLs had been seen with it.
 _SUFFIX_PRIOR = 20
 _ROWS_PER_TRAINING_TASK = 25_000
@@ -96,12 +91,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     )
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Weak labels for a crawl that has no others: a `url` is `blocked` if a word of its host is among `words`."""
-    is_abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
-    return parse_urls(pages.select("url").dropna()).select("url", is_abusive.alias("blocked"))
-
-
 def parse_urls(rows: DataFrame) -> DataFrame:
     """Add the `host` of `url` with A-Z in lower case, its `path`, and the host's last label as `suffix`.
 
