@@ -18,12 +18,12 @@ from itertools import chain, combinations, product
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import KEY, KEY_SCHEMA, keyed, keyed_bytes
 from tillbook.llm.execution import map_rows, store
-from tillbook.operators.lookup import lookup
+from tillbook.operators.lookup import hash_in, hot_hashes, lookup
 
 # Variants are hashed as polynomials modulo 2^64. The base is odd, so closing a gap is a multiplication.
 _BASE = 0x9E3779B97F4A7C15
@@ -89,8 +89,7 @@ def edit_distance(left: Sequence, right: Sequence, limit: int) -> int:
 def _lines_with_shared_blocks(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The `place` and `text` of the distinct lines that may have a neighbour."""
     blocks = distinct.select(F.col("earlier").alias("place"), F.explode("blocks").alias("block"))
-    shared = store(blocks.groupBy("block").count().where("count > 1").select("block"))
-    suspects = lookup(blocks, shared, "block", "left_semi").select("place.*")
+    suspects = _sharing(blocks, "block").select("place.*")
     wanted = store(suspects.groupBy(*KEY).agg(F.collect_set("line").alias("wanted")))
     picked = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.col("lines")[line].alias("text")))
     found = _with_lines(docs, wanted, "inner").select(*KEY, F.inline(picked))
@@ -102,8 +101,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     layout = f"place {_PLACE}, closed int, spare int, variants array<bigint>"
     emitted = store(map_rows(lines, partial(_variants, max_edits=max_edits), layout))
     variants = emitted.select("place", "closed", "spare", F.explode("variants").alias("variant"))
-    shared = store(variants.groupBy("variant").count().where("count > 1").select("variant"))
-    met = store(lookup(variants, shared, "variant", "left_semi"))
+    met = store(_sharing(variants, "variant"))
 
     by_spare_edits = [F.min(F.when(F.col("closed") <= spare, F.col("place"))) for spare in range(max_edits + 1)]
     earliest = met.groupBy("variant").agg(F.array(*by_spare_edits).alias("earliest"))
@@ -119,6 +117,13 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     return map_rows(both, verify, f"place {_PLACE}, earlier {_PLACE}, distance int")
 
 
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs again, in one shuffle. A hot key plainly does, so its rows are spread by place."""
+    is_hot = hash_in([key], hot_hashes(rows, [key]))
+    alike = Window.partitionBy(key, F.when(is_hot, F.hash("place")))
+    return rows.withColumn("count", F.count("*").over(alike)).where(is_hot | (F.col("count") > 1)).drop("count")
+
+
 def _describe_lines(key: int, version: int, text: bytes, max_edits: int, min_words: int) -> Iterator[tuple]:
     for number, line in enumerate(text.split(b"\n")):
         if words := line.split():
