@@ -22,6 +22,10 @@ def domain_of(doc_id: int) -> str:
     return DOMAINS[max(doc_id % 7 - 4, 0)]
 
 
+def accuracy(posteriors: dict[int, list[float]]) -> float:
+    return np.mean([DOMAINS[np.argmax(found)] == domain_of(doc_id) for doc_id, found in posteriors.items()])
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     random = Random(4)
@@ -44,10 +48,20 @@ def classifier(spark, docs):
 def test_posteriors_are_soft_and_accurate_on_unlabelled_documents(docs, classifier):
     posteriors = by_key(classifier.posteriors(docs.where("doc_id % 2 = 1")), "doc_id", "posteriors")
     assert np.sum(list(posteriors.values()), axis=1) == pytest.approx(1)
-    assert np.mean([DOMAINS[np.argmax(found)] == domain_of(doc_id) for doc_id, found in posteriors.items()]) > 0.92
+    assert accuracy(posteriors) > 0.92
     assert np.mean([max(found) < 0.9 for found in posteriors.values()]) > 0.05
 
 
+def test_a_much_copied_text_does_not_push_others_out_of_its_domain(spark, docs, classifier):
+    copied = " ".join(f"rare{number}" for number in range(200))
+    copies = table(spark, DOCUMENTS, [(7 * number, copied, "hot") for number in range(1000, 1600)])
+    corpus = docs.select(*copies.columns).union(copies)
+    labels = table(spark, LABELS, [(doc_id, domain_of(doc_id)) for doc_id in in_order(corpus, "doc_id")])
+    models = train_domain_classifier(corpus, labels, DOMAINS), classifier
+    with_copies, without = (accuracy(by_key(model.posteriors(docs), "doc_id", "posteriors")) for model in models)
+    assert with_copies > without - 0.02
+
+
 @pytest.mark.parametrize(("budget", "max_rate"), [(1.5, np.inf), (0.3, 1.0)])
 def test_expected_tokens_meet_the_targets_of_domains_and_sources(docs, classifier, budget, max_rate):
     sources = {"hot": 1, "a": 2, None: 2, "absent": 5}

@@ -74,29 +74,33 @@ def train_domain_classifier(
     def by_domain(amount: Column) -> Column:
         return F.array(*(F.coalesce(F.sum(F.when(F.col("domain") == n, amount)), F.lit(0)) for n in numbers))
 
-    def total_uses(table: DataFrame) -> list[int]:
-        return [total or 0 for total in table.agg(*(F.sum(F.col("uses")[n]) for n in numbers)).first()]
-
-    uses = examples.select("doc_id", "domain", F.explode(words(F.col("text"))).alias("word"))
-    vocabulary = store(
-        uses.groupBy("word", "doc_id", "domain")
-        .count()
-        .groupBy("word")
-        .agg(by_domain(F.col("count")).alias("uses"), by_domain(F.lit(1)).alias("documents"))
+    occurrences = examples.select("doc_id", "domain", F.explode(words(F.col("text"))).alias("word"))
+    uses = store(occurrences.groupBy("word", "doc_id", "domain").count())
+    totals = uses.agg(by_domain(F.col("count"))).first()[0]
+    vocabulary = uses.groupBy("word").agg(
+        by_domain(F.col("count")).alias("uses"), by_domain(F.lit(1)).alias("documents")
     )
-    totals = total_uses(vocabulary)
     commonest_first = vocabulary.where(_is_marker(totals)).orderBy(F.desc(F.array_max("documents")), "word")
     markers = store(commonest_first.limit(max_markers))
 
-    ordinary = [total - marked + _SMOOTHING for total, marked in zip(totals, total_uses(markers))]
-    smoothing = _SMOOTHING * (markers.count() + 1)
-    evidence = F.array(*(F.log((F.col("uses")[n] + _SMOOTHING) / ordinary[n]) for n in numbers))
-    return DomainClassifier(
-        tuple(domains),
-        [math.log(count + _SMOOTHING) for count in chosen.agg(by_domain(F.lit(1))).first()[0]],
-        [math.log(count / (total + smoothing)) for count, total in zip(ordinary, totals)],
-        markers.select("word", evidence.alias("evidence")),
-    )
+    typical = _ordinary_shares(uses, markers)
+    ordinary = [math.log(typical.get(n, 1.0)) for n in numbers]
+    # A word that a domain has never used counts as very rare there, however little text the domain has.
+    rates = [F.col("uses")[n] / max(totals[n], 1) + 1 / (sum(totals) + 1) for n in numbers]
+    evidence = F.array(*(F.log(rates[n]) - ordinary[n] for n in numbers)).alias("evidence")
+    priors = [math.log(count + _SMOOTHING) for count in chosen.agg(by_domain(F.lit(1))).first()[0]]
+    return DomainClassifier(tuple(domains), priors, ordinary, markers.select("word", evidence))
+
+
+def _ordinary_shares(uses: DataFrame, markers: DataFrame) -> dict[int, float]:
+    """The share of ordinary words in each domain's median document.
+
+    All words of a much-copied text are markers. In a mean they would make every other text look foreign to its domain.
+    """
+    marked = uses.join(F.broadcast(markers), "word", "left")
+    ordinary = F.sum(F.when(F.isnull("uses"), F.col("count")).otherwise(0))
+    shares = marked.groupBy("doc_id", "domain").agg(((ordinary + 1) / (F.sum("count") + 1)).alias("share"))
+    return dict(shares.groupBy("domain").agg(F.median("share")).collect())
 
 
 def _is_marker(totals: Sequence[int]) -> Column:
