@@ -68,16 +68,21 @@ def map_slices(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
-            for start in range(0, batch.num_rows, step):
-                made = list(function(*(column.to_pylist() for column in batch.slice(start, step).columns)))
-                if made:
-                    yield pa.record_batch([list(column) for column in zip(*made)], schema=layout)
+        for part in slices(batches):
+            if made := list(function(*(column.to_pylist() for column in part.columns))):
+                yield pa.record_batch([list(column) for column in zip(*made)], schema=layout)
 
     return rows.mapInArrow(run, schema)
 
 
+def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes, or of one row if that is larger."""
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in the executors' Python workers, once per application."""
     context = spark.sparkContext

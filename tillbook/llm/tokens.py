@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.documents import keyed
-from tillbook.llm.execution import ship_package
+from tillbook.llm.execution import ship_package, slices
 
 _ID_BYTES = 4
-_REMEMBERED_BYTES = 64 << 20
+_TEXT_BYTES_AT_A_TIME, _REMEMBERED_BYTES = 8 << 20, 24 << 20
 _MARK, _WORDS_PER_CALL = "\x01", 128
 
 
@@ -42,7 +42,7 @@ def tokenize_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         encode = encoder.encode_by_word if by_word else encoder.encode
-        for batch in batches:
+        for batch in slices(batches, _TEXT_BYTES_AT_A_TIME):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"].cast(pa.string()))})
 
     texts = keyed(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
