@@ -26,7 +26,7 @@ from tillbook.llm.execution import map_slices, ship_package, spread
 UNDETERMINED = "und"
 _CODE_BITS = 21
 # Together these bound the memory of a task, whatever the length of a text and the size of its alphabet.
-_TRIGRAMS_PER_STRETCH, _STRETCHES_AT_A_TIME, _VECTORS_AT_A_TIME, _TEXTS_AT_A_TIME = 8192, 48, 256, 512
+_TRIGRAMS_PER_STRETCH, _STRETCHES_AT_A_TIME, _VECTORS_AT_A_TIME, _TEXTS_AT_A_TIME = 8192, 48, 64, 512
 
 
 @dataclass(frozen=True)
@@ -111,14 +111,14 @@ def bundle(texts: Iterable[tuple[int, str | None]], owners: int, dimensions: int
     """
     profiles = np.zeros((owners, dimensions))
     stretches = ((owner, trigrams) for owner, text in texts for trigrams in _trigrams(text or ""))
-    while some := list(islice(stretches, _STRETCHES_AT_A_TIME)):
+    # With few owners, a table of counts of the same size covers more text.
+    while some := list(islice(stretches, _STRETCHES_AT_A_TIME**2 // min(owners or 1, _STRETCHES_AT_A_TIME))):
         present, rows = np.unique([owner for owner, _ in some], return_inverse=True)
         columns, distinct = pd.factorize(np.concatenate([trigrams for _, trigrams in some]), size_hint=1 << 13)
         cells = np.repeat(rows * len(distinct), [len(trigrams) for _, trigrams in some]) + columns
         counts = np.zeros((len(present), len(distinct)), np.float32)
         np.add.at(counts.reshape(-1), cells, np.float32(1))
-        parts = (slice(start, start + _VECTORS_AT_A_TIME) for start in range(0, len(distinct), _VECTORS_AT_A_TIME))
-        profiles[present] += sum(counts[:, part] @ _bind(distinct[part], dimensions) for part in parts)
+        profiles[present] += sum(counts[:, part] @ vectors for part, vectors in _bind(distinct, dimensions))
     return profiles
 
 
@@ -134,12 +134,16 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
         yield part[:-2] << 2 * _CODE_BITS | part[1:-1] << _CODE_BITS | part[2:]
 
 
-def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
-    bound = np.ones((len(trigrams), dimensions), np.int8)
+def _bind(trigrams: np.ndarray, dimensions: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of `trigrams`, in parts that fit the processor's cache."""
+    factors = []
     for turns in range(3):
-        codes, which = np.unique(trigrams >> turns * _CODE_BITS & (1 << _CODE_BITS) - 1, return_inverse=True)
-        bound *= np.array([letter_vector(code, turns, dimensions) for code in codes.tolist()])[which]
-    return bound.astype(np.float32)
+        which, codes = pd.factorize((trigrams >> turns * _CODE_BITS) % (1 << _CODE_BITS))
+        factors.append((np.array([letter_vector(code, turns, dimensions) for code in codes.tolist()]), which))
+    for start in range(0, len(trigrams), _VECTORS_AT_A_TIME):
+        part = slice(start, start + _VECTORS_AT_A_TIME)
+        third, second, first = (letters[which[part]] for letters, which in factors)
+        yield part, (first * second * third).astype(np.float32)
 
 
 @lru_cache(maxsize=16_384)
