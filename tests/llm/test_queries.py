@@ -17,6 +17,7 @@ from tests.helpers import in_order, plan_of
 from tests.llm.corpus import odd_documents, table, with_clashing_columns
 from tillbook.llm import execution, queries
 from tillbook.llm.packing import assemble_sequences
+from tillbook.llm.workers import ship_package
 from tillbook.operators.keys import union_all
 from tillbook.runtime.scratch import materialize
 from tillbook.sources.tables import table_path
@@ -149,5 +150,5 @@ def test_the_pipeline_writes_full_sequences(spark, folder, tmp_path):
 
 
 def test_workers_get_the_package_through_the_shared_folder(spark):
-    execution.ship_package(spark)
+    ship_package(spark)
     assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillbook-*.zip"))) == 1

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.execution import ship_package, store
+from tillbook.llm.execution import store
+from tillbook.llm.workers import ship_package
 
 _NO_SCORE = -(2**63 - 1)
 _QUERIES_AT_A_TIME = 256

@@ -1,33 +1,19 @@
-"""How the corpus operators run: stored steps, constants in plans, and Python over Arrow batches of bounded size."""
+"""How the corpus operators shape their plans: stored steps, use of all cores, and constants."""
 
 from __future__ import annotations
 
-import io
 import json
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
-from pathlib import Path
-from threading import Lock
 from typing import Any
-from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillbook.runtime.files import Location
-from tillbook.runtime.scratch import materialize, shared_folder
+from tillbook.runtime.scratch import materialize
 from tillbook.runtime.sizes import input_bytes
 
-_SLICE_BYTES = 4 << 20
 # Spark's file readers start no task for less than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_shipped_to: set[str] = set()
-_shipping = Lock()
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -55,53 +41,3 @@ def spread(rows: DataFrame) -> DataFrame:
 def constant(value: Any, kind: str) -> Column:
     """A list or dictionary as one literal of the SQL type `kind`."""
     return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Replace each row by the rows that `function` yields when called with its values."""
-    return map_slices(rows, lambda *columns: chain.from_iterable(map(function, *columns)), schema)
-
-
-def map_slices(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call `function` with a few megabytes of rows at a time, as one list per column, and return the rows it yields."""
-    ship_package(rows.sparkSession)
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            if made := list(function(*(column.to_pylist() for column in part.columns))):
-                yield pa.record_batch([list(column) for column in zip(*made)], schema=layout)
-
-    return rows.mapInArrow(run, schema)
-
-
-def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `size` bytes, or of one row if that is larger."""
-    for batch in batches:
-        step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
-        for start in range(0, batch.num_rows, step):
-            yield batch.slice(start, step)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId not in _shipped_to:
-            context.addPyFile(_write_package(Location(spark, shared_folder(spark)) / f"tillbook-{uuid4().hex}.zip"))
-            _shipped_to.add(context.applicationId)
-
-
-def _write_package(target: Location) -> str:
-    """Write the library's modules as a zip file, and return its full address."""
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in package.rglob("*.py"):
-            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    system, path = target.resolve()
-    stream = system.create(path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    return system.makeQualified(path).toUri().toString()

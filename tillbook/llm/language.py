@@ -8,6 +8,7 @@ is one aggregation over all labelled text, and prediction needs no shuffle at al
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,7 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.execution import map_slices, ship_package, spread
+from tillbook.llm.execution import spread
+from tillbook.llm.workers import map_slices, ship_package
+
+logger = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 _CODE_BITS = 21
@@ -83,6 +87,8 @@ def train_language_model(labelled: DataFrame, dimensions: int = 2048, max_langua
         raise ValueError(f"the labels name more than {max_languages} languages")
 
     learned = {row.lang: row.profile for row in rows if any(row.profile)}
+    if not learned:
+        logger.warning("no labelled text has a letter, so every prediction will be %r", UNDETERMINED)
     prototypes = np.array(list(learned.values()), float).reshape(len(learned), dimensions)
     return LanguageModel(list(learned), prototypes / np.linalg.norm(prototypes, axis=1, keepdims=True))
 

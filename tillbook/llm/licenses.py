@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import keyed_bytes
-from tillbook.llm.execution import map_rows
 from tillbook.llm.license_templates import RESERVED, Template, standard_templates
+from tillbook.llm.workers import map_rows
 
 _WORD = re.compile(r"[^\W_]+")
 _MATCHES = "array<struct<license: string, family: string, score: double, start: int, end: int>>"

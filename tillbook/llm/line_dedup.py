@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import KEY, KEY_SCHEMA, keyed, keyed_bytes
-from tillbook.llm.execution import map_rows, store
+from tillbook.llm.execution import store
+from tillbook.llm.workers import map_rows
 from tillbook.operators.lookup import hash_in, hot_hashes, lookup
 
 # Variants are hashed as polynomials modulo 2^64. The base is odd, so closing a gap is a multiplication.

@@ -24,7 +24,8 @@ from tillbook.llm.documents import KEY, keyed_rows
 from tillbook.llm.domains import DomainClassifier
 from tillbook.llm.execution import constant, store
 
-_log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
+
 # A document's memberships add up to 2, so a step of this length never raises the loss.
 _SAFE_STEP = 0.5
 # Progress is judged over this many steps, because long and short ones alternate.
@@ -132,7 +133,7 @@ def _fit(
             step = max(step / 4, _SAFE_STEP)
         else:
             return rated
-    _log.warning("the mixing rates were still improving after %d steps", max_steps)
+    logger.warning("the mixing rates were still improving after %d steps", max_steps)
     return rated
 
 

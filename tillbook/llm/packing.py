@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.llm.bin_completion import pack_lengths
-from tillbook.llm.execution import ship_package, store
+from tillbook.llm.execution import store
+from tillbook.llm.workers import ship_package
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 32_768, effort_per_piece: int = 50) -> DataFrame:

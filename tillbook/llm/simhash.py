@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import KEY, KEY_SCHEMA, keep_documents, keyed_bytes
-from tillbook.llm.execution import constant, map_rows, store
+from tillbook.llm.execution import constant, store
+from tillbook.llm.workers import map_rows
 from tillbook.operators.components import connected_components
 from tillbook.operators.keys import union_all
 from tillbook.operators.lookup import lookup

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import KEY, KEY_SCHEMA, keyed_bytes
-from tillbook.llm.execution import map_rows, store
+from tillbook.llm.execution import store
+from tillbook.llm.workers import map_rows
 
 Bitmap = Sequence[tuple[int, int]] | None
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.documents import keyed
-from tillbook.llm.execution import ship_package, slices
+from tillbook.llm.workers import ship_package, slices
 
 _ID_BYTES = 4
 _TEXT_BYTES_AT_A_TIME, _REMEMBERED_BYTES = 8 << 20, 24 << 20
