@@ -18,6 +18,7 @@ from tillbook.runtime.sizes import input_bytes, reads_little
 
 MAX_RANGES = 1 << 14
 _PROBES_PER_RANGE = 16
+_TYPICAL_ROW_BYTES = 32
 # Ranges reach their tasks by hash, which evens out only if each task gets several.
 _RANGES_PER_TASK = 16
 
@@ -81,8 +82,8 @@ def _choose_cuts(positions: DataFrame, most: int) -> list[Row]:
     """
     spark = positions.sparkSession
     fewest_rows, most = split_rows(spark), min(most, _RANGES_PER_TASK * shuffle_partitions(spark))
-    # An input with fewer bytes than two ranges have rows isn't worth a job.
-    if input_bytes(positions) < 2 * fewest_rows:
+    # An input that is smaller than two ranges of typical rows isn't worth a job.
+    if input_bytes(positions) < 2 * fewest_rows * _TYPICAL_ROW_BYTES:
         return []
     fraction = min(1.0, _PROBES_PER_RANGE / fewest_rows)
     if not reads_little(positions):
