@@ -52,6 +52,26 @@ def test_blocks_are_skipped_where_neighbouring_ids_share_terms():
     assert scored == 2 * 20
 
 
+def test_blocks_are_skipped_even_if_alike_vectors_have_scattered_ids():
+    random = np.random.default_rng(0)
+    vectors = random.integers(-30, 31, (20, 32))[random.integers(0, 20, 4000)] + random.integers(-2, 3, (4000, 32))
+    ids = np.arange(4000)
+    index = BlockIndex.of(ids, vectors, 32)
+    best, _, scored = index.search(ids[::200], vectors[::200], 5)
+    rows = list(zip(ids.tolist(), vectors.tolist()))
+    assert best.ravel().tolist() == [hit[2] for hit in brute_force(rows[::200], rows, 5)]
+    assert scored < 0.15 * 20 * len(index.ids)
+
+
+def test_copies_of_one_vector_in_a_third_of_the_rows_rank_by_id():
+    random = np.random.default_rng(0)
+    ids, vectors = random.permutation(900) - 450, random.integers(-9, 10, (900, 8))
+    vectors[::3] = 9
+    best, _, _ = BlockIndex.of(ids, vectors, 8).search(ids[::20], vectors[::20], 20)
+    rows = list(zip(ids.tolist(), vectors.tolist()))
+    assert best.ravel().tolist() == [hit[2] for hit in brute_force(rows[::20], rows, 20)]
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     vectors = table(spark, VECTORS, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(PythonException, match="64 bits"):

@@ -1,9 +1,9 @@
 """Exact top-k search by block-max pruning (Mallia, Suel and Tonellotto, SIGIR 2024).
 
-A vector's components are its terms. Candidates lie in blocks of neighbouring ids, and each block
-knows the extremes of every term, which bound the score of anything in it. A query visits blocks in the
-order of their bounds, scores each through the block's own forward index, and stops at the first bound
-below its kth score.
+A vector's components are its terms. Candidates are numbered so that neighbours are alike, and each
+range of them is a block. A block knows the extremes of every term, which bound the score of anything
+in it. A query visits blocks in the order of their bounds, scores each through the block's own forward
+index, and stops when the bounds fall below its kth score.
 
 Spark deals the candidates into shards and the queries into batches, both of bounded size. Each task
 searches one shard for one batch, and only the k best of each search are shuffled and merged.
@@ -12,6 +12,7 @@ searches one shard for one batch, and only the k best of each search are shuffle
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,13 @@ from pyspark.sql import functions as F
 from tillbook.llm.execution import store
 from tillbook.llm.workers import ship_package
 
+# The positions of some queries, and for each a candidate's id and score.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _NO_SCORE = -(2**63 - 1)
-_QUERIES_AT_A_TIME = 256
+# Together with the size of a block, these bound the scores that a task holds.
+_QUERIES_AT_A_TIME, _BLOCKS_AT_A_TIME = 1024, 32
+_REFINEMENTS = 3
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -78,46 +84,93 @@ def top_inner_products(
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """The candidates of one shard, block by block. Copies of the last candidate fill up the last block."""
+    """The candidates of one shard, block by block."""
 
-    ids: np.ndarray
-    forward: np.ndarray
+    ids: list[np.ndarray]
+    forward: list[np.ndarray]
     maxima: np.ndarray
     minima: np.ndarray
-    is_filler: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> BlockIndex:
-        slots = np.arange(math.ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
-        rows = np.argsort(ids)[np.minimum(slots, len(ids) - 1)]
-        forward = vectors[rows]
-        return cls(ids[rows], forward, forward.max(axis=1), forward.min(axis=1), slots >= len(ids))
+        """Number the candidates by id or by likeness, whichever gives the tighter bounds."""
+
+        def index(blocks: list[np.ndarray]) -> BlockIndex:
+            forward = [vectors[rows] for rows in blocks]
+            extremes = (np.array([extreme(block, axis=0) for block in forward]) for extreme in (np.max, np.min))
+            return cls([ids[rows] for rows in blocks], forward, *extremes)
+
+        by_id = np.argsort(ids)
+        layouts = np.split(by_id, range(block_size, len(ids), block_size)), _bisect(vectors, by_id, block_size)
+        return min(map(index, layouts), key=cls.looseness)
+
+    def looseness(self) -> float:
+        """How far apart the extremes of a candidate's block are, summed over all terms and candidates."""
+        return (self.maxima - self.minima).sum(axis=1, dtype=float) @ list(map(len, self.ids))
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The most that each query can score in each block. A negative weight does best with a term's minimum."""
         return (np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T).astype(np.int64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of each query's `k` best candidates, and how many blocks were scored in all."""
+        """The ids and scores of each query's `k` best candidates, and how many blocks were scored in all.
+
+        The queries advance together, each through its own order of blocks. The kth scores rise fast at
+        first and slowly later, so each step takes as many blocks as all steps before it, up to a limit.
+        """
         bounds = self.bounds(queries)
-        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        active, scored = np.arange(len(queries)), 0
-        for next_blocks in np.argsort(-bounds, axis=1).T:
+        orders = np.argsort(-bounds, axis=1, kind="stable")
+        leaders, visited, scored = _Leaders(query_ids, k), 0, 0
+        while True:
+            step = orders[:, visited : visited + min(visited or 1, _BLOCKS_AT_A_TIME)]
             # A bound equal to the kth score can still hide a tie with a smaller id.
-            active = active[bounds[active, next_blocks[active]] >= best_scores[active, -1]]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            ids, scores = self.ids[blocks], (self.forward[blocks] @ queries[active, :, None])[..., 0].astype(np.int64)
-            scores[self.is_filler[blocks] | (ids == query_ids[active, None])] = _NO_SCORE
-            scored += len(active)
-
-            gains = scores.max(axis=1) >= best_scores[active, -1]
-            rows = active[gains]
-            ids, scores = np.hstack([best_ids[rows], ids[gains]]), np.hstack([best_scores[rows], scores[gains]])
-            top = np.lexsort((ids, -scores))[:, :k]
-            best_ids[rows], best_scores[rows] = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
-        return best_ids, best_scores, scored
+            asking, turns = np.nonzero(np.take_along_axis(bounds, step, 1) >= leaders.scores[:, -1:])
+            if not len(asking):
+                return leaders.ids, leaders.scores, scored
+            leaders.admit(self._score(queries, asking, step[asking, turns], leaders.scores[:, -1:]))
+            visited, scored = visited + step.shape[1], scored + len(asking)
+
+    def _score(self, queries: np.ndarray, asking: np.ndarray, blocks: np.ndarray, floors: np.ndarray) -> Iterator[Hits]:
+        """Score each block for all the queries that ask for it in one product, and keep what reaches their floors."""
+        by_block, floors = np.argsort(blocks), floors.astype(queries.dtype)
+        wanted, starts = np.unique(blocks[by_block], return_index=True)
+        for block, rows in zip(wanted, np.split(asking[by_block], starts[1:])):
+            scores = queries.take(rows, axis=0) @ self.forward[block].T
+            row, slot = np.divmod(np.flatnonzero(scores >= floors[rows]), scores.shape[1])
+            yield rows[row], self.ids[block][slot], scores[row, slot].astype(np.int64)
+
+
+class _Leaders:
+    """Each query's `k` best candidates so far, the best first."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self._query_ids = query_ids
+        self.ids, self.scores = np.zeros((len(query_ids), k), np.int64), np.full((len(query_ids), k), _NO_SCORE)
+
+    def admit(self, hits: Iterable[Hits]) -> None:
+        """Merge in hits that reach their query's kth score, except its own id."""
+        rows, ids, scores = map(np.concatenate, zip(*hits))
+        gains = (ids != self._query_ids[rows]) & ((scores > self.scores[rows, -1]) | (ids < self.ids[rows, -1]))
+        count, k = self.ids.shape
+        rows = np.append(np.arange(count).repeat(k), rows[gains])
+        ids, scores = np.append(self.ids, ids[gains]), np.append(self.scores, scores[gains])
+        order = np.lexsort((ids, -scores, rows))
+        top = order[np.searchsorted(rows[order], np.arange(count))[:, None] + np.arange(k)]
+        self.ids, self.scores = ids[top], scores[top]
+
+
+def _bisect(vectors: np.ndarray, rows: np.ndarray, block_size: int) -> list[np.ndarray]:
+    """Split `rows` into two sides that point apart, each with a quarter at least, until every part fits a block."""
+    if len(rows) <= block_size:
+        return [rows]
+    centred = vectors[rows] - vectors[rows].mean(axis=0)
+    along = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+    for _ in range(_REFINEMENTS):
+        along = centred @ ((along > 0) @ centred)
+    least = math.ceil(len(rows) / 4)
+    cut = min(max(np.count_nonzero(along <= 0), least), len(rows) - least)
+    sides = np.split(rows[np.argsort(along, kind="stable")], [cut])
+    return [block for side in sides for block in _bisect(vectors, side, block_size)]
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
