@@ -27,6 +27,7 @@ from tillbook.llm.queries import (
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.runtime.scratch import temporary_scratch
 from tillbook.runtime.session import build_session
+from tillbook.sources.warehouse import Warehouse
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,14 +76,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, location: str) -> DataFrame:
+    """Like `run`, committing each stage's result as a table of its name to the warehouse at `location`.
+
+    Running again continues after the last finished stage, so the folder's tables must not change in
+    between. A location that holds any other work, such as the stages of another folder, is refused.
+    """
+    warehouse = Warehouse(spark, location)
+    steps = {name: f"{name} of {sf_dir.rstrip('/')}" for name, _ in STAGES}
+    done = warehouse.snapshot()
+    if done.marks.keys() - steps.values() or done.tables.keys() - steps:
+        raise ValueError(f"{location} holds other work than the stages of {sf_dir}")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        warehouse.run_once(steps[name], lambda tx: tx.replace(name, stage(spark, docs, sf_dir)))
+        docs = warehouse.read(name)
+    return docs
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a stopped run can continue")
     options = parser.parse_args(arguments)
     spark = build_session("corpus-pipeline")
     with temporary_scratch(spark):
-        run(spark, options.folder).write.parquet(options.output)
+        packed = run_resumably(spark, options.folder, options.stages) if options.stages else run(spark, options.folder)
+        packed.write.parquet(options.output)
 
 
 if __name__ == "__main__":
