@@ -15,6 +15,7 @@ import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.helpers import in_order, plan_of
 from tests.llm.corpus import odd_documents, table, with_clashing_columns
+from tillbook import Warehouse
 from tillbook.llm import execution, queries
 from tillbook.llm.packing import assemble_sequences
 from tillbook.llm.workers import ship_package
@@ -149,6 +150,29 @@ def test_the_pipeline_writes_full_sequences(spark, folder, tmp_path):
     assert max(loads) <= queries.SEQUENCE_TOKENS and sum(loads) >= 0.99 * queries.SEQUENCE_TOKENS * len(loads)
 
 
+def test_a_stopped_pipeline_continues_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder, location = str(tmp_path / "corpus"), str(tmp_path / "stages")
+    for name in ("documents", "labels"):
+        given = queries.read_corpus_table(spark, str(data_dir / "sf0.001"), name)
+        with_clashing_columns(given).write.parquet(table_path(folder, name))
+    expected = corpus_pipeline.run(spark, folder)
+    working, stopping = corpus_pipeline.STAGES, [(name, stop) for name, _ in corpus_pipeline.STAGES]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, folder, location)
+    assert list(Warehouse(spark, location).snapshot().tables) == ["language_id", "exact_dedup"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    corpus_pipeline.main([folder, str(tmp_path / "packed"), "--stages", location])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "packed")).collect(), expected.collect())
+    with pytest.raises(ValueError, match="other work"):
+        corpus_pipeline.run_resumably(spark, str(data_dir / "sf0.001"), location)
+
+
 def test_workers_get_the_package_through_the_shared_folder(spark):
     ship_package(spark)
     assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillbook-*.zip"))) == 1
