@@ -90,13 +90,30 @@ def test_targets_out_of_reach_get_the_least_squares_rates(docs, classifier):
     assert excess(rates.rate.to_numpy()) ** 2 @ available <= 1.005 * (excess(best) ** 2 @ available)
 
 
-def test_sources_are_tempered_and_small_ones_pooled(docs, classifier):
-    mixture = Mixture(dict.fromkeys(DOMAINS, 1), source_exponent=0, named_sources=1)
+def test_unlisted_sources_share_the_target_of_null(docs, classifier):
+    mixture = Mixture(dict.fromkeys(DOMAINS, 1), {"hot": 1, None: 1})
     hot_and_others = mixing_rates(docs, classifier, mixture).groupBy(F.expr("source <=> 'hot'"))
     (_, one), (_, other) = hot_and_others.agg(F.expr("sum(tokens * rate)")).collect()
     assert one == pytest.approx(other, rel=0.01)
 
 
+def test_an_exponent_of_zero_makes_all_sources_equal(docs, classifier):
+    rates = mixing_rates(docs, classifier, Mixture(dict.fromkeys(DOMAINS, 1), source_exponent=0))
+    expected = dict(rates.groupBy("source").agg(F.expr("sum(tokens * rate)")).collect())
+    assert expected == pytest.approx(dict.fromkeys(["hot", "a", "b", None], expected["hot"]), rel=0.01)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_each_of_thousands_of_sources_has_its_own_target(spark):
+    sizes = {None: 25, "blank": 0} | {f"site{number}": (2 + number % 3) ** 2 for number in range(2000)}
+    docs = table(spark, DOCUMENTS, [(number, "word " * sizes[source], source) for number, source in enumerate(sizes)])
+    untrained = train_domain_classifier(docs, table(spark, LABELS, []), DOMAINS)
+    mixture = Mixture(dict.fromkeys(DOMAINS, 1), budget=0.6, max_rate=1, source_exponent=0.5)
+    expected = by_key(mixing_rates(docs, untrained, mixture), "source", "tokens * rate")
+    scale = 0.6 * sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    assert expected == pytest.approx({source: scale * size**0.5 for source, size in sizes.items()}, rel=0.004)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_odd_rows_are_mixed_and_keep_their_columns(spark):
     rows = [(*row, None) for row in odd_documents()] + [(1007, "one text", "a")]

@@ -6,8 +6,9 @@ descent on
 
     sum over domains and sources of (expected tokens - target tokens)^2 / available tokens
 
-with step lengths after Barzilai and Borwein. The rates stay in a table. Each step is one aggregation
-over it, and returns only a few numbers per target.
+with step lengths after Barzilai and Borwein. The rates stay in one table, and the sources' tokens,
+targets and pulls in another. Each step joins and aggregates them, and returns only a few numbers per
+domain, however many sources there are.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.documents import KEY, keyed_rows
 from tillbook.llm.domains import DomainClassifier
 from tillbook.llm.execution import constant, store
+from tillbook.operators.lookup import lookup
 
 logger = logging.getLogger(__name__)
 
@@ -41,8 +44,7 @@ class Mixture:
     that a document may appear. In `sources`, the key None stands for null and unlisted sources together.
 
     Without `sources`, each source is weighted by its tokens to the power `source_exponent`: 1 keeps
-    their proportions and 0 makes them equal. The `named_sources` largest then have a target each, and
-    all others share one.
+    their proportions and 0 makes them equal. Every source then has its own target, and so has null.
     """
 
     domains: Mapping[str, float]
@@ -50,13 +52,28 @@ class Mixture:
     budget: float = 1.0
     max_rate: float = math.inf
     source_exponent: float = 1.0
-    named_sources: int = 1000
 
     def __post_init__(self) -> None:
         if min(*self.domains.values(), *self.sources.values(), self.budget, self.max_rate) < 0:
             raise ValueError("weights, budget and max_rate must not be negative")
 
 
+class _Standing(NamedTuple):
+    """What some rates achieve. `sources` has the `available`, `target` and `expected` tokens of each `origin`.
+
+    `domains` holds each domain's expected tokens. Over the sources, `loss` is the distance from the
+    targets, `shift` that from the tokens expected before, and `worst` the largest excess or shortfall.
+    `moved` is the squared length of the last move.
+    """
+
+    sources: DataFrame
+    domains: list[float]
+    loss: float
+    shift: float
+    worst: float
+    moved: float
+
+
 def mixing_rates(
     docs: DataFrame,
     classifier: DomainClassifier,
@@ -76,14 +93,8 @@ def mixing_rates(
     occurs. Columns other than `doc_id`, `text` and `source` are ignored, and no rows give no rows.
     """
     members = store(classifier.posteriors(docs))
-    sources = mixture.sources or _tempered_sources(members, mixture)
-    named = [source for source in sources if source is not None]
-    source_number = F.coalesce(F.array_position(constant(named, "array<string>"), F.col("source")), F.lit(0))
-    weights = [
-        [mixture.domains.get(domain, 0.0) for domain in classifier.domains],
-        [sources.get(source, 0.0) for source in [None, *named]],
-    ]
-    fitted = _fit(members.withColumn("source_number", source_number), weights, mixture, tolerance, max_steps)
+    weights = [mixture.domains.get(domain, 0.0) for domain in classifier.domains]
+    fitted = _fit(members.withColumn("origin", _origin(mixture)), weights, mixture, tolerance, max_steps)
     draw = F.pmod(F.xxhash64(*KEY, F.lit(seed)), F.lit(2**40)) / 2**40
     return fitted.select(*members.columns, "rate", F.floor(F.col("rate") + draw).alias("copies"))
 
@@ -95,39 +106,61 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _tempered_sources(members: DataFrame, mixture: Mixture) -> dict[str | None, float]:
-    sizes = members.groupBy("source").agg(F.sum(_mass()).alias("tokens"))
-    largest = dict(sizes.dropna().orderBy(F.desc("tokens"), "source").limit(mixture.named_sources).collect())
-    others = (members.agg(F.sum(_mass())).first()[0] or 0) - sum(largest.values())
-    return {source: tokens**mixture.source_exponent for source, tokens in {None: others, **largest}.items()}
+def _origin(mixture: Mixture) -> Column:
+    """The source whose target a document counts towards, in a struct so that null joins like any other."""
+    source = F.col("source")
+    if mixture.sources:
+        source = F.when(_listed_weight(source, mixture).isNotNull(), source)
+    return F.struct(source.alias("source"))
 
 
-def _fit(
-    members: DataFrame, weights: Sequence[Sequence[float]], mixture: Mixture, tolerance: float, max_steps: int
-) -> DataFrame:
-    """Add the fitted `rate`. `weights` holds those of the domains and those of the sources."""
-    domains, sources = map(len, weights)
-    available, _ = _measure(members.withColumns({"rate": F.lit(1.0), "move": F.lit(0.0)}), domains, sources)
-    size = mixture.budget * sum(available[:domains])
-    targets = _share_out(size, weights[0], available[:domains]) + _share_out(size, weights[1], available[domains:])
+def _listed_weight(source: Column, mixture: Mixture) -> Column:
+    listed = {name: float(weight) for name, weight in mixture.sources.items() if name is not None}
+    return F.try_element_at(constant(listed, "map<string, double>"), source)
+
+
+def _source_targets(members: DataFrame, mixture: Mixture, size: float) -> DataFrame:
+    """The `available` and `target` tokens of each `origin`, shared out like those of `_share_out`."""
+    sources, available = store(members.groupBy("origin").agg(_total(_mass()).alias("available"))), F.col("available")
+    if mixture.sources:
+        weight = F.coalesce(_listed_weight(F.col("origin.source"), mixture), F.lit(mixture.sources.get(None, 0.0)))
+    else:
+        weight = available**mixture.source_exponent
+    usable = F.when(available > 0, weight).otherwise(0.0)
+    weights, tokens = sources.agg(_total(usable), _total(available)).first()
+    return sources.withColumn("target", size * (usable / weights if weights else available / (tokens or 1)))
+
+
+def _fit(members: DataFrame, weights: Sequence[float], mixture: Mixture, tolerance: float, max_steps: int) -> DataFrame:
+    """Add the fitted `rate`. `weights` holds those of the domains."""
+    domains = len(weights)
+    available = members.agg(_by_domain(_mass(), domains)).first()[0]
+    size = mixture.budget * sum(available)
+    targets = _share_out(size, weights, available)
 
     def distance(left: Sequence[float], right: Sequence[float]) -> float:
         return sum((a - b) ** 2 / tokens for a, b, tokens in zip(left, right, available) if tokens)
 
-    start = float(min(mixture.budget, mixture.max_rate))
-    rated, totals = members.withColumn("rate", F.lit(start)), [start * tokens for tokens in available]
-    step, losses = _SAFE_STEP, [math.inf] * _PATIENCE + [distance(totals, targets)]
-    for number in range(1, max_steps + 1):
-        excess = [(total - target) / (tokens or 1) for total, target, tokens in zip(totals, targets, available)]
+    start, no_pulls = F.lit(float(min(mixture.budget, mixture.max_rate))), F.array().cast("array<double>")
+    rated = stored = members.withColumns({"rate": start, "move": F.lit(0.0)})
+    sources = _source_targets(members, mixture, size).withColumns({"expected": F.lit(0.0), "pulls": no_pulls})
+    now, taken = _measure(rated, sources, domains), []
+    step, losses = _SAFE_STEP, [math.inf] * _PATIENCE + [now.loss + distance(now.domains, targets)]
+    for _ in range(max_steps):
+        excess = [(total - target) / (tokens or 1) for total, target, tokens in zip(now.domains, targets, available)]
         has_stalled = losses[-1] > losses[-1 - _PATIENCE] * (1 - _PATIENCE * tolerance)
-        if max(map(abs, excess)) <= tolerance or has_stalled:
+        if max(now.worst, *map(abs, excess)) <= tolerance or has_stalled:
             return rated
-        if number % _STEPS_PER_STORED_TABLE == 0:
-            rated = store(rated)
-        trial = _descend(rated, [step * value for value in excess], domains, mixture.max_rate)
-        reached, moved = _measure(trial, domains, sources)
-        if (loss := distance(reached, targets)) < losses[-1]:
-            rated, totals, step = trial, reached, moved / distance(reached, totals)
+        if len(taken) == _STEPS_PER_STORED_TABLE:
+            rated = stored = store(rated)
+            now, taken = now._replace(sources=now.sources.withColumn("pulls", no_pulls)), []
+        pulls = [*taken, [step * value for value in excess]]
+        sources = now.sources.withColumn("pulls", F.array_append("pulls", step * _excess("target")))
+        trial = _descend(stored, sources, pulls, mixture.max_rate)
+        reached = _measure(trial, sources, domains)
+        shift = reached.shift + distance(reached.domains, now.domains)
+        if (loss := reached.loss + distance(reached.domains, targets)) < losses[-1] and shift:
+            rated, now, taken, step = trial, reached, pulls, reached.moved / shift
             losses.append(loss)
         elif step > _SAFE_STEP:
             step = max(step / 4, _SAFE_STEP)
@@ -144,24 +177,49 @@ def _share_out(size: float, weights: Sequence[float], available: Sequence[float]
     return [size * share / (sum(shares) or 1) for share in shares]
 
 
-def _descend(rated: DataFrame, pulls: Sequence[float], domains: int, max_rate: float) -> DataFrame:
-    """Lower each rate by the pulls of its memberships, project it into its bounds, and note the `move`."""
-    pull = constant(pulls, "array<double>")
-    gradient = pull[F.col("source_number") + domains] + sum(pull[n] * F.col("posteriors")[n] for n in range(domains))
-    rate = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate)))
-    return rated.withColumns({"rate": rate, "move": rate - F.col("rate")})
-
-
-def _measure(rated: DataFrame, domains: int, sources: int) -> tuple[list[float], float]:
-    """The expected tokens of each domain and then each source, and the squared length of the last move."""
-    expected = F.array(*(F.sum(_mass() * F.col("rate") * F.col("posteriors")[n]) for n in range(domains)))
-    by_source = rated.groupBy("source_number").agg(expected, F.sum(_mass() * F.col("move") ** 2))
-    totals, moved = [0.0] * (domains + sources), 0.0
-    for source, by_domain, squares in sorted(by_source.coalesce(1).collect()):
-        totals[:domains] = [total + tokens for total, tokens in zip(totals, by_domain)]
-        totals[domains + source] = sum(by_domain)
-        moved += squares
-    return totals, moved
+def _descend(stored: DataFrame, sources: DataFrame, pulls: Sequence[Sequence[float]], max_rate: float) -> DataFrame:
+    """Lower each rate by the pulls of its memberships, project it into its bounds, and note the last `move`.
+
+    `pulls` holds those of the domains for each step since the rates were stored, and the column `pulls`
+    those of each source, so one join serves all these steps.
+    """
+    rated = lookup(stored, sources.select("origin", "pulls"), "origin")
+    for number, by_domain in enumerate(pulls):
+        gradient = F.col("pulls")[number] + sum(pull * F.col("posteriors")[n] for n, pull in enumerate(by_domain))
+        rate = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        rated = rated.withColumns({"rate": rate, "move": rate - F.col("rate")})
+    return rated.drop("pulls")
+
+
+def _measure(rated: DataFrame, sources: DataFrame, domains: int) -> _Standing:
+    """Store the tokens that each source can expect under the rates, and sum up how far that is from the targets."""
+    by_source = rated.groupBy("origin").agg(
+        _total(_mass() * F.col("rate")).alias("expected"),
+        _by_domain(_mass() * F.col("rate"), domains).alias("by_domain"),
+        _total(_mass() * F.col("move") ** 2).alias("moved"),
+    )
+    measured = store(by_source.join(sources.withColumnRenamed("expected", "before"), "origin"))
+    figures = measured.agg(
+        F.array(*(_total(F.col("by_domain")[n]) for n in range(domains))),
+        _total(F.col("available") * _excess("target") ** 2),
+        _total(F.col("available") * _excess("before") ** 2),
+        F.coalesce(F.max(F.abs(_excess("target"))), F.lit(0.0)),
+        _total(F.col("moved")),
+    )
+    return _Standing(measured.select(*sources.columns), *figures.first())
+
+
+def _excess(over: str) -> Column:
+    """By what share of its available tokens a source's expected ones exceed those in the column `over`."""
+    return (F.col("expected") - F.col(over)) / F.greatest("available", F.lit(1.0))
+
+
+def _by_domain(tokens: Column, domains: int) -> Column:
+    return F.array(*(_total(tokens * F.col("posteriors")[n]) for n in range(domains)))
+
+
+def _total(amount: Column) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
 def _mass() -> Column:
