@@ -12,6 +12,8 @@ from tests.compare import assert_same_rows
 from tests.helpers import by_key, in_order
 from tests.llm.corpus import documents, odd_documents, prose, split_words
 from tillbook.llm.line_dedup import edit_distance, remove_repeated_lines, repeated_lines
+from tillbook.llm.queries import deduplicated_lines
+from tillbook.sources.tables import table_path
 
 
 def levenshtein(left, right) -> int:
@@ -59,6 +61,14 @@ def test_removed_lines_equal_brute_force(spark, max_edits, min_words, alphabet):
     assert_same_rows(in_order(found, "doc_id", "n_lines", "n_removed", "text"), brute_force(rows, max_edits, min_words))
 
 
+def test_lines_of_five_words_or_more_may_differ_by_a_word(spark, tmp_path):
+    # Made-up lines of six, five and three words, and edits of them.
+    rows = [(1, "a b c d e f\ng h i j k\nl m n"), (2, "a b c x e f"), (3, "a b d e f\ng h x j k\nl x n\na x c d y f")]
+    documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+    removed = by_key(deduplicated_lines(spark, str(tmp_path)), "doc_id", "removed_lines")
+    assert removed == {1: [], 2: [0], 3: [0, 1]}
+
+
 def test_a_very_long_line_is_compared_whole(spark):
     line = prose(Random(9), 30_000)
     rows = [(1, f"a {line} b"), (2, f"a {line}"), (3, f"c {line} d"), (4, f"a {line} e\n\n")]

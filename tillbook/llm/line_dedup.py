@@ -32,7 +32,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = "struct<_id: bigint, _version: bigint, line: int>"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """Remove each line that has the words of an earlier line, or nearly so. Lines are ordered by id and position.
 
     Two lines of at least `min_words` words may differ by `max_edits` inserted, deleted or replaced
@@ -57,7 +57,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """Why lines go: each one's `place` (document key and line), `earlier` lines close to it, and their `distance`."""
     if min_words <= max_edits:
         raise ValueError("min_words must exceed max_edits, or all short lines would match each other")

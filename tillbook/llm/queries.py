@@ -132,7 +132,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, exactly or up to one word."""
-    return remove_repeated_lines(read_corpus_table(spark, folder, "documents"), max_edits=1, min_words=8)
+    return remove_repeated_lines(read_corpus_table(spark, folder, "documents"), max_edits=1, min_words=5)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
