@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from cProfile import Profile
 from functools import cache
 from itertools import chain
 from pathlib import Path
@@ -71,6 +72,15 @@ def test_a_large_shard_needs_fewer_bins_than_by_best_fit():
     assert len(bins) < len(best_fit(lengths, 2048))
 
 
+def test_a_filling_of_many_short_pieces_is_judged_in_few_steps():
+    lengths, effort = [*range(105, 165, 3)] * 23, 2000
+    with Profile() as profile:
+        bins = pack_lengths(lengths, 2048, effort)
+    assert_valid(bins, lengths, 2048)
+    assert len(bins) == fewest_bins(lengths, 2048) + 1
+    assert sum(entry.callcount for entry in profile.getstats()) < 60 * effort
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_every_token_of_every_row(spark, name, by_word):
     random, file = Random(7), str(Path(os.environ["TOKENIZER_DIR"], name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 Bins = list[list[int]]
@@ -51,7 +52,9 @@ class _Search:
 
     def __init__(self, lengths: Sequence[int], capacity: int, effort: int):
         self._capacity, self._effort, self._total = capacity, effort, sum(lengths)
-        self._left = sorted(lengths)
+        self._left = sorted(map(int, lengths))
+        self._copies = Counter(self._left)
+        self._available = sum(1 << length for length in self._copies)
         self._best = best_fit(lengths, capacity)
         self._bins: Bins = []
         self._waste = 0
@@ -78,12 +81,17 @@ class _Search:
         self._waste += self._capacity - sum(filling)
         for length in filling:
             del self._left[bisect_right(self._left, length) - 1]
+            self._copies[length] -= 1
+            if not self._copies[length]:
+                self._available ^= 1 << length
 
     def _reopen_last_bin(self) -> None:
         filling = self._bins.pop()
         self._waste -= self._capacity - sum(filling)
         for length in filling:
             insort(self._left, length)
+            self._copies[length] += 1
+            self._available |= 1 << length
 
     def _affordable_waste(self) -> int:
         """How much more room may stay empty in a packing that beats the incumbent."""
@@ -94,7 +102,9 @@ class _Search:
         fillings = self._fillings()
         while batch := _next_batch(fillings):
             for room, filling in sorted(batch, key=lambda found: found[0]):
-                if room <= self._affordable_waste() and not self._is_dominated(filling, room):
+                if room > self._affordable_waste():
+                    break
+                if not self._is_dominated(filling, room):
                     yield filling
 
     def _fillings(self) -> Iterator[tuple[int, list[int]]]:
@@ -118,17 +128,19 @@ class _Search:
                 return
 
     def _is_dominated(self, filling: list[int], room: int) -> bool:
-        """Whether one outside length can replace some of the added ones, or join them, and fill the bin as well."""
-        sums, sums_of_several = set(), set()
+        """Whether one outside length can replace some of the added ones, or join them, and fill the bin as well.
+
+        Sets of lengths are the bits of an integer, so one shift adds a length to all the sums so far.
+        """
+        added = sums = sums_of_several = 0
         for length in filling[1:]:
-            sums_of_several |= {total + length for total in sums}
-            sums |= sums_of_several | {length}
-        inside = filling[::-1]
-        for total in sums | {0}:
-            least, most = total if total in sums_of_several else total + 1, total + room
-            if _count_between(self._left, least, most) > _count_between(inside, least, most):
-                return True
-        return False
+            added |= 1 << length
+            sums_of_several |= sums << length
+            sums = sums_of_several | added
+        rivals = (sums_of_several | _raised_by_up_to(sums | 1, room)) & self._available
+        if rivals & ~(added | 1 << filling[0]):
+            return True
+        return any(rivals >> length & 1 and self._copies[length] > filling.count(length) for length in set(filling))
 
 
 def _next_batch(fillings: Iterator[tuple[int, list[int]]]) -> list[tuple[int, list[int]]]:
@@ -141,5 +153,10 @@ def _next_batch(fillings: Iterator[tuple[int, list[int]]]) -> list[tuple[int, li
     return batch
 
 
-def _count_between(ascending: list[int], least: int, most: int) -> int:
-    return bisect_right(ascending, most) - bisect_left(ascending, least)
+def _raised_by_up_to(numbers: int, most: int) -> int:
+    """The bit set of each of `numbers` plus anything from 1 to `most`."""
+    raised, reached = numbers << 1 if most else 0, 1
+    while reached < most:
+        step = min(reached, most - reached)
+        raised, reached = raised | raised << step, reached + step
+    return raised
