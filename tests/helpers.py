@@ -183,6 +183,21 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
+def rows_moved(rows: DataFrame) -> int:
+    """Compute `rows`, and count the rows that all the shuffles of their plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 class Crash(RuntimeError):
     """Stands in for a job that dies."""
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.helpers import as_if_large, by_key, in_order, plan_of, settings
+from tests.helpers import as_if_large, by_key, in_order, plan_of, rows_moved, settings
 from tillbook.operators import itemsets
 from tillbook.operators.communities import find_communities
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_itemsets
-from tillbook.operators.keys import absent, first_rows, matching
+from tillbook.operators.keys import absent, first_rows, matching, with_changes, without_keys
 from tillbook.operators.lookup import lookup
 from tillbook.operators.ordered import OrderedRows, assign_serial, with_rank
 from tillbook.runtime.scratch import materialize
@@ -65,6 +65,20 @@ def test_keys_split_into_stored_and_absent_ones(skewed, members):
     assert sorted(in_order(absent(firsts, members, ["key"]), "key")) == list(range(1, 97, 2))
 
 
+@pytest.mark.parametrize(
+    ("how", "operator"),
+    [("left", with_changes), ("left_anti", without_keys), ("left_semi", lambda a, b, key: matching(a, b, [key]))],
+    ids=["with_changes", "without_keys", "matching"],
+)
+def test_stored_rows_that_no_change_names_stay_out_of_the_shuffle(spark, how, operator):
+    stored = materialize(spark.range(60_000).selectExpr("id", "nullif(id div 2, 7) as key"))
+    changes = materialize(spark.range(2000).selectExpr("nullif(id div 2, 7) * 31 as key", "id as change"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        found = operator(stored, changes, "key")
+        assert rows_moved(found) < 15_000
+    assert Counter(found.collect()) == Counter(stored.join(changes, "key", how).collect())
+
+
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_ordered_scans_equal_plain_windows(skewed, within):

@@ -7,9 +7,9 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import as_if_large, plan_of
+from tests.helpers import as_if_large, in_order, line, plan_of, rows_moved, settings, shop
 from tillbook import read_star, read_table
-from tillbook.plans import customers, orders, records, reports, trends
+from tillbook.plans import customers, orders, quality, records, reports, trends
 
 # HotSpot interprets larger methods instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -64,6 +64,19 @@ def test_only_the_summaries_of_ranges_pass_through_one_task(spark, star, report)
     assert len(summaries) == plan.count("SinglePartition")
 
 
+def test_control_totals_shuffle_keys_instead_of_lines(spark):
+    accounts = [{"customer_id": f"C{number}", "region_id": 1 if number else None} for number in range(20_000)]
+    catalog = [{"product_id": f"P{number}"} for number in range(20_000)]
+    links = [("C1", "P1"), ("C0", "P1"), ("gone", "P1"), (None, "P1"), ("C1", "gone"), ("C1", None)]
+    lines = [line(n, customer_id=customer, product_id=product) for n, (customer, product) in enumerate(links * 20_000)]
+    log = [{"log_id": number, "row_id": row_id} for number, row_id in enumerate([5, 5, -1, None])]
+    star = shop(spark, lines, customers=accounts, products=catalog, sales_audit_log=log)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        totals = quality.control_totals(star)
+        assert rows_moved(totals) < 100
+    assert in_order(totals) == [(2016, 120_000, 12_000_000, 1_200_000, 2_000_000, 2)]
+
+
 @pytest.mark.parametrize("check", [records.checked_records, records.invalid_records, records.check_types])
 def test_validation_is_one_scan_whose_code_the_jvm_compiles(spark, folder, check):
     checked = check(read_table(spark, folder, "order_extract"))

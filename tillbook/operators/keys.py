@@ -9,7 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.runtime.sizes import is_small
+from tillbook.runtime.sizes import broadcast_threshold, input_bytes, is_small
+
+# With these, about one absent key in thirty passes a Bloom filter of 64-bit words.
+_KEYS_PER_WORD, _BITS_PER_KEY = 8, 4
+_WORD_BYTES = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,8 +44,33 @@ def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str], keys_from:
     `rows`. Use `lookup` instead where one stored key can have very many rows.
     """
     wanted = rows.select(*keys)
-    candidates = within_range(stored, rows if keys_from is None else keys_from, keys[0])
-    return candidates.join(F.broadcast(wanted) if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
+    keys_from = rows if keys_from is None else keys_from
+    candidates = within_range(stored, keys_from, keys[0])
+    if is_small(wanted):
+        return candidates.join(F.broadcast(wanted), list(keys), "left_semi")
+    if sifted := _sift(candidates, keys_from, keys[0]):
+        # Spark would move a semi join ahead of the filter.
+        return sifted[0].join(wanted.distinct(), list(keys))
+    return candidates.join(wanted.distinct(), list(keys), "left_semi")
+
+
+def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """`stored.join(changes, key, "left")`, in which most rows that no change names stay out of the shuffle."""
+    if is_small(changes) or not (sifted := _sift(stored, changes, key)):
+        return stored.join(changes, key, "left")
+    candidates, others = sifted
+    return union_all([candidates.join(changes, key, "left"), others])
+
+
+def without_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """`stored.join(rows, key, "left_anti")`, in which most rows that remain stay out of the shuffle."""
+    gone = rows.select(key)
+    if is_small(gone) or not (sifted := _sift(stored, gone, key)):
+        return stored.join(gone, key, "left_anti")
+    candidates, others = sifted
+    # Spark would move an anti join ahead of the filter.
+    flagged = candidates.join(gone.distinct().withColumn("_is_gone", F.lit(True)), key, "left")
+    return union_all([flagged.where("_is_gone is null").drop("_is_gone"), others])
 
 
 def absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
@@ -64,6 +93,24 @@ def within_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
 
 
+def _sift(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
+    """The stored rows whose key may occur in `rows`, and those whose key doesn't. None where that saves nothing.
+
+    A Bloom filter tells them apart without shuffling `stored`. Its bits stay within the broadcast
+    threshold, so with very many keys the first part grows; no match is ever lost.
+    """
+    most_words = broadcast_threshold(stored) // _WORD_BYTES
+    hash_alike = stored.schema[key].dataType == rows.schema[key].dataType
+    if most_words < 1 or not hash_alike or is_small(stored) or input_bytes(stored) <= input_bytes(rows):
+        return None
+    word = F.pmod(F.xxhash64(key), F.lit(min(rows.count() // _KEYS_PER_WORD + 1, most_words))).alias("_word")
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * turn}) & 63)" for turn in range(_BITS_PER_KEY))
+    words = rows.groupBy(word).agg(F.expr(f"bit_or({bits}) as _bits"))
+    probed = stored.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
 def _one_row_per_key(rows: DataFrame, key: str, order_by: Sequence[str], pick: str) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name != key)
     picked = F.expr(f"{pick}(struct({others}), struct({', '.join(order_by)})) as _picked")

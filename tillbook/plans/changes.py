@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import rules
-from tillbook.operators.keys import matching, union_all
+from tillbook.operators.keys import matching, union_all, with_changes
 from tillbook.operators.lookup import flag_members
 from tillbook.operators.ordered import OrderedRows
 from tillbook.plans.audit import AUDITED
@@ -117,7 +117,7 @@ def apply_patch(table: Table, stored: DataFrame, patch: DataFrame) -> DataFrame:
     """`stored` after the patch, with the lineage column `change_id`: the last request that reached a row."""
     if "change_id" not in stored.columns:
         stored = stored.withColumn("change_id", F.lit(None).cast("bigint"))
-    surviving = stored.join(patch.where("was_stored"), table.key, "left").where("inserted is null")
+    surviving = with_changes(stored, patch.where("was_stored"), table.key).where("inserted is null")
     inserted = patch.where("inserted is not null").select("*", "inserted.*")
     latest = {name: f"if(last_{name} is null, {name}, last_{name}.value)" for name in table.updatable}
     latest["change_id"] = "coalesce(last_change_id, change_id)"

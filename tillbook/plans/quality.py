@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import order_year
 from tillbook.functions.money import exact_total
 from tillbook.functions.rules import first_match
-from tillbook.operators.keys import first_rows, union_all
+from tillbook.operators.keys import first_rows, union_all, with_changes
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.plans.constraints import repeated_values
-from tillbook.plans.joins import reported_lines
 from tillbook.plans.normalize import ARRIVAL, CUSTOMER_DESCRIPTION
 from tillbook.plans.records import checked_records
 from tillbook.runtime.scratch import materialize, materialize_if_large
@@ -79,16 +78,29 @@ def double_entered_lines(lines: DataFrame) -> DataFrame:
 
 
 def control_totals(star: Star) -> DataFrame:
-    """Per order year: its lines, their exact totals, the sales that regional reports cover, and their audit entries."""
-    entries = star.sales_audit_log.groupBy("row_id").agg(F.count("*").alias("entries"))
-    lines = star.sales_orders.select(order_year(), "row_id", "sales", "profit")
-    audited = lines.join(entries, "row_id").select("year", "entries")
-    reported = reported_lines(star).select(order_year(), F.col("sales").alias("reported"))
+    """Per order year: its lines, their exact totals, the sales that regional reports cover, and their audit entries.
+
+    Nearly every line finds one customer with a region and one product. So only keys are compared with
+    those tables, and the lines are joined to the exceptions, which are usually few enough to broadcast.
+    """
+    lines = star.sales_orders
+    entries = materialize_if_large(star.sales_audit_log.groupBy("row_id").agg(F.count("*").alias("entries")))
+    audited = with_changes(lines.select("row_id", order_year()), entries, "row_id").where("entries is not null")
+    with_region = lookup(star.customers.select("customer_id", "region_id"), star.regions, "region_id")
+    linked = lines
+    for key, members in {"customer_id": with_region, "product_id": star.products}.items():
+        linked = lookup(linked, _unusual_matches(lines, members, key), key, "left", keys_from=lines)
+        linked = linked.withColumn(f"{key}_matches", F.expr(f"coalesce({key}_matches, int({key} is not null))"))
+    summed = (
+        linked.groupBy(order_year(), F.expr("customer_id_matches * product_id_matches as matches"))
+        .agg(F.count("row_id").alias("lines"), exact_total("sales").alias("sales"), F.sum("profit").alias("profit"))
+        .withColumn("reported", F.expr("sales * nullif(matches, 0)"))
+    )
     return (
-        union_all([lines, audited, reported])
+        union_all([summed, audited])
         .groupBy("year")
         .agg(
-            F.count("row_id").alias("line_count"),
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
             exact_total("sales").alias("total_sales"),
             exact_total("profit").alias("total_profit"),
             exact_total("reported").alias("reported_sales"),
@@ -142,3 +154,10 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
         F.col("top.value").alias("top_value"),
         (-F.col("top.rarity")).alias("top_count"),
     )
+
+
+def _unusual_matches(lines: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The keys that `members` holds other than once, with that number as `<key>_matches`."""
+    mentions = union_all([lines.selectExpr(key, "0 as held"), members.selectExpr(key, "1 as held")])
+    counted = mentions.groupBy(key).agg(F.expr(f"int(sum(held)) as {key}_matches"))
+    return materialize_if_large(counted.where(f"{key}_matches != 1"))

@@ -13,7 +13,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all inputs together are within the broadcast threshold, which makes `rows` cheap to compute twice."""
-    return not rows.isStreaming and input_bytes(rows) <= _broadcast_threshold(rows)
+    return not rows.isStreaming and input_bytes(rows) <= broadcast_threshold(rows)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -23,11 +23,12 @@ def is_small(rows: DataFrame) -> bool:
     outgrow its inputs before asking. Spark's own estimate allows for unread columns but multiplies the
     sizes of joined tables, so either bound will do.
     """
-    limit = _broadcast_threshold(rows)
+    limit = broadcast_threshold(rows)
     if rows.isStreaming or limit < 0:
         return False
     return input_bytes(rows) <= limit or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The most bytes that the session of `rows` lets a join broadcast. Negative if it allows no broadcasts."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import last_rows, matching, union_all
+from tillbook.operators.keys import last_rows, matching, union_all, without_keys
 from tillbook.runtime.files import Location, read_parquet
 from tillbook.runtime.scratch import materialize, temporary_scratch
 from tillbook.schema import SALES_ORDERS, STAR_TABLES, Star, Table
@@ -168,7 +168,7 @@ class Transaction(Snapshot):
     def upsert(self, name: str, rows: DataFrame, key: str, touched: DataFrame | None = None) -> None:
         """Store `rows` in place of the rows with their keys, or in addition where there are none."""
         if name in self.tables:
-            self.rewrite(name, lambda stored: union_all([stored.join(rows, key, "left_anti"), rows]), touched)
+            self.rewrite(name, lambda stored: union_all([without_keys(stored, rows, key), rows]), touched)
         else:
             self.replace(name, rows)
 
@@ -269,13 +269,17 @@ class Warehouse:
         return self
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:
-        """Write data folders, which stay invisible until a transaction lists them."""
+        """Write data folders, which stay invisible until a transaction lists them.
+
+        Every version's folders are kept, so they are compressed with Zstandard unless the session names a codec.
+        """
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         folder = self.location / "data" / name / uuid4().hex
         if name != SALES_ORDERS.name:
-            rows.write.parquet(str(folder))
+            rows.write.parquet(str(folder), compression=codec)
             return StoredTable(dict(rows.dtypes), [str(folder)])
         by_year = rows.withColumn(_YEAR, F.year("order_date")).sortWithinPartitions(_YEAR, SALES_ORDERS.key)
-        by_year.write.partitionBy(_YEAR).parquet(str(folder))
+        by_year.write.partitionBy(_YEAR).parquet(str(folder), compression=codec)
         return StoredTable(dict(rows.dtypes), [str(folder / year) for year in folder.subfolders(f"{_YEAR}=")])
 
     def _version_file(self, version: int) -> Location:
