@@ -14,6 +14,8 @@ from tillbook.runtime.scratch import materialize, materialize_if_large
 
 # If all vertices moved in the same pass, neighbours would swap communities for ever.
 _MOVING_PERCENT = 70
+# Every pass joins new labels. So many passes share one broadcast threshold; their number isn't limited by it.
+_USUAL_PASSES = 32
 
 
 def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -22,15 +24,16 @@ def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     Returns each `vertex` with its `strength`, the weight of its links, and a `community` that is one
     of the vertices. Vertices move until all the moves that are left would together add no more than
     `tolerance` to the modularity. Then every community shrinks to one vertex and those move in turn,
-    until a level begins with nothing to gain. Each pass costs one shuffle of the links.
+    until a level begins with nothing to gain. Each pass shuffles the links at most three times,
+    and only the labels of a very small graph are broadcast.
     """
     arcs = links.selectExpr("stack(2, source, target, target, source) as (source, target)", "weight")
     strengths = materialize(arcs.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("strength")))
     total, seeds = strengths.agg(F.sum("strength")).first()[0], count()
     assigned = alone = strengths.withColumn("label", F.col("vertex"))
     while total and (labels := _settle(arcs, alone, total, tolerance, seeds)) is not alone:
-        assigned = materialize(relabel(assigned, labels, "label"))
-        between = relabel(arcs, labels, "source", "target").where("source != target")
+        assigned = materialize(relabel(assigned, labels, "label", passes=_USUAL_PASSES))
+        between = relabel(arcs, labels, "source", "target", passes=_USUAL_PASSES).where("source != target")
         arcs = materialize(between.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         merged = labels.groupBy("label").agg(F.sum("strength").alias("strength"))
         alone = materialize_if_large(merged.withColumn("vertex", F.col("label")))
@@ -39,6 +42,8 @@ def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def _settle(arcs: DataFrame, labels: DataFrame, total: int, tolerance: float, seeds: Iterator[int]) -> DataFrame:
     """Make passes until little is left to gain. After a pass whose moves worked against each other, fewer move."""
+    strengths = labels.selectExpr("vertex as source", "strength")
+    arcs = materialize(lookup(arcs, strengths, "source", passes=_USUAL_PASSES))
     percent, held_before = _MOVING_PERCENT, -1.0
     while True:
         moved = materialize(_move(arcs, labels, total, percent, next(seeds)))
@@ -53,21 +58,24 @@ def _settle(arcs: DataFrame, labels: DataFrame, total: int, tolerance: float, se
 def _move(arcs: DataFrame, labels: DataFrame, total: int, percent: int, seed: int) -> DataFrame:
     """Let `percent` of the vertices move to the neighbouring community where they would add the most modularity.
 
-    `held` is what a vertex added where it was, and `within_reach` the most that it could add anywhere.
+    `arcs` carry the `strength` of their source. `held` is what a vertex added where it was, and
+    `within_reach` the most that it could add anywhere.
     """
-    pulls = relabel(arcs, labels, "target").selectExpr("source as vertex", "target as option", "weight")
+    members = labels.selectExpr("vertex", "strength", "label as option")
+    volumes = members.groupBy("option").agg(F.sum("strength").alias("volume"))
+    places = lookup(members, volumes, "option", passes=_USUAL_PASSES)
+    offers = places.selectExpr("vertex as target", "option", "volume")
     options = (
-        pulls.unionByName(labels.selectExpr("vertex", "label as option", "0 as weight"))
-        .groupBy("vertex", "option")
-        .agg(F.sum("weight").alias("weight"))
+        lookup(arcs, offers, "target", passes=_USUAL_PASSES)
+        .selectExpr("source as vertex", "strength", "option", "volume", "weight", "false as is_own")
+        .unionByName(places.selectExpr("*", "0 as weight", "true as is_own"))
+        .groupBy("vertex", "strength", "option", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
     )
-    options = materialize_if_large(options)
-    volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
-    described = lookup(lookup(options, volumes, "option"), labels, "vertex", keys_from=options)
-    gain = f"weight - strength / {total} * (volume - if(option = label, strength, 0))"
-    is_open = f"option = label or pmod(xxhash64(vertex, {seed}), 100) < {percent}"
-    return described.groupBy("vertex", "strength").agg(
+    gain = f"weight - strength / {total} * (volume - if(is_own, strength, 0))"
+    is_open = f"is_own or pmod(xxhash64(vertex, {seed}), 100) < {percent}"
+    return options.groupBy("vertex", "strength").agg(
         F.expr(f"(max(struct({gain} as gain, option)) filter (where {is_open})).option as label"),
-        F.expr(f"max({gain}) filter (where option = label) as held"),
+        F.expr(f"max({gain}) filter (where is_own) as held"),
         F.expr(f"max({gain}) as within_reach"),
     )

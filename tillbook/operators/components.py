@@ -33,11 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
-def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace each vertex in `columns` by its `label` in `labels`. Vertices without one stay."""
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str, passes: int = 1) -> DataFrame:
+    """Replace each vertex in `columns` by its `label` in `labels`, if it has one. See `lookup` for `passes`."""
     result = rows
     for column in columns:
-        found = lookup(result, labels.selectExpr(f"vertex as {column}", "label as _label"), column, "left", rows)
+        members = labels.selectExpr(f"vertex as {column}", "label as _label")
+        found = lookup(result, members, column, "left", rows, passes=passes)
         result = found.withColumn(column, F.coalesce("_label", column)).drop("_label")
     return result
 

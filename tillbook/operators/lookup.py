@@ -22,6 +22,7 @@ def lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
     rows_multiply: bool = False,
+    passes: int = 1,
 ) -> DataFrame:
     """`rows.join(members, on, how)` for inner, left, semi and anti joins to a table with few rows per key.
 
@@ -37,13 +38,18 @@ def lookup(
     Hot keys are looked for in `keys_from`, a cheaper table with the same keys, or else in `rows`.
     Which keys are found affects only the balance of the join, never its result. Set `rows_multiply` if
     `rows` can be many more than those of their inputs, whose size then says nothing about them.
+
+    A loop that looks up new members again and again states its usual number of `passes`. They share
+    one broadcast threshold, and members beyond their share are shuffled.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(members):
+    if is_small(members, passes):
         joined = rows.join(F.broadcast(members), keys, how)
-    elif reads_little(rows) and not rows_multiply:
+    elif passes == 1 and reads_little(rows) and not rows_multiply:
         joined = rows.join(members.join(F.broadcast(rows.select(*keys)), keys, "left_semi"), keys, how)
     else:
+        # Without the hint, Spark would still broadcast whichever side is within the whole threshold.
+        members = members.hint("merge") if passes > 1 else members
         joined = _salted_join(rows, members, keys, how, hot_hashes(rows if keys_from is None else keys_from, keys))
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 

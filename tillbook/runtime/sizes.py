@@ -16,14 +16,14 @@ def reads_little(rows: DataFrame) -> bool:
     return not rows.isStreaming and input_bytes(rows) <= broadcast_threshold(rows)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` may be broadcast under the session's threshold.
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether `rows` may be broadcast under the session's threshold, which `times` such broadcasts must share.
 
     Filters, aggregates and lookups are no larger than their inputs. Materialize a result that can
     outgrow its inputs before asking. Spark's own estimate allows for unread columns but multiplies the
     sizes of joined tables, so either bound will do.
     """
-    limit = broadcast_threshold(rows)
+    limit = broadcast_threshold(rows) // times
     if rows.isStreaming or limit < 0:
         return False
     return input_bytes(rows) <= limit or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
