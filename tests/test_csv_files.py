@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from random import Random
 
 import pyarrow.parquet as pq
@@ -64,3 +65,13 @@ def test_a_closed_quote_of_any_size_stays_one_record(spark, tmp_path):
     note = b'"' + (b"x" * 100_000 + b"\n") * 700 + b'"'
     (tmp_path / "a.csv").write_bytes(b"h\n" + note)
     assert sorted(in_order(read_records(spark, str(tmp_path)), "length(raw_bytes)")) == [1, len(note)]
+
+
+def test_records_split_alike_whether_all_some_or_none_of_their_fields_are_quoted(spark, tmp_path):
+    random, written = Random(6), []
+    for name, quoting in {"all.csv": csv.QUOTE_ALL, "few.csv": csv.QUOTE_MINIMAL}.items():
+        rows = [[random.choice([text, "", "é"]) for _ in NAMES] for text in [*TEXTS, '","', '",', ',"'] * 5]
+        with open(tmp_path / name, "w", encoding="latin-1", newline="") as file:
+            csv.writer(file, quoting=quoting).writerows([FLAT_FIELDS, *rows])
+        written += [(False, *row) for row in rows]
+    assert in_order(read_csv_extract(spark, str(tmp_path)).orderBy("record_no"), "malformed", *NAMES) == written

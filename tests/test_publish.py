@@ -7,9 +7,10 @@ from decimal import Decimal as D
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql
-from tests.helpers import Crash, by_key, crash_after_writing, frame, in_order, line, record, shop, stocked
+from tests.helpers import Crash, as_if_large, by_key, crash_after_writing, frame, in_order, line, record, shop, stocked
 from tillbook import Warehouse
 from tillbook.jobs import names, publish
 from tillbook.jobs.closing import close_period
@@ -122,3 +123,20 @@ def test_an_export_appears_whole_and_its_awkward_text_reads_back(spark, tmp_path
     assert in_order(export_sales_csv(star, str(tmp_path / "export"))) == [(4, "product_name")]
     read_back = read_csv_extract(spark, str(tmp_path / "export" / "records")).orderBy("row_id")
     assert in_order(read_back, "product_name") == [*texts[:-1], "?ó?"]
+
+
+def test_an_export_finds_its_lossy_lines_without_storing_a_copy_of_all_lines(spark, tmp_path, monkeypatch):
+    lines = [line(0, order_id="Ł"), line(1, customer_id="C2"), line(2, product_id="P2"), *map(line, range(3, 50))]
+    regions = [{"region_id": 1, "region_name": "Süd"}, {"region_id": 4, "region_name": "Łódź"}]
+    star = shop(spark, lines, regions=regions, products=[{"product_id": "P2", "product_name": "€"}])
+    write, sizes = DataFrameWriter.parquet, []
+
+    def write_and_count(self, path):
+        write(self, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    with as_if_large(spark):
+        lossy = export_sales_csv(star, str(tmp_path / "export"))
+    assert sorted(in_order(lossy)) == [(0, "order_id"), (1, "region_name"), (2, "product_name")]
+    assert max(sizes) == 3

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.lookup import flag_members
 from tillbook.plans.joins import with_attributes
 from tillbook.runtime.files import Location, read_parquet
 from tillbook.runtime.scratch import materialize_if_large, temporary_scratch
 from tillbook.runtime.session import concurrently
-from tillbook.schema import FLAT_FIELDS, SALES_ORDERS, Field, Star
+from tillbook.schema import FLAT_FIELDS, SALES_ORDERS, Field, Star, Table
 from tillbook.sources.csv_files import ENCODING
 
 RECORDS, LOSSY_LINES = "records", "lossy_lines"
@@ -44,10 +47,11 @@ def export_sales_csv(star: Star, folder: str) -> DataFrame:
     texts = [field.name for field in FLAT_FIELDS.values() if field.type == "string"]
 
     with temporary_scratch(spark):
-        flat = materialize_if_large(with_attributes(star, attributes, "left"))
+        flat = with_attributes(star, attributes, "left")
         records = flat.select(*(_as_text(field).alias(title) for title, field in FLAT_FIELDS.items()))
-        replaced = F.concat_ws(",", *(F.when(F.col(name).rlike(_BEYOND_LATIN_1), name) for name in texts))
-        lossy = flat.select("row_id", replaced.alias("lossy_columns")).where("lossy_columns != ''")
+        replaced = F.concat_ws(",", *(F.when(_is_lossy(name), name) for name in texts))
+        affected = with_attributes(star, attributes, "left", lines=_with_lossy_text(star, SALES_ORDERS))
+        lossy = affected.select("row_id", replaced.alias("lossy_columns")).where("lossy_columns != ''")
         concurrently(
             spark,
             lambda: records.write.options(**_CSV_FORMAT).csv(str(draft / RECORDS)),
@@ -57,7 +61,27 @@ def export_sales_csv(star: Star, folder: str) -> DataFrame:
     return read_parquet(spark, lossy.schema, str(target / LOSSY_LINES))
 
 
+def _with_lossy_text(star: Star, table: Table) -> DataFrame:
+    """The rows of `table` that hold a character that Latin-1 lacks, or lead to such a row by their foreign keys."""
+    rows, signs = star[table], [_is_lossy(field.name) for field in table.fields if field.type == "string"]
+    for field in table.foreign_keys:
+        parents = _with_lossy_text(star, field.parent).select(field.name).distinct()
+        rows = flag_members(rows, parents, field.name, f"_lossy_{field.name}", keys_from=star[table])
+        signs.append(F.col(f"_lossy_{field.name}"))
+    return materialize_if_large(rows.where(reduce(or_, signs)).select(*table.columns))
+
+
+def _is_ascii(name: str) -> Column:
+    """Far cheaper than a pattern, which must first decode the text."""
+    return (F.octet_length(name) == F.length(name)) & F.is_valid_utf8(name)
+
+
+def _is_lossy(name: str) -> Column:
+    return ~_is_ascii(name) & F.col(name).rlike(_BEYOND_LATIN_1)
+
+
 def _as_text(field: Field) -> Column:
     if field.type == "string":
-        return F.regexp_replace(field.name, _BEYOND_LATIN_1, "?")
+        replaced = F.regexp_replace(field.name, _BEYOND_LATIN_1, "?")
+        return F.when(_is_ascii(field.name), F.col(field.name)).otherwise(replaced)
     return F.date_format(field.name, "M/d/yyyy") if field.type == "date" else F.col(field.name).cast("string")

@@ -37,30 +37,21 @@ def split_records(records: DataFrame) -> DataFrame:
     then keeps only its `raw_text`.
     """
     is_unclosed = "is_unclosed" if "is_unclosed" in records.columns else "false"
-    text = f"decode(raw_bytes, '{ENCODING}')"
-    cells = rf"""regexp_extract_all({text} || ',', r'\G((?>{_FIELD}|[^,]*+)),')"""
     starts = materialize_if_large(records.groupBy("file_name").agg(F.min("record_no").alias("record_no")))
-    positions = ", ".join(f"int(array_position(titles, '{title}'))" for title in FLAT_FIELDS)
-    headers = (
-        records.join(starts, ["file_name", "record_no"], "left_semi")
-        .selectExpr("*", f"transform({cells}, cell -> {_unquoted('cell')}) as titles")
-        .selectExpr("file_name", "record_no as header_no", "size(titles) as width", f"array({positions}) as positions")
+    positions = ", ".join(f"int(array_position(cells, '{title}'))" for title in FLAT_FIELDS)
+    headers = _with_cells(records.join(starts, ["file_name", "record_no"], "left_semi")).selectExpr(
+        "file_name", "record_no as header_no", "size(cells) as width", f"array({positions}) as positions"
     )
-    picked = (
-        lookup(records, materialize_if_large(headers), "file_name")
-        .where(f"record_no != header_no or {is_unclosed}")
-        .selectExpr("*", f"{cells} as cells")
+    body = lookup(records, materialize_if_large(headers), "file_name").where(f"record_no != header_no or {is_unclosed}")
+    texts = [
+        f"if(malformed, null, cells[positions[{index}] - 1]) as {field.name}"
+        for index, field in enumerate(FLAT_FIELDS.values())
+    ]
+    return (
+        _with_cells(body)
         .selectExpr("*", f"size(cells) != width or array_contains(positions, 0) or {is_unclosed} as malformed")
-        .selectExpr(
-            "record_no",
-            "file_name",
-            "malformed",
-            f"if(malformed, {text}, null) as raw_text",
-            f"if(malformed, null, transform(positions, at -> {_unquoted('cells[at - 1]')})) as texts",
-        )
+        .selectExpr("record_no", "file_name", "malformed", "if(malformed, text, null) as raw_text", *texts)
     )
-    texts = [f"texts[{index}] as {field.name}" for index, field in enumerate(FLAT_FIELDS.values())]
-    return picked.selectExpr("record_no", "file_name", "malformed", "raw_text", *texts)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,5 +134,22 @@ def _join_open_lines(placed: DataFrame) -> DataFrame:
     return placed.where("not is_part").withColumn("is_unclosed", F.lit(False)).select(*joined.columns).union(joined)
 
 
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Add each record's `text`, and its `cells` without their quotes.
+
+    Most records quote all of their fields or none, and hold no other quote and no line break. Those are
+    simply cut at their separators, which is much faster than matching field after field.
+    """
+    all_quoted = r"""replace(substr(text, 2, length(text) - 2), '","', '\n')"""
+    matched = rf"""regexp_extract_all(text || ',', r'\G((?>{_FIELD}|[^,]*+)),')"""
+    is_intricate = r"""contains(text, '\n') or contains(one_a_line, '"')"""
+    cells = rf"if({is_intricate}, transform({matched}, cell -> {_unquoted('cell')}), split(one_a_line, '\n'))"
+    return (
+        records.withColumn("text", F.decode("raw_bytes", ENCODING))
+        .withColumn("one_a_line", F.expr(rf"""if(text like '"%"', {all_quoted}, replace(text, ',', '\n'))"""))
+        .withColumn("cells", F.expr(cells))
+    )
+
+
 def _unquoted(cell: str) -> str:
     return f"""if({cell} like '"%"', replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
