@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 
 from tests.helpers import in_order, record, settings, write_csv
 from tillbook.schema import FLAT_FIELDS
-from tillbook.sources.csv_files import read_csv_extract, read_records
+from tillbook.sources.csv_files import _opens_quote, read_csv_extract, read_records
 
 NAMES = [field.name for field in FLAT_FIELDS.values()]
 TEXTS = ["", " x ", "Zoë", '"', '14", black', "a\nb", "\r\n", '"\n"', "\n\n", ",", "back\\", '\\"', "ÿ\x85"]
@@ -75,3 +76,10 @@ def test_records_split_alike_whether_all_some_or_none_of_their_fields_are_quoted
             csv.writer(file, quoting=quoting).writerows([FLAT_FIELDS, *rows])
         written += [(False, *row) for row in rows]
     assert in_order(read_csv_extract(spark, str(tmp_path)).orderBy("record_no"), "malformed", *NAMES) == written
+
+
+def test_every_short_line_ends_inside_quotes_exactly_when_a_csv_reader_says_so(spark):
+    texts = ["".join(letters) for size in range(8) for letters in product('",é', repeat=size)]
+    lines = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = dict(lines.select("text", _opens_quote(lines.text)).collect())
+    assert found == {text: len(list(csv.reader([text + "\n", "next\n"]))) == 1 for text in texts}

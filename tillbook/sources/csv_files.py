@@ -7,7 +7,7 @@ column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import flag_members, lookup
@@ -83,7 +83,7 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_block_start as split_start",
         f"decode(binary(value), '{ENCODING}') as text",
     )
-    lines = materialize(read.withColumn("opens", F.col("text").rlike(rf"\A{_ENDS_OPEN}")))
+    lines = materialize(read.withColumn("opens", _opens_quote(F.col("text"))))
     # Line ids are consecutive within a split, so one offset per split turns them into line numbers.
     split = ["file_name", "split_start"]
     sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("size"))
@@ -93,6 +93,12 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _opens_quote(line: Column) -> Column:
+    """Whether a line ends inside quotes. One without quotes, or whose last quote can only close, needs no pattern."""
+    is_closed = line.endswith('"') & ~(line.endswith('""') | line.endswith(',"') | (line == '"'))
+    return line.contains('"') & ~is_closed & line.rlike(rf"\A{_ENDS_OPEN}")
+
+
 def _with_record_starts(lines: DataFrame) -> DataFrame:
     """Give each line the `start` of its record, whether it `is_part` of a longer one, and whether it `ends_open`.
 
