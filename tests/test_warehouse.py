@@ -6,8 +6,11 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.compare import assert_same_rows
 from tests.helpers import (
     Crash,
     as_if_large,
@@ -15,10 +18,13 @@ from tests.helpers import (
     frame,
     in_order,
     line,
+    plan_of,
     record,
     request,
+    settings,
     shop,
     shop_folder,
+    stocked,
     write_rows,
 )
 from tillbook import Warehouse, read_star
@@ -26,10 +32,13 @@ from tillbook.jobs import load, maintain, publish, setup
 from tillbook.jobs.statements import delete_rows, update_rows
 from tillbook.plans.reports import sales_report
 from tillbook.runtime.scratch import materialize, scratch_path, temporary_scratch
+from tillbook.runtime.session import open_output_files
 from tillbook.schema import ORDER_CHANGES, ORDER_EXTRACT, SALES_ORDERS, STAR_TABLES
 from tillbook.sources.tables import open_tables
 from tillbook.sources.warehouse import ConcurrentWriteError, UnknownTableError
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def test_writes_stay_invisible_until_the_commit_and_old_versions_stay_readable(spark, warehouse):
     for version in range(1, 6):
@@ -109,6 +118,52 @@ def test_changes_replace_only_the_years_that_hold_their_lines(spark, four_years)
     assert found == {2014: (2016, 1), 2015: (2016, 2), 2017: (2013, 100)}
 
 
+def test_a_rewrite_streams_lines_to_their_years_without_a_sort(spark, warehouse, monkeypatch):
+    lines = [line(number, order_date=f"{2014 + number % 3}-06-15") for number in range(9)]
+    write, seen = DataFrameWriter.parquet, []
+
+    def note_and_write(self, path, **options):
+        seen.append((plan_of(self._df), int(spark.conf.get(OPEN_FILES))))
+        write(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with stocked(warehouse, lines).transaction() as tx:
+        tx.rewrite(SALES_ORDERS.name, lambda stored: stored.where("row_id != 4"))
+    [(plan, open_files)] = seen
+    assert "Sort" not in plan and open_files > 3
+    assert tx.star().sales_orders.count() == 8
+
+
+@pytest.mark.parametrize("years", [0, 3, 40])
+def test_a_rewrite_keeps_odd_lines_of_any_number_of_years(spark, warehouse, years):
+    odd = [line(None), line(1, order_date=None), line(1, order_id=None)] if years else []
+    lines = [*odd, *(line(-number, order_date=f"{1990 + number}-06-15") for number in range(years))] * 2
+    with stocked(warehouse, lines).transaction() as tx:
+        tx.rewrite(SALES_ORDERS.name, lambda stored: stored)
+    assert_same_rows(tx.rows(SALES_ORDERS).collect(), tx.base.rows(SALES_ORDERS).collect())
+    assert in_order(tx.rows(SALES_ORDERS, [1991]).dropna(subset="order_date"), "row_id") == ([-1, -1] if years else [])
+
+
+@pytest.mark.parametrize("store", ["append", "replace"])
+def test_lines_are_stored_by_row_id_and_a_rewrite_keeps_that_order(spark, warehouse, store):
+    lines = [line(number, order_date=f"{2014 + number % 2}-06-15") for number in (3, 4, 0, 5, 1, 2)]
+    with warehouse.transaction() as tx:
+        getattr(tx, store)(SALES_ORDERS.name, frame(spark, SALES_ORDERS, lines))
+        tx.rewrite(SALES_ORDERS.name, lambda stored: stored.where("row_id != 2"))
+    stored = [pq.read_table(path)["row_id"].to_pylist() for path in tx.tables[SALES_ORDERS.name].paths]
+    assert stored == [[0, 4], [1, 3, 5]]
+
+
+def test_the_number_of_open_files_is_put_back_and_a_session_keeps_its_own(spark):
+    with pytest.raises(Crash), open_output_files(spark, 5):
+        raise Crash
+    assert spark.conf.get(OPEN_FILES, None) is None
+    with settings(spark, {OPEN_FILES: "0"}):
+        with open_output_files(spark, 5):
+            assert spark.conf.get(OPEN_FILES) == "0"
+        assert spark.conf.get(OPEN_FILES, None) == "0"
+
+
 def test_amendments_show_at_once_and_the_next_write_folds_them_in(spark, four_years, warehouse):
     for sales in (1, 2):
         with four_years.transaction() as tx:

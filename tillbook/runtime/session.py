@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,9 @@ from pyspark.sql import SparkSession
 
 SPLIT_ROWS = "spark.tillbook.splitRows"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_open_files_lock = Lock()
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,6 +44,23 @@ def salt_count(spark: SparkSession) -> int:
     return max(4 << shuffle_partitions(spark).bit_length(), 256)
 
 
+@contextmanager
+def open_output_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let the tasks of the block's partitioned write keep up to `most` files open instead of sorting their rows.
+
+    Spark takes this only as a session setting, which must not change during a write, so such blocks
+    take turns. A session that has its own value keeps it.
+    """
+    with _open_files_lock:
+        own = spark.conf.get(_OPEN_FILES, None)
+        spark.conf.set(_OPEN_FILES, own or most)
+        try:
+            yield
+        finally:
+            if own is None:
+                spark.conf.unset(_OPEN_FILES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 

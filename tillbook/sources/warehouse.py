@@ -14,7 +14,7 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Container, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from tillbook.operators.keys import last_rows, matching, union_all, without_keys
 from tillbook.runtime.files import Location, read_parquet
 from tillbook.runtime.scratch import materialize, temporary_scratch
+from tillbook.runtime.session import open_output_files
 from tillbook.schema import SALES_ORDERS, STAR_TABLES, Star, Table
 
 logger = logging.getLogger(__name__)
 
 _YEAR = "order_year"
+# A task that meets this many order years sorts the rest of its lines instead of opening more files.
+_MOST_OPEN_YEARS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -136,14 +139,14 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        self.tables[name] = self._warehouse.write(name, rows)
+        self.tables[name] = self._warehouse.write(name, _in_stored_order(name, rows))
         self.tables.pop(_amendments(name), None)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, and any new columns of theirs, to a table. Returns the added rows as stored."""
         self.fold_in_amendments(name)
-        added = self._warehouse.write(name, rows)
+        added = self._warehouse.write(name, _in_stored_order(name, rows))
         with self._lock:
             self.tables[name] = _combine(self.tables.get(name, StoredTable({}, [])), added)
         return added.read(self.spark)
@@ -153,13 +156,16 @@ class Transaction(Snapshot):
 
         For the order lines, `touched` may give the stored `order_date` of each line that changes or
         goes. The folders of all other years are then kept, and `change` doesn't see their lines.
+        Lines stream into the files of their years in the order they have, so no task holds them for a sort.
         """
         self.fold_in_amendments(name)
         table = affected = self.tables[name]
         if touched is not None and any(_year_of(path) is not None for path in table.paths):
             affected = table.in_years({row[0] for row in touched.select(F.year("order_date")).distinct().collect()})
         kept = table._replace(paths=[path for path in table.paths if path not in affected.paths])
-        self.tables[name] = _combine(kept, self._warehouse.write(name, change(affected.read(self.spark))))
+        rows = change(affected.read(self.spark))
+        with open_output_files(rows.sparkSession, _MOST_OPEN_YEARS) if name == SALES_ORDERS.name else nullcontext():
+            self.tables[name] = _combine(kept, self._warehouse.write(name, rows))
 
     def delete(self, name: str, keys: DataFrame, touched: DataFrame | None = None) -> None:
         """Take the rows with any of the distinct `keys` out of a table. See `rewrite` for `touched`."""
@@ -278,7 +284,7 @@ class Warehouse:
         if name != SALES_ORDERS.name:
             rows.write.parquet(str(folder), compression=codec)
             return StoredTable(dict(rows.dtypes), [str(folder)])
-        by_year = rows.withColumn(_YEAR, F.year("order_date")).sortWithinPartitions(_YEAR, SALES_ORDERS.key)
+        by_year = rows.withColumn(_YEAR, F.year("order_date"))
         by_year.write.partitionBy(_YEAR).parquet(str(folder), compression=codec)
         return StoredTable(dict(rows.dtypes), [str(folder / year) for year in folder.subfolders(f"{_YEAR}=")])
 
@@ -301,6 +307,11 @@ def _amendments(name: str) -> str:
     return f"{name}_amendments"
 
 
+def _in_stored_order(name: str, rows: DataFrame) -> DataFrame:
+    """Sort order lines by year and row id, which lets a scan for a range of ids skip most of a file."""
+    return rows.sortWithinPartitions(F.year("order_date"), SALES_ORDERS.key) if name == SALES_ORDERS.name else rows
+
+
 def _year_of(path: str) -> int | None:
     """The order year of a partition's folder. Any other folder may hold any year."""
     column, _, value = path.rpartition("/")[2].partition("=")
