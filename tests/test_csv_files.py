@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import csv
+import re
 from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import in_order, record, settings, write_csv
+from tests.helpers import in_order, plan_of, record, settings, write_csv
 from tillbook.schema import FLAT_FIELDS
-from tillbook.sources.csv_files import _opens_quote, read_csv_extract, read_records
+from tillbook.sources.csv_files import _opens_quote, read_csv_extract, read_records, split_records
 
 NAMES = [field.name for field in FLAT_FIELDS.values()]
 TEXTS = ["", " x ", "Zoë", '"', '14", black', "a\nb", "\r\n", '"\n"', "\n\n", ",", "back\\", '\\"', "ÿ\x85"]
@@ -39,6 +41,42 @@ def test_the_generated_files_are_cut_into_their_own_records(spark, data_dir, tmp
     assert found == [(row["file_name"], row["raw_bytes"]) for row in records]
 
 
+def test_the_stored_lines_are_scanned_twice_and_never_sorted(spark, tmp_path, monkeypatch):
+    write_csv(tmp_path / "a.csv", [record(number) for number in range(5000)])
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(self, path):
+        plans.append(plan_of(self._df))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        extract = read_csv_extract(spark, str(tmp_path))
+        plans.append(plan_of(extract))
+    scans = [plan for plan in plans for _ in re.findall(r"ReadSchema: struct<line_id", plan)]
+    assert len(scans) == 2 and not any("Sort" in plan for plan in scans)
+    assert extract.where("not malformed").count() == 5000
+
+
+def test_headers_are_found_after_blank_splits_and_across_line_breaks(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [record(1), record(1), {}])
+    (tmp_path / "a.csv").write_bytes(b"\r\n\n" * 300 + (tmp_path / "a.csv").read_bytes())
+    write_csv(tmp_path / "b.csv", [record(2, city="\n" * 900)], ["Long\nnotes", *FLAT_FIELDS])
+    write_csv(tmp_path / "c.csv", [])
+    (tmp_path / "d.csv").write_bytes(b"\n\r\n")
+    (tmp_path / "e.csv").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = read_records(spark, str(tmp_path))
+    found = split_records(records).orderBy("record_no").collect()
+    assert [(row.record_no, row.malformed, row.row_id, row.city) for row in found] == [
+        (602, False, "1", ""),
+        (603, False, "1", ""),
+        (604, False, "", ""),
+        (607, False, "2", "\n" * 900),
+    ]
+    assert found == split_records(records.drop("may_be_first")).orderBy("record_no").collect()
+
+
 def test_a_wrong_field_count_or_a_missing_title_makes_records_malformed(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [record(1)])
     with open(tmp_path / "a.csv", "ab") as file:

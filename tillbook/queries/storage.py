@@ -146,4 +146,5 @@ def export_sales_csv(spark: SparkSession, folder: str, location: str | None = No
     lossy = export.export_sales_csv(star, location)
     records = typed_records(read_csv_extract(spark, f"{location}/{export.RECORDS}"))
     flat = records.select(*(field.name for field in FLAT_FIELDS.values()))
-    return flag_members(flat, lossy, "row_id", "lossy", keys_from=star.sales_orders)
+    # Row ids are the table's key, so another scan of the lines would find no hot ones.
+    return flag_members(flat, lossy, "row_id", "lossy", keys_from=lossy)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.keys import union_labelled
 from tillbook.operators.lookup import flag_members, lookup
 from tillbook.operators.ordered import OrderedRows
 from tillbook.runtime.files import literal_pattern
@@ -34,12 +35,13 @@ def split_records(records: DataFrame) -> DataFrame:
 
     A file's first record is its header, and fields are picked by their title. A record is `malformed`
     if the header lacks a title or has another number of fields, or if it is marked `is_unclosed`. It
-    then keeps only its `raw_text`.
+    then keeps only its `raw_text`. If records are marked `may_be_first`, headers are sought only among those.
     """
     is_unclosed = "is_unclosed" if "is_unclosed" in records.columns else "false"
-    starts = materialize_if_large(records.groupBy("file_name").agg(F.min("record_no").alias("record_no")))
+    firsts = records.where("may_be_first") if "may_be_first" in records.columns else records
+    starts = materialize_if_large(firsts.groupBy("file_name").agg(F.min("record_no").alias("record_no")))
     positions = ", ".join(f"int(array_position(cells, '{title}'))" for title in FLAT_FIELDS)
-    headers = _with_cells(records.join(starts, ["file_name", "record_no"], "left_semi")).selectExpr(
+    headers = _with_cells(firsts.join(starts, ["file_name", "record_no"], "left_semi")).selectExpr(
         "file_name", "record_no as header_no", "size(cells) as width", f"array({positions}) as positions"
     )
     body = lookup(records, materialize_if_large(headers), "file_name").where(f"record_no != header_no or {is_unclosed}")
@@ -60,23 +62,28 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Records end at LF or CRLF outside quotes, and blank lines are skipped. `record_no` rises through
     the files in the order of their names. Only files with a line break inside quotes are shuffled.
     A quote that never closes makes the rest of its file one record, which is marked `is_unclosed` and
-    shown by its first line.
+    shown by its first line. The few records marked `may_be_first` include the first of every file.
     """
-    lines = _numbered_lines(spark, folder)
-    multiline_files = materialize(lines.where("opens").select("file_name").distinct())
-    records = lookup(lines, multiline_files, "file_name", "left_anti").withColumnRenamed("opens", "is_unclosed")
+    lines, multiline_files = _numbered_lines(spark, folder)
+    records = lines.withColumnRenamed("opens", "is_unclosed")
     if not multiline_files.isEmpty():
         placed = materialize(_with_record_starts(lookup(lines, multiline_files, "file_name", "left_semi")))
-        records = records.unionByName(_join_open_lines(placed))
+        records = lookup(records, multiline_files, "file_name", "left_anti").unionByName(_join_open_lines(placed))
     return (
         records.withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
         .where("text != ''")
-        .selectExpr("line_no as record_no", "file_name", f"encode(text, '{ENCODING}') as raw_bytes", "is_unclosed")
+        .withColumn("raw_bytes", F.encode("text", ENCODING))
+        .selectExpr("line_no as record_no", "file_name", "raw_bytes", "is_unclosed", "may_be_first")
     )
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's `line_no` over all files, its `text`, and whether it `opens` a quote that it doesn't close."""
+def _numbered_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each line's `line_no` over all files, its `text`, and whether it `opens` a quote that it doesn't close.
+
+    The first line with text in each split `may_be_first` in its file. Those lines come from the summary
+    of the splits, so asking only for them doesn't read the others again. The second result names the
+    files in which any line opens a quote.
+    """
     read = spark.read.text(literal_pattern(folder), lineSep="\n").selectExpr(
         "monotonically_increasing_id() as line_id",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
@@ -86,11 +93,25 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = materialize(read.withColumn("opens", _opens_quote(F.col("text"))))
     # Line ids are consecutive within a split, so one offset per split turns them into line numbers.
     split = ["file_name", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("size"))
-    offsets = OrderedRows.of(materialize_if_large(sizes), split).with_preceding(totals={"lines_before": F.col("size")})
-    return lookup(lines, materialize(offsets.to_df()), split).selectExpr(
-        "lines_before + line_id - first_id + 1 as line_no", "file_name", "text", "opens"
+    summaries = materialize_if_large(
+        lines.groupBy(*split).agg(
+            F.min("line_id").alias("first_id"),
+            F.count("*").alias("size"),
+            F.expr(r"min(struct(line_id, text, opens)) filter (where text not in ('', '\r')) as head"),
+            # With a set among the aggregates Spark groups by hash; with `any` it would sort the text of all lines.
+            F.array_contains(F.collect_set("opens"), True).alias("is_multiline"),
+        )
+    )
+    sizes = summaries.select(*split, "first_id", "size", F.col("head.line_id").alias("head_id"))
+    offsets = OrderedRows.of(sizes, split).with_preceding(totals={"lines_before": F.col("size")})
+    heads = summaries.where("head is not null").select("head.*", *split)
+    marked = union_labelled("may_be_first", {True: heads, False: lines}).select(*lines.columns, "may_be_first")
+    numbered = (
+        lookup(marked, materialize(offsets.to_df()), split)
+        .where("may_be_first or line_id is distinct from head_id")
+        .selectExpr("lines_before + line_id - first_id + 1 as line_no", "file_name", "text", "opens", "may_be_first")
     )
+    return numbered, materialize(summaries.where("is_multiline").select("file_name").distinct())
 
 
 def _opens_quote(line: Column) -> Column:
@@ -120,6 +141,7 @@ def _with_record_starts(lines: DataFrame) -> DataFrame:
             "line_no",
             "file_name",
             "text",
+            "may_be_first",
             f"if({starts_open}, opened_at, line_no) as start",
             f"{starts_open} or opens as is_part",
             f"if({starts_open}, stays_open, opens) as ends_open",
@@ -136,6 +158,7 @@ def _join_open_lines(placed: DataFrame) -> DataFrame:
         .where("not is_unclosed or line_no = start")
         .groupBy("file_name", F.col("start").alias("line_no"), "is_unclosed")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') as text"))
+        .withColumn("may_be_first", F.lit(True))
     )
     return placed.where("not is_part").withColumn("is_unclosed", F.lit(False)).select(*joined.columns).union(joined)
 
