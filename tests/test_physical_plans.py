@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from tests.helpers import as_if_large, in_order, line, plan_of, rows_moved, settings, shop
 from tillbook import read_star, read_table
 from tillbook.plans import customers, orders, quality, records, reports, trends
+from tillbook.runtime.scratch import materialize
 
 # HotSpot interprets larger methods instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -64,6 +66,23 @@ def test_only_the_summaries_of_ranges_pass_through_one_task(spark, star, report)
     assert len(summaries) == plan.count("SinglePartition")
 
 
+def test_order_totals_shuffle_orders_instead_of_lines(spark, monkeypatch):
+    lines = [line(number, order_id=f"O{number % 200}", product_id=f"P{number}") for number in range(2000)]
+    monkeypatch.setattr(orders, "materialize", stored := Mock(wraps=materialize))
+    summary = orders.order_summary(shop(spark, lines).sales_orders)
+    assert sum(rows_moved(call.args[0]) for call in stored.call_args_list) == 200
+    assert in_order(summary, "product_count") == [10] * 200
+
+
+def test_the_products_of_a_huge_order_are_never_gathered_in_one_set(spark, monkeypatch):
+    lines = [line(number, order_id="O1", product_id=f"P{number % 3000}") for number in range(6000)]
+    monkeypatch.setattr(orders, "materialize", stored := Mock(wraps=materialize))
+    with as_if_large(spark, split_rows=100):
+        summary = orders.order_summary(shop(spark, lines).sales_orders)
+    assert max(in_order(stored.call_args_list[0].args[0], "product_count")) < 100
+    assert in_order(summary, "line_count", "product_count") == [(6000, 3000)]
+
+
 def test_control_totals_shuffle_keys_instead_of_lines(spark):
     accounts = [{"customer_id": f"C{number}", "region_id": 1 if number else None} for number in range(20_000)]
     catalog = [{"product_id": f"P{number}"} for number in range(20_000)]

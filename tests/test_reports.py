@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from tests.helpers import by_key, frame, in_order, line, request, shop
+from tests.helpers import as_if_large, by_key, frame, in_order, line, request, shop
 from tillbook.functions.money import mean_discount
 from tillbook.plans import audit, customers, orders, reports, retention, trends
 from tillbook.schema import ORDER_CHANGES
@@ -223,3 +223,27 @@ def test_past_sales_come_from_the_first_change_at_or_after_the_moment(spark):
     ]
     months = audit.monthly_sales_as_of(shop(spark, [line(1), line(2)], sales_audit_log=entries), datetime(2017, 1, 1))
     assert in_order(months) == [(date(2016, 6, 1), 180, 200, 1)]
+
+
+@pytest.mark.parametrize("split_rows", [2, 1000], ids=["split", "whole"])
+def test_orders_sum_up_alike_with_null_keys_repeated_lines_and_no_lines(spark, split_rows):
+    odd = [
+        *[line(1, ship_date="2016-06-20")] * 2,
+        line(2, order_id="O1", order_date="2016-06-01", ship_date="2016-06-02", product_id="", sales="0.0001"),
+        line(3, order_id="O1", order_date=None, product_id=None, profit=None),
+        *[line(4, product_id=None, sales=None, profit=None)] * 2,
+        *(line(5, order_id=None, product_id=product) for product in ("P1", "p1", "P1 ", None)),
+        line(6, order_id="", sales=400),
+        line(None, order_id="o1", sales=-1),
+    ]
+    with as_if_large(spark, split_rows):
+        assert orders.order_summary(shop(spark).sales_orders).isEmpty()
+        summary = orders.order_summary(shop(spark, odd).sales_orders)
+    assert [kind for _, kind in summary.dtypes[3:]] == ["bigint", "bigint", "decimal(20,4)", "decimal(20,4)", "bigint"]
+    assert by_key(summary, *summary.columns) == {
+        "O1": (date(2016, 6, 1), date(2016, 6, 20), 4, 2, D("300.0001"), 30, 3),
+        "O4": (date(2016, 6, 15), None, 2, 0, None, None, None),
+        None: (date(2016, 6, 15), None, 4, 3, 400, 40, 1),
+        "": (date(2016, 6, 15), None, 1, 1, 400, 10, 1),
+        "o1": (date(2016, 6, 15), None, 1, 1, -1, 10, 4),
+    }

order_summary: total the orders in one shuffle

Symptom: 2 million order lines, 0.03 GB on disk, made 158 MB of shuffle.
Evidence: Counting distinct products shuffled nearly every line twice with all its totals: 68 MB by order and product, then 55 MB by order.
Fix: One aggregate gathers each order's products in a set, so orders are shuffled once. Huge orders are found in a sample and split by product, which keeps their sets small and their counts exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 346 s, shuffle 1.80 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 638 -> 134 MB; at 6 GB of input CPU 1466 -> 1221 s, shuffle 11.28 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.51 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 805 -> 269 MB; with hot keys, at 1 GB of input CPU 408 -> 360 s, shuffle 1.62 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 117 MB.

@@ -11,9 +11,10 @@ from tillbook.functions.calendar import order_year
 from tillbook.functions.money import EXACT_TOTAL, exact_total
 from tillbook.functions.rules import first_match
 from tillbook.operators.days import every_day
-from tillbook.operators.lookup import lookup
+from tillbook.operators.lookup import hash_in, hot_hashes, lookup
 from tillbook.operators.ordered import OrderedRows, with_rank
 from tillbook.runtime.scratch import materialize, materialize_if_large
+from tillbook.runtime.session import salt_count
 from tillbook.schema import Star
 
 # The shares of total sales at which product classes A and B end.
@@ -23,15 +24,7 @@ _RETURN_KEYS = ["customer_id", "product_id"]
 
 def order_summary(lines: DataFrame) -> DataFrame:
     """One row per order with its dates, counts, exact totals and rank. An order without amounts has no rank."""
-    orders = lines.groupBy("order_id").agg(
-        F.min("order_date").alias("order_date"),
-        F.max("ship_date").alias("last_ship_date"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        exact_total("sales").alias("total_sales"),
-        exact_total("profit").alias("total_profit"),
-    )
-    orders = materialize(orders)
+    orders = _order_totals(lines)
     ranked = with_rank(orders.where("total_sales is not null"), "sales_rank", "total_sales")
     return ranked.unionByName(orders.where("total_sales is null"), allowMissingColumns=True)
 
@@ -182,3 +175,34 @@ def _with_overdraft(events: DataFrame, within: list[str], change: Column) -> Ord
         .with_preceding(lowest={"lowest_balance": balance})
         .transform(lambda rows: rows.withColumn("overdraws", balance < F.least("lowest_balance", F.lit(0))))
     )
+
+
+def _order_totals(lines: DataFrame) -> DataFrame:
+    """Each order's dates, counts and exact totals, stored.
+
+    Gathering an order's products in a set takes one shuffle of orders, where `count_distinct` takes two
+    of lines. Huge orders are split into parts by product, so their sets stay small and their counts add up.
+    """
+    huge = hot_hashes(lines, ["order_id"])
+    part = F.when(hash_in(["order_id"], huge), F.pmod(F.hash("product_id"), salt_count(lines.sparkSession)))
+    parts = materialize(
+        lines.groupBy("order_id", part.alias("part")).agg(
+            F.min("order_date").alias("order_date"),
+            F.max("ship_date").alias("last_ship_date"),
+            F.count("*").alias("line_count"),
+            F.size(F.collect_set("product_id")).cast("bigint").alias("product_count"),
+            exact_total("sales").alias("total_sales"),
+            exact_total("profit").alias("total_profit"),
+        )
+    )
+    whole = parts.where("part is null").drop("part")
+    if not huge:
+        return whole
+    split = parts.where("part is not null")
+    rejoined = split.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"),
+        F.max("last_ship_date").alias("last_ship_date"),
+        *(F.sum(name).alias(name) for name in ("line_count", "product_count")),
+        *(exact_total(name).alias(name) for name in ("total_sales", "total_profit")),
+    )
+    return whole.unionByName(materialize(rejoined))
